@@ -82,11 +82,11 @@ def whole_weeks(first: Column | str, later: Column | str) -> Column:
 def epoch_micros(ts: str) -> Column:
     """Microseconds since 1970 of a timestamp column, with or without a time zone.
 
-    Zoneless timestamps are never converted through the session's zone, where a daylight-saving
-    gap would reorder them. Spark folds the type test away when it plans the query.
+    A zoneless timestamp takes the cheap cast only in a UTC session; elsewhere a daylight-saving
+    gap would reorder it. Spark folds the test away when it plans the query.
     """
     return F.expr(
-        f"""IF(typeof(`{ts}`) = 'timestamp_ntz',
+        f"""IF(typeof(`{ts}`) = 'timestamp_ntz' AND current_timezone() NOT IN ('UTC', 'Etc/UTC'),
                CAST(CAST(`{ts}` - {_EPOCH_NTZ} AS DECIMAL(18, 6)) * 1000000 AS BIGINT),
                unix_micros(CAST(`{ts}` AS TIMESTAMP)))"""
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import DateLike, date_literal
 from footfall.models.logistic import Feature, fit_logistic
-from footfall.operators.events import attributable
+from footfall.operators.events import attributable, tally_events
 from footfall.operators.installs import with_latest_install
 from footfall.plans.lineage import materialize
 
@@ -25,18 +25,16 @@ def first_days(
     events: DataFrame, installs: DataFrame, milestones: Sequence[str], within_days: int
 ) -> DataFrame:
     """One row per device: what was known at the end of its ``first_date``, and ``returned``."""
-    reached = [
-        F.max(F.col("event_name").eqNullSafe(name)).alias(f"milestone_{n}")
-        for n, name in enumerate(milestones)
-    ]
-    days = (
-        attributable(events)
-        .groupBy("device_id", F.to_date("ts").alias("first_date"))
-        .agg(
-            F.count_distinct("event_id").alias("events"),
-            F.max(F.col("account_id").isNotNull()).alias("signed_in"),
-            *reached,
-        )
+    flags = {"signed_in": F.col("account_id").isNotNull()}
+    for n, name in enumerate(milestones):
+        flags[f"milestone_{n}"] = F.col("event_name").eqNullSafe(name)
+    tallies = tally_events(
+        attributable(events),
+        ["device_id", F.to_date("ts").alias("first_date")],
+        *(F.max(holds).alias(flag) for flag, holds in flags.items()),
+    )
+    days = tallies.groupBy("device_id", "first_date").agg(
+        F.sum("events").alias("events"), *(F.max(flag).alias(flag) for flag in flags)
     )
     devices = days.groupBy("device_id").agg(
         F.min(F.struct(*days.columns[1:])).alias("day"), F.collect_set("first_date").alias("dates")

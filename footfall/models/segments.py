@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import quoted
+from footfall.operators.events import tally_events
 from footfall.plans.lineage import materialize
 
 # Starting points are searched on a grid of at most this many cells.
@@ -25,13 +26,10 @@ def behaviour_segments(
     """Each device's fraction of every one of the ``activities``, and its k-means ``segment``."""
     name = F.col("event_name")
     done = events.where(F.col("device_id").isNotNull() & name.isin(*activities))
-    mixes = (
-        done.select("event_id", "device_id", "event_name")
-        .distinct()
-        .groupBy("device_id")
-        .agg(*((F.count_if(name == each) / F.count("*")).alias(each) for each in activities))
-    )
-    mixes = materialize(mixes, "mixes")
+    counts = (F.sum(F.when(name == each, F.col("events")).otherwise(0)) for each in activities)
+    fractions = ((n / F.sum("events")).alias(each) for n, each in zip(counts, activities))
+    tallies = tally_events(done, ["device_id", "event_name"])
+    mixes = materialize(tallies.groupBy("device_id").agg(*fractions), "mixes")
     columns = [quoted(each) for each in activities]
     return mixes.withColumn("segment", _nearest(columns, fit_centres(mixes, columns, segments, seed)))
 

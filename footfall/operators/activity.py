@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import DateLike, as_date, date_literal, days_before
 from footfall.operators.calendar import calendar, spread_over_days, typed_ranges
-from footfall.operators.events import in_window
+from footfall.operators.events import in_window, tally_events
 from footfall.operators.retention import device_dates
 from footfall.plans.joins import lookup_join
 
@@ -97,8 +97,10 @@ def range_activity(events: DataFrame, requests: DataFrame) -> DataFrame:
     asked = ranges.where("event_name IS NOT NULL AND from_day <= to_day").select(range_key).distinct()
 
     named = events.where("event_name IS NOT NULL AND ts IS NOT NULL")
-    volumes = named.groupBy("event_name", F.to_date("ts").alias("date")).agg(
-        F.count_distinct("event_id").alias("events")
+    volumes = (
+        tally_events(named, ["event_name", F.to_date("ts").alias("date")])
+        .groupBy("event_name", "date")
+        .agg(F.sum("events").alias("events"))
     )
     # A device is new to every range that starts after its previous day; null sorts first.
     arrivals = (

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.arrays import count_up
-from footfall.functions.dates import DateLike, date_literal, whole_weeks
+from footfall.functions.dates import DateLike, as_date, date_literal, whole_weeks
 from footfall.functions.stats import hash_fraction
 from footfall.operators.calendar import spread_over_days
 from footfall.operators.events import StepLike, attributable, select_events
@@ -78,16 +78,24 @@ def weekly_return_estimates(
         .groupBy("week")
         .agg(F.theta_union_agg("sketch", precision).alias("sketch"))
     )
-    later = weeks.toDF("return_week", "later").withColumn(
-        "base_week", F.explode(count_up(0, F.col("return_week") - 1))
+    # Each sketch goes to its row and its column of the triangle of weeks.
+    last_week = (as_date(end) - as_date(start)).days // 7
+    cells = weeks.withColumn("other", F.explode(count_up(0, last_week))).selectExpr(
+        "least(week, other) AS base_week",
+        "greatest(week, other) AS return_week",
+        "IF(week < other, theta_sketch_estimate(sketch), NULL) AS base_devices",
+        "sketch",
     )
-    base_devices = F.theta_sketch_estimate("base")
-    in_both = F.theta_sketch_estimate(F.theta_intersection("base", "later"))
-    return later.join(weeks.toDF("base_week", "base"), "base_week").select(
-        "base_week",
-        "return_week",
-        base_devices.alias("base_devices"),
-        F.least(in_both, base_devices).alias("returned"),
+    return (
+        cells.groupBy("base_week", "return_week")
+        .agg(
+            F.count("*").alias("sides"),
+            F.max("base_devices").alias("base_devices"),
+            F.theta_sketch_estimate(F.theta_intersection_agg("sketch")).alias("returned"),
+        )
+        .where("sides = 2")
+        .withColumn("returned", F.least("returned", "base_devices"))
+        .drop("sides")
     )
 
 

@@ -96,3 +96,14 @@ def without_copies(events: DataFrame, earlier: DataFrame) -> DataFrame:
     """Each event once, leaving out those whose ``event_id`` was delivered ``earlier``."""
     unseen = events.dropDuplicates(["event_id"])
     return unseen.join(earlier.select("event_id").distinct(), "event_id", "left_anti")
+
+
+def tally_events(events: DataFrame, keys: Sequence[Column | str], *extra: Column) -> DataFrame:
+    """Partial counts of ``deliveries`` and distinct ``events`` that sum to each key's total.
+
+    Ids are gathered as bits, 64 consecutive ones to a row. A collector hands them out in order,
+    so far fewer rows are shuffled than by a distinct count, and the result is exact for any ids.
+    """
+    distinct = F.expr("bit_count(bit_or(shiftleft(1L, int(event_id & 63)))) AS events")
+    blocks = events.groupBy(F.shiftright("event_id", 6).alias("block"), *keys)
+    return blocks.agg(F.count("*").alias("deliveries"), distinct, *extra).drop("block")

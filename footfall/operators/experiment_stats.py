@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.functions.stats import denoise, two_sample_z
 from footfall.operators.events import StepLike, attributable, select_events
@@ -143,11 +143,7 @@ def bootstrap_interval(
         .groupBy("variant", "units", "done")
         .agg(F.count("*").alias("devices"))
     )
-    draws = profiles.mapInArrow(
-        partial(_redraw, replicates=replicates, seed=seed),
-        "variant string, replicate bigint, devices bigint, units bigint, done bigint",
-    )
-    rates = draws.groupBy("variant", "replicate").agg(
+    rates = _redraw(profiles, replicates, seed).groupBy("variant", "replicate").agg(
         F.sum("devices").alias("devices"),
         F.sum("units").alias("units"),
         F.try_divide(F.sum("done"), F.sum("units")).alias("rate"),
@@ -161,19 +157,23 @@ def bootstrap_interval(
     )
 
 
-def _redraw(
-    batches: Iterator[pa.RecordBatch], replicates: int, seed: int
-) -> Iterator[pa.RecordBatch]:
-    """Sum a partition's redrawn profiles per variant. Replicate 0 is the data as observed.
+def _redraw(profiles: DataFrame, replicates: int, seed: int) -> DataFrame:
+    """Partial sums of the redrawn profiles per variant. Replicate 0 is the data as observed.
 
     Each profile seeds its own generator, so partitioning and task retries change nothing.
     """
-    totals = {}
-    for batch in batches:
-        for variant, units, done, devices in zip(*batch.to_pydict().values()):
-            generator = np.random.default_rng([seed, zlib.crc32(variant.encode()), units, done])
-            drawn = np.append(devices, generator.poisson(devices, replicates))
-            totals[variant] = totals.get(variant, 0) + np.outer([1, units, done], drawn)
-    for variant, sums in totals.items():
-        columns = [[variant] * (replicates + 1), np.arange(replicates + 1), *sums]
-        yield pa.record_batch(columns, ["variant", "replicate", "devices", "units", "done"])
+    schema = "variant string, replicate bigint, devices bigint, units bigint, done bigint"
+    names = StructType.fromDDL(schema).names
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for batch in batches:
+            for variant, units, done, devices in zip(*batch.to_pydict().values()):
+                generator = np.random.default_rng([seed, zlib.crc32(variant.encode()), units, done])
+                drawn = np.append(devices, generator.poisson(devices, replicates))
+                totals[variant] = totals.get(variant, 0) + np.outer([1, units, done], drawn)
+        for variant, sums in totals.items():
+            numbers = np.arange(replicates + 1)
+            yield pa.record_batch([[variant] * len(numbers), numbers, *sums], names)
+
+    return profiles.mapInArrow(draw, schema)

@@ -143,12 +143,12 @@ def assignments(sighted: DataFrame, attributes: Sequence[str] = ()) -> DataFrame
     )
 
 
-def after_exposure(
-    rows: DataFrame, exposed: DataFrame, keys: Sequence[str] = ("device_id",)
-) -> DataFrame:
+def after_exposure(rows: DataFrame, exposed: DataFrame, *, salted: bool = False) -> DataFrame:
     """Each row once per exposure of its device with ``exp_date`` on or before the row's ``date``.
 
-    Dates are compared, so what a device did earlier on the day of its exposure counts.
+    Dates are compared, so what a device did earlier on the day of its exposure counts. Pass
+    ``salted`` for raw events; see :func:`footfall.plans.joins.lookup_join`.
     """
-    exposed = exposed.select(*keys, "variant", "exp_date")
-    return lookup_join(rows.drop("variant"), exposed, keys).where("exp_date <= date")
+    exposed = exposed.select("device_id", "variant", "exp_date")
+    joined = lookup_join(rows.drop("variant"), exposed, ["device_id"], salted=salted)
+    return joined.where("exp_date <= date")

@@ -24,25 +24,37 @@ UNIT = ("device_id", "session_id", "date")
 ENTRY_ATTRIBUTES = ("platform", "country_code")
 GRAINS = ("session", "device")
 
+# An event name, a condition on such events, and the step number that they then stand for.
+Rule = tuple[str, Column, int]
 
-def mark_events(
-    events: DataFrame, rules: Iterable[tuple[str, Column, int]], attributes: Sequence[str] = ()
-) -> DataFrame:
-    """One row per event and rule it meets: the unit, ``step``, ``time`` and ``attributes``.
 
-    A rule is an event name, a condition and the number to report as ``step``. A condition is
-    evaluated only on events of its name. Country codes are lower-cased.
-    """
+def step_rules(steps: Sequence[StepLike]) -> list[Rule]:
+    """A funnel's steps as rules, numbered from 0."""
+    return [(step.event, condition(step.where), n) for n, step in enumerate(as_steps(steps))]
+
+
+def rules_met(rules: Sequence[Rule]) -> Column:
+    """For each rule of the event's name, its number if the condition holds, else null."""
     numbers = defaultdict(list)
     for event, holds, number in rules:
         numbers[event].append(F.when(holds, number))
     name = F.col("event_name")
-    met = F.coalesce(*(F.when(name == event, F.array(*found)) for event, found in numbers.items()))
-    timed = events.where(name.isin(*numbers) & F.col("ts").isNotNull()).select(
+    return F.coalesce(*(F.when(name == event, F.array(*met)) for event, met in numbers.items()))
+
+
+def mark_events(
+    events: DataFrame, rules: Sequence[Rule], attributes: Sequence[str] = ()
+) -> DataFrame:
+    """One row per event and rule it meets: the unit, ``step``, ``time`` and ``attributes``.
+
+    Country codes are lower-cased.
+    """
+    named = F.col("event_name").isin(sorted({event for event, _, _ in rules}))
+    timed = events.where(named & F.col("ts").isNotNull()).select(
         "device_id",
         "session_id",
         F.to_date("ts").alias("date"),
-        met.alias("step"),
+        rules_met(rules).alias("step"),
         micros_into_day("ts").alias("time"),
         *(F.lower(each).alias(each) if each == "country_code" else each for each in attributes),
     )
@@ -53,8 +65,7 @@ def step_marks(
     events: DataFrame, steps: Sequence[StepLike], attributes: Sequence[str] = ()
 ) -> DataFrame:
     """The events that match each of a funnel's steps, reduced to what matching needs."""
-    rules = [(step.event, condition(step.where), n) for n, step in enumerate(as_steps(steps))]
-    return mark_events(events, rules, attributes)
+    return mark_events(events, step_rules(steps), attributes)
 
 
 def units_from_marks(marks: DataFrame, step_count: int, keys: Sequence[str] = UNIT) -> DataFrame:
@@ -125,7 +136,7 @@ def funnel_flags(
         if grain == "device":
             units = _first_session_of_day(units, attributes)
     if installs is not None:
-        units = tag_new_old(units, installs)
+        units = tag_new_old(units, installs, salted=len(steps) == 1)
         columns.append("new_old")
     return units.select(*columns, *step_flags(steps))
 

@@ -27,15 +27,15 @@ def identity_groups(events: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGE
     signed_in = logins.where("account_id IS NOT NULL")
     # Tying an account's devices to one of them connects as much as tying them all to each other.
     anchors = signed_in.groupBy("account_id").agg(F.min("device_id").alias("anchor"))
-    edges = lookup_join(signed_in, anchors, ["account_id"]).select("device_id", "anchor")
-    labels = connected_components(edges, small_graph_edges).withColumnRenamed("node", "device_id")
+    edges = lookup_join(signed_in, anchors, ["account_id"], salted=True)
+    labels = connected_components(edges.select("device_id", "anchor"), small_graph_edges)
 
     devices = (
         logins.selectExpr("device_id", "0 AS accounts")
         .union(anchors.selectExpr("anchor", "1"))
         .groupBy("device_id")
         .agg(F.sum("accounts").alias("accounts"))
-        .join(labels, "device_id", "left")
+        .join(labels.withColumnRenamed("node", "device_id"), "device_id", "left")
         .withColumn("component", F.coalesce("component", "device_id"))
     )
     devices = materialize(devices, "devices")
@@ -44,7 +44,7 @@ def identity_groups(events: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGE
         F.count("*").alias("group_devices"),
         F.sum("accounts").alias("group_accounts"),
     )
-    return lookup_join(devices, groups, ["component"]).drop("component", "accounts")
+    return lookup_join(devices, groups, ["component"], salted=True).drop("component", "accounts")
 
 
 def connected_components(
@@ -60,7 +60,7 @@ def connected_components(
     ordered = edges.toDF("a", "b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     edges = materialize(ordered.where("a != b").distinct(), "edges")
     if edges.count() <= small_graph_edges:
-        return edges.coalesce(1).mapInArrow(_label_small_graph, edges.toDF("node", "component").schema)
+        return _label_small_graph(edges)
 
     neighbourhoods = edges.selectExpr("stack(4, a, a, a, b, b, b, b, a) AS (node, leader)")
     lowest = F.min(F.struct(F.xxhash64(F.lit(level), "leader"), "leader"))["leader"]
@@ -73,16 +73,19 @@ def connected_components(
     return materialize(labels.selectExpr("node", "coalesce(component, leader) AS component"), "labels")
 
 
-def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    ends = pa.concat_arrays([batch.column(end) for end in (0, 1) for batch in batches])
-    nodes = ends.dictionary_encode()
-    a, b = nodes.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(nodes.dictionary))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.record_batch([nodes.dictionary, nodes.dictionary.take(root)], ["node", "component"])
+def _label_small_graph(edges: DataFrame) -> DataFrame:
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        if not batches:
+            return
+        ends = pa.concat_arrays([batch.column(end) for end in (0, 1) for batch in batches])
+        encoded = ends.dictionary_encode()
+        nodes, (a, b) = encoded.dictionary, encoded.indices.to_numpy().reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root[root] != root).any():
+                root = root[root]
+        yield pa.record_batch([nodes, nodes.take(root)], ["node", "component"])
+
+    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "component").schema)

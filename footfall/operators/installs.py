@@ -21,17 +21,17 @@ def install_dates(installs: DataFrame) -> DataFrame:
     return dated.distinct()
 
 
-def tag_new_old(rows: DataFrame, installs: DataFrame) -> DataFrame:
+def tag_new_old(rows: DataFrame, installs: DataFrame, *, salted: bool = False) -> DataFrame:
     """Add ``new_old``: ``new`` if the row's ``device_id`` installed on the row's ``date``.
 
-    The hour plays no part, a reinstall makes a device new again, and no row is multiplied.
+    The hour plays no part, a reinstall makes a device new again, and no row is multiplied. Pass
+    ``salted`` for raw events; see :func:`footfall.plans.joins.lookup_join`.
     """
     installed = install_dates(installs).select(
         "device_id", F.col("install_date").alias("date"), F.lit("new").alias("new_old")
     )
-    return lookup_join(rows, installed, ["device_id", "date"], "left").withColumn(
-        "new_old", F.coalesce("new_old", F.lit("old"))
-    )
+    tagged = lookup_join(rows, installed, ["device_id", "date"], "left", salted=salted)
+    return tagged.withColumn("new_old", F.coalesce("new_old", F.lit("old")))
 
 
 def first_installs(installs: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def with_latest_install(devices: DataFrame, installs: DataFrame, before: str) ->
     history = attributable(installs).select(
         "device_id", F.col("ts").alias("installed_at"), "channel"
     )
-    earlier = lookup_join(history, devices, ["device_id"]).where(
+    earlier = lookup_join(history, devices, ["device_id"], salted=True).where(
         F.col("installed_at") < F.col(before)
     )
     newest_first = F.struct(-epoch_micros("installed_at"), "channel", "installed_at")

@@ -60,7 +60,7 @@ def activation_funnel(
         epoch_micros("installed_at").alias("opens"),
     )
     marks = (
-        lookup_join(_device_marks(events, steps), devices, ["device_id"])
+        lookup_join(_device_marks(events, steps), devices, ["device_id"], salted=True)
         .where(f"time >= opens AND time < opens + {to_micros(within)}")
         .drop("opens")
     )

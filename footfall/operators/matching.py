@@ -14,56 +14,122 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 SLICE_MICROS = 5 * 60 * 1_000_000
 
+_NO_MARKS = "CAST(array() AS ARRAY<BIGINT>)"
+
 
 def time_slice(time: str, width: int = SLICE_MICROS) -> Column:
     """The start of the slice that holds ``time``, both in microseconds."""
     return F.expr(f"{time} - pmod({time}, {width})")
 
 
-class _Packing:
-    """A mark as one long that sorts by time, then step. Longs aggregate faster than structs."""
+def by_slice(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group rows by key and by the ``slice`` of their ``time``."""
+    return rows.groupBy(*keys, time_slice("time").alias("slice"))
+
+
+class MarkArrays:
+    """Expressions over the column ``marks``, a sorted array of the marks of a slice or a key.
+
+    Each mark is one long that orders by time and then step; longs aggregate faster than structs.
+    """
 
     def __init__(self, step_count: int):
-        self.step_count = step_count
+        self._step_count = step_count
         self._bits = (step_count - 1).bit_length()
 
-    def pack(self) -> str:
-        return f"shiftleft(time, {self._bits}) + step"
-
     def step(self, mark: str) -> str:
+        """SQL for the step of a packed mark."""
         return f"int({mark} & {2**self._bits - 1})"
 
     def time(self, mark: str) -> str:
+        """SQL for the time of a packed mark."""
         return f"shiftright({mark}, {self._bits})"
 
+    def of_slice(self) -> Column:
+        """The aggregate that gathers a slice's rows into ``marks``."""
+        return F.expr(f"sort_array(collect_set(shiftleft(time, {self._bits}) + step)) AS marks")
+
+    def of_key(self) -> Column:
+        """The aggregate that thins the ``marks`` of a key's slices and joins them up."""
+        return F.sort_array(F.flatten(F.collect_list(self.thinned()))).alias("marks")
+
+    def thinned(self) -> Column:
+        """The marks of a slice that a chain can use, whichever step it needs on getting there.
+
+        These are each step's first mark, and its first mark after every kept mark of the step
+        before: at most 1 + 2 + ... + n for n steps. Smaller slices are passed on as they are.
+        """
+        step = self.step("mark")
+        return F.expr(
+            f"""IF(size(marks) <= {_triangle(self._step_count)}, marks, aggregate(
+                marks,
+                named_struct('kept', {_NO_MARKS}, 'served', CAST(array() AS ARRAY<INT>)),
+                (scan, mark) -> IF(array_contains(scan.served, {step}), scan, named_struct(
+                    'kept', array_append(scan.kept, mark),
+                    'served', array_append(array_remove(scan.served, {step} + 1), {step}))),
+                scan -> scan.kept))"""
+        )
 
-def _slices(marks: DataFrame, keys: Sequence[str], packing: _Packing, *extra: Column) -> DataFrame:
-    ordered = F.expr(f"sort_array(collect_set({packing.pack()})) AS marks")
-    return marks.groupBy(*keys, time_slice("time").alias("slice")).agg(ordered, *extra)
+    def has_start(self) -> Column:
+        """Whether any mark is of step 0."""
+        return F.expr(f"exists(marks, mark -> {self.step('mark')} = 0)")
+
+    def first_chain(self) -> Column:
+        """The times of the chain from the earliest start."""
+        return F.expr(
+            f"""aggregate(marks, {_NO_MARKS}, (reached, mark) -> IF(
+                {self.step("mark")} = size(reached),
+                array_append(reached, {self.time("mark")}),
+                reached))"""
+        )
 
 
-def _thinned(packing: _Packing) -> Column:
-    """The marks of a slice that a chain can use, whichever step it needs when it gets there.
+class RouteArrays(MarkArrays):
+    """Marks that serve several funnels, so that an event is shuffled once for all of them.
 
-    These are each step's first mark, and its first mark after every kept mark of the step
-    before: at most 1 + 2 + ... + n marks for n steps. Smaller slices are passed on as they are.
+    Here ``step`` numbers the distinct actions, and a *route* lists those of one funnel in order.
     """
-    step, most = packing.step("mark"), packing.step_count * (packing.step_count + 1) // 2
-    return F.expr(
-        f"""IF(size(marks) <= {most}, marks, aggregate(
-            marks,
-            named_struct('kept', CAST(array() AS ARRAY<BIGINT>),
-                         'served', CAST(array() AS ARRAY<INT>)),
-            (scan, mark) -> IF(array_contains(scan.served, {step}), scan, named_struct(
-                'kept', array_append(scan.kept, mark),
-                'served', array_append(array_remove(scan.served, {step} + 1), {step}))),
-            scan -> scan.kept))"""
-    )
+
+    def __init__(self, routes: Sequence[Sequence[int]]):
+        super().__init__(max(map(max, routes)) + 1)
+        self._routes = sorted(set(map(tuple, routes)))
+
+    def thinned(self) -> Column:
+        """The marks of a slice that a chain along any of the routes can use."""
+        routes = ", ".join(f"array({', '.join(map(str, route))})" for route in self._routes)
+        most = sum(_triangle(len(route)) for route in self._routes)
+        usable_per_step = f"""aggregate(route, array({_NO_MARKS}), (usable, wanted) -> array_append(
+            usable,
+            array_distinct(transform(array_append(element_at(usable, -1), marks[0]),
+                                     since -> {self._first_wanted("since")}))))"""
+        return F.expr(
+            f"""IF(size(marks) <= {most}, marks, array_compact(array_distinct(
+                flatten(transform(array({routes}), route -> flatten({usable_per_step}))))))"""
+        )
+
+    def depth(self, route: str) -> Column:
+        """How many steps the earliest chain takes along the array column ``route``."""
+        return F.expr(
+            f"""aggregate(
+                {route},
+                named_struct('mark', get(marks, 0), 'tried', 0),
+                (chain, wanted) -> IF(chain.mark IS NULL, chain, named_struct(
+                    'mark', {self._first_wanted("chain.mark")}, 'tried', chain.tried + 1)),
+                chain -> chain.tried - int(chain.mark IS NULL))"""
+        )
+
+    def _first_wanted(self, since: str) -> str:
+        in_time = f"{self.time('mark')} >= {self.time(since)}"
+        return f"get(filter(marks, mark -> {self.step('mark')} = wanted AND {in_time}), 0)"
+
+
+def _triangle(steps: int) -> int:
+    return steps * (steps + 1) // 2
 
 
 def first_chains(marks: DataFrame, keys: Sequence[str], step_count: int) -> DataFrame:
@@ -72,28 +138,17 @@ def first_chains(marks: DataFrame, keys: Sequence[str], step_count: int) -> Data
     Keys without a mark of step 0 are left out. Any other columns of ``marks`` are returned as
     they are on the starting mark; if several marks share that time, the smallest values win.
     """
-    packing = _Packing(step_count)
+    arrays = MarkArrays(step_count)
     carried = [name for name in marks.columns if name not in (*keys, "step", "time")]
-    starts = F.col("step") == 0
-    slices = _slices(
-        marks,
-        keys,
-        packing,
-        F.max(starts).alias("started"),
-        F.min(F.when(starts, F.struct("time", *carried))).alias("start"),
-    )
-    timelines = slices.groupBy(*keys).agg(
-        F.sort_array(F.flatten(F.collect_list(_thinned(packing)))).alias("marks"),
-        F.max("started").alias("started"),
-        F.min("start").alias("start"),
-    )
-    times = F.expr(
-        f"""aggregate(marks, CAST(array() AS ARRAY<BIGINT>), (reached, mark) -> IF(
-            {packing.step("mark")} = size(reached),
-            array_append(reached, {packing.time("mark")}),
-            reached)) AS times"""
+    start = F.when(F.col("step") == 0, F.struct("time", *carried))
+    return (
+        by_slice(marks, keys)
+        .agg(arrays.of_slice(), F.min(start).alias("start"))
+        .groupBy(*keys)
+        .agg(arrays.of_key(), F.min("start").alias("start"))
+        .where(arrays.has_start())
+        .select(*keys, arrays.first_chain().alias("times"), *(f"start.{name}" for name in carried))
     )
-    return timelines.where("started").select(*keys, times, *(f"start.{name}" for name in carried))
 
 
 def all_chains(marks: DataFrame, keys: Sequence[str], step_count: int) -> DataFrame:
@@ -102,15 +157,15 @@ def all_chains(marks: DataFrame, keys: Sequence[str], step_count: int) -> DataFr
     A first pass over the thinned timeline finds how chains continue beyond the end of each
     slice. With that attached, every slice follows its own chains apart from the others.
     """
-    packing = _Packing(step_count)
-    slices = _slices(marks, keys, packing)
+    arrays = MarkArrays(step_count)
+    slices = by_slice(marks, keys).agg(arrays.of_slice())
 
     def unpacked(rows: DataFrame, packed: Column) -> DataFrame:
         return rows.withColumn("mark", F.explode(packed)).selectExpr(
-            *keys, "slice", f"{packing.step('mark')} AS step", f"{packing.time('mark')} AS time"
+            *keys, "slice", f"{arrays.step('mark')} AS step", f"{arrays.time('mark')} AS time"
         )
 
-    with_start = slices.where(f"exists(marks, mark -> {packing.step('mark')} = 0)")
+    with_start = slices.where(arrays.has_start())
     slice_ends = with_start.selectExpr(
         *keys,
         "slice",
@@ -118,7 +173,7 @@ def all_chains(marks: DataFrame, keys: Sequence[str], step_count: int) -> DataFr
         f"slice + {SLICE_MICROS} AS time",
         *(f"CAST(NULL AS ARRAY<BIGINT>) AS onward_{step}" for step in range(1, step_count + 1)),
     )
-    outline = slice_ends.unionByName(unpacked(slices, _thinned(packing)), allowMissingColumns=True)
+    outline = slice_ends.unionByName(unpacked(slices, arrays.thinned()), allowMissingColumns=True)
     continued = _look_ahead(outline, keys, step_count).where("step = -1")
     detail = continued.unionByName(unpacked(with_start, F.col("marks")), allowMissingColumns=True)
     followed = _look_ahead(detail, [*keys, "slice"], step_count)

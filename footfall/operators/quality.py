@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.events import tally_events
+
 _CELL = ("received_date", "platform")
 _SAME_ACTION = ("ts", "device_id", "session_id", "event_name")
 _FAULTS = {
@@ -26,20 +28,24 @@ def quality_audit(events: DataFrame) -> DataFrame:
     events = events.withColumn("received_date", F.to_date("received_ts"))
     complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in _SAME_ACTION))
     faults = [F.expr(test).alias(fault) for fault, test in _FAULTS.items()]
-    distinct = events.groupBy("event_id", *_CELL, complete.alias("complete"), *faults).count()
+    tallies = tally_events(events, [*_CELL, complete.alias("complete"), *faults])
     originals = (
         events.where(complete)
         .groupBy(*_SAME_ACTION)
         .agg(F.min(F.struct("event_id", *_CELL)).alias("first"))
         .select(*(f"first.{name}" for name in _CELL), F.lit(True).alias("original"))
     )
+
+    def events_that(are: str) -> Column:
+        return F.expr(f"sum(IF({are}, events, 0))")
+
     return (
-        distinct.unionByName(originals, allowMissingColumns=True)
+        tallies.unionByName(originals, allowMissingColumns=True)
         .groupBy(*_CELL)
         .agg(
-            F.sum("count").alias("deliveries"),
-            F.count("event_id").alias("events"),
-            (F.count_if("complete") - F.count_if("original")).alias("resends"),
-            *(F.count_if(fault).alias(fault) for fault in _FAULTS),
+            F.sum("deliveries").alias("deliveries"),
+            F.sum("events").alias("events"),
+            (events_that("complete") - F.count_if("original")).alias("resends"),
+            *(events_that(fault).alias(fault) for fault in _FAULTS),
         )
     )

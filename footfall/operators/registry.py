@@ -12,18 +12,12 @@ from footfall.operators.exposure import (
     FROM_TAGS,
     MODES,
     PARTICIPATION_EVENT,
-    after_exposure,
     all_sightings,
     first_exposures,
 )
-from footfall.operators.saved_funnels import (
-    MAX_DEFINITIONS,
-    BatchResult,
-    SavedFunnel,
-    covered_events,
-    shared_units,
-)
+from footfall.operators.saved_funnels import MAX_DEFINITIONS, BatchResult, FunnelSet, SavedFunnel
 from footfall.plans.bounded import collect_bounded, small_table
+from footfall.plans.joins import lookup_join
 
 logger = logging.getLogger(__name__)
 
@@ -55,22 +49,35 @@ def run_registered_experiments(events: DataFrame, specs: DataFrame) -> BatchResu
     if not funnels:
         return BatchResult(small_table(spark, [], _REPORT_SCHEMA), rejected)
 
-    register = small_table(spark, entries, _REGISTER_SCHEMA)
+    together, register = FunnelSet(funnels), small_table(spark, entries, _REGISTER_SCHEMA)
     sighted = (
-        all_sightings(covered_events(events, funnels))
+        all_sightings(together.covered(events))
         .join(register, ["experiment_id", "exposure_mode", "event_name"])
         .where(IN_REGISTERED_WINDOW)
     )
-    keys = ["device_id", "funnel"]
-    units = after_exposure(shared_units(events, funnels), first_exposures(sighted, keys), keys)
-    reached = F.expr("sum(IF(depth >= step_no, count, 0))")
+    # With a device's exposures in one row, each session is joined once for all experiments.
+    exposed = (
+        first_exposures(sighted, ["device_id", "funnel"])
+        .groupBy("device_id")
+        .agg(F.collect_list(F.struct("funnel", "variant", "exp_date")).alias("exposures"))
+    )
+    units = together.with_depths(
+        lookup_join(together.timelines(events), exposed, ["device_id"])
+        .select("session_id", "date", "marks", F.inline("exposures"))
+        .where("exp_date <= date")
+    )
     report = (
         units.groupBy("funnel", "variant", "depth")
         .count()
         .join(register, "funnel")
         .withColumn("step_no", F.expr("explode(sequence(1, step_count))"))
         .groupBy("experiment_id", "variant", "step_no")
-        .agg(reached.alias("units"), (reached / F.sum("count")).alias("rate"))
+        .agg(
+            F.expr("sum(IF(depth >= step_no, count, 0)) AS units"),
+            F.expr("sum(IF(depth >= 1, count, 0)) AS entered"),
+        )
+        .where("entered > 0")
+        .selectExpr("experiment_id", "variant", "step_no", "units", "units / entered AS rate")
     )
     return BatchResult(report, rejected)
 

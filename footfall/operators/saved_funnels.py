@@ -1,19 +1,20 @@
-"""Running a whole table of saved funnels in one scan of the event log."""
+"""Running a whole table of saved funnels for about the price of one."""
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from footfall.functions.text import condition
 from footfall.operators.events import Step, as_steps, attributable, dated_between, in_window
-from footfall.operators.funnels import UNIT, mark_events, units_from_marks
+from footfall.operators.funnels import UNIT, mark_events
+from footfall.operators.matching import RouteArrays, by_slice
 from footfall.plans.bounded import collect_bounded, small_table
 from footfall.plans.lineage import materialize
 
@@ -45,34 +46,59 @@ class BatchResult:
     rejected: dict[str, str]
 
 
-def covered_events(events: DataFrame, funnels: Sequence[SavedFunnel]) -> DataFrame:
-    """The attributable events from the earliest start to the latest end of the funnels."""
-    starts, ends = [funnel.start for funnel in funnels], [funnel.end for funnel in funnels]
-    start, end = None if None in starts else min(starts), None if None in ends else max(ends)
-    return attributable(in_window(events, start, end))
+class FunnelSet:
+    """Funnels that share one scan and one shuffle. A ``funnel`` is a position in the list."""
 
-
-def shared_units(events: DataFrame, funnels: Sequence[SavedFunnel]) -> DataFrame:
-    """The units of many funnels with their ``depth``; ``funnel`` is a position in the list.
-
-    A funnel of one step has a unit for every matching event.
-    """
-    longest = max(len(funnel.steps) for funnel in funnels)
-    rules = []
-    for position, funnel in enumerate(funnels):
-        inside = dated_between(funnel.start, funnel.end)
-        for n, step in enumerate(funnel.steps):
-            holds = F.when(inside, condition(step.where)) if step.where else inside
-            rules.append((step.event, holds, position * longest + n))
-    marks = mark_events(covered_events(events, funnels), rules).selectExpr(
-        *UNIT, f"int(step div {longest}) AS funnel", f"step % {longest} AS step", "time"
-    )
-
-    columns = [*UNIT, "funnel", "depth"]
-    one_step = [position for position, funnel in enumerate(funnels) if len(funnel.steps) == 1]
-    listed = F.col("funnel").isin(one_step)
-    ordered = units_from_marks(marks.where(~listed), longest, [*UNIT, "funnel"]).select(columns)
-    return ordered.union(marks.where(listed).withColumn("depth", F.lit(1)).select(columns))
+    def __init__(self, funnels: Sequence[SavedFunnel]):
+        self._funnels = funnels
+        self._actions, self._routes = {}, []
+        for funnel in funnels:
+            # A predicate is evaluated only inside its own funnel's window.
+            window = (funnel.start, funnel.end)
+            actions = [(s.event, (s.where, *window) if s.where else None) for s in funnel.steps]
+            self._routes.append([self._actions.setdefault(a, len(self._actions)) for a in actions])
+        self._arrays = RouteArrays(self._routes)
+
+    def covered(self, events: DataFrame) -> DataFrame:
+        """The attributable events from the earliest start to the latest end of the funnels."""
+        starts, ends = zip(*((funnel.start, funnel.end) for funnel in self._funnels))
+        start, end = None if None in starts else min(starts), None if None in ends else max(ends)
+        return attributable(in_window(events, start, end))
+
+    def marks(self, events: DataFrame) -> DataFrame:
+        """One row per event and distinct action that it matches."""
+        rules = [
+            (event, _narrowed(*narrowing) if narrowing else F.lit(True), number)
+            for (event, narrowing), number in self._actions.items()
+        ]
+        return mark_events(self.covered(events), rules)
+
+    def timelines(self, events: DataFrame) -> DataFrame:
+        """One row per device, session and date, with the ``marks`` that any funnel can use."""
+        slices = by_slice(self.marks(events), UNIT).agg(self._arrays.of_slice())
+        return slices.groupBy(*UNIT).agg(self._arrays.of_key())
+
+    def with_routes(self, rows: DataFrame) -> DataFrame:
+        """Add the ``route`` of each row's ``funnel``, keeping rows whose ``date`` it covers."""
+
+        def of_funnel(values: list[str]) -> str:
+            return f"array({', '.join(values)})[funnel]"
+
+        starts = [f"DATE '{funnel.start or dt.date.min}'" for funnel in self._funnels]
+        ends = [f"DATE '{funnel.end or dt.date.max}'" for funnel in self._funnels]
+        routes = [f"array({', '.join(map(str, route))})" for route in self._routes]
+        inside = rows.where(f"date BETWEEN {of_funnel(starts)} AND {of_funnel(ends)}")
+        return inside.withColumn("route", F.expr(of_funnel(routes)))
+
+    def with_depths(self, timelines: DataFrame) -> DataFrame:
+        """Add the ``depth`` that each timeline reaches in its row's ``funnel``, 0 without entry."""
+        limit = F.expr("IF(session_id IS NULL, 1, size(route))")
+        depth = F.least(self._arrays.depth("route"), limit)
+        return self.with_routes(timelines).withColumn("depth", depth)
+
+
+def _narrowed(predicate: str, start: dt.date | None, end: dt.date | None) -> Column:
+    return F.when(dated_between(start, end), condition(predicate))
 
 
 def run_saved_funnels(events: DataFrame, specs: DataFrame) -> BatchResult:
@@ -89,17 +115,7 @@ def run_saved_funnels(events: DataFrame, specs: DataFrame) -> BatchResult:
         except (ValueError, AnalysisException) as error:
             rejected[spec.funnel_name] = _first_line(error)
 
-    try:
-        report = materialize(_step_totals(events, funnels), "saved-funnels")
-    except PySparkException as error:
-        if not _caused_by_data(error):
-            raise
-        for funnel in funnels:
-            if failure := _data_failure(shared_units(events, [funnel]).count):
-                rejected[funnel.name] = failure
-        sound = [funnel for funnel in funnels if funnel.name not in rejected]
-        report = materialize(_step_totals(events, sound), "saved-funnels")
-
+    report = _run_apart_on_error(events, funnels, rejected)
     for name, reason in rejected.items():
         logger.warning("Rejected the saved funnel %r: %s", name, reason)
     return BatchResult(report, rejected)
@@ -114,37 +130,51 @@ def _read_spec(spec: Row, events: DataFrame) -> SavedFunnel:
     return SavedFunnel(spec.funnel_name, steps, spec.start_date, spec.end_date)
 
 
-def _step_totals(events: DataFrame, funnels: Sequence[SavedFunnel]) -> DataFrame:
-    spark = events.sparkSession
-    if not funnels:
-        return small_table(spark, [], f"{_STEP_SCHEMA}, units bigint")
+def _run_apart_on_error(
+    events: DataFrame, funnels: Sequence[SavedFunnel], rejected: dict[str, str]
+) -> DataFrame:
+    """Run the funnels together. If a value breaks the run, halve them to find whose it was."""
+    try:
+        return materialize(step_totals(events, funnels), "saved-funnels")
+    except PySparkException as error:
+        if not (error.getSqlState() or "").startswith(_DATA_ERROR):
+            raise
+        if len(funnels) == 1:
+            rejected[funnels[0].name] = _first_line(error)
+            return step_totals(events, [])
+    first, second = (_run_apart_on_error(events, funnels[n::2], rejected) for n in (0, 1))
+    return first.union(second)
+
+
+def step_totals(events: DataFrame, funnels: Sequence[SavedFunnel]) -> DataFrame:
+    """``units`` per ``funnel_name`` and step. A funnel of one step counts events instead."""
+    totals = small_table(events.sparkSession, [], f"{_STEP_SCHEMA}, units bigint")
+    for ordered in (True, False):
+        if alike := [funnel for funnel in funnels if (len(funnel.steps) > 1) == ordered]:
+            totals = totals.union(_totals(events, alike, ordered))
+    return totals
+
+
+def _totals(events: DataFrame, funnels: Sequence[SavedFunnel], ordered: bool) -> DataFrame:
+    together = FunnelSet(funnels)
+    each_funnel = F.expr(f"explode(sequence(0, {len(funnels) - 1}))")
+    if ordered:
+        units = together.with_depths(together.timelines(events).withColumn("funnel", each_funnel))
+    else:
+        matches = together.with_routes(together.marks(events).withColumn("funnel", each_funnel))
+        units = matches.withColumn("depth", F.expr("int(step = route[0])"))
     every_step = [
         (position, funnel.name, step_no, step.event)
         for position, funnel in enumerate(funnels)
         for step_no, step in enumerate(funnel.steps, start=1)
     ]
-    depths = shared_units(events, funnels).groupBy("funnel", "depth").count()
     return (
-        small_table(spark, every_step, f"funnel int, {_STEP_SCHEMA}")
-        .join(depths, "funnel", "left")
+        small_table(events.sparkSession, every_step, f"funnel int, {_STEP_SCHEMA}")
+        .join(units.groupBy("funnel", "depth").count(), "funnel", "left")
         .groupBy("funnel_name", "step_no", "event_name")
         .agg(F.expr("sum(IF(depth >= step_no, count, 0)) AS units"))
     )
 
 
-def _data_failure(action: Callable[[], object]) -> str | None:
-    try:
-        action()
-    except PySparkException as error:
-        if not _caused_by_data(error):
-            raise
-        return _first_line(error)
-    return None
-
-
-def _caused_by_data(error: PySparkException) -> bool:
-    return (error.getSqlState() or "").startswith(_DATA_ERROR)
-
-
 def _first_line(error: Exception) -> str:
     return str(error).strip().splitlines()[0]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import micros_into_day
 from footfall.operators.events import attributable
 from footfall.operators.exposure import PARTICIPATION_EVENT
-from footfall.operators.matching import time_slice
+from footfall.operators.matching import by_slice
 from footfall.plans.joins import lookup_join
 
 
@@ -25,7 +25,7 @@ def session_actions(events: DataFrame) -> DataFrame:
     return attributable(events).where(F.col("session_id").isNotNull() & is_action)
 
 
-def session_timelines(events: DataFrame) -> DataFrame:
+def session_timelines(events: DataFrame, *extra: Column) -> DataFrame:
     """Events as timelines keyed by device, session and date, and labelled with their names."""
     return events.select(
         "device_id",
@@ -34,14 +34,18 @@ def session_timelines(events: DataFrame) -> DataFrame:
         micros_into_day("ts").alias("time"),
         "event_id",
         F.col("event_name").alias("label"),
+        *extra,
     )
 
 
+def ordered_entries() -> Column:
+    """The aggregate that puts a slice's rows in order. Copies of a row count once."""
+    return F.sort_array(F.collect_set(F.struct("time", "event_id", "label")))
+
+
 def ordered_slices(timelines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key and ``slice``, with its ``labels`` in order. Copies of a row count once."""
-    entries = F.sort_array(F.collect_set(F.struct("time", "event_id", "label")))
-    slices = timelines.groupBy(*keys, time_slice("time").alias("slice"))
-    return slices.agg(entries["label"].alias("labels"))
+    """One row per key and ``slice``, with its ``labels`` in order."""
+    return by_slice(timelines, keys).agg(ordered_entries()["label"].alias("labels"))
 
 
 def through_first(timelines: DataFrame, keys: Sequence[str], goal: Column) -> DataFrame:
@@ -49,7 +53,7 @@ def through_first(timelines: DataFrame, keys: Sequence[str], goal: Column) -> Da
     position = F.struct("time", "event_id")
     goals = timelines.where(goal).groupBy(*keys).agg(F.min(position).alias("goal_at"))
     ahead = F.col("goal_at").isNull() | (position <= F.col("goal_at"))
-    return lookup_join(timelines, goals, keys, "left").where(ahead).drop("goal_at")
+    return lookup_join(timelines, goals, keys, "left", salted=True).where(ahead).drop("goal_at")
 
 
 def neighbour_counts(timelines: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,24 +7,53 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
+_ROUTE = "_route"
+
+# Salting applies to at most this many keys, found in a sample of the rows.
+_MAX_HOT_KEYS = 200
+_SAMPLE_FRACTION = 0.002
+_MIN_SAMPLED_ROWS = 20
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    salted: bool = False,
 ) -> DataFrame:
-    """Join ``rows``, whose keys may be skewed, to a ``lookup`` with few rows per key.
+    """Inner or left join of ``rows``, with skewed keys, to a ``lookup`` with few rows per key.
 
     Adaptive execution splits a hot partition over many tasks only if both sides of the join
     come straight from a shuffle. A lookup that was just grouped by its keys does not: Spark
     reuses that partitioning and then leaves the hot key in one task. Joining on the hash of
-    the keys as well gives each side a shuffle of its own, and the sort a cheap leading column.
+    the keys as well gives each side a shuffle of its own.
+
+    With ``salted``, the busiest keys are also found up front, and their rows are dealt over all
+    partitions with a copy of their lookup rows. That takes an extra pass, so it suits rows that
+    come straight from files, where nothing has shrunk the hot keys yet.
 
     There is no broadcast hint. Spark broadcasts the lookup if it measures it to be small.
     """
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    return (
-        rows.withColumn(_KEY_HASH, key_hash)
-        .join(lookup.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
-        .drop(_KEY_HASH)
-    )
+    rows, lookup = rows.withColumn(_ROUTE, key_hash), lookup.withColumn(_ROUTE, key_hash)
+    if salted and (busiest := _busiest_routes(rows)):
+        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        hot = f"{_ROUTE} IN ({', '.join(f'{route}L' for route in busiest)})"
+        # The salt follows the input partition, so a retried task sends its rows the same way.
+        one_salt = f"{_ROUTE} ^ IF({hot}, spark_partition_id() % {salts}, 0)"
+        every_salt = f"explode(sequence(0, IF({hot}, {salts - 1}, 0)))"
+        rows = rows.withColumn(_ROUTE, F.expr(one_salt))
+        lookup = (
+            lookup.withColumn("_salt", F.expr(every_salt))
+            .withColumn(_ROUTE, F.expr(f"{_ROUTE} ^ _salt"))
+            .drop("_salt")
+        )
+    return rows.join(lookup, [_ROUTE, *keys], how).drop(_ROUTE)
+
+
+def _busiest_routes(rows: DataFrame) -> list[int]:
+    counts = rows.select(_ROUTE).sample(_SAMPLE_FRACTION, seed=0).groupBy(_ROUTE).count()
+    busiest = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS).orderBy(F.desc("count"))
+    return [row[_ROUTE] for row in busiest.take(_MAX_HOT_KEYS)]

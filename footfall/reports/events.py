@@ -15,7 +15,7 @@ MOBILE_CROPPING = Step(
     "tool_apply",
     """lower(platform) IN ('android', 'ios')
        AND origin != 'push'
-       AND try_variant_get(try_parse_json(props), '$.tool', 'string') IN ('crop', 'cutout')""",
+       AND get_json_object(props, '$.tool') IN ('crop', 'cutout')""",
 )
 
 
@@ -39,7 +39,7 @@ def new_old_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event of the period, tagged by whether its device installed the app that day."""
     events = in_window(EVENT_LOG.read(spark, data_dir), START, END)
     dated = events.withColumn("date", F.to_date("ts"))
-    tagged = installs.tag_new_old(dated, read_app_installs(spark, data_dir))
+    tagged = installs.tag_new_old(dated, read_app_installs(spark, data_dir), salted=True)
     return tagged.select("event_id", "event_name", "device_id", "date", "new_old")
 
 

@@ -48,7 +48,7 @@ def exposed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Openings of the editor, once under each toolbar variant that the device had met by then."""
     events = EVENT_LOG.read(spark, data_dir)
     entries = select_events(events, "editor_open", START, END).withColumn("date", F.to_date("ts"))
-    exposed = after_exposure(entries, exposures(events, TOOLBAR, START, END))
+    exposed = after_exposure(entries, exposures(events, TOOLBAR, START, END), salted=True)
     return exposed.select("event_id", "device_id", "session_id", "date", "variant", "exp_date")
 
 

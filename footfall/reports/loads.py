@@ -1,6 +1,7 @@
 """Standard jobs that build a stored table load by load, and return it.
 
-Each works in a new folder under ``spark.checkpoint.dir`` unless it takes a ``store_dir``.
+With a ``store_dir`` a job carries on where its last run stopped, skipping what is loaded already.
+Without one it starts afresh in a new folder under ``spark.checkpoint.dir``.
 """
 
 from collections.abc import Iterator
@@ -40,19 +41,23 @@ def event_store_load(spark: SparkSession, data_dir: str, store_dir: str | None =
     return store.inventory()
 
 
-def funnel_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_incremental_refresh(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Backfill the stored daily editing funnel in order of arrival, late rows included."""
     events, installs = EVENT_LOG.read(spark, data_dir), read_app_installs(spark, data_dir)
-    job = DailyFunnel(open_store(spark, None, "daily-funnel"), SHARE_FUNNEL)
+    job = DailyFunnel(open_store(spark, store_dir, "daily-funnel"), SHARE_FUNNEL)
     for name, arrived in _backfill_loads():
         job.load(name, events.where(arrived), installs.where(arrived))
     return job.result()
 
 
-def first_seen_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_seen_upsert(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Backfill the table of each device's first and last use of each event in order of arrival."""
     events = EVENT_LOG.read(spark, data_dir)
-    job = FirstSeen(open_store(spark, None, "first-seen"))
+    job = FirstSeen(open_store(spark, store_dir, "first-seen"))
     for name, arrived in _backfill_loads():
         job.load(name, events.where(arrived))
     return job.result()
