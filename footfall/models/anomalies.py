@@ -9,6 +9,8 @@ the overall rate. After one pass over the log, all the work is on counts per day
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
@@ -22,11 +24,26 @@ from footfall.plans.lineage import materialize
 
 DIMENSIONS = ("platform", "app_version", "country_code", "origin")
 
+_STEP_DAY = ["date", "step_no"]
 # A segment's baseline is pulled towards the overall one with the weight of this many units, and
 # no day is judged before the whole funnel has that much history.
 _PRIOR_UNITS = 20
-# A second dimension must add this much evidence, in standard errors, to be worth naming.
-_DETAIL_COST = 0.5
+
+
+@dataclass(frozen=True)
+class Thresholds:
+    """What it takes to blame a segment.
+
+    Its rate must lie ``z`` standard errors under its baseline, and ``z_per_dimension`` more for
+    each dimension it fixes, since narrow segments are many. On a large log any trifle passes
+    that. So it must also fall short by the fraction ``drop`` of its own expected conversions,
+    and by the fraction ``impact`` of the whole day's.
+    """
+
+    z: float = 3.25
+    z_per_dimension: float = 0.5
+    drop: float = 0.1
+    impact: float = 0.01
 
 
 def diagnose_drops(
@@ -34,84 +51,109 @@ def diagnose_drops(
     steps: Sequence[StepLike],
     dimensions: Sequence[str] = DIMENSIONS,
     baseline_days: int = 28,
-    min_z: float = 3.25,
-    min_drop: float = 0.1,
-    min_impact: float = 0.01,
+    thresholds: Thresholds = Thresholds(),
     top: int = 3,
 ) -> DataFrame:
-    """Up to ``top`` segments for each date and step whose conversion broke, best explanation first.
+    """Up to ``top`` segments for each date and step whose conversion broke.
 
-    A segment is suspect if its rate is at least ``min_z`` standard errors and the fraction
-    ``min_drop`` under its baseline, and it lost at least ``min_impact`` of the day's expected
-    conversions. The last two keep trifles quiet on large logs. Narrower segments need more
-    evidence, since there are many more of them.
+    The segment with the strongest evidence comes first. Its units are then set aside, and the
+    next must stand out on the rest alone, so one fault is not reported under several names.
 
-    In the result a null dimension means "any", so a row of nulls is a drop across the board.
-    ``lost`` is the segment's missing conversions; the ``day_`` columns describe the whole step.
+    A null dimension means "any", so a row of nulls is a drop across the board. ``lost`` is the
+    segment's missing conversions; the ``day_`` columns describe the whole step on that date.
     """
-    counts = materialize(_segment_counts(events, steps, dimensions), "segments")
-    past = (
-        Window.partitionBy("step_no", *dimensions)
-        .orderBy(F.unix_date("date"))
-        .rangeBetween(-baseline_days, -1)
-    )
-    history = counts.withColumns(
-        {f"past_{name}": F.sum(name).over(past) for name in ("units", "converted")}
-    ).fillna(0, ["past_units", "past_converted"])
-    whole = " AND ".join(f"{name} IS NULL" for name in dimensions)
-    days = history.where(f"{whole} AND past_units >= {_PRIOR_UNITS}").selectExpr(
-        "date",
-        "step_no",
-        "units AS day_units",
-        "converted / units AS day_rate",
-        "(past_converted + 0.5D) / (past_units + 1) AS day_baseline",
-    )
+    if len(steps) < 2:
+        raise ValueError("conversion needs at least two steps")
+    cells = materialize(_cells(events, steps, dimensions), "cells")
+    compared = _with_baselines(_segments(cells, dimensions), dimensions, baseline_days)
+    suspects = materialize(_suspects(compared, dimensions, thresholds), "suspects")
 
-    evidence = F.col("past_units") + _PRIOR_UNITS
-    units, baseline = F.col("units"), F.col("baseline")
-    # The baseline is an estimate too, which widens the error where history is short.
-    z_score = likelihood_z(F.col("converted"), units, baseline) / F.sqrt(1 + units / evidence)
-    detail = F.size(F.array_compact(F.array(*dimensions)))
-    suspects = (
-        lookup_join(history, days, ["date", "step_no"])
-        .withColumn("baseline", F.expr(f"past_converted + {_PRIOR_UNITS} * day_baseline") / evidence)
-        .withColumns({"lost": units * baseline - F.col("converted"), "z_score": z_score})
-        .withColumn("strength", -F.col("z_score") - _DETAIL_COST * detail)
-        .where(F.col("strength") >= min_z)
-        .where(F.col("lost") >= min_drop * units * baseline)
-        .where(F.col("lost") >= min_impact * F.col("day_units") * F.col("day_baseline"))
-    )
-    best_first = Window.partitionBy("date", "step_no").orderBy(F.desc("strength"), *dimensions)
-    names = F.array(*(F.lit(step.name) for step in as_steps(steps)))
-    return suspects.select(
-        "date",
-        "step_no",
+    findings = []
+    for rank in range(1, top + 1):
+        best = F.max_by(F.struct(*suspects.columns), F.struct("strength", "segment")).alias("best")
+        blamed = suspects.groupBy(_STEP_DAY).agg(best).select("best.*")
+        findings.append(blamed.withColumn("segment_rank", F.lit(rank)))
+        if rank == top or suspects.isEmpty():
+            break
+        outside = " OR ".join(f"segment.{name} != {name}" for name in dimensions)
+        cells = lookup_join(cells, blamed.select(*_STEP_DAY, "segment"), _STEP_DAY)
+        cells = cells.where(outside).drop("segment")
+        rest = suspects.drop("units", "converted").join(
+            _segments(cells, dimensions), [*_STEP_DAY, "segment"]
+        )
+        suspects = materialize(_suspects(rest, dimensions, thresholds), "suspects")
+
+    names = F.lit([step.name for step in as_steps(steps)])
+    return reduce(DataFrame.unionByName, findings).select(
+        *_STEP_DAY,
         F.element_at(names, F.col("step_no")).alias("step_name"),
-        F.row_number().over(best_first).alias("segment_rank"),
-        *dimensions,
+        "segment_rank",
+        "segment.*",
         "units",
-        (F.col("converted") / units).alias("rate"),
+        F.expr("converted / units AS rate"),
         "baseline",
         "lost",
         "z_score",
         "day_units",
         "day_rate",
         "day_baseline",
-    ).where(F.col("segment_rank") <= top)
+    )
 
 
-def _segment_counts(
-    events: DataFrame, steps: Sequence[StepLike], dimensions: Sequence[str]
-) -> DataFrame:
-    """Per date, segment and step: the ``units`` that stood before it and those ``converted``."""
+def _cells(events: DataFrame, steps: Sequence[StepLike], dimensions: Sequence[str]) -> DataFrame:
+    """Per date, step and dimension values: the ``units`` before the step, and those ``converted``."""
     tidy = [F.expr(f"coalesce(nullif(lower(trim({d})), ''), 'unknown') AS {d}") for d in dimensions]
-    cells = funnel_units(attributable(events), steps, dimensions).groupBy("date", "depth", *tidy)
-    attempts = cells.count().withColumn(
-        "step_no", F.expr(f"explode(sequence(2, least(depth + 1, {len(steps)})))")
+    return (
+        funnel_units(attributable(events), steps, dimensions)
+        .withColumn("step_no", F.expr(f"explode(sequence(2, least(depth + 1, {len(steps)})))"))
+        .groupBy(*_STEP_DAY, *tidy)
+        .agg(F.count("*").alias("units"), F.expr("count_if(depth >= step_no) AS converted"))
+    )
+
+
+def _segments(cells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """The cells' totals for every ``segment``, a struct of dimension values with null for any."""
+    sets = [[*_STEP_DAY, *fixed] for size in range(3) for fixed in combinations(dimensions, size)]
+    return (
+        cells.groupingSets(sets, *_STEP_DAY, *dimensions)
+        .agg(F.sum("units").alias("units"), F.sum("converted").alias("converted"))
+        .select(*_STEP_DAY, F.struct(*dimensions).alias("segment"), "units", "converted")
+    )
+
+
+def _with_baselines(segments: DataFrame, dimensions: Sequence[str], days: int) -> DataFrame:
+    past = Window.partitionBy("step_no", "segment").orderBy(F.unix_date("date"))
+    history = segments.withColumns(
+        {
+            f"past_{name}": F.coalesce(F.sum(name).over(past.rangeBetween(-days, -1)), F.lit(0))
+            for name in ("units", "converted")
+        }
     )
-    segments = [
-        ["date", "step_no", *fixed] for size in range(3) for fixed in combinations(dimensions, size)
-    ]
-    return attempts.groupingSets(segments, "date", "step_no", *dimensions).agg(
-        F.sum("count").alias("units"), F.expr("sum(IF(depth >= step_no, count, 0)) AS converted")
+    whole = " AND ".join(f"segment.{name} IS NULL" for name in dimensions)
+    overall = history.where(f"{whole} AND past_units >= {_PRIOR_UNITS}").selectExpr(
+        *_STEP_DAY,
+        "units AS day_units",
+        "converted / units AS day_rate",
+        "past_units AS day_past_units",
+        "(past_converted + 0.5D) / (past_units + 1) AS day_baseline",
+    )
+    weight = F.col("past_units") + _PRIOR_UNITS
+    baseline = (F.col("past_converted") + _PRIOR_UNITS * F.col("day_baseline")) / weight
+    # The number of units that would measure a rate as precisely as this blend of two rates does.
+    precision = weight**2 / (F.col("past_units") + _PRIOR_UNITS**2 / F.col("day_past_units"))
+    compared = lookup_join(history, overall, _STEP_DAY)
+    return compared.withColumns({"baseline": baseline, "baseline_units": precision})
+
+
+def _suspects(segments: DataFrame, dimensions: Sequence[str], thresholds: Thresholds) -> DataFrame:
+    units, converted, baseline = F.col("units"), F.col("converted"), F.col("baseline")
+    # The baseline is an estimate too, which widens the error where history is short.
+    z_score = likelihood_z(converted, units, baseline) / F.sqrt(1 + units / F.col("baseline_units"))
+    fixed = F.size(F.array_compact(F.array(*(f"segment.{name}" for name in dimensions))))
+    return (
+        segments.withColumns({"lost": units * baseline - converted, "z_score": z_score})
+        .where(F.col("lost") >= thresholds.drop * units * baseline)
+        .where(F.col("lost") >= thresholds.impact * F.col("day_units") * F.col("day_baseline"))
+        .withColumn("strength", -F.col("z_score") - thresholds.z_per_dimension * fixed)
+        .where(F.col("strength") >= thresholds.z)
     )

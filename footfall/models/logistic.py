@@ -55,8 +55,9 @@ def fit_logistic(examples: DataFrame, label: str, features: Sequence[Feature]) -
     """Learn the 0/1 column ``label``. Without both outcomes the model is a smoothed constant."""
     values = [_value(feature) for feature in features]
     keys = [F.expr(value).alias(f"x{n}") for n, value in enumerate(values)]
-    cells = materialize(examples.groupBy(F.col(label).alias("label"), *keys).count(), "training")
-    total, positive = cells.selectExpr("sum(count)", "sum(label * count)").fillna(0).first()
+    tallies = (F.count("*").alias("count"), F.sum(label).alias("positive"))
+    cells = materialize(examples.groupBy(*keys).agg(*tallies), "training")
+    total, positive = cells.selectExpr("sum(count)", "sum(positive)").fillna(0).first()
     if positive in (0, total):
         return LogisticModel(math.log((positive + 0.5) / (total - positive + 0.5)), {})
 
@@ -64,7 +65,8 @@ def fit_logistic(examples: DataFrame, label: str, features: Sequence[Feature]) -
     terms += _frequent_levels(cells, features)
     # Scaling each term by its prior lets one ridge penalty stand for all the priors.
     scaled = ", ".join(f"{features[n].prior}D * {_term(f'x{n}', level)}" for n, level in terms)
-    training = cells.withColumn("features", array_to_vector(F.expr(f"array({scaled})")))
+    vector = array_to_vector(F.expr(f"array({scaled})")).alias("features")
+    training = cells.select(vector, F.expr("positive / count AS label"), "count")
     # MLlib divides its loss by the sum of the working weights, total * p * (1 - p).
     penalty = total / (positive * (total - positive))
     estimator = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=penalty)

@@ -23,7 +23,7 @@ def lookup_join(
     *,
     salted: bool = False,
 ) -> DataFrame:
-    """Inner or left join of ``rows``, with skewed keys, to a ``lookup`` with few rows per key.
+    """Inner, left or semi join of skewed ``rows`` to a ``lookup`` with few rows per key.
 
     Adaptive execution splits a hot partition over many tasks only if both sides of the join
     come straight from a shuffle. A lookup that was just grouped by its keys does not: Spark

@@ -78,7 +78,10 @@ class JobStore:
         folders = self._live_folders(table)
         rows = self.read_folders(table, folders, dates)
         if keys is not None:
-            rows = lookup_join(rows, keys.distinct(), keys.columns, "left_semi")
+            # As fields of a struct, nulls match each other.
+            key = F.struct(*keys.columns).alias("_key")
+            wanted = keys.distinct().select(key)
+            rows = lookup_join(rows.select("*", key), wanted, ["_key"], "left_semi").drop("_key")
         return _added_up(rows, table) if len(folders) > 1 else rows
 
     def read_folders(

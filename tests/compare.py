@@ -1,7 +1,9 @@
 """Comparing Spark results with DuckDB's and with plain Python rows."""
 
+import contextlib
 import importlib
 import importlib.util
+import io
 import math
 import os
 
@@ -75,3 +77,11 @@ def _duckdb_type(spark_type):
         "array<int>": "INTEGER[]",
         "array<struct<name:string,variant:string>>": "STRUCT(name VARCHAR, variant VARCHAR)[]",
     }.get(spark_type, spark_type.upper())
+
+
+def executed_plan(result):
+    """Run a DataFrame and return the physical plan that it ended up with."""
+    result.collect()
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
