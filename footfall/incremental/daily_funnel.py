@@ -40,5 +40,6 @@ class DailyFunnel(IncrementalJob):
         facts = self.store.read(_FACTS, dates=touched).union(arrived)
         units = units_from_marks(facts.where("step IS NOT NULL"), len(self._steps))
         installs = facts.where("step IS NULL").selectExpr("device_id", "date AS ts")
-        report = tag_new_old(units, installs).groupBy("date", "new_old").agg(*step_counts(self._steps))
+        groups = tag_new_old(units, installs).groupBy("date", "new_old")
+        report = groups.agg(*step_counts(self._steps))
         commit.replace(self.output, self.store.read(self.output, keys=touched), report)

@@ -40,7 +40,7 @@ class Thresholds:
     and by the fraction ``impact`` of the whole day's.
     """
 
-    z: float = 3.25
+    z: float = 3.5
     z_per_dimension: float = 0.5
     drop: float = 0.1
     impact: float = 0.01
@@ -101,7 +101,7 @@ def diagnose_drops(
 
 
 def _cells(events: DataFrame, steps: Sequence[StepLike], dimensions: Sequence[str]) -> DataFrame:
-    """Per date, step and dimension values: the ``units`` before the step, and those ``converted``."""
+    """Per date, step and dimensions: the ``units`` before the step, and those ``converted``."""
     tidy = [F.expr(f"coalesce(nullif(lower(trim({d})), ''), 'unknown') AS {d}") for d in dimensions]
     return (
         funnel_units(attributable(events), steps, dimensions)

@@ -65,7 +65,8 @@ def removal_attribution(events: DataFrame, goal: str) -> DataFrame:
     An origin's ``removal_effect`` is the fraction of conversions lost if every journey entering
     it failed, and it is ``credited`` in proportion to that (Anderl et al. 2016).
     """
-    moves = materialize(_journey_moves(events, goal), "moves")
+    journeys = materialize(_journeys(events, goal), "journeys")
+    moves = materialize(_journey_moves(journeys), "moves")
     origins = (
         moves.where(F.col("source") != _START)
         .groupBy(F.col("source").alias("state"))
@@ -73,7 +74,9 @@ def removal_attribution(events: DataFrame, goal: str) -> DataFrame:
     )
     success = events.sparkSession.range(1).select(F.lit(_SUCCESS))
     chances = hitting_chances(moves, origins.select("state").union(success))
-    entered = chances.where(F.col("state") == _START).selectExpr("goal AS state", "chance AS entered")
+    entered = chances.where(F.col("state") == _START).select(
+        F.col("goal").alias("state"), F.col("chance").alias("entered")
+    )
     succeeds = chances.where(F.col("goal") == _SUCCESS).select("state", "chance")
 
     # Removing an origin loses exactly the walks that enter it and go on to succeed.
@@ -91,7 +94,8 @@ def removal_attribution(events: DataFrame, goal: str) -> DataFrame:
     )
 
 
-def _journey_moves(events: DataFrame, goal: str) -> DataFrame:
+def _journeys(events: DataFrame, goal: str) -> DataFrame:
+    """Each device's sessions as a timeline, labelled with their ``origin`` and ``converts``."""
     sessions = (
         attributable(events)
         .where("session_id IS NOT NULL")
@@ -102,22 +106,23 @@ def _journey_moves(events: DataFrame, goal: str) -> DataFrame:
         )
         .select("device_id", "first.*", "converts")
     )
-    label = F.struct(F.expr("coalesce(lower(origin), 'unknown') AS origin"), "converts")
-    journeys = materialize(
-        sessions.select("device_id", epoch_micros("ts").alias("time"), "event_id", label.alias("label")),
-        "journeys",
-    )
-    touches = neighbour_counts(
-        through_first(journeys, ["device_id"], F.col("label.converts")), ["device_id"]
-    )
+    label = F.expr("struct(coalesce(lower(origin), 'unknown') AS origin, converts) AS label")
+    return sessions.select("device_id", epoch_micros("ts").alias("time"), "event_id", label)
+
+
+def _journey_moves(journeys: DataFrame) -> DataFrame:
+    """The moves out of every session of a journey, and into its first one."""
+    touches = through_first(journeys, ["device_id"], F.col("label.converts"))
+    here = _state("label.origin")
+    opening = F.when(F.col("previous").isNull(), _START)
     onward = (
         F.when(F.col("label.converts"), _SUCCESS)
         .when(F.col("following").isNull(), _FAILURE)
         .otherwise(_state("following.origin"))
     )
-    here, opening = _state("label.origin"), F.when(F.col("previous").isNull(), _START)
     return (
-        touches.select(F.stack(F.lit(2), opening, here, here, onward).alias("source", "target"), "count")
+        neighbour_counts(touches, ["device_id"])
+        .select(F.stack(F.lit(2), opening, here, here, onward).alias("source", "target"), "count")
         .where("source IS NOT NULL")
         .groupBy("source", "target")
         .agg(F.sum("count").alias("count"))

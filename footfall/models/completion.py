@@ -37,7 +37,8 @@ def completion_scores(events: DataFrame, steps: Sequence[StepLike], start: DateL
     days = units.groupBy("device_id", "date").agg(
         F.count("*").alias("units"), F.sum("completed").alias("completed")
     )
-    earlier = Window.partitionBy("device_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("device_id").orderBy("date")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     past = (F.sum(name).over(earlier).alias(f"past_{name}") for name in ("units", "completed"))
     examples = lookup_join(units, days.select("device_id", "date", *past), ["device_id", "date"])
 

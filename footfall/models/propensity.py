@@ -67,7 +67,8 @@ def return_propensity(
     devices = first_days(events, installs, milestones, within_days)
     features = [*_FEATURES, *(Feature(f"milestone_{n}", prior=0.2) for n in range(len(milestones)))]
     first_date = F.col("first_date")
-    model = fit_logistic(devices.where(first_date <= date_literal(train_until)), "returned", features)
+    training = devices.where(first_date <= date_literal(train_until))
+    model = fit_logistic(training, "returned", features)
     return devices.where(first_date.between(date_literal(start), date_literal(end))).select(
         "device_id", "first_date", "returned", model.probability().alias("score")
     )

@@ -31,7 +31,8 @@ def behaviour_segments(
     tallies = tally_events(done, ["device_id", "event_name"])
     mixes = materialize(tallies.groupBy("device_id").agg(*fractions), "mixes")
     columns = [quoted(each) for each in activities]
-    return mixes.withColumn("segment", _nearest(columns, fit_centres(mixes, columns, segments, seed)))
+    centres = fit_centres(mixes, columns, segments, seed)
+    return mixes.withColumn("segment", _nearest(columns, centres))
 
 
 def fit_centres(points: DataFrame, columns: Sequence[str], k: int, seed: int) -> np.ndarray:
@@ -51,7 +52,8 @@ def fit_centres(points: DataFrame, columns: Sequence[str], k: int, seed: int) ->
     while len(centres) < k and (outlier := _farthest(points, columns, centres)) is not None:
         centres = np.vstack([centres, outlier])
     for _ in range(_MAX_PASSES):
-        previous, (centres, _) = centres, _group_means(points, columns, [_nearest(columns, centres)])
+        previous = centres
+        centres, _ = _group_means(points, columns, [_nearest(columns, centres)])
         if centres.shape == previous.shape and np.abs(centres - previous).max() <= _SETTLED:
             break
     return centres

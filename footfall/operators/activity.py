@@ -94,7 +94,8 @@ def range_activity(events: DataFrame, requests: DataFrame) -> DataFrame:
     """
     range_key = ["event_name", "from_day", "to_day"]
     ranges = typed_ranges(requests)
-    asked = ranges.where("event_name IS NOT NULL AND from_day <= to_day").select(range_key).distinct()
+    answerable = ranges.where("event_name IS NOT NULL AND from_day <= to_day")
+    asked = answerable.select(range_key).distinct()
 
     named = events.where("event_name IS NOT NULL AND ts IS NOT NULL")
     volumes = (

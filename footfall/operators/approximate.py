@@ -70,9 +70,10 @@ def weekly_return_estimates(
     Weeks count from ``start``. Each is reduced to one theta sketch, which unlike HyperLogLog can
     be intersected, so comparing weeks costs the same for any number of devices.
     """
+    week = whole_weeks(date_literal(start), F.to_date("ts")).alias("week")
     weeks = (
         attributable(select_events(events, action, start, end))
-        .select(whole_weeks(date_literal(start), F.to_date("ts")).alias("week"), _shard(), "device_id")
+        .select(week, _shard(), "device_id")
         .groupBy("week", "shard")
         .agg(F.theta_sketch_agg(_device_hash(), precision).alias("sketch"))
         .groupBy("week")
@@ -112,11 +113,12 @@ def conversion_time_estimates(
     """
     duration = F.array_max("times") - F.array_min("times")
     found = F.percentile_approx(duration, [n / 100 for n in percents], math.ceil(1 / rank_error))
+    percentiles = [found[n].alias(f"p{percent}_us") for n, percent in enumerate(percents)]
     return (
         funnel_units(attributable(events), steps, by)
         .where(F.col("depth") == len(steps))
         .groupBy(*by)
-        .agg(F.count("*").alias("units"), *(found[i].alias(f"p{n}_us") for i, n in enumerate(percents)))
+        .agg(F.count("*").alias("units"), *percentiles)
     )
 
 
@@ -129,13 +131,16 @@ def heavy_devices(events: DataFrame, share: float = 0.002) -> DataFrame:
     threshold = 0.75 * share
     # The sketch errs by at most 3.5 / slots, and Spark gives it 4/3 slots per tracked item.
     tracked = math.ceil(3.5 * 0.75 / (share / 4))
+    month = F.trunc(F.to_date("received_ts"), "month").alias("month_start")
+    sketch = F.expr(f"approx_top_k_accumulate(device_id, {tracked}) AS items")
+    merged = F.expr(f"approx_top_k_combine(items, {tracked}) AS items")
     months = (
         events.where("device_id IS NOT NULL")
-        .select(F.trunc(F.to_date("received_ts"), "month").alias("month_start"), _shard(), "device_id")
+        .select(month, _shard(), "device_id")
         .groupBy("month_start", "shard")
-        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(device_id, {tracked}) AS items"))
+        .agg(F.count("*").alias("month_rows"), sketch)
         .groupBy("month_start")
-        .agg(F.sum("n").alias("month_rows"), F.expr(f"approx_top_k_combine(items, {tracked}) AS items"))
+        .agg(F.sum("month_rows").alias("month_rows"), merged)
     )
     # No more devices than this can have half the share.
     most = math.ceil(2 / share)

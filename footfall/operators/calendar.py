@@ -88,7 +88,9 @@ def parse_date_ranges(
         return parsed
     resolved = (has_first & has_last) | (F.col("form") == "single")
     request = F.to_json(F.struct("start_date", "end_date", "n_days", "go_back"))
-    return parsed.where(F.assert_true(resolved, F.concat(F.lit("invalid date: "), request)).isNull())
+    check = F.assert_true(resolved, F.concat(F.lit("invalid date: "), request))
+    # As a filter the check runs even if the caller selects none of the parsed columns.
+    return parsed.where(check.isNull())
 
 
 def day_span(requests: DataFrame, *, fmt: str | None = None) -> DataFrame:

@@ -26,7 +26,11 @@ _PERIOD_DAYS = {"day": 1, "week": 7}
 
 
 def retention_rates(
-    devices: DataFrame, by: Sequence[str], end: DateLike, offsets: Sequence[int], period: str = "day"
+    devices: DataFrame,
+    by: Sequence[str],
+    end: DateLike,
+    offsets: Sequence[int],
+    period: str = "day",
 ) -> DataFrame:
     """``eligible``, ``retained`` and ``rate`` per group and ``day_offset`` or ``week_offset``.
 
@@ -47,8 +51,9 @@ def retention_rates(
         .groupBy(*by, "periods_seen", "returned")
         .count()
     )
+    counted_under = F.expr(f"IF(returned IS NULL, {asked}, array(returned))")
     return (
-        tallies.withColumn(offset, F.expr(f"explode(IF(returned IS NULL, {asked}, array(returned)))"))
+        tallies.withColumn(offset, F.explode(counted_under))
         .where(F.col(offset) < F.col("periods_seen"))
         .groupBy(*by, offset)
         .agg(
@@ -84,8 +89,8 @@ def retention_by_feature(
 ) -> DataFrame:
     """Weekly retention of every ``event_name`` at once, each with a cohort of its own."""
     history = in_window(events, days_before(start, lookback_days), end)
-    cohorts = joining_from(device_dates(history.where("event_name IS NOT NULL"), "event_name"), start)
-    return retention_rates(cohorts, ["event_name"], end, weeks, "week")
+    devices = device_dates(history.where("event_name IS NOT NULL"), "event_name")
+    return retention_rates(joining_from(devices, start), ["event_name"], end, weeks, "week")
 
 
 def retention_by_funnel_depth(
@@ -98,12 +103,9 @@ def retention_by_funnel_depth(
 ) -> DataFrame:
     """Weekly return to a funnel's first step, by the ``depth`` reached on the first day."""
     history = attributable(in_window(events, days_before(start, lookback_days), end))
-    deepest_of_first_day = F.min(F.struct("date", -F.col("depth"), "depth"))["depth"]
-    devices = (
-        funnel_units(history, steps)
-        .groupBy("device_id")
-        .agg(F.sort_array(F.collect_set("date")).alias("dates"), deepest_of_first_day.alias("depth"))
-    )
+    dates = F.sort_array(F.collect_set("date")).alias("dates")
+    deepest_of_first_day = F.min_by("depth", F.struct("date", -F.col("depth"))).alias("depth")
+    devices = funnel_units(history, steps).groupBy("device_id").agg(dates, deepest_of_first_day)
     return retention_rates(joining_from(devices, start), ["depth"], end, weeks, "week")
 
 
@@ -203,7 +205,8 @@ def cohort_revenue(
     takings = (
         lookup_join(purchases, devices, ["device_id"])
         .where("date >= installed")
-        .select("cohort_start", whole_weeks("installed", "date").alias("week_offset"), "price_cents")
+        .withColumn("week_offset", whole_weeks("installed", "date"))
+        .select("cohort_start", "week_offset", "price_cents")
     )
     grid = (
         devices.groupBy("cohort_start")
@@ -214,7 +217,10 @@ def cohort_revenue(
     return (
         grid.unionByName(takings, allowMissingColumns=True)
         .groupBy("cohort_start", "week_offset")
-        .agg(F.max("devices").alias("devices"), F.expr("sum(coalesce(price_cents, 0)) AS revenue_cents"))
+        .agg(
+            F.max("devices").alias("devices"),
+            F.sum(F.coalesce("price_cents", F.lit(0))).alias("revenue_cents"),
+        )
         .withColumn("cumulative_cents", F.sum("revenue_cents").over(so_far))
         .withColumn("cents_per_device", F.col("cumulative_cents") / F.col("devices"))
     )

@@ -94,8 +94,7 @@ def attributable(events: DataFrame) -> DataFrame:
 
 def without_copies(events: DataFrame, earlier: DataFrame) -> DataFrame:
     """Each event once, leaving out those whose ``event_id`` was delivered ``earlier``."""
-    unseen = events.dropDuplicates(["event_id"])
-    return unseen.join(earlier.select("event_id").distinct(), "event_id", "left_anti")
+    return events.distinct().join(earlier.select("event_id").distinct(), "event_id", "left_anti")
 
 
 def tally_events(events: DataFrame, keys: Sequence[Column | str], *extra: Column) -> DataFrame:

@@ -16,6 +16,7 @@ from footfall.operators.exposure import (
     tag_sightings,
 )
 from footfall.operators.registry import IN_REGISTERED_WINDOW
+from footfall.plans.bounded import broadcast_if_small
 
 
 def sample_ratio(events: DataFrame, specs: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def sample_ratio(events: DataFrame, specs: DataFrame) -> DataFrame:
     )
     planned = (
         all_sightings(attributable(events))
-        .join(arms, [*arm, "exposure_mode"])
+        .join(broadcast_if_small(arms), [*arm, "exposure_mode"])
         .where(IN_REGISTERED_WINDOW)
     )
     sizes = (
@@ -85,7 +86,7 @@ def variant_overlap(events: DataFrame) -> DataFrame:
 
     ``expected`` is what independent assignment would give. Events are never paired: a device is
     first reduced to its distinct daily sets of tags, whose size depends on the number of running
-    experiments and not on the traffic.
+    experiments and not on the traffic. Its cells are then counted where the device lies.
     """
     tag = F.struct("experiment_id", "variant")
     tag_sets = (
@@ -93,6 +94,9 @@ def variant_overlap(events: DataFrame) -> DataFrame:
         .where("variant IS NOT NULL")
         .groupBy("device_id", F.to_date("ts"))
         .agg(F.sort_array(F.collect_set(tag)).alias("tags"))
+        .groupBy("device_id")
+        .agg(F.collect_set("tags").alias("sets"))
+        .select("device_id", F.explode("sets").alias("tags"))
     )
     cell = ["experiment_a", "variant_a", "experiment_b", "variant_b"]
     cells = (

@@ -22,6 +22,7 @@ from footfall.operators.exposure import (
 )
 from footfall.operators.funnels import funnel_units
 from footfall.operators.retention import device_dates
+from footfall.plans.bounded import broadcast_if_small
 
 CONTROL = "control"
 
@@ -51,6 +52,7 @@ def lift_test(
     both are null for the control itself and wherever they are undefined.
     """
     goals = specs.selectExpr("experiment_id", "try_element_at(step_events, -1) AS event_name")
+    goals = broadcast_if_small(goals)
     assigned = assignments(event_sightings(events)).join(goals, "experiment_id")
     goal_events = events.join(goals, "event_name", "left_semi")
     arms = (
@@ -68,13 +70,15 @@ def lift_test(
         value = F.max(F.when(is_control, F.col(name))).over(Window.partitionBy("experiment_id"))
         return F.when(~is_control, value)
 
+    baseline = {f"base_{name}": of_control(name) for name in ("devices", "converted", "rate")}
     z_score = two_sample_z(
         F.col("converted"), F.col("devices"), F.col("base_converted"), F.col("base_devices")
     )
     return (
-        arms.withColumns({f"base_{name}": of_control(name) for name in arms.columns[2:]})
-        .select(*arms.columns, F.try_divide("rate", "base_rate").alias("lift"), z_score.alias("z_score"))
+        arms.withColumns(baseline)
+        .withColumns({"lift": F.try_divide("rate", "base_rate"), "z_score": z_score})
         .withColumn("significant", F.abs("z_score") > critical_z)
+        .drop(*baseline)
     )
 
 
@@ -148,10 +152,10 @@ def bootstrap_interval(
         F.sum("units").alias("units"),
         F.try_divide(F.sum("done"), F.sum("units")).alias("rate"),
     )
-    observed, tail = F.col("replicate") == 0, (1 - confidence) / 2
-    redrawn = F.when(~observed, F.col("rate"))
+    redrawn = F.when(F.col("replicate") > 0, F.col("rate"))
+    tail = (1 - confidence) / 2
     return rates.groupBy("variant").agg(
-        *(F.max(F.when(observed, F.col(name))).alias(name) for name in ("devices", "units", "rate")),
+        *(F.min_by(name, "replicate").alias(name) for name in ("devices", "units", "rate")),
         F.percentile(redrawn, tail).alias("ci_low"),
         F.percentile(redrawn, 1 - tail).alias("ci_high"),
     )

@@ -47,15 +47,16 @@ def experiment_flags(
     events = attributable(in_window(events, start, end))
     flags = funnel_flags(events, steps, grain=grain, attributes=attributes)
     sighted = sightings(events, experiment.for_funnel(steps))
-    variants = _variants(sighted, dated, keep_all=len(steps) == 1)
+    per_event = len(steps) == 1
+    variants = _variants(sighted, dated, keep_all=per_event)
     if dated:
-        flags = after_exposure(flags, variants)
+        flags = after_exposure(flags, variants, salted=per_event)
     else:
-        flags = lookup_join(flags, variants, ["device_id"])
+        flags = lookup_join(flags, variants, ["device_id"], salted=per_event)
 
     columns = ["device_id", "session_id", *attributes, "date"]
     if installs is not None:
-        flags = tag_new_old(flags, installs)
+        flags = tag_new_old(flags, in_window(installs, start, end))
         columns.append("new_old")
     return flags.select(*columns, "variant", *(quoted(step.name) for step in steps))
 

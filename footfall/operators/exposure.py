@@ -70,17 +70,12 @@ def all_sightings(events: DataFrame) -> DataFrame:
     participation = F.array(F.when(F.col("event_name") == PARTICIPATION_EVENT, own))
     evidence = F.concat(participation, F.coalesce("experiments", F.array()))
     mode = F.when(F.col("position") == 0, FROM_EVENTS).otherwise(FROM_TAGS)
+    kept = ["device_id", "ts", "event_name"]
     return (
-        events.select("device_id", "ts", "event_name", F.posexplode(evidence).alias("position", "tag"))
-        .where("tag.name IS NOT NULL")
-        .select(
-            "device_id",
-            "ts",
-            "event_name",
-            mode.alias("exposure_mode"),
-            F.col("tag.name").alias("experiment_id"),
-            "tag.variant",
-        )
+        events.select(*kept, F.posexplode(evidence).alias("position", "tag"))
+        .withColumns({"exposure_mode": mode, "experiment_id": F.col("tag.name")})
+        .where("experiment_id IS NOT NULL")
+        .select(*kept, "exposure_mode", "experiment_id", "tag.variant")
     )
 
 

@@ -27,7 +27,7 @@ from footfall.operators.funnels import (
 from footfall.operators.matching import MarkArrays, by_slice
 from footfall.operators.quantiles import exact_percentiles
 from footfall.operators.sequences import ordered_entries, session_actions, session_timelines
-from footfall.plans.joins import lookup_join
+from footfall.plans.bounded import broadcast_if_small
 
 
 def region_rollup(events: DataFrame, steps: Sequence[StepLike], countries: DataFrame) -> DataFrame:
@@ -42,14 +42,15 @@ def region_rollup(events: DataFrame, steps: Sequence[StepLike], countries: DataF
         F.min("region_name").alias("region_name")
     )
     units = funnel_units(attributable(events), steps, ENTRY_ATTRIBUTES)
-    located = lookup_join(units, regions, ["country_code"], "left").fillna("unknown", "region_name")
+    located = units.join(broadcast_if_small(regions), "country_code", "left")
 
     cell = ["grouping_level", "region_name", "country_code"]
     levels = f"""stack(3, 'country', region_name, country_code,
                           'region',  region_name, NULL,
                           'total',   NULL,        NULL) AS ({", ".join(cell)})"""
     per_device = (
-        located.selectExpr("device_id", "depth", levels)
+        located.fillna("unknown", "region_name")
+        .selectExpr("device_id", "depth", levels)
         .groupBy("device_id", *cell)
         .agg(*step_counts(steps))
     )
@@ -127,9 +128,8 @@ def dropoff_next_events(events: DataFrame, steps: Sequence[StepLike]) -> DataFra
         .withColumn("marks", arrays.thinned())
     )
     # The next action either follows a usable mark in the same slice or opens a later slice.
-    candidates = F.expr(
-        f"""array_append(transform(marks, mark -> {_action_after(arrays.time("mark"))}), actions[0])"""
-    )
+    after_marks = f"transform(marks, mark -> {_action_after(arrays.time('mark'))})"
+    candidates = F.expr(f"array_append({after_marks}, actions[0])")
     counts = (
         slices.groupBy(*UNIT)
         .agg(arrays.of_key(), F.flatten(F.collect_list(candidates)).alias("actions"))

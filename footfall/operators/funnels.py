@@ -136,7 +136,7 @@ def funnel_flags(
         if grain == "device":
             units = _first_session_of_day(units, attributes)
     if installs is not None:
-        units = tag_new_old(units, installs, salted=len(steps) == 1)
+        units = tag_new_old(units, in_window(installs, start, end), salted=len(steps) == 1)
         columns.append("new_old")
     return units.select(*columns, *step_flags(steps))
 

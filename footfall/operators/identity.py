@@ -69,8 +69,10 @@ def connected_components(
         edges = lookup_join(edges, leaders.toDF(end, f"leader_{end}"), [end]).drop(end)
 
     merged = connected_components(edges, small_graph_edges, level + 1).toDF("leader", "component")
-    labels = lookup_join(leaders, merged, ["leader"], "left")
-    return materialize(labels.selectExpr("node", "coalesce(component, leader) AS component"), "labels")
+    labels = lookup_join(leaders, merged, ["leader"], "left").select(
+        "node", F.coalesce("component", "leader").alias("component")
+    )
+    return materialize(labels, "labels")
 
 
 def _label_small_graph(edges: DataFrame) -> DataFrame:

@@ -39,7 +39,10 @@ def best_attempts(events: DataFrame, steps: Sequence[StepLike], within: dt.timed
         .agg(F.min(F.struct(-F.size("times"), "times"))["times"].alias("times"))
     )
     ts_type = events.schema["ts"].dataType
-    times = [from_epoch_micros(F.get("times", n), ts_type).alias(s.name) for n, s in enumerate(steps)]
+    times = [
+        from_epoch_micros(F.get("times", n), ts_type).alias(step.name)
+        for n, step in enumerate(steps)
+    ]
     return best.select("device_id", F.size("times").alias("depth"), *times)
 
 

@@ -46,10 +46,13 @@ def exact_percentiles(
     ).where(" OR ".join(f"{rank} BETWEEN below + 1 AND below + size" for rank in ranks.values()))
 
     in_bucket = Window.partitionBy("key", "bucket").orderBy("value")
+    percentiles = [
+        F.expr(f"min(IF(rank >= {rank}, value, NULL))").alias(name) for name, rank in ranks.items()
+    ]
     return (
         lookup_join(counts, wanted, ["key", "bucket"])
         .withColumn("rank", F.col("below") + F.sum("n").over(in_bucket))
         .groupBy("key", "count", "total")
-        .agg(*(F.expr(f"min(IF(rank >= {r}, value, NULL))").alias(name) for name, r in ranks.items()))
+        .agg(*percentiles)
         .select("key.*", "count", (F.col("total") / F.col("count")).alias("mean"), *percents)
     )

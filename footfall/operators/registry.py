@@ -49,7 +49,8 @@ def run_registered_experiments(events: DataFrame, specs: DataFrame) -> BatchResu
     if not funnels:
         return BatchResult(small_table(spark, [], _REPORT_SCHEMA), rejected)
 
-    together, register = FunnelSet(funnels), small_table(spark, entries, _REGISTER_SCHEMA)
+    together = FunnelSet(funnels)
+    register = F.broadcast(small_table(spark, entries, _REGISTER_SCHEMA))
     sighted = (
         all_sightings(together.covered(events))
         .join(register, ["experiment_id", "exposure_mode", "event_name"])
@@ -87,7 +88,8 @@ def _read_spec(spec: Row) -> SavedFunnel:
         raise ValueError(f"the exposure mode must be one of {MODES}, got {spec.exposure_mode!r}")
     if len(spec.step_events or []) < 2:
         raise ValueError("an experiment's funnel needs at least two steps")
-    return SavedFunnel(spec.experiment_id, as_steps(spec.step_events), spec.start_date, spec.end_date)
+    steps = as_steps(spec.step_events)
+    return SavedFunnel(spec.experiment_id, steps, spec.start_date, spec.end_date)
 
 
 def _register_entry(funnel: SavedFunnel, mode: str) -> tuple:

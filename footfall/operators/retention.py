@@ -10,8 +10,6 @@ the calendar however busy the device is, and it takes one scan and one shuffle t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -147,7 +145,8 @@ class Retention:
         weeks = (self._end - self._start).days // 7
         last = weeks if max_week is None else max_week
         observed = weeks - F.col("initial_week") if zero_fill else None
-        matrix = _matrix(self._weekly_cells(), "initial_week", "retain_week", "week", last, observed)
+        cells = self._weekly_cells()
+        matrix = _matrix(cells, "initial_week", "retain_week", "week", last, observed)
         return matrix.withColumn("initial_week", _week_label("initial_week"))
 
     def _weekly_cells(self) -> DataFrame:

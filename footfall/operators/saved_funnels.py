@@ -24,8 +24,8 @@ logger = logging.getLogger(__name__)
 MAX_DEFINITIONS = 10_000
 
 _STEP_SCHEMA = "funnel_name string, step_no int, event_name string"
-# The SQLSTATE class of errors that a value causes, such as a failed cast or a division by zero.
-_DATA_ERROR = "22"
+# SQLSTATE classes of the errors that a value causes: failed casts and the like, and assertions.
+_DATA_ERRORS = ("22", "P0")
 
 
 @dataclass(frozen=True)
@@ -137,7 +137,7 @@ def _run_apart_on_error(
     try:
         return materialize(step_totals(events, funnels), "saved-funnels")
     except PySparkException as error:
-        if not (error.getSqlState() or "").startswith(_DATA_ERROR):
+        if not (error.getSqlState() or "").startswith(_DATA_ERRORS):
             raise
         if len(funnels) == 1:
             rejected[funnels[0].name] = _first_line(error)

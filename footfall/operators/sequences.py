@@ -63,10 +63,9 @@ def neighbour_counts(timelines: DataFrame, keys: Sequence[str]) -> DataFrame:
     inside a slice know both neighbours; only each slice's first and last row look further.
     """
     slices = ordered_slices(timelines, keys)
-    inside = slices.selectExpr(
-        """inline(arrays_zip(labels, slice(labels, 2, size(labels)), slice(labels, 3, size(labels))))
-           AS (previous, label, following)"""
-    ).where("following IS NOT NULL")
+    shifted = (F.slice("labels", start, F.size("labels")) for start in (1, 2, 3))
+    triples = F.inline(F.arrays_zip(*shifted)).alias("previous", "label", "following")
+    inside = slices.select(triples).where("following IS NOT NULL")
 
     in_order = Window.partitionBy(*keys).orderBy("slice")
     ends = slices.selectExpr(

@@ -22,6 +22,11 @@ def collect_bounded(rows: DataFrame, limit: int) -> list[Row]:
     return fetched
 
 
+def broadcast_if_small(rows: DataFrame, limit: int = 100_000) -> DataFrame:
+    """Mark a table of short rows for broadcast if it has at most ``limit``; else leave it be."""
+    return rows.hint("broadcast") if len(rows.select().take(limit + 1)) <= limit else rows
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Python tuples as a DataFrame whose size Spark knows and that needs no Python workers."""
     struct = StructType.fromDDL(schema)

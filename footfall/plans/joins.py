@@ -38,7 +38,7 @@ def lookup_join(
     """
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     rows, lookup = rows.withColumn(_ROUTE, key_hash), lookup.withColumn(_ROUTE, key_hash)
-    if salted and (busiest := _busiest_routes(rows)):
+    if salted and not _will_be_broadcast(lookup) and (busiest := _busiest_routes(rows)):
         salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         hot = f"{_ROUTE} IN ({', '.join(f'{route}L' for route in busiest)})"
         # The salt follows the input partition, so a retried task sends its rows the same way.
@@ -53,6 +53,12 @@ def lookup_join(
     return rows.join(lookup, [_ROUTE, *keys], how).drop(_ROUTE)
 
 
+def _will_be_broadcast(lookup: DataFrame) -> bool:
+    estimate = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = lookup.sparkSession._jsparkSession.sessionState().conf()
+    return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
+
+
 def _busiest_routes(rows: DataFrame) -> list[int]:
     counts = rows.select(_ROUTE).sample(_SAMPLE_FRACTION, seed=0).groupBy(_ROUTE).count()
     busiest = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS).orderBy(F.desc("count"))

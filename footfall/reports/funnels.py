@@ -84,7 +84,8 @@ def funnel_step_timing(spark: SparkSession, data_dir: str) -> DataFrame:
 def funnel_trailing_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A year of daily editing conversion against a four-week baseline, with alerts on drops."""
     start, end = trailing_dates(spark, days=365, as_of="2024-04-08")
-    return funnel_insights.conversion_trend(EVENT_LOG.read(spark, data_dir), EDIT_FUNNEL, start, end)
+    events = EVENT_LOG.read(spark, data_dir)
+    return funnel_insights.conversion_trend(events, EDIT_FUNNEL, start, end)
 
 
 def funnel_dropoff_next_event(spark: SparkSession, data_dir: str) -> DataFrame:

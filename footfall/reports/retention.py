@@ -92,7 +92,8 @@ def retention_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_curve_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each weekly cohort's retention on days 30, 90 and 180, from a fitted decay curve."""
-    return cohorts.retention_forecast(EVENT_LOG.read(spark, data_dir), "app_open", COHORT_START, END)
+    events = EVENT_LOG.read(spark, data_dir)
+    return cohorts.retention_forecast(events, "app_open", COHORT_START, END)
 
 
 def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

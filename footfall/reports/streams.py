@@ -30,7 +30,7 @@ def stream_funnel_counts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """The live daily editing funnel by platform."""
-    job = LiveFunnel(open_store(spark, store_dir, "live-funnel"), SHARE_FUNNEL)
+    job = LiveFunnel(open_store(spark, store_dir, "live-funnel"), SHARE_FUNNEL, by=["platform"])
     return job.catch_up(EVENT_LOG.stream(spark, data_dir))
 
 

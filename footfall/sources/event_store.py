@@ -7,10 +7,10 @@ over a week opens only that week's files.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from footfall.sources.folders import list_folder, read_partitions
 from footfall.sources.tables import EVENT_LOG
@@ -33,28 +33,25 @@ class EventStore:
         max_ahead: dt.timedelta = dt.timedelta(days=1),
         max_behind: dt.timedelta = dt.timedelta(days=30),
     ):
-        self._spark = spark
-        self._events_path = f"{path}/events"
-        self._quarantine_path = f"{path}/quarantine"
+        self._events = _EventFolders(spark, f"{path}/events", DATE_PARTITION, "date")
+        self._quarantine = _EventFolders(spark, f"{path}/quarantine", "status", "string")
         self._max_ahead = max_ahead
         self._max_behind = max_behind
 
     def events(self) -> DataFrame:
         """The accepted events with all their columns, and ``event_date``."""
-        return self._read(self._events_path, f"{DATE_PARTITION} date")
+        return self._events.read()
 
     def quarantine(self) -> DataFrame:
         """The rejected events with all their columns, and the reason in ``status``."""
-        return self._read(self._quarantine_path, "status string")
+        return self._quarantine.read()
 
     def load(self, deliveries: DataFrame) -> None:
         """Add each event that is not held yet. Repeating or resuming a load adds nothing twice."""
         checked = deliveries.withColumn("status", self._status())
         accepted = checked.where(F.col("status") == STORED).drop("status")
-        dated = accepted.withColumn(DATE_PARTITION, F.to_date("ts"))
-        _append_unseen(dated, self.events(), self._events_path, DATE_PARTITION)
-        rejected = checked.where(F.col("status") != STORED)
-        _append_unseen(rejected, self.quarantine(), self._quarantine_path, "status")
+        self._events.add(accepted.withColumn(DATE_PARTITION, F.to_date("ts")))
+        self._quarantine.add(checked.where(F.col("status") != STORED))
 
     def inventory(self) -> DataFrame:
         """Events and distinct devices held, per ``status``, ``date`` and ``event_name``."""
@@ -75,17 +72,30 @@ class EventStore:
             .otherwise(STORED)
         )
 
-    def _read(self, path: str, partition_field: str) -> DataFrame:
-        schema = StructType.fromDDL(f"{EVENT_LOG.schema}, {partition_field}")
-        if not list_folder(self._spark, path):
-            return read_partitions(self._spark, path, [], schema)
-        return self._spark.read.schema(schema).parquet(path)
 
-
-def _append_unseen(rows: DataFrame, held: DataFrame, path: str, partition: str) -> None:
-    # Copies share their folder, so only the folders that this load touches are searched.
-    touched = rows.select(partition).distinct()
-    held_ids = held.join(touched, partition, "left_semi").select("event_id")
-    unseen = rows.dropDuplicates(["event_id"]).join(held_ids, "event_id", "left_anti")
-    # Rebalancing merges quiet dates into one task and splits a busy date over many.
-    unseen.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(path)
+@dataclass(frozen=True)
+class _EventFolders:
+    """Distinct events, in one folder per value of a column with few values."""
+
+    spark: SparkSession
+    path: str
+    column: str
+    column_type: str
+
+    def read(self, like: DataFrame | None = None) -> DataFrame:
+        """All events, or only those in the folders where the rows of ``like`` belong."""
+        prefix = f"{self.column}="
+        folders = [name for name in list_folder(self.spark, self.path) if name.startswith(prefix)]
+        if like is not None and folders:
+            values = {str(value) for (value,) in like.select(self.column).distinct().collect()}
+            folders = [name for name in folders if name.removeprefix(prefix) in values]
+        schema = f"{EVENT_LOG.schema}, {self.column} {self.column_type}"
+        return read_partitions(self.spark, self.path, folders, schema)
+
+    def add(self, events: DataFrame) -> None:
+        """Append the events that are not held yet. A copy can only be in the same folder."""
+        held = self.read(like=events).select("event_id")
+        unseen = events.distinct().join(held, "event_id", "left_anti")
+        # Rebalancing merges quiet dates into one task and splits a busy date over many.
+        writer = unseen.hint("rebalance", self.column).write.partitionBy(self.column)
+        writer.mode("append").parquet(self.path)

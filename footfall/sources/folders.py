@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+
+from footfall.plans.bounded import small_table
 
 
 def _locate(spark: SparkSession, path: str):
@@ -17,7 +17,10 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    # The paths are joined in the JVM, since fetching them one by one is slow for a long listing.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(line.rpartition("/")[2] for line in listing.splitlines())
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -26,12 +29,9 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
-def read_partitions(
-    spark: SparkSession, path: str, folders: list[str], schema: StructType
-) -> DataFrame:
+def read_partitions(spark: SparkSession, path: str, folders: list[str], schema: str) -> DataFrame:
     """Read some ``key=value`` folders of a Parquet table without listing the others."""
     if not folders:
-        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return spark.range(0).select(*columns).limit(0)
+        return small_table(spark, [], schema)
     reader = spark.read.schema(schema).option("basePath", path)
     return reader.parquet(*(f"{path}/{folder}" for folder in folders))

@@ -5,9 +5,11 @@ and ends by creating one marker file. Readers see the folders that have a marker
 whose marker exists is not applied again::
 
     <path>/_commits/<commit>.<load name>
-    <path>/<table>/commit=<commit>/[month=<first day>/]part-*.parquet
+    <path>/<table>/commit=<commit>.<level>/[month=<first day>/]part-*.parquet
 
-Nothing is ever overwritten or deleted, so readers need no locks. One job writes at a time.
+Loads write at level 0. When a level has gathered many folders, they are compacted into one of
+the next level, which stands in for all earlier folders of lower levels. Nothing is ever
+overwritten or deleted, so readers need no locks. One job writes at a time.
 """
 
 from __future__ import annotations
@@ -20,16 +22,13 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from footfall.functions.dates import is_one_of
 from footfall.functions.text import quoted
 from footfall.plans.joins import lookup_join
 from footfall.sources.folders import create_marker, list_folder, read_partitions
 
-# Marks a folder that holds its whole table, so that earlier folders are no longer read.
-_COMPACTED = "-compacted"
-
 
 @dataclass(frozen=True)
 class Table:
@@ -47,12 +46,14 @@ class Table:
 
 
 class JobStore:
-    """The tables under one folder. A table is compacted when it exceeds ``max_folders``."""
+    """The tables under one folder. Every ``compact_after`` folders of a table are made one."""
 
-    def __init__(self, spark: SparkSession, path: str, max_folders: int = 100):
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = 32):
+        if compact_after < 2:
+            raise ValueError(f"compaction needs at least two folders, got {compact_after}")
         self.spark = spark
         self.path = path
-        self._max_folders = max_folders
+        self._compact_after = compact_after
 
     def has(self, load: str) -> bool:
         """Whether the load of this name has been committed."""
@@ -65,8 +66,7 @@ class JobStore:
         yield commit
         create_marker(self.spark, f"{self.path}/_commits/{commit.id}.{quote(load, safe='')}")
         for table in commit.grown:
-            if len(self._live_folders(table)) > self._max_folders:
-                self.compact(table)
+            self._compact(table, level=0)
 
     def read(
         self, table: Table, *, dates: DataFrame | None = None, keys: DataFrame | None = None
@@ -75,9 +75,9 @@ class JobStore:
 
         ``dates`` has one date column, in which a null asks for the undated rows.
         """
-        folders = self._live_folders(table)
+        folders = self._live_folders(table.name)
         rows = self.read_folders(table, folders, dates)
-        if keys is not None:
+        if keys is not None and folders:
             # As fields of a struct, nulls match each other.
             key = F.struct(*keys.columns).alias("_key")
             wanted = keys.distinct().select(key)
@@ -88,41 +88,48 @@ class JobStore:
         self, table: Table, folders: list[str], dates: DataFrame | None = None
     ) -> DataFrame:
         """The rows in some folders of a table, as written and whether or not committed."""
-        schema = StructType.fromDDL(table.schema)
-        filed = StructType([*schema, StructField("month", DateType())]) if table.dated_by else schema
-        rows = read_partitions(self.spark, f"{self.path}/{table.name}", folders, filed)
+        schema = f"{table.schema}, month date" if table.dated_by else table.schema
+        rows = read_partitions(self.spark, f"{self.path}/{table.name}", folders, schema)
         if dates is not None and folders:
             # The calendar bounds this list, and constants reach the folder and row-group filters.
             days = [day for (day,) in dates.distinct().collect()]
             months = {day and day.replace(day=1) for day in days}
             rows = rows.where(is_one_of("month", months) & is_one_of(table.dated_by, days))
-        return rows.select(*map(quoted, schema.names))
-
-    def compact(self, table: Table) -> None:
-        """Rewrite a table into one folder of well-sized files."""
-        with self.commit(f"compaction-{uuid.uuid4().hex}") as commit:
-            commit.rewrite(table, self.read(table))
+        return rows.drop("commit", "month")
 
-    def unused_folders(self, table: Table) -> list[str]:
+    def unused_folders(self) -> list[str]:
         """Folders left by compaction or by failed loads, safe to expire while the job is idle."""
-        root, live = f"{self.path}/{table.name}", self._live_folders(table)
-        return [f"{root}/{name}" for name in list_folder(self.spark, root) if name not in live]
+        return [
+            f"{self.path}/{name}/{folder}"
+            for name in list_folder(self.spark, self.path)
+            for folder in sorted({*self._folders(name)} - {*self._live_folders(name)})
+        ]
 
     def _commits(self) -> dict[str, str]:
         markers = list_folder(self.spark, f"{self.path}/_commits")
         return dict(marker.split(".", 1) for marker in markers)
 
-    def _live_folders(self, table: Table) -> list[str]:
-        commits = self._commits()
-        present = set(list_folder(self.spark, f"{self.path}/{table.name}"))
-        live = []
-        for commit in commits:
-            if f"commit={commit}{_COMPACTED}" in present:
-                live = [f"commit={commit}{_COMPACTED}"]
-            elif f"commit={commit}" in present:
-                live.append(f"commit={commit}")
+    def _folders(self, name: str) -> list[str]:
+        entries = list_folder(self.spark, f"{self.path}/{name}")
+        return [entry for entry in entries if entry.startswith("commit=")]
+
+    def _live_folders(self, name: str) -> list[str]:
+        commits, live = self._commits(), []
+        for folder in self._folders(name):
+            if folder.removeprefix("commit=").partition(".")[0] in commits:
+                live = [earlier for earlier in live if _level(earlier) >= _level(folder)]
+                live.append(folder)
         return live
 
+    def _compact(self, table: Table, level: int) -> None:
+        folders = [folder for folder in self._live_folders(table.name) if _level(folder) <= level]
+        if len(folders) >= self._compact_after:
+            rows = _added_up(self.read_folders(table, folders), table)
+            balanced = rows.hint("rebalance", *filter(None, [table.dated_by]))
+            with self.commit(f"compaction-{uuid.uuid4().hex}") as commit:
+                commit.write(table, balanced, level + 1)
+            self._compact(table, level + 1)
+
 
 class Commit:
     """The writes of one load, at most one per table."""
@@ -135,8 +142,8 @@ class Commit:
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as written so that using them again costs only a read."""
         self.grown.append(table)
-        self._write(table, _added_up(rows, table), f"commit={self.id}")
-        return self._store.read_folders(table, [f"commit={self.id}"])
+        rows = rows.to(StructType.fromDDL(table.schema))
+        return self._store.read_folders(table, [self.write(table, _added_up(rows, table))])
 
     def replace(self, table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
         """Take ``old`` out of a table and put ``new`` in. Only their difference is written."""
@@ -145,18 +152,19 @@ class Commit:
         withdrawn = old.withColumns({name: -F.col(quoted(name)) for name in table.sums})
         return self.append(table, new.unionByName(withdrawn))
 
-    def rewrite(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of a table."""
-        balanced = rows.hint("rebalance", *filter(None, [table.dated_by]))
-        self._write(table, balanced, f"commit={self.id}{_COMPACTED}")
-
-    def _write(self, table: Table, rows: DataFrame, folder: str) -> None:
-        rows = rows.to(StructType.fromDDL(table.schema))
+    def write(self, table: Table, rows: DataFrame, level: int = 0) -> str:
+        """Write this commit's folder of a table, and return its name."""
         writer = rows.write
         if table.dated_by:
             filed = rows.withColumn("month", F.trunc(table.dated_by, "month"))
             writer = filed.sortWithinPartitions("month", table.dated_by).write.partitionBy("month")
+        folder = f"commit={self.id}.{level}"
         writer.parquet(f"{self._store.path}/{table.name}/{folder}")
+        return folder
+
+
+def _level(folder: str) -> int:
+    return int(folder.rpartition(".")[2])
 
 
 def _added_up(rows: DataFrame, table: Table) -> DataFrame:

@@ -37,7 +37,7 @@ class AbandonedCheckouts(StreamingJob):
         self._checkout, self._purchase, self._within = checkout_event, purchase_event, within
 
     def result(self) -> DataFrame:
-        return super().result().selectExpr("event_id", "device_id", "session_id", "ts AS checkout_at")
+        return super().result().drop("date", "listed").withColumnRenamed("ts", "checkout_at")
 
     def prepare(self, events: DataFrame) -> DataFrame:
         name = F.col("event_name")

@@ -27,19 +27,21 @@ def _count_units(marks: DataFrame, steps: Sequence[StepLike], by: Sequence[str])
 class LiveFunnel(StreamingJob):
     """Units reaching each step per ``date`` and the text columns ``by`` of the entry event."""
 
-    def __init__(self, store: JobStore, steps: Sequence[StepLike], by: Sequence[str] = ("platform",)):
+    def __init__(self, store: JobStore, steps: Sequence[StepLike], by: Sequence[str] = ()):
         super().__init__(store)
         self._steps, self._by = steps, by
         columns = ", ".join([MARK_COLUMNS, *(f"{name} string" for name in by)])
         self._marks = Table("marks", columns, dated_by="date")
-        self.output = step_count_table("report", {"date": "date"} | dict.fromkeys(by, "string"), steps)
+        groups = {"date": "date"} | dict.fromkeys(by, "string")
+        self.output = step_count_table("report", groups, steps)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return step_marks(attributable(events), self._steps, self._by)
 
     def revise(self, commit: Commit, rows: DataFrame) -> None:
         arrived = commit.append(self._marks, rows)
-        earlier = self.store.read(self._marks, dates=arrived.select("date"), keys=arrived.select(*UNIT))
+        touched = arrived.select(*UNIT)
+        earlier = self.store.read(self._marks, dates=touched.select("date"), keys=touched)
         groups = ["date", *self._by]
         commit.replace(
             self.output,
@@ -67,7 +69,9 @@ class LiveExperimentFunnel(StreamingJob):
 
     def prepare(self, events: DataFrame) -> DataFrame:
         events = attributable(events)
-        sighted = sightings(events, self._experiment).selectExpr("device_id", "date(ts) AS date", "variant")
+        sighted = sightings(events, self._experiment).select(
+            "device_id", F.to_date("ts").alias("date"), "variant"
+        )
         return step_marks(events, self._steps).unionByName(sighted, allowMissingColumns=True)
 
     def revise(self, commit: Commit, rows: DataFrame) -> None:
@@ -94,6 +98,6 @@ class LiveExperimentFunnel(StreamingJob):
         )
 
     def _by_variant(self, days: DataFrame, exposures: DataFrame) -> DataFrame:
-        exposed = after_exposure(days, first_exposures(exposures.withColumnRenamed("exp_date", "ts")))
+        earliest = first_exposures(exposures.withColumnRenamed("exp_date", "ts"))
         totals = (F.sum(quoted(name)).alias(name) for name in self.output.sums)
-        return exposed.groupBy("date", "variant").agg(*totals)
+        return after_exposure(days, earliest).groupBy("date", "variant").agg(*totals)

@@ -31,7 +31,7 @@ class StreamingJob(IncrementalJob):
         return (
             self.prepare(*streams)
             .writeStream.outputMode("update")
-            .foreachBatch(lambda rows, number: self.apply(f"batch-{number}", rows))
+            .foreachBatch(self._take_batch)
             .option("checkpointLocation", f"{self.store.path}/_checkpoint")
             .trigger(**trigger)
             .start()
@@ -41,3 +41,11 @@ class StreamingJob(IncrementalJob):
         """Process everything that has arrived, stop, and return the result."""
         self.start(*streams).awaitTermination()
         return self.result()
+
+    def _take_batch(self, rows: DataFrame, number: int) -> None:
+        load = f"batch-{number}"
+        if self.store.has(load):
+            # Spark rebuilds a replayed batch's own state only if the batch is computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self.apply(load, rows)

@@ -11,17 +11,22 @@ from footfall.operators.retention import LOOKBACK_DAYS, joining_from
 from footfall.sources.job_store import Commit, JobStore, Table
 from footfall.streaming.job import StreamingJob
 
+# A stream drops duplicates only after the shuffle, so a busy device's day is split this many ways.
+_SALTS = 64
+
 
 class LiveRetention(StreamingJob):
     """``retained_count`` per cohort ``action_date`` and day number ``retain_date``.
 
     A device's cohort depends on all its dates, so there are no dates to skip, and the history
-    lives in Spark's state store instead: one entry per active day of the window and lookback.
-    Each entry notes the batch that brought it, which gives the device's dates before and after.
+    lives in Spark's state store instead, bounded per device by the window and lookback. Each date
+    notes the batch that brought it, which gives the device's dates before and after that batch.
     """
 
     output = Table(
-        "report", "action_date date, retain_date int, retained_count bigint", sums=("retained_count",)
+        "report",
+        "action_date date, retain_date int, retained_count bigint",
+        sums=("retained_count",),
     )
 
     def __init__(
@@ -37,14 +42,15 @@ class LiveRetention(StreamingJob):
         self._history_start = days_before(start, lookback_days)
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        # In a stream, current_timestamp() is the same throughout a batch and kept for replays.
         history = attributable(select_events(events, self._action, self._history_start, self._end))
+        salt = f"spark_partition_id() % {_SALTS}"
+        # In a stream, current_timestamp() is the same throughout a batch and kept for replays.
         return (
-            history.selectExpr("device_id", "date(ts) AS date")
+            history.selectExpr("device_id", "date(ts) AS date", f"{salt} AS salt")
             .dropDuplicates()
             .withColumn("batch", F.current_timestamp())
             .groupBy("device_id")
-            .agg(F.sort_array(F.collect_list(F.struct("date", "batch"))).alias("seen"))
+            .agg(F.sort_array(F.collect_set(F.struct("date", "batch"))).alias("seen"))
             .withColumn("this_batch", F.current_timestamp())
         )
 
@@ -52,7 +58,7 @@ class LiveRetention(StreamingJob):
         versions = rows.selectExpr(
             """stack(2, filter(seen, day -> day.batch != this_batch).date, -1, seen.date, 1)
                AS (dates, retained_count)"""
-        )
+        ).withColumn("dates", F.array_distinct("dates"))
         changes = joining_from(versions, self._start).select(
             "action_date", F.explode("days").alias("retain_date"), "retained_count"
         )

@@ -37,7 +37,9 @@ class InactivitySessions(StreamingJob):
         dated_by="filed_on",
     )
 
-    def __init__(self, store: JobStore, save_event: str, gap: dt.timedelta = dt.timedelta(minutes=30)):
+    def __init__(
+        self, store: JobStore, save_event: str, gap: dt.timedelta = dt.timedelta(minutes=30)
+    ):
         super().__init__(store)
         self._save_event, self._gap = save_event, gap
 
@@ -58,9 +60,10 @@ class InactivitySessions(StreamingJob):
 
         reach = self._gap.days + 1
         dates = arrived.selectExpr("date(ts) AS date").distinct()
-        nearby_dates = spread_over_days(dates, -reach - 1, reach).selectExpr("explode(array(date, NULL))")
-        nearby = self.store.read(self.output, dates=nearby_dates, keys=arrived.select("device_id"))
+        around = spread_over_days(dates, -reach - 1, reach).selectExpr("explode(array(date, NULL))")
+        nearby = self.store.read(self.output, dates=around, keys=arrived.select("device_id"))
 
         merged = merge_spans(nearby.drop("filed_on").unionByName(instants), self._gap)
-        filed_on = F.expr("IF(datediff(session_end, session_start) <= 1, date(session_start), NULL)")
+        short = F.datediff("session_end", "session_start") <= 1
+        filed_on = F.when(short, F.to_date("session_start"))
         commit.replace(self.output, nearby, merged.withColumn("filed_on", filed_on))

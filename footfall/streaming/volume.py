@@ -64,15 +64,11 @@ class EventVolume(StreamingJob):
     def revise(self, commit: Commit, rows: DataFrame) -> None:
         arrived = commit.append(_ARRIVALS, rows)
         earlier = self.store.read(_ARRIVALS, dates=arrived.select("received_date"))
+        timely = F.col("hour_start").isNotNull()
 
-        def unseen(kind: str, *columns: str) -> DataFrame:
-            return without_copies(arrived.where(kind).select(*columns), earlier.where(kind))
+        set_aside = arrived.where(~timely).select("untimely.*")
+        commit.append(_UNTIMELY, without_copies(set_aside, earlier.where(~timely)))
 
-        commit.append(_UNTIMELY, unseen("hour_start IS NULL", "untimely.*"))
-        timely = unseen("hour_start IS NOT NULL", "event_id", "hour_start", "event_name", "price_cents")
-        commit.append(
-            self.output,
-            timely.selectExpr(
-                "hour_start", "event_name", "1 AS events", "coalesce(price_cents, 0) AS revenue_cents"
-            ),
-        )
+        counted = without_copies(arrived.where(timely).drop("untimely"), earlier.where(timely))
+        increments = {"events": F.lit(1), "revenue_cents": F.coalesce("price_cents", F.lit(0))}
+        commit.append(self.output, counted.withColumns(increments))

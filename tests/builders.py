@@ -109,8 +109,10 @@ _NAMES = [
 _EXPERIMENTS = ["exp_toolbar", "exp_paywall", "exp_onboarding", "exp_feed_rank", "export", None]
 _VARIANTS = ["control", "control", "treatment", "treatment", "größer", "", None]
 # The edges of the standard periods, a leap day, and two wrong clocks.
-_ANCHORS = """2023-06-01 2023-06-30 2023-07-04 2023-12-31 2024-01-01 2024-01-01 2024-01-09
-              2024-01-31 2024-02-28 2024-03-03 2024-03-24 2024-03-31 1969-12-31 2033-01-01""".split()
+_ANCHORS = """
+    2023-06-01 2023-06-30 2023-07-04 2023-12-31 2024-01-01 2024-01-01 2024-01-09
+    2024-01-31 2024-02-28 2024-03-03 2024-03-24 2024-03-31 1969-12-31 2033-01-01
+""".split()
 _MICROSECOND = dt.timedelta(microseconds=1)
 
 
@@ -161,7 +163,8 @@ def awkward_tables(seed):
             installs.append(
                 install(device, pick([ts] * 9 + [None]))
                 | {"received_ts": ts + dt.timedelta(pick([0, 60]))}
-                | {"app": pick(["main"] * 5 + ["Main", None]), "channel": pick(["ads", "web", None])}
+                | {"app": pick(["main"] * 5 + ["Main", None])}
+                | {"channel": pick(["ads", "web", None])}
             )
     for _ in range(len(events) // 2):
         ts = at("2024-01-31 23:52") + dt.timedelta(seconds=pick(range(0, 720, 3)))

@@ -13,7 +13,6 @@ pytest.register_assert_rewrite("tests.compare")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[4]", settings)
@@ -50,7 +49,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    """About 300,000 events, enough to judge a model by."""
+    """About 300,000 events, enough to evaluate a model on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

@@ -45,7 +45,8 @@ def test_a_spine_has_one_row_more_than_its_span(spark, start, end, span):
 
 def test_dates_can_be_typed_in_another_format(spark):
     parsed = parse_date_ranges(request(spark, "05/07/2023", "31/02/2024"), fmt="dd/MM/yyyy")
-    assert_same_rows(parsed.select("form", "from_day", "to_day"), [("invalid", day("2023-07-05"), None)])
+    expected = [("invalid", day("2023-07-05"), None)]
+    assert_same_rows(parsed.select("form", "from_day", "to_day"), expected)
 
 
 @pytest.mark.parametrize(
@@ -58,7 +59,7 @@ def test_dates_can_be_typed_in_another_format(spark):
 )
 def test_strict_mode_fails_on_an_invalid_date(spark, start, end, relative):
     with pytest.raises(PySparkException, match="invalid date"):
-        parse_date_ranges(request(spark, start, end, **relative), strict=True).select("form").count()
+        parse_date_ranges(request(spark, start, end, **relative), strict=True).count()
 
 
 def test_strict_mode_passes_every_valid_form(spark):

@@ -55,7 +55,8 @@ def test_the_report_gives_rates_by_default(events):
 
 
 def count_by_variant(events, experiment, steps, **options):
-    return experiment_report(events, experiment, steps, *WINDOW, by=["variant"], rates=False, **options)
+    options |= {"by": ["variant"], "rates": False}
+    return experiment_report(events, experiment, steps, *WINDOW, **options)
 
 
 def test_undated_members_count_throughout_under_their_smallest_variant(events):
@@ -99,7 +100,8 @@ def toolbar_devices(data_dir):
         sighted = [
             (row["ts"], row["variant"])
             for row in complete(own, "variant")
-            if (row["event_name"], row["experiment_id"]) == ("experiment_participate", "exp_toolbar")
+            if row["event_name"] == "experiment_participate"
+            and row["experiment_id"] == "exp_toolbar"
         ]
         if sighted:
             since, variant = min(sighted)
@@ -124,4 +126,5 @@ def test_bootstrap_interval_agrees_with_redrawing_the_devices(spark, sample_dir,
         assert np.mean(rates > row.ci_high) == pytest.approx(0.025, abs=0.01)
 
     with with_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert sorted(experiment_bootstrap_interval(spark, sample_dir).collect()) == sorted(intervals)
+        repartitioned = experiment_bootstrap_interval(spark, sample_dir).collect()
+    assert sorted(repartitioned) == sorted(intervals)

@@ -47,7 +47,8 @@ def events(spark):
 
 @pytest.fixture
 def installs(spark):
-    rows = [install(device, "2024-01-01 23:00") for device in ("converts", "repeats", "repeats", None)]
+    that_night = ("converts", "repeats", "repeats", None)
+    rows = [install(device, "2024-01-01 23:00") for device in that_night]
     return frame(spark, INSTALLS, [*rows, install("all at once", "2023-12-31 23:00")])
 
 
@@ -99,8 +100,8 @@ def test_one_event_can_serve_neighbouring_steps(spark):
 
 def test_groups_come_from_the_entry_event(spark):
     rows = [
-        event("view", "d", "2024-01-01 10:00", platform="ios", country_code="XA", origin="home"),
-        event("view", "d", "2024-01-01 10:00", platform="android", country_code="XB", origin="push"),
+        event("view", "d", "2024-01-01 10:00", platform="web", country_code="XA", origin="home"),
+        event("view", "d", "2024-01-01 10:00", platform="ios", country_code="XB", origin="push"),
         event("view", "d", "2024-01-01 10:20", origin="camera"),
         event("click", "d", "2024-01-01 10:30", platform="web", origin="widget"),
     ]
@@ -159,5 +160,6 @@ def test_top_paths_merge_runs_and_share_out_over_all_units(spark):
 
 def test_percentiles_are_exact_across_buckets(spark):
     values = spark.range(-500, 500).selectExpr("IF(id % 2 = 0, 'even', NULL) AS kind", "id")
-    found = exact_percentiles(values, ["kind"], "id", {"p1": 1, "p50": 50, "max": 100}, bucket_bits=4)
+    percents = {"p1": 1, "p50": 50, "max": 100}
+    found = exact_percentiles(values, ["kind"], "id", percents, bucket_bits=4)
     assert_same_rows(found, [("even", 500, -1.0, -492, -2, 498), (None, 500, 0.0, -491, -1, 499)])

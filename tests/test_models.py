@@ -1,4 +1,4 @@
-"""Models are judged on held-out rows, and on generated data in which the answer is known."""
+"""Models are evaluated on held-out rows, and on generated data in which the answer is known."""
 
 import datetime as dt
 
@@ -105,7 +105,8 @@ def test_completion_model_beats_the_share_per_origin(spark, request, size):
     units = group_by(editing_units(data_dir), lambda unit: unit[0] >= day("2024-02-01"))
     by_origin = group_by(units[False], lambda unit: unit[4])
     shares = {origin: np.mean([unit[3] for unit in own]) for origin, own in by_origin.items()}
-    baseline = squared_error([shares.get(u[4], 0.5) for u in units[True]], [u[3] for u in units[True]])
+    *_, outcomes, origins = zip(*units[True])
+    baseline = squared_error([shares.get(origin, 0.5) for origin in origins], outcomes)
     found = models.funnel_completion_model(spark, data_dir).collect()
     assert squared_error([row.score for row in found], [row.completed for row in found]) < baseline
 
@@ -119,7 +120,8 @@ def test_completion_model_scores_every_unit_without_looking_ahead(spark, awkward
 
     never_saving = events.where(f"NOT (event_name = 'edit_save' AND ts >= '{cut}')")
     rescored = completion_scores(never_saving, EDIT_FUNNEL, start)
-    assert_same_rows(*(each.where(f"date <= '{cut}'").drop("completed") for each in (rescored, found)))
+    up_to_the_cut = (each.where(f"date <= '{cut}'").drop("completed") for each in (rescored, found))
+    assert_same_rows(*up_to_the_cut)
 
 
 def clustering_cost(points, labels):
@@ -135,7 +137,8 @@ def lloyd(points, centres):
 
 def test_segments_are_as_tight_as_the_best_of_many_starts(spark, data_dir):
     rows = complete(read_rows(EVENT_LOG, data_dir), "device_id")
-    done = group_by([r for r in rows if r["event_name"] in models.ACTIVITIES], lambda r: r["device_id"])
+    activities = [row for row in rows if row["event_name"] in models.ACTIVITIES]
+    done = group_by(activities, lambda row: row["device_id"])
     mixes = [
         (device, *(sum(map(matches, own)) / len(own) for matches in named(*models.ACTIVITIES)))
         for device, own in done.items()

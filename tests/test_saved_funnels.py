@@ -58,6 +58,7 @@ def test_report_matches_running_each_funnel_by_hand(spark, data_dir):
         "no_such_function(origin)",
         "CAST(origin AS INT) > 0",
         "1 / 0 > 1",
+        "assert_true(origin = 'push') IS NULL",
         "origin RLIKE '('",
     ],
 )
@@ -81,7 +82,8 @@ def test_a_value_that_breaks_a_task_rejects_only_its_funnel(spark, awkward_dir):
         ("broken_single", [("search", "100 / price_cents > 1")], None, None),
         ("sound", [("search", None), ("purchase", None)], None, None),
     )
-    result = run_saved_funnels(EVENT_LOG.read(spark, awkward_dir), frame(spark, FUNNEL_SPECS, specs))
+    events = EVENT_LOG.read(spark, awkward_dir)
+    result = run_saved_funnels(events, frame(spark, FUNNEL_SPECS, specs))
     assert set(result.rejected) == {"broken", "broken_single"}
     assert {row.funnel_name for row in result.report.collect()} == {"sound"}
 

@@ -37,7 +37,7 @@ def test_a_load_is_invisible_until_it_is_complete(spark, store):
 
     with store.commit("day 1/2") as commit:
         commit.append(STOCK, stock(spark, ("pen", JANUARY, 1)))
-    assert store.has("day 1/2") and len(store.unused_folders(STOCK)) == 1
+    assert store.has("day 1/2") and len(store.unused_folders()) == 1
     assert_same_rows(store.read(STOCK), [("pen", JANUARY, 1)])
 
 
@@ -51,13 +51,17 @@ def test_reading_some_dates_skips_the_other_folders(spark, store):
 
 
 def test_compaction_keeps_the_content_and_frees_the_old_folders(spark, tmp_path):
-    store = JobStore(spark, str(tmp_path), max_folders=2)
-    for n in range(1, 5):
+    store = JobStore(spark, str(tmp_path), compact_after=2)
+    for n in range(1, 8):
+        rows = [(f"v{n}", None, n), ("pen", MARCH, 1)]
         with store.commit(f"load {n}") as commit:
-            commit.replace(STOCK, store.read(STOCK), stock(spark, (f"v{n}", None, n), ("pen", MARCH, 1)))
-        assert_same_rows(store.read(STOCK), [(f"v{n}", None, n), ("pen", MARCH, 1)])
-    unused, read = store.unused_folders(STOCK), store.read(STOCK).inputFiles()
-    assert len(unused) == 3 and not any(folder in file for folder in unused for file in read)
+            commit.replace(STOCK, store.read(STOCK), stock(spark, *rows))
+        assert_same_rows(store.read(STOCK), rows)
+    folders = {str(folder) for folder in (tmp_path / STOCK.name).iterdir()}
+    files = store.read(STOCK).inputFiles()
+    read = {folder for folder in folders if any(folder in file for file in files)}
+    # Seven loads are left as folders of four, two and one.
+    assert len(read) == 3 and set(store.unused_folders()) == folders - read
 
 
 def test_daily_funnel_replaces_only_the_touched_dates(spark, store):
@@ -108,7 +112,7 @@ def test_event_store_adds_each_event_once(spark, awkward_dir, tmp_path):
 
 
 def test_reports_open_only_the_event_stores_folders_in_their_window(spark, tmp_path):
-    rows = [event(name, "d", f"{date} 10:00") for date in (JANUARY, MARCH) for name in ("view", "buy")]
+    rows = [event(name, "d", str(date)) for date in (JANUARY, MARCH) for name in ("view", "buy")]
     rows.append(event("view", "wrong clock", f"{MARCH} 10:00", received_ts=at("2024-01-01")))
     store = EventStore(spark, str(tmp_path))
     store.load(frame(spark, EVENT_LOG, rows))

@@ -10,9 +10,10 @@ from footfall.sources import job_store
 from footfall.sources.job_store import JobStore
 from footfall.sources.tables import EVENT_LOG
 from footfall.streaming.checkouts import AbandonedCheckouts
+from footfall.streaming.retention import LiveRetention
 from footfall.streaming.sessions import InactivitySessions
 from footfall.streaming.volume import EventVolume
-from tests.builders import at, awkward_tables, event, write_tables
+from tests.builders import at, awkward_tables, day, event, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, sql_of
 
 STREAMS = {name: job for name, job in standard_reports().items() if name.startswith("stream_")}
@@ -55,7 +56,8 @@ def deliver(spark, tmp_path):
 
 
 def test_a_batch_replayed_after_its_commit_is_not_applied_twice(store, deliver, monkeypatch):
-    job, create_marker = EventVolume(store), job_store.create_marker
+    job = LiveRetention(store, "save", "2024-01-01", "2024-01-31")
+    create_marker = job_store.create_marker
 
     def commit_then_lose_power(*arguments):
         create_marker(*arguments)
@@ -63,9 +65,9 @@ def test_a_batch_replayed_after_its_commit_is_not_applied_twice(store, deliver,
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(job_store, "create_marker", commit_then_lose_power)
-        deliver(job, event("buy", "d", "2024-01-01 10:10", price_cents=5))
-    result = deliver(job, event("buy", "d", "2024-01-01 10:20", price_cents=7))
-    assert_same_rows(result, [(at("2024-01-01 10:00"), "buy", 2, 12)])
+        deliver(job, event("save", "moves", "2024-01-05"), event("save", "leaves", "2024-01-05"))
+    late = [event("save", "moves", "2024-01-02"), event("save", "leaves", "2023-12-01")]
+    assert_same_rows(deliver(job, *late), [(day("2024-01-02"), 0, 1), (day("2024-01-02"), 3, 1)])
 
 
 def test_untimely_events_are_set_aside_whole_and_once(store, deliver):
