@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -12,6 +13,8 @@ from footfall.operators.events import StepLike, as_steps
 from footfall.operators.funnels import check_labels
 from footfall.sources.job_store import Commit, JobStore, Table
 
+logger = logging.getLogger(__name__)
+
 MARK_COLUMNS = "device_id string, session_id string, date date, step int, time bigint"
 
 
@@ -27,11 +30,15 @@ class IncrementalJob(ABC):
         """The stored result as of the last complete load."""
         return self.store.read(self.output)
 
-    def apply(self, load: str, rows: DataFrame) -> None:
-        """Fold prepared rows into the tables, unless a load of this name is in them already."""
-        if not self.store.has(load):
-            with self.store.commit(load) as commit:
-                self.revise(commit, rows)
+    def apply(self, load: str, rows: DataFrame) -> bool:
+        """Fold prepared rows into the tables. Returns false if they already hold this load."""
+        if self.store.has(load):
+            logger.info("Skipped the load %r, which %s holds already", load, self.store.path)
+            return False
+        with self.store.commit(load) as commit:
+            self.revise(commit, rows)
+        logger.info("Committed the load %r to %s", load, self.store.path)
+        return True
 
     @abstractmethod
     def revise(self, commit: Commit, rows: DataFrame) -> None:

@@ -15,7 +15,7 @@ from footfall.plans.joins import lookup_join
 from footfall.plans.lineage import materialize
 
 _FEATURES = (
-    Feature("lower(origin)", categorical=True),
+    Feature("origin", categorical=True),
     Feature("lower(platform)", prior=0.5, categorical=True),
     Feature("session_id IS NULL", prior=5.0),
     # The device's past log-odds of finishing, smoothed so that a short history says little.

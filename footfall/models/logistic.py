@@ -52,17 +52,21 @@ class LogisticModel:
 
 
 def fit_logistic(examples: DataFrame, label: str, features: Sequence[Feature]) -> LogisticModel:
-    """Learn the 0/1 column ``label``. Without both outcomes the model is a smoothed constant."""
+    """Learn the 0/1 column ``label``. With nothing to learn, the model is a smoothed constant."""
     values = [_value(feature) for feature in features]
     keys = [F.expr(value).alias(f"x{n}") for n, value in enumerate(values)]
     tallies = (F.count("*").alias("count"), F.sum(label).alias("positive"))
     cells = materialize(examples.groupBy(*keys).agg(*tallies), "training")
-    total, positive = cells.selectExpr("sum(count)", "sum(positive)").fillna(0).first()
-    if positive in (0, total):
+    varying = ", ".join(f"min(x{n}) < max(x{n})" for n in range(len(features)))
+    summary = cells.selectExpr("sum(count)", "sum(positive)", f"array({varying})").fillna(0)
+    total, positive, varies = summary.first()
+    if positive in (0, total) or not any(varies):
         return LogisticModel(math.log((positive + 0.5) / (total - positive + 0.5)), {})
 
-    terms = [(n, None) for n, feature in enumerate(features) if not feature.categorical]
-    terms += _frequent_levels(cells, features)
+    # A constant feature says nothing, and MLlib would divide by the noise in its variance.
+    useful = {n: feature for n, feature in enumerate(features) if varies[n]}
+    terms = [(n, None) for n, feature in useful.items() if not feature.categorical]
+    terms += _frequent_levels(cells, [n for n, feature in useful.items() if feature.categorical])
     # Scaling each term by its prior lets one ridge penalty stand for all the priors.
     scaled = ", ".join(f"{features[n].prior}D * {_term(f'x{n}', level)}" for n, level in terms)
     vector = array_to_vector(F.expr(f"array({scaled})")).alias("features")
@@ -80,7 +84,8 @@ def fit_logistic(examples: DataFrame, label: str, features: Sequence[Feature]) -
 
 def _value(feature: Feature) -> str:
     if feature.categorical:
-        return f"coalesce(string({feature.sql}), '')"
+        # The prefix keeps the empty text apart from null, which is a value of its own.
+        return f"coalesce('=' || string({feature.sql}), '')"
     return f"coalesce(double({feature.sql}), 0)"
 
 
@@ -88,8 +93,8 @@ def _term(value: str, level: str | None) -> str:
     return value if level is None else f"int({value} = {string_literal(level)})"
 
 
-def _frequent_levels(cells: DataFrame, features: Sequence[Feature]) -> list[tuple[int, str]]:
-    pairs = [f"{n}, x{n}" for n, feature in enumerate(features) if feature.categorical]
+def _frequent_levels(cells: DataFrame, categorical: Sequence[int]) -> list[tuple[int, str]]:
+    pairs = [f"{n}, x{n}" for n in categorical]
     if not pairs:
         return []
     levels = (

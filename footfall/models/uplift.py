@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.stats import hash_fraction
@@ -100,3 +100,31 @@ def uplift_scores(
         "p_treatment - p_control AS uplift",
         "p_treatment > p_control AS recommended",
     )
+
+
+def uplift_by_band(
+    scores: DataFrame, treatment: str, control: str = CONTROL, width: float = 0.02
+) -> DataFrame:
+    """Predicted against observed uplift, for bands of ``width`` in the predicted uplift.
+
+    ``scores`` comes from :func:`uplift_scores`. Targeting is worth it only if ``observed`` rises
+    with ``band_start`` by more than its ``standard_error``.
+    """
+
+    def devices(variant: str) -> Column:
+        return F.count_if(F.col("variant") == variant)
+
+    def rate(variant: str) -> Column:
+        return F.avg(F.when(F.col("variant") == variant, F.col("converted")))
+
+    def variance(variant: str) -> Column:
+        return F.try_divide(rate(variant) * (1 - rate(variant)), devices(variant))
+
+    band_start = F.round(F.floor(F.col("uplift") / width) * width, 9).alias("band_start")
+    return scores.groupBy(band_start).agg(
+        devices(control).alias("control_devices"),
+        devices(treatment).alias("treated_devices"),
+        F.avg("uplift").alias("predicted"),
+        (rate(treatment) - rate(control)).alias("observed"),
+        F.sqrt(variance(treatment) + variance(control)).alias("standard_error"),
+    )

@@ -68,11 +68,11 @@ def step_marks(
     return mark_events(events, step_rules(steps), attributes)
 
 
-def units_from_marks(marks: DataFrame, step_count: int, keys: Sequence[str] = UNIT) -> DataFrame:
+def units_from_marks(marks: DataFrame, step_count: int) -> DataFrame:
     """One row per unit, with the ``times`` of its steps and ``depth``, the number it reached."""
     usable = marks.where("step = 0 OR (device_id IS NOT NULL AND session_id IS NOT NULL)")
     depth = F.expr("IF(device_id IS NULL, 0, size(times))")
-    return first_chains(usable, keys, step_count).withColumn("depth", depth)
+    return first_chains(usable, UNIT, step_count).withColumn("depth", depth)
 
 
 def funnel_units(

@@ -96,6 +96,23 @@ def experiment_membership_counts(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def experiment_tag_membership_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily search funnel by variant, of the devices ever tagged with a search experiment."""
+    searching = Experiment("exp_search%", FROM_TAGS, like=True)
+    events, steps = EVENT_LOG.read(spark, data_dir), ["search", "editor_open"]
+    return experiment_report(
+        events, searching, steps, START, END, dated=False, by=["date", "variant"], rates=False
+    )
+
+
+def experiment_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uses of a tool per day under each toolbar variant, as an experiment funnel of one step."""
+    events, installs = EVENT_LOG.read(spark, data_dir), read_app_installs(spark, data_dir)
+    return experiment_report(
+        events, TOOLBAR, ["tool_apply"], START, END, rates=False, installs=installs
+    )
+
+
 def registered_experiments_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel by variant of every registered experiment; invalid ones are logged and skipped."""
     events, specs = EVENT_LOG.read(spark, data_dir), EXPERIMENT_SPECS.read(spark, data_dir)

@@ -20,6 +20,7 @@ from footfall.reports.shared_sql import (
 )
 
 _FEED = ("feed_view", "editor_open", "edit_save")
+_SEARCH = ("search", "editor_open")
 _SINCE_EXPOSURE = "JOIN exposed USING (device_id) WHERE date >= exp_date"
 _UNIT_COLUMNS = f"device_id, session_id, platform, date, {NEW_OLD} AS new_old, variant"
 _GROUPS = f"date, variant, {NEW_OLD} AS new_old"
@@ -87,6 +88,21 @@ WITH {log(PERIOD)}, {units(EDIT)}, members AS (
 SELECT {_GROUPS}, {counts(EDIT)} FROM units u JOIN members USING (device_id) GROUP BY 1, 2, 3
 """
 
+EXPERIMENT_TAG_MEMBERSHIP_COUNTS_SQL = f"""
+WITH {log(PERIOD)}, {units(_SEARCH)}, {TAGS}, members AS (
+    SELECT device_id, variant FROM tags
+    WHERE event_name = 'search' AND experiment_id LIKE 'exp_search%'
+    QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY variant NULLS FIRST) = 1
+)
+SELECT date, variant, {counts(_SEARCH)} FROM units JOIN members USING (device_id) GROUP BY 1, 2
+"""
+
+EXPERIMENT_EVENT_COUNTS_SQL = f"""
+WITH exposed AS ({EXPOSURE_FROM_EVENTS_SQL}), {log(PERIOD, "event_name = 'tool_apply'")}
+SELECT {_GROUPS}, count(*) AS tool_apply
+FROM (SELECT device_id, date FROM log) u {_SINCE_EXPOSURE} GROUP BY 1, 2, 3
+"""
+
 REGISTERED_EXPERIMENTS_REPORT_SQL = f"""
 WITH RECURSIVE {log(ATTRIBUTABLE)}, {SIGHTINGS}, specs AS (
     SELECT * FROM experiment_specs

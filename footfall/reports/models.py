@@ -7,7 +7,7 @@ from footfall.models.attribution import reach_probabilities, removal_attribution
 from footfall.models.completion import completion_scores
 from footfall.models.propensity import return_propensity
 from footfall.models.segments import behaviour_segments
-from footfall.models.uplift import exposed_devices, uplift_scores
+from footfall.models.uplift import exposed_devices, uplift_by_band, uplift_scores
 from footfall.reports.inputs import read_app_installs
 from footfall.reports.settings import EDIT_FUNNEL, END, SHARE_FUNNEL, TOOLBAR
 from footfall.sources.tables import EVENT_LOG
@@ -51,6 +51,11 @@ def experiment_uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return uplift_scores(exposed_devices(events, installs, TOOLBAR, "edit_save"), "treatment")
 
 
+def experiment_uplift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toolbar's predicted uplift against what the experiment saw, to vet the model."""
+    return uplift_by_band(experiment_uplift_model(spark, data_dir), "treatment")
+
+
 def funnel_anomaly_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which an editing step broke, and the segments that explain each."""
     return diagnose_drops(EVENT_LOG.read(spark, data_dir), SHARE_FUNNEL)

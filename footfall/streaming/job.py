@@ -43,9 +43,6 @@ class StreamingJob(IncrementalJob):
         return self.result()
 
     def _take_batch(self, rows: DataFrame, number: int) -> None:
-        load = f"batch-{number}"
-        if self.store.has(load):
+        if not self.apply(f"batch-{number}", rows):
             # Spark rebuilds a replayed batch's own state only if the batch is computed.
             rows.write.format("noop").mode("append").save()
-        else:
-            self.apply(load, rows)

@@ -106,7 +106,10 @@ _NAMES = [
     *["app_open", "feed_view", "edit_share", "checkout_start"] * 2,
     *["purchase", "search", "Editor_Open", "edit_save ", "a>b", "", None],
 ]
-_EXPERIMENTS = ["exp_toolbar", "exp_paywall", "exp_onboarding", "exp_feed_rank", "export", None]
+_EXPERIMENTS = [
+    *(f"exp_{name}" for name in ("toolbar", "paywall", "onboarding", "feed_rank", "search")),
+    *["export", None],
+]
 _VARIANTS = ["control", "control", "treatment", "treatment", "größer", "", None]
 # The edges of the standard periods, a leap day, and two wrong clocks.
 _ANCHORS = """

@@ -10,7 +10,7 @@ from footfall.models.anomalies import diagnose_drops
 from footfall.models.completion import completion_scores
 from footfall.models.logistic import Feature, fit_logistic
 from footfall.models.segments import behaviour_segments
-from footfall.models.uplift import exposed_devices, uplift_scores
+from footfall.models.uplift import exposed_devices, uplift_by_band, uplift_scores
 from footfall.reports import models
 from footfall.reports.settings import EDIT_FUNNEL, TOOLBAR
 from footfall.sources.tables import EVENT_LOG, INSTALLS
@@ -44,6 +44,13 @@ def test_logistic_regression_recovers_known_odds(spark):
     assert examples.agg(F.max(F.abs(model.probability() - F.col("truth")))).first()[0] < 0.01
 
 
+def test_constant_features_get_no_weight(spark):
+    examples = spark.range(1000).selectExpr("id % 7 AS x", "int(id % 3 = 0) AS label")
+    constants = [Feature("0.3"), Feature("'organic'", prior=0.3, categorical=True)]
+    with_constants = fit_logistic(examples, "label", [Feature("x"), *constants])
+    assert with_constants == fit_logistic(examples, "label", [Feature("x")])
+
+
 @pytest.mark.parametrize(("rows", "label", "expected"), [(0, 0, 0.5), (9, 0, 0.05), (9, 1, 0.95)])
 def test_one_outcome_gives_a_smoothed_constant(spark, rows, label, expected):
     model = fit_logistic(spark.range(rows).withColumn("y", F.lit(label)), "y", [Feature("id")])
@@ -181,6 +188,11 @@ def test_uplift_finds_who_gains_and_who_loses(spark):
     uplifts = dict(scores.groupBy("platform").agg(F.avg("uplift")).collect())
     assert uplifts == pytest.approx({"ios": 0.2, "android": -0.1, None: -0.1}, abs=0.02)
 
+    losers, gainers = sorted(uplift_by_band(scores, "treatment", width=0.5).collect())
+    assert gainers.control_devices + gainers.treated_devices == 20_000
+    for band, truth in ((losers, -0.1), (gainers, 0.2)):
+        assert abs(band.observed - truth) < 3 * band.standard_error < 0.025
+
 
 def test_uplift_traits_precede_exposure_and_the_outcome_follows_it(spark):
     saves = {

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from footfall import Experiment, experiment_flags
 from footfall.plans.bounded import TooManyRows, collect_bounded
 from footfall.plans.joins import lookup_join
 from footfall.plans.lineage import work_dir
@@ -18,6 +19,11 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.maxMetadataStringLength": "1000",
 }
+EAGER_TO_SPLIT = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+}
 
 
 @pytest.mark.parametrize(
@@ -62,15 +68,25 @@ def skewed(spark):
 
 
 def test_adaptive_execution_can_split_a_hot_key(skewed, with_settings):
-    low_thresholds = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
-    }
-    with with_settings(AS_IF_LARGE | low_thresholds):
+    with with_settings(AS_IF_LARGE | EAGER_TO_SPLIT):
         assert "skew=true" in executed_plan(lookup_join(*skewed, ["key"], "left"))
 
 
+def test_both_joins_of_an_experiment_split_a_hot_device(spark, with_settings):
+    events = spark.range(0, 90_000, 1, 16).selectExpr(
+        "explode(array('experiment_participate', 'view')) AS event_name",
+        "IF(id % 3 = 0, string(id), 'shared') AS device_id",
+        "md5(string(id)) AS session_id",
+        "TIMESTAMP_NTZ '2024-01-01 10:00:00' AS ts",
+        "'exp' AS experiment_id",
+        "'A' AS variant",
+    )
+    options = {"installs": events.select("device_id", "ts"), "attributes": []}
+    with with_settings(AS_IF_LARGE | EAGER_TO_SPLIT):
+        flags = experiment_flags(events, Experiment("exp"), ["view", "buy"], **options)
+        assert executed_plan(flags).count("skew=true") == 2
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salting_spreads_a_hot_key_and_changes_no_row(skewed, with_settings, how):
     rows, lookup = skewed

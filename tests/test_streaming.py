@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from footfall.reports import standard_reports
+from footfall.reports.streams_sql import STREAM_INACTIVITY_SESSIONS_SQL
 from footfall.sources import job_store
 from footfall.sources.job_store import JobStore
 from footfall.sources.tables import EVENT_LOG
@@ -100,6 +101,16 @@ def test_purchases_clear_checkouts_across_midnight_in_either_order(store, delive
     assert deliver(job, first, event("checkout", "purchase first", "2024-01-31 23:45")).isEmpty()
 
 
+def test_many_small_batches_with_compaction_give_the_batch_answer(spark, tmp_path):
+    events = sorted(awkward_tables(seed=4)["event_log"], key=lambda row: row["received_ts"])
+    for batch in itertools.batched(events, len(events) // 5 + 1):
+        data_dir = write_tables(tmp_path / "data", event_log=batch)
+    job = InactivitySessions(JobStore(spark, str(tmp_path / "store"), compact_after=2), "edit_save")
+    result = job.catch_up(EVENT_LOG.stream(spark, data_dir, files_per_batch=1))
+    assert job.store.has("batch-4") and job.store.unused_folders()
+    assert_matches_sql(result, data_dir, STREAM_INACTIVITY_SESSIONS_SQL)
+
+
 def test_a_running_job_picks_up_new_files(spark, store, tmp_path):
     job, data_dir = EventVolume(store), write_tables(tmp_path / "data", event_log=[])
     query = job.start(EVENT_LOG.stream(spark, data_dir), every="100 milliseconds")
