@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from footfall.incremental.job import MARK_COLUMNS, IncrementalJob, step_count_table
 from footfall.operators.events import StepLike, attributable
-from footfall.operators.funnels import step_counts, step_marks, units_from_marks
+from footfall.operators.funnels import step_counts, step_marks, sum_steps, units_from_marks
 from footfall.operators.installs import tag_new_old
+from footfall.plans.joins import plain_join
 from footfall.sources.job_store import Commit, JobStore, Table
 
 # Step marks, and install days as rows without a step.
@@ -39,7 +40,8 @@ class DailyFunnel(IncrementalJob):
         touched = arrived.select("date")
         facts = self.store.read(_FACTS, dates=touched).union(arrived)
         units = units_from_marks(facts.where("step IS NOT NULL"), len(self._steps))
+        days = units.groupBy("device_id", "date").agg(*step_counts(self._steps))
         installs = facts.where("step IS NULL").selectExpr("device_id", "date AS ts")
-        groups = tag_new_old(units, installs).groupBy("date", "new_old")
-        report = groups.agg(*step_counts(self._steps))
+        tagged = tag_new_old(days, installs, plain_join)
+        report = sum_steps(tagged, self._steps, ["date", "new_old"])
         commit.replace(self.output, self.store.read(self.output, keys=touched), report)

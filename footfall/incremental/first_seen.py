@@ -32,6 +32,11 @@ class FirstSeen(IncrementalJob):
     def result(self) -> DataFrame:
         return super().result().drop("dates")
 
+    def daily_events(self) -> DataFrame:
+        """One event per device, name and active day: enough for retention, without the log."""
+        days = super().result().select(*_KEY, F.explode("dates").alias("date"))
+        return days.select(*_KEY, F.col("date").cast("timestamp_ntz").alias("ts"))
+
     def revise(self, commit: Commit, rows: DataFrame) -> None:
         known = self.store.read(self.output).select(*_KEY, F.col("dates").alias("known"))
         merged = rows.join(known, _KEY, "left").withColumn(

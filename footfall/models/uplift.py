@@ -11,7 +11,6 @@ from footfall.operators.events import attributable
 from footfall.operators.experiment_stats import CONTROL
 from footfall.operators.exposure import Experiment, assignments, sightings
 from footfall.operators.installs import with_latest_install
-from footfall.plans.joins import lookup_join
 from footfall.plans.lineage import materialize
 
 _TRAITS = (
@@ -53,7 +52,7 @@ def exposed_devices(
     before = day.between(-history_days, -1)
     after = (last_goal >= F.col("exposed_at")) & (day < within_days)
     devices = (
-        lookup_join(days, assigned, ["device_id"])
+        days.join(assigned, "device_id")
         .groupBy("device_id", "variant", "exposed_at", F.lower("platform").alias("platform"))
         .agg(
             F.count_if(before).alias("active_days"),

@@ -23,6 +23,7 @@ from footfall.operators.exposure import (
 from footfall.operators.funnels import funnel_units
 from footfall.operators.retention import device_dates
 from footfall.plans.bounded import broadcast_if_small
+from footfall.plans.joins import plain_join
 
 CONTROL = "control"
 
@@ -140,10 +141,13 @@ def bootstrap_interval(
     of sessions and conversions are redrawn together, so the cost hardly grows with the data.
     """
     sessions = funnel_units(attributable(events).where("session_id IS NOT NULL"), steps)
+    days = sessions.groupBy("device_id", "date").agg(
+        F.count("*").alias("units"), F.count_if(F.col("depth") == len(steps)).alias("done")
+    )
     profiles = (
-        after_exposure(sessions, assignments(sightings(events, experiment)))
+        after_exposure(days, assignments(sightings(events, experiment)), plain_join)
         .groupBy("device_id", "variant")
-        .agg(F.count("*").alias("units"), F.count_if(F.col("depth") == len(steps)).alias("done"))
+        .agg(F.sum("units").alias("units"), F.sum("done").alias("done"))
         .groupBy("variant", "units", "done")
         .agg(F.count("*").alias("devices"))
     )

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import DateLike
+from footfall.functions.dates import DateLike, date_literal
 from footfall.functions.text import quoted
-from footfall.operators.events import StepLike, as_steps, attributable, in_window
+from footfall.operators.events import StepLike, attributable, in_window
 from footfall.operators.exposure import Experiment, after_exposure, first_exposures, sightings
 from footfall.operators.funnels import (
     ENTRY_ATTRIBUTES,
-    attributes_for,
+    as_columns,
     check_labels,
+    device_day_counts,
     funnel_flags,
-    summarize_flags,
+    join_for_flags,
+    sum_steps,
 )
-from footfall.operators.installs import tag_new_old
-from footfall.plans.joins import lookup_join
+from footfall.plans.joins import plain_join
 
 
 def experiment_flags(
@@ -42,31 +44,27 @@ def experiment_flags(
     A device sighted in several variants gets its earliest, or the smallest where dates do not
     decide. A funnel of one step lists each event under every variant that applies.
     """
-    steps = as_steps(steps)
-    check_labels(steps, ["variant", "exp_date"])
     events = attributable(in_window(events, start, end))
-    flags = funnel_flags(events, steps, grain=grain, attributes=attributes)
-    sighted = sightings(events, experiment.for_funnel(steps))
-    per_event = len(steps) == 1
-    variants = _variants(sighted, dated, keep_all=per_event)
-    if dated:
-        flags = after_exposure(flags, variants, salted=per_event)
-    else:
-        flags = lookup_join(flags, variants, ["device_id"], salted=per_event)
-
-    columns = ["device_id", "session_id", *attributes, "date"]
-    if installs is not None:
-        flags = tag_new_old(flags, in_window(installs, start, end))
-        columns.append("new_old")
-    return flags.select(*columns, "variant", *(quoted(step.name) for step in steps))
+    flags = funnel_flags(
+        events, steps, start, end, grain=grain, installs=installs, attributes=attributes
+    )
+    variants = _variants(events, experiment, steps, dated)
+    columns = [quoted(name) for name in flags.columns]
+    columns.insert(-len(steps), "variant")
+    return after_exposure(flags, variants, join_for_flags(steps)).select(*columns)
 
 
-def _variants(sighted: DataFrame, dated: bool, keep_all: bool) -> DataFrame:
-    if keep_all:
-        return sighted.groupBy("device_id", "variant").agg(F.to_date(F.min("ts")).alias("exp_date"))
-    if dated:
+def _variants(
+    events: DataFrame, experiment: Experiment, steps: Sequence[StepLike], dated: bool
+) -> DataFrame:
+    """Each device's ``variant``, and the ``exp_date`` from which its units count under it."""
+    check_labels(steps, ["variant", "exp_date"])
+    sighted = sightings(events, experiment.for_funnel(steps))
+    if not dated:
+        sighted = sighted.withColumn("ts", date_literal(dt.date.min))
+    if len(steps) > 1:
         return first_exposures(sighted)
-    return sighted.groupBy("device_id").agg(F.min(F.struct("variant"))["variant"].alias("variant"))
+    return sighted.groupBy("device_id", "variant").agg(F.to_date(F.min("ts")).alias("exp_date"))
 
 
 def experiment_report(
@@ -78,7 +76,7 @@ def experiment_report(
     *,
     grain: str = "session",
     dated: bool = True,
-    by: Sequence[str] = ("date", "variant", "new_old"),
+    by: str | Sequence[str] = ("date", "variant", "new_old"),
     rates: bool = True,
     installs: DataFrame | None = None,
 ) -> DataFrame:
@@ -86,15 +84,9 @@ def experiment_report(
 
     ``by`` may name ``date``, ``variant``, ``new_old`` and any column of the entry event.
     """
-    flags = experiment_flags(
-        events,
-        experiment,
-        steps,
-        start,
-        end,
-        grain=grain,
-        dated=dated,
-        installs=installs if "new_old" in by else None,
-        attributes=[name for name in attributes_for(by, installs) if name != "variant"],
-    )
-    return summarize_flags(flags, steps, by, rates)
+    by = as_columns(by)
+    events = attributable(in_window(events, start, end))
+    others = [name for name in by if name != "variant"]
+    days = device_day_counts(events, steps, start, end, grain, others, installs)
+    exposed = after_exposure(days, _variants(events, experiment, steps, dated), plain_join)
+    return sum_steps(exposed, steps, by, rates)

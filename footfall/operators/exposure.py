@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import DateLike
 from footfall.operators.events import StepLike, as_steps, attributable, in_window
-from footfall.plans.joins import lookup_join
+from footfall.plans.joins import Join, salted_join
 
 FROM_EVENTS = "E"
 FROM_TAGS = "H"
@@ -138,12 +138,11 @@ def assignments(sighted: DataFrame, attributes: Sequence[str] = ()) -> DataFrame
     )
 
 
-def after_exposure(rows: DataFrame, exposed: DataFrame, *, salted: bool = False) -> DataFrame:
+def after_exposure(rows: DataFrame, exposed: DataFrame, join: Join = salted_join) -> DataFrame:
     """Each row once per exposure of its device with ``exp_date`` on or before the row's ``date``.
 
-    Dates are compared, so what a device did earlier on the day of its exposure counts. Pass
-    ``salted`` for raw events; see :func:`footfall.plans.joins.lookup_join`.
+    Dates are compared, so what a device did earlier on the day of its exposure counts.
+    The default ``join`` suits raw events; see :mod:`footfall.plans.joins` for the others.
     """
     exposed = exposed.select("device_id", "variant", "exp_date")
-    joined = lookup_join(rows.drop("variant"), exposed, ["device_id"], salted=salted)
-    return joined.where("exp_date <= date")
+    return join(rows.drop("variant"), exposed, ["device_id"], "inner").where("exp_date <= date")

@@ -19,6 +19,7 @@ from footfall.functions.text import condition, quoted
 from footfall.operators.events import StepLike, as_steps, in_window
 from footfall.operators.installs import tag_new_old
 from footfall.operators.matching import first_chains
+from footfall.plans.joins import Join, lookup_join, plain_join, salted_join
 
 UNIT = ("device_id", "session_id", "date")
 ENTRY_ATTRIBUTES = ("platform", "country_code")
@@ -105,6 +106,11 @@ def check_labels(steps: Sequence[StepLike], other_columns: Iterable[str]) -> Non
         taken.add(step.name.lower())
 
 
+def join_for_flags(steps: Sequence[StepLike]) -> Join:
+    """How to look up devices for a funnel's flags, which with one step are raw events."""
+    return salted_join if len(steps) == 1 else lookup_join
+
+
 def funnel_flags(
     events: DataFrame,
     steps: Sequence[StepLike],
@@ -136,7 +142,7 @@ def funnel_flags(
         if grain == "device":
             units = _first_session_of_day(units, attributes)
     if installs is not None:
-        units = tag_new_old(units, in_window(installs, start, end), salted=len(steps) == 1)
+        units = tag_new_old(units, in_window(installs, start, end), join_for_flags(steps))
         columns.append("new_old")
     return units.select(*columns, *step_flags(steps))
 
@@ -149,25 +155,49 @@ def _first_session_of_day(units: DataFrame, attributes: Sequence[str]) -> DataFr
     return first.select("device_id", "date", *(f"first.{name}" for name in kept))
 
 
-def summarize_flags(
-    flags: DataFrame, steps: Sequence[StepLike], by: Sequence[str], rates: bool = False
+def sum_steps(
+    rows: DataFrame, steps: Sequence[StepLike], by: Sequence[str], rates: bool = False
 ) -> DataFrame:
-    """Count the units reaching each step per group, or their fraction of the first step's."""
+    """Add up each step's flags or counts per group, or give them as fractions of the first."""
     names = [step.name for step in as_steps(steps)]
-    values = [F.count_if(F.col(quoted(name)) == 1) for name in names]
+    values = [f"coalesce(sum({quoted(name)}), 0)" for name in names]
     if rates:
-        values = [F.try_divide(count, values[0]) for count in values]
-    return flags.groupBy(*by).agg(*(value.alias(name) for value, name in zip(values, names)))
+        values = [f"try_divide({count}, {values[0]})" for count in values]
+    return rows.groupBy(*by).agg(*(F.expr(value).alias(name) for value, name in zip(values, names)))
 
 
-def attributes_for(by: Sequence[str], installs: DataFrame | None) -> list[str]:
-    """The entry event's columns that a report grouped ``by`` these columns has to carry."""
-    if isinstance(by, str):
-        raise ValueError(f"expected a list of grouping columns, got {by!r}")
+def device_day_counts(
+    events: DataFrame,
+    steps: Sequence[StepLike],
+    start: DateLike | None,
+    end: DateLike | None,
+    grain: str,
+    by: Sequence[str],
+    installs: DataFrame | None,
+) -> DataFrame:
+    """Step counts per ``device_id``, ``date`` and the columns ``by``.
+
+    Reports sum to this grain before they join anything by device. A busy device is then a few
+    rows a day like any other, and the installs join needs no shuffle of its own.
+    """
     if "new_old" in by and installs is None:
         raise ValueError("grouping by new_old needs installs")
-    provided = (*UNIT, *ENTRY_ATTRIBUTES, "new_old")
-    return [*ENTRY_ATTRIBUTES, *(name for name in by if name not in provided)]
+    others = [name for name in by if name not in ("device_id", "date", "new_old")]
+    flags = funnel_flags(events, steps, start, end, grain=grain, attributes=_attributes_for(others))
+    days = sum_steps(flags, steps, ["device_id", "date", *others])
+    if "new_old" not in by:
+        return days
+    return tag_new_old(days, in_window(installs, start, end), plain_join)
+
+
+def _attributes_for(by: Sequence[str]) -> list[str]:
+    """The entry event's columns to carry, led by those that break ties between entry events."""
+    return [*ENTRY_ATTRIBUTES, *(name for name in by if name not in (*UNIT, *ENTRY_ATTRIBUTES))]
+
+
+def as_columns(by: str | Sequence[str]) -> list[str]:
+    """Accept grouping columns as a list, or as one text with commas between them."""
+    return by.replace(",", " ").split() if isinstance(by, str) else list(by)
 
 
 def funnel_report(
@@ -177,7 +207,7 @@ def funnel_report(
     end: DateLike | None = None,
     *,
     grain: str = "session",
-    by: Sequence[str] = ("date", "new_old"),
+    by: str | Sequence[str] = ("date", "new_old"),
     rates: bool = False,
     installs: DataFrame | None = None,
 ) -> DataFrame:
@@ -186,13 +216,9 @@ def funnel_report(
     ``by`` may name ``date``, ``new_old`` and any column of the entry event. An empty list
     gives the grand total.
     """
-    flags = funnel_flags(
-        events,
-        steps,
-        start,
-        end,
-        grain=grain,
-        installs=installs if "new_old" in by else None,
-        attributes=attributes_for(by, installs),
-    )
-    return summarize_flags(flags, steps, by, rates)
+    by = as_columns(by)
+    if "new_old" in by:
+        rows = device_day_counts(events, steps, start, end, grain, by, installs)
+    else:
+        rows = funnel_flags(events, steps, start, end, grain=grain, attributes=_attributes_for(by))
+    return sum_steps(rows, steps, by, rates)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.plans.joins import lookup_join
+from footfall.plans.joins import lookup_join, salted_join
 from footfall.plans.lineage import materialize
 
 # A graph of at most this many edges is cheaper to finish in one task than to keep contracting.
@@ -27,7 +27,7 @@ def identity_groups(events: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGE
     signed_in = logins.where("account_id IS NOT NULL")
     # Tying an account's devices to one of them connects as much as tying them all to each other.
     anchors = signed_in.groupBy("account_id").agg(F.min("device_id").alias("anchor"))
-    edges = lookup_join(signed_in, anchors, ["account_id"], salted=True)
+    edges = salted_join(signed_in, anchors, ["account_id"])
     labels = connected_components(edges.select("device_id", "anchor"), small_graph_edges)
 
     devices = (
@@ -44,7 +44,13 @@ def identity_groups(events: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGE
         F.count("*").alias("group_devices"),
         F.sum("accounts").alias("group_accounts"),
     )
-    return lookup_join(devices, groups, ["component"], salted=True).drop("component", "accounts")
+    return salted_join(devices, groups, ["component"]).drop("component", "accounts")
+
+
+def by_person(events: DataFrame, groups: DataFrame) -> DataFrame:
+    """The events with each ``device_id`` replaced by its group's, so operators count people."""
+    owned = salted_join(events, groups.select("device_id", "group_id"), ["device_id"], "left")
+    return owned.withColumn("device_id", F.coalesce("group_id", "device_id")).select(events.columns)
 
 
 def connected_components(

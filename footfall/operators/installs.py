@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import epoch_micros
 from footfall.operators.events import attributable
-from footfall.plans.joins import lookup_join
+from footfall.plans.joins import Join, salted_join
 
 
 def app_installs(installs: DataFrame, app: str) -> DataFrame:
@@ -21,16 +21,16 @@ def install_dates(installs: DataFrame) -> DataFrame:
     return dated.distinct()
 
 
-def tag_new_old(rows: DataFrame, installs: DataFrame, *, salted: bool = False) -> DataFrame:
+def tag_new_old(rows: DataFrame, installs: DataFrame, join: Join = salted_join) -> DataFrame:
     """Add ``new_old``: ``new`` if the row's ``device_id`` installed on the row's ``date``.
 
-    The hour plays no part, a reinstall makes a device new again, and no row is multiplied. Pass
-    ``salted`` for raw events; see :func:`footfall.plans.joins.lookup_join`.
+    The hour plays no part, a reinstall makes a device new again, and no row is multiplied.
+    The default ``join`` suits raw events; see :mod:`footfall.plans.joins` for the others.
     """
     installed = install_dates(installs).select(
         "device_id", F.col("install_date").alias("date"), F.lit("new").alias("new_old")
     )
-    tagged = lookup_join(rows, installed, ["device_id", "date"], "left", salted=salted)
+    tagged = join(rows, installed, ["device_id", "date"], "left")
     return tagged.withColumn("new_old", F.coalesce("new_old", F.lit("old")))
 
 
@@ -49,7 +49,7 @@ def with_latest_install(devices: DataFrame, installs: DataFrame, before: str) ->
     history = attributable(installs).select(
         "device_id", F.col("ts").alias("installed_at"), "channel"
     )
-    earlier = lookup_join(history, devices, ["device_id"], salted=True).where(
+    earlier = salted_join(history, devices, ["device_id"]).where(
         F.col("installed_at") < F.col(before)
     )
     newest_first = F.struct(-epoch_micros("installed_at"), "channel", "installed_at")

@@ -13,7 +13,7 @@ from footfall.operators.events import StepLike, as_steps, attributable
 from footfall.operators.funnels import check_labels, step_counts, step_marks
 from footfall.operators.installs import first_installs
 from footfall.operators.matching import all_chains, first_chains
-from footfall.plans.joins import lookup_join
+from footfall.plans.joins import salted_join
 
 
 def _device_marks(events: DataFrame, steps: Sequence[StepLike]) -> DataFrame:
@@ -63,7 +63,7 @@ def activation_funnel(
         epoch_micros("installed_at").alias("opens"),
     )
     marks = (
-        lookup_join(_device_marks(events, steps), devices, ["device_id"], salted=True)
+        salted_join(_device_marks(events, steps), devices, ["device_id"])
         .where(f"time >= opens AND time < opens + {to_micros(within)}")
         .drop("opens")
     )

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -24,8 +26,9 @@ logger = logging.getLogger(__name__)
 MAX_DEFINITIONS = 10_000
 
 _STEP_SCHEMA = "funnel_name string, step_no int, event_name string"
-# SQLSTATE classes of the errors that a value causes: failed casts and the like, and assertions.
-_DATA_ERRORS = ("22", "P0")
+# The errors that a value causes: failed casts and the like, and assertions. The message is searched
+# because Spark wraps the errors of stages that fail together.
+_DATA_ERROR = re.compile(r"SQLSTATE: (22|P0)")
 
 
 @dataclass(frozen=True)
@@ -136,8 +139,8 @@ def _run_apart_on_error(
     """Run the funnels together. If a value breaks the run, halve them to find whose it was."""
     try:
         return materialize(step_totals(events, funnels), "saved-funnels")
-    except PySparkException as error:
-        if not (error.getSqlState() or "").startswith(_DATA_ERRORS):
+    except (PySparkException, Py4JJavaError) as error:
+        if not _DATA_ERROR.search(str(error)):
             raise
         if len(funnels) == 1:
             rejected[funnels[0].name] = _first_line(error)

@@ -16,7 +16,7 @@ from footfall.functions.dates import micros_into_day
 from footfall.operators.events import attributable
 from footfall.operators.exposure import PARTICIPATION_EVENT
 from footfall.operators.matching import by_slice
-from footfall.plans.joins import lookup_join
+from footfall.plans.joins import salted_join
 
 
 def session_actions(events: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def through_first(timelines: DataFrame, keys: Sequence[str], goal: Column) -> Da
     position = F.struct("time", "event_id")
     goals = timelines.where(goal).groupBy(*keys).agg(F.min(position).alias("goal_at"))
     ahead = F.col("goal_at").isNull() | (position <= F.col("goal_at"))
-    return lookup_join(timelines, goals, keys, "left", salted=True).where(ahead).drop("goal_at")
+    return salted_join(timelines, goals, list(keys), "left").where(ahead).drop("goal_at")
 
 
 def neighbour_counts(timelines: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,12 +1,20 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Both take the arguments of ``DataFrame.join``: skewed ``rows``, a ``lookup`` with few rows per key,
+the key names, and an inner, left or semi join type. Where the rows can be aggregated to a few per
+key first, do that and join plainly instead. Neither hints at a broadcast, because lookups of
+devices grow with the data; Spark still broadcasts one that it measures to be small.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
+
 _ROUTE = "_route"
 
 # Salting applies to at most this many keys, found in a sample of the rows.
@@ -15,44 +23,54 @@ _SAMPLE_FRACTION = 0.002
 _MIN_SAMPLED_ROWS = 20
 
 
+def plain_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
+    """The ordinary join, for rows that have been aggregated to a few per key."""
+    return rows.join(lookup, keys, how)
+
+
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    salted: bool = False,
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner"
 ) -> DataFrame:
-    """Inner, left or semi join of skewed ``rows`` to a ``lookup`` with few rows per key.
+    """A join shaped so that adaptive execution can split its hot partitions over many tasks.
 
-    Adaptive execution splits a hot partition over many tasks only if both sides of the join
-    come straight from a shuffle. A lookup that was just grouped by its keys does not: Spark
-    reuses that partitioning and then leaves the hot key in one task. Joining on the hash of
-    the keys as well gives each side a shuffle of its own.
+    Spark does that only if both sides come straight from a shuffle. A lookup that was just
+    grouped by its keys does not: Spark reuses that partitioning and then leaves the hot key in
+    one task. Joining on the hash of the keys as well gives each side a shuffle of its own.
+    """
+    rows, lookup = _routed(rows, lookup, keys)
+    return rows.join(lookup, [_ROUTE, *keys], how).drop(_ROUTE)
 
-    With ``salted``, the busiest keys are also found up front, and their rows are dealt over all
-    partitions with a copy of their lookup rows. That takes an extra pass, so it suits rows that
-    come straight from files, where nothing has shrunk the hot keys yet.
 
-    There is no broadcast hint. Spark broadcasts the lookup if it measures it to be small.
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
+    """A :func:`lookup_join` that also deals the rows of the busiest keys over all partitions.
+
+    Only those keys' lookup rows are copied. Finding them takes a pass over the key columns right
+    away, so this suits rows that come straight from files, where nothing has shrunk them yet.
     """
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    rows, lookup = rows.withColumn(_ROUTE, key_hash), lookup.withColumn(_ROUTE, key_hash)
-    if salted and not _will_be_broadcast(lookup) and (busiest := _busiest_routes(rows)):
+    if _will_be_broadcast(lookup):
+        return lookup_join(rows, lookup, keys, how)
+    rows, lookup = _routed(rows, lookup, keys)
+    if busiest := _busiest_routes(rows):
         salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        hot = f"{_ROUTE} IN ({', '.join(f'{route}L' for route in busiest)})"
+        route = F.col(_ROUTE)
+        ways = F.when(route.isin(busiest), salts).otherwise(1)
         # The salt follows the input partition, so a retried task sends its rows the same way.
-        one_salt = f"{_ROUTE} ^ IF({hot}, spark_partition_id() % {salts}, 0)"
-        every_salt = f"explode(sequence(0, IF({hot}, {salts - 1}, 0)))"
-        rows = rows.withColumn(_ROUTE, F.expr(one_salt))
-        lookup = (
-            lookup.withColumn("_salt", F.expr(every_salt))
-            .withColumn(_ROUTE, F.expr(f"{_ROUTE} ^ _salt"))
-            .drop("_salt")
-        )
+        rows = rows.withColumn(_ROUTE, route.bitwiseXOR(F.spark_partition_id() % ways))
+        copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+        lookup = copies.withColumn(_ROUTE, route.bitwiseXOR(F.col("_salt"))).drop("_salt")
     return rows.join(lookup, [_ROUTE, *keys], how).drop(_ROUTE)
 
 
+def _routed(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    # Equal values of different types hash differently, so both sides use the types of the rows.
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    return rows.withColumn(_ROUTE, key_hash), lookup.withColumn(_ROUTE, key_hash)
+
+
 def _will_be_broadcast(lookup: DataFrame) -> bool:
     estimate = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     settings = lookup.sparkSession._jsparkSession.sessionState().conf()

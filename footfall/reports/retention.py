@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import cohorts, retention
-from footfall.operators.events import Step, StepLike
+from footfall.operators.events import Step, StepLike, select_events
+from footfall.operators.identity import by_person, identity_groups
 from footfall.reports.inputs import read_app_installs
 from footfall.reports.settings import COHORT_START, EDIT_FUNNEL, END, LOG_START, START
 from footfall.sources.tables import EVENT_LOG
@@ -63,6 +64,13 @@ def retention_weekly_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return _retention(spark, data_dir, "editor_open").weekly_matrix()
 
 
+def person_retention_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly retention of people, so that a new phone is a return and not a new user."""
+    events = EVENT_LOG.read(spark, data_dir)
+    openings = by_person(select_events(events, "app_open"), identity_groups(events))
+    return retention.Retention(openings, "app_open", COHORT_START, END).weekly_counts()
+
+
 def retention_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day 1, 7 and 30 retention by acquisition channel."""
     events, installs = EVENT_LOG.read(spark, data_dir), read_app_installs(spark, data_dir)

@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.text import quoted
 from footfall.incremental.job import MARK_COLUMNS, step_count_table
 from footfall.operators.events import StepLike, attributable
 from footfall.operators.exposure import Experiment, after_exposure, first_exposures, sightings
-from footfall.operators.funnels import UNIT, step_counts, step_marks, units_from_marks
+from footfall.operators.funnels import UNIT, step_counts, step_marks, sum_steps, units_from_marks
+from footfall.plans.joins import plain_join
 from footfall.sources.job_store import Commit, JobStore, Table
 from footfall.streaming.job import StreamingJob
 
@@ -99,5 +99,5 @@ class LiveExperimentFunnel(StreamingJob):
 
     def _by_variant(self, days: DataFrame, exposures: DataFrame) -> DataFrame:
         earliest = first_exposures(exposures.withColumnRenamed("exp_date", "ts"))
-        totals = (F.sum(quoted(name)).alias(name) for name in self.output.sums)
-        return after_exposure(days, earliest).groupBy("date", "variant").agg(*totals)
+        exposed = after_exposure(days, earliest, plain_join)
+        return sum_steps(exposed, self._steps, ["date", "variant"])

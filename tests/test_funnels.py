@@ -98,14 +98,15 @@ def test_one_event_can_serve_neighbouring_steps(spark):
     assert_same_rows(report, [(2, 1)])
 
 
-def test_groups_come_from_the_entry_event(spark):
+@pytest.mark.parametrize("by", [["country_code", "origin"], "country_code, origin"])
+def test_groups_come_from_the_entry_event(spark, by):
     rows = [
         event("view", "d", "2024-01-01 10:00", platform="web", country_code="XA", origin="home"),
         event("view", "d", "2024-01-01 10:00", platform="ios", country_code="XB", origin="push"),
         event("view", "d", "2024-01-01 10:20", origin="camera"),
         event("click", "d", "2024-01-01 10:30", platform="web", origin="widget"),
     ]
-    report = funnel_report(frame(spark, EVENT_LOG, rows), STEPS, by=["country_code", "origin"])
+    report = funnel_report(frame(spark, EVENT_LOG, rows), STEPS, by=by)
     assert_same_rows(report, [("xb", "push", 1, 1, 0)])
 
 
@@ -126,7 +127,6 @@ def test_zoned_timestamps_are_cut_at_the_session_zones_midnight(spark, with_sett
         (["view", "View"], {"by": []}, "label"),
         (["view", "date"], {"by": []}, "label"),
         (STEPS, {"by": [], "grain": "device_id"}, "grain"),
-        (STEPS, {"by": "date,platform"}, "list of grouping columns"),
         (STEPS, {}, "needs installs"),
     ],
 )

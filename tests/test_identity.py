@@ -4,10 +4,12 @@ import pytest
 
 from footfall.operators.identity import SMALL_GRAPH_EDGES, identity_groups
 from footfall.reports.events import device_identity_groups
+from footfall.reports.retention import person_retention_weekly
+from footfall.reports.retention_sql import RETENTION_WEEKLY_COUNTS_SQL
 from footfall.sources.tables import EVENT_LOG
 from tests.brute_force import group_by, read_rows
-from tests.builders import frame
-from tests.compare import assert_same_rows
+from tests.builders import frame, write_tables
+from tests.compare import assert_matches_sql, assert_same_rows
 
 
 def flood_fill(rows):
@@ -31,6 +33,15 @@ def test_groups_match_a_flood_fill(spark, data_dir):
     assert_same_rows(device_identity_groups(spark, data_dir), expected)
 
 
+def test_person_retention_is_device_retention_over_relabelled_events(spark, sample_dir, tmp_path):
+    rows = read_rows(EVENT_LOG, sample_dir)
+    people = {device: group for device, group, *_ in flood_fill(rows)}
+    relabelled = [row | {"device_id": people.get(row["device_id"])} for row in rows]
+    data_dir = write_tables(tmp_path, event_log=relabelled)
+    result = person_retention_weekly(spark, sample_dir)
+    assert_matches_sql(result, data_dir, RETENTION_WEEKLY_COUNTS_SQL)
+
+
 @pytest.mark.parametrize("small_graph_edges", [0, 100, SMALL_GRAPH_EDGES])
 def test_long_chains_and_hubs(spark, small_graph_edges):
     chain = random.Random(0).sample(range(200), 200)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall import Experiment, experiment_flags
 from footfall.plans.bounded import TooManyRows, collect_bounded
-from footfall.plans.joins import lookup_join
+from footfall.plans.joins import lookup_join, salted_join
 from footfall.plans.lineage import work_dir
 from footfall.reports import standard_reports
 from tests.compare import executed_plan
@@ -30,13 +30,13 @@ EAGER_TO_SPLIT = {
     ("name", "log_scans", "shuffles"),
     [
         ("event_filter", 1, 0),
-        ("funnel_counts", 1, 6),
+        ("funnel_counts", 1, 5),
         ("funnel_breakdown", 1, 4),
         ("funnel_dropoff_next_event", 1, 4),
         ("funnel_top_paths", 1, 3),
         ("funnel_across_sessions", 1, 4),
         ("funnel_step_timing", 1, 10),
-        ("experiment_rates", 2, 9),
+        ("experiment_rates", 2, 7),
         ("experiment_exposure_audit", 1, 3),
         ("retention_rows", 1, 1),
         ("retention_weekly_counts", 1, 2),
@@ -91,7 +91,7 @@ def test_both_joins_of_an_experiment_split_a_hot_device(spark, with_settings):
 def test_salting_spreads_a_hot_key_and_changes_no_row(skewed, with_settings, how):
     rows, lookup = skewed
     with with_settings(AS_IF_LARGE | {"spark.sql.shuffle.partitions": "16"}):
-        salted = lookup_join(rows, lookup, ["key"], how, salted=True)
+        salted = salted_join(rows, lookup, ["key"], how)
         assert sorted(salted.collect()) == sorted(rows.join(lookup, "key", how).collect())
         sizes = [n for _, n in salted.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 0.25 * sum(sizes)

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from footfall import app_installs, funnel_report
+from footfall import Retention, app_installs, funnel_report
 from footfall.incremental.daily_funnel import DailyFunnel
 from footfall.incremental.device_sketches import DeviceSketches
 from footfall.incremental.first_seen import FirstSeen
@@ -90,6 +90,8 @@ def test_first_seen_moves_back_and_counts_a_day_once(spark, store):
     for name, dates in loads:
         job.load(name, frame(spark, EVENT_LOG, [event("view", "d", str(date)) for date in dates]))
     assert_same_rows(job.result(), [("d", "view", JANUARY, MARCH, 2)])
+    retention = Retention(job.daily_events(), "view", JANUARY, MARCH)
+    assert_same_rows(retention.returned_days(), [("d", JANUARY, "view", [60])])
 
 
 def test_late_rows_merge_into_stored_sketches(spark, store):
