@@ -92,17 +92,22 @@ def attributable(events: DataFrame) -> DataFrame:
     return events.where("device_id IS NOT NULL AND ts IS NOT NULL")
 
 
-def without_copies(events: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Each event once, leaving out those whose ``event_id`` was delivered ``earlier``."""
-    return events.distinct().join(earlier.select("event_id").distinct(), "event_id", "left_anti")
+def id_block() -> Column:
+    """The ``block`` of 64 consecutive ids that an ``event_id`` lies in."""
+    return F.shiftright("event_id", 6).alias("block")
+
+
+def id_bit() -> Column:
+    """The one bit that stands for an ``event_id`` within its block."""
+    return F.expr("shiftleft(1L, int(event_id & 63))")
 
 
 def tally_events(events: DataFrame, keys: Sequence[Column | str], *extra: Column) -> DataFrame:
     """Partial counts of ``deliveries`` and distinct ``events`` that sum to each key's total.
 
-    Ids are gathered as bits, 64 consecutive ones to a row. A collector hands them out in order,
-    so far fewer rows are shuffled than by a distinct count, and the result is exact for any ids.
+    Ids are gathered as bits, a block to a row. A collector hands them out in order, so for broad
+    keys far fewer rows are shuffled than by a distinct count. The result is exact for any ids.
     """
-    distinct = F.expr("bit_count(bit_or(shiftleft(1L, int(event_id & 63)))) AS events")
-    blocks = events.groupBy(F.shiftright("event_id", 6).alias("block"), *keys)
+    distinct = F.bit_count(F.bit_or(id_bit())).alias("events")
+    blocks = events.groupBy(id_block(), *keys)
     return blocks.agg(F.count("*").alias("deliveries"), distinct, *extra).drop("block")

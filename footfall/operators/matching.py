@@ -22,14 +22,9 @@ SLICE_MICROS = 5 * 60 * 1_000_000
 _NO_MARKS = "CAST(array() AS ARRAY<BIGINT>)"
 
 
-def time_slice(time: str, width: int = SLICE_MICROS) -> Column:
-    """The start of the slice that holds ``time``, both in microseconds."""
-    return F.expr(f"{time} - pmod({time}, {width})")
-
-
 def by_slice(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
-    """Group rows by key and by the ``slice`` of their ``time``."""
-    return rows.groupBy(*keys, time_slice("time").alias("slice"))
+    """Group rows by key and ``slice``, the start of the slice that holds their ``time``."""
+    return rows.groupBy(*keys, F.expr(f"time - pmod(time, {SLICE_MICROS}) AS slice"))
 
 
 class MarkArrays:

@@ -12,10 +12,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import epoch_micros, to_micros
-from footfall.operators.matching import time_slice
 from footfall.plans.joins import lookup_join
 
 
+def gap_bucket(ts: str, gap: dt.timedelta) -> Column:
+    """The start in microseconds of a timestamp's bucket, within which no gap can fall."""
+    time = epoch_micros(ts)
+    return time - F.pmod(time, to_micros(gap))
+
+
 def merge_spans(spans: DataFrame, gap: dt.timedelta) -> DataFrame:
     """Merge each device's spans of time that are at most ``gap`` apart into sessions.
 
@@ -28,11 +33,7 @@ def merge_spans(spans: DataFrame, gap: dt.timedelta) -> DataFrame:
         F.max("session_end").alias("session_end"),
         *(F.sum(name).alias(name) for name in counts),
     )
-    buckets = (
-        spans.withColumn("time", epoch_micros("session_start"))
-        .groupBy("device_id", time_slice("time", to_micros(gap)))
-        .agg(*combined)
-    )
+    buckets = spans.groupBy("device_id", gap_bucket("session_start", gap)).agg(*combined)
     in_order = Window.partitionBy("device_id").orderBy("session_start")
     busy_until = F.max(epoch_micros("session_end")).over(
         in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -54,8 +55,7 @@ def not_followed(actions: DataFrame, follow_ups: DataFrame, within: dt.timedelta
     width = to_micros(within)
 
     def bucketed(rows: DataFrame) -> DataFrame:
-        timed = rows.withColumn("time", epoch_micros("ts"))
-        return timed.withColumn("bucket", time_slice("time", width))
+        return rows.withColumns({"time": epoch_micros("ts"), "bucket": gap_bucket("ts", within)})
 
     nearby = (
         bucketed(follow_ups)

@@ -8,17 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.calendar import spread_over_days
-from footfall.operators.events import attributable, without_copies
-from footfall.operators.sessions import merge_spans
+from footfall.operators.events import attributable
+from footfall.operators.sessions import gap_bucket, merge_spans
 from footfall.sources.job_store import Commit, JobStore, Table
+from footfall.streaming.copies import SeenEvents
 from footfall.streaming.job import StreamingJob
 
-_ARRIVALS = Table(
-    "arrivals",
-    "event_id bigint, received_date date, device_id string, ts timestamp_ntz, saves int",
-    dated_by="received_date",
-)
-
 
 class InactivitySessions(StreamingJob):
     """Each device's sessions, split where it is silent for more than ``gap``.
@@ -47,23 +42,30 @@ class InactivitySessions(StreamingJob):
         return super().result().drop("filed_on")
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        saves = F.col("event_name").eqNullSafe(self._save_event).cast("int").alias("saves")
-        received = F.to_date("received_ts").alias("received_date")
-        return attributable(events).select("event_id", received, "device_id", "ts", saves)
+        return attributable(events).select(
+            "event_id",
+            F.to_date("received_ts").alias("received_date"),
+            "device_id",
+            "ts",
+            gap_bucket("ts", self._gap).alias("bucket"),
+            F.col("event_name").eqNullSafe(self._save_event).alias("is_save"),
+        )
 
     def revise(self, commit: Commit, rows: DataFrame) -> None:
-        arrived = commit.append(_ARRIVALS, rows)
-        earlier = self.store.read(_ARRIVALS, dates=arrived.select("received_date"))
-        instants = without_copies(arrived, earlier).selectExpr(
-            "device_id", "ts AS session_start", "ts AS session_end", "1 AS events", "saves"
+        ends = (F.min("ts").alias("session_start"), F.max("ts").alias("session_end"))
+        spans = (
+            SeenEvents(self.store, commit, rows)
+            .tally_new(rows, ["device_id", "bucket", "is_save"], *ends)
+            .withColumn("saves", F.expr("IF(is_save, events, 0)"))
+            .drop("bucket", "is_save")
         )
 
         reach = self._gap.days + 1
-        dates = arrived.selectExpr("date(ts) AS date").distinct()
+        dates = rows.selectExpr("date(ts) AS date").distinct()
         around = spread_over_days(dates, -reach - 1, reach).selectExpr("explode(array(date, NULL))")
-        nearby = self.store.read(self.output, dates=around, keys=arrived.select("device_id"))
+        nearby = self.store.read(self.output, dates=around, keys=rows.select("device_id"))
 
-        merged = merge_spans(nearby.drop("filed_on").unionByName(instants), self._gap)
+        merged = merge_spans(nearby.drop("filed_on").unionByName(spans), self._gap)
         short = F.datediff("session_end", "session_start") <= 1
         filed_on = F.when(short, F.to_date("session_start"))
         commit.replace(self.output, nearby, merged.withColumn("filed_on", filed_on))

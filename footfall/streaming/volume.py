@@ -7,18 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.events import without_copies
+from footfall.plans.lineage import materialize
 from footfall.sources.job_store import Commit, JobStore, Table
 from footfall.sources.tables import EVENT_LOG
+from footfall.streaming.copies import SeenEvents
 from footfall.streaming.job import StreamingJob
 
-# Copies agree in their arrival time, so filing by it confines the search for them to few dates.
-_ARRIVALS = Table(
-    "arrivals",
-    f"""event_id bigint, received_date date, hour_start timestamp_ntz, event_name string,
-        price_cents int, untimely struct<{EVENT_LOG.schema}>""",
-    dated_by="received_date",
-)
 _UNTIMELY = Table("untimely", EVENT_LOG.schema)
 
 
@@ -62,13 +56,12 @@ class EventVolume(StreamingJob):
         )
 
     def revise(self, commit: Commit, rows: DataFrame) -> None:
-        arrived = commit.append(_ARRIVALS, rows)
-        earlier = self.store.read(_ARRIVALS, dates=arrived.select("received_date"))
+        arrived = materialize(rows, "batch")
+        seen = SeenEvents(self.store, commit, arrived)
         timely = F.col("hour_start").isNotNull()
-
         set_aside = arrived.where(~timely).select("untimely.*")
-        commit.append(_UNTIMELY, without_copies(set_aside, earlier.where(~timely)))
+        commit.append(_UNTIMELY, seen.tally_new(set_aside, set_aside.columns))
 
-        counted = without_copies(arrived.where(timely).drop("untimely"), earlier.where(timely))
-        increments = {"events": F.lit(1), "revenue_cents": F.coalesce("price_cents", F.lit(0))}
-        commit.append(self.output, counted.withColumns(increments))
+        counts = seen.tally_new(arrived.where(timely), ["hour_start", "event_name", "price_cents"])
+        revenue = F.expr("events * coalesce(price_cents, 0)")
+        commit.append(self.output, counts.withColumn("revenue_cents", revenue))
