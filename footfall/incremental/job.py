@@ -49,6 +49,8 @@ def step_count_table(
     name: str, groups: dict[str, str], steps: Sequence[StepLike], dated_by: str | None = None
 ) -> Table:
     """A table with the columns ``groups``, given with their types, and a count per step."""
+    if len(steps) < 2:
+        raise ValueError("a stored funnel needs at least two steps")
     check_labels(steps, [*groups, "commit", "month"])
     counts = tuple(step.name for step in as_steps(steps))
     columns = groups | dict.fromkeys(counts, "bigint")

@@ -14,6 +14,7 @@ from footfall.operators.sequences import (
     session_actions,
     session_timelines,
     through_first,
+    with_slices,
 )
 from footfall.plans.lineage import materialize
 
@@ -35,7 +36,7 @@ def reach_probabilities(events: DataFrame, goal: str) -> DataFrame:
     A state is an ``event_name`` with its ``previous_event``, null at the start of a session's
     day. ``visits`` counts it up to the session's first goal event.
     """
-    timelines = session_timelines(session_actions(events))
+    timelines = with_slices(session_timelines(session_actions(events)), UNIT)
     following = F.col("following")
     target = (
         F.when(following.isNull(), _FAILURE)
@@ -112,7 +113,8 @@ def _journeys(events: DataFrame, goal: str) -> DataFrame:
 
 def _journey_moves(journeys: DataFrame) -> DataFrame:
     """The moves out of every session of a journey, and into its first one."""
-    touches = through_first(journeys, ["device_id"], F.col("label.converts"))
+    keys = ["device_id"]
+    touches = through_first(with_slices(journeys, keys), keys, F.col("label.converts"))
     here = _state("label.origin")
     opening = F.when(F.col("previous").isNull(), _START)
     onward = (
@@ -121,7 +123,7 @@ def _journey_moves(journeys: DataFrame) -> DataFrame:
         .otherwise(_state("following.origin"))
     )
     return (
-        neighbour_counts(touches, ["device_id"])
+        neighbour_counts(touches, keys)
         .select(F.stack(F.lit(2), opening, here, here, onward).alias("source", "target"), "count")
         .where("source IS NOT NULL")
         .groupBy("source", "target")

@@ -16,18 +16,11 @@ from footfall.functions.stats import one_sample_z
 from footfall.functions.text import quoted
 from footfall.operators.calendar import calendar, spread_over_days
 from footfall.operators.events import StepLike, as_steps, attributable, in_window
-from footfall.operators.funnels import (
-    ENTRY_ATTRIBUTES,
-    UNIT,
-    funnel_units,
-    rules_met,
-    step_counts,
-    step_rules,
-)
-from footfall.operators.matching import MarkArrays, by_slice
+from footfall.operators.funnels import ENTRY_ATTRIBUTES, UNIT, funnel_units, step_counts
 from footfall.operators.quantiles import exact_percentiles
-from footfall.operators.sequences import ordered_entries, session_actions, session_timelines
+from footfall.operators.sequences import session_actions, session_timelines
 from footfall.plans.bounded import broadcast_if_small
+from footfall.plans.joins import salted_join
 
 
 def region_rollup(events: DataFrame, steps: Sequence[StepLike], countries: DataFrame) -> DataFrame:
@@ -120,28 +113,18 @@ def dropoff_next_events(events: DataFrame, steps: Sequence[StepLike]) -> DataFra
 
     ``next_event`` is the unit's earliest strictly later action, or null if it did nothing more.
     """
-    arrays = MarkArrays(len(steps))
-    step = F.explode_outer(rules_met(step_rules(steps))).alias("step")
-    slices = (
-        by_slice(session_timelines(session_actions(events), step), UNIT)
-        .agg(arrays.of_slice(), ordered_entries().alias("actions"))
-        .withColumn("marks", arrays.thinned())
+    actions = session_actions(events)
+    units = funnel_units(actions, steps).select(
+        *UNIT, F.col("depth").alias("last_step"), F.array_max("times").alias("stalled_at")
     )
-    # The next action either follows a usable mark in the same slice or opens a later slice.
-    after_marks = f"transform(marks, mark -> {_action_after(arrays.time('mark'))})"
-    candidates = F.expr(f"array_append({after_marks}, actions[0])")
+    later = F.when(F.col("time") > F.col("stalled_at"), F.struct("time", "event_id", "label"))
     counts = (
-        slices.groupBy(*UNIT)
-        .agg(arrays.of_key(), F.flatten(F.collect_list(candidates)).alias("actions"))
-        .withColumn("times", arrays.first_chain())
-        .selectExpr("size(times) AS last_step", "array_max(times) AS stalled_at", "actions")
-        .groupBy("last_step", F.expr(f"{_action_after('stalled_at')}.label AS next_event"))
-        .agg(F.count_if(F.col("last_step").between(1, len(steps) - 1)).alias("units"))
-        .where("units > 0")
+        salted_join(session_timelines(actions), units, list(UNIT))
+        .where(F.col("last_step") < len(steps))
+        .groupBy(*UNIT, "last_step")
+        .agg(F.min(later)["label"].alias("next_event"))
+        .groupBy("last_step", "next_event")
+        .agg(F.count("*").alias("units"))
     )
     at_step = F.sum("units").over(Window.partitionBy("last_step"))
     return counts.withColumn("unit_share", F.col("units") / at_step)
-
-
-def _action_after(time: str) -> str:
-    return f"array_min(filter(actions, action -> action.time > {time}))"

@@ -29,12 +29,7 @@ GRAINS = ("session", "device")
 Rule = tuple[str, Column, int]
 
 
-def step_rules(steps: Sequence[StepLike]) -> list[Rule]:
-    """A funnel's steps as rules, numbered from 0."""
-    return [(step.event, condition(step.where), n) for n, step in enumerate(as_steps(steps))]
-
-
-def rules_met(rules: Sequence[Rule]) -> Column:
+def _rules_met(rules: Sequence[Rule]) -> Column:
     """For each rule of the event's name, its number if the condition holds, else null."""
     numbers = defaultdict(list)
     for event, holds, number in rules:
@@ -55,7 +50,7 @@ def mark_events(
         "device_id",
         "session_id",
         F.to_date("ts").alias("date"),
-        rules_met(rules).alias("step"),
+        _rules_met(rules).alias("step"),
         micros_into_day("ts").alias("time"),
         *(F.lower(each).alias(each) if each == "country_code" else each for each in attributes),
     )
@@ -66,7 +61,8 @@ def step_marks(
     events: DataFrame, steps: Sequence[StepLike], attributes: Sequence[str] = ()
 ) -> DataFrame:
     """The events that match each of a funnel's steps, reduced to what matching needs."""
-    return mark_events(events, step_rules(steps), attributes)
+    rules = [(step.event, condition(step.where), n) for n, step in enumerate(as_steps(steps))]
+    return mark_events(events, rules, attributes)
 
 
 def units_from_marks(marks: DataFrame, step_count: int) -> DataFrame:

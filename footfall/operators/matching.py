@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLICE_MICROS = 5 * 60 * 1_000_000
@@ -22,9 +22,9 @@ SLICE_MICROS = 5 * 60 * 1_000_000
 _NO_MARKS = "CAST(array() AS ARRAY<BIGINT>)"
 
 
-def by_slice(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
-    """Group rows by key and ``slice``, the start of the slice that holds their ``time``."""
-    return rows.groupBy(*keys, F.expr(f"time - pmod(time, {SLICE_MICROS}) AS slice"))
+def time_slice() -> Column:
+    """The start of the ``slice`` that holds a row's ``time``."""
+    return F.expr(f"time - pmod(time, {SLICE_MICROS}) AS slice")
 
 
 class MarkArrays:
@@ -137,7 +137,7 @@ def first_chains(marks: DataFrame, keys: Sequence[str], step_count: int) -> Data
     carried = [name for name in marks.columns if name not in (*keys, "step", "time")]
     start = F.when(F.col("step") == 0, F.struct("time", *carried))
     return (
-        by_slice(marks, keys)
+        marks.groupBy(*keys, time_slice())
         .agg(arrays.of_slice(), F.min(start).alias("start"))
         .groupBy(*keys)
         .agg(arrays.of_key(), F.min("start").alias("start"))
@@ -153,7 +153,7 @@ def all_chains(marks: DataFrame, keys: Sequence[str], step_count: int) -> DataFr
     slice. With that attached, every slice follows its own chains apart from the others.
     """
     arrays = MarkArrays(step_count)
-    slices = by_slice(marks, keys).agg(arrays.of_slice())
+    slices = marks.groupBy(*keys, time_slice()).agg(arrays.of_slice())
 
     def unpacked(rows: DataFrame, packed: Column) -> DataFrame:
         return rows.withColumn("mark", F.explode(packed)).selectExpr(

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from footfall.functions.arrays import collapse_runs
 from footfall.operators.funnels import UNIT
-from footfall.operators.sequences import ordered_slices, session_actions, session_timelines
+from footfall.operators.sequences import (
+    ordered_labels,
+    session_actions,
+    session_timelines,
+    with_slices,
+)
 
 
 def top_paths(events: DataFrame, entry: str, length: int = 6, top: int = 100) -> DataFrame:
@@ -16,8 +21,8 @@ def top_paths(events: DataFrame, entry: str, length: int = 6, top: int = 100) ->
     A path is the next ``length`` event names joined by ``>``, with runs of one name merged.
     Returns ``path_rank``, ``event_path``, ``units`` and ``unit_share`` of all entering units.
     """
-    timelines = session_timelines(session_actions(events))
-    slices = _split_at_entry(ordered_slices(timelines, UNIT), entry)
+    timelines = with_slices(session_timelines(session_actions(events)), UNIT)
+    slices = _split_at_entry(ordered_labels(timelines, UNIT), entry)
     # A path either runs into a slice from an earlier one or starts at the slice's first entry.
     usable = F.concat(F.slice("lead_in", 1, length), F.slice("from_entry", 1, length))
     pieces = F.sort_array(F.collect_list(F.struct("slice", usable.alias("labels"))))

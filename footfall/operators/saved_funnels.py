@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from footfall.functions.text import condition
 from footfall.operators.events import Step, as_steps, attributable, dated_between, in_window
 from footfall.operators.funnels import UNIT, mark_events
-from footfall.operators.matching import RouteArrays, by_slice
+from footfall.operators.matching import RouteArrays, time_slice
 from footfall.plans.bounded import collect_bounded, small_table
 from footfall.plans.lineage import materialize
 
@@ -78,7 +78,7 @@ class FunnelSet:
 
     def timelines(self, events: DataFrame) -> DataFrame:
         """One row per device, session and date, with the ``marks`` that any funnel can use."""
-        slices = by_slice(self.marks(events), UNIT).agg(self._arrays.of_slice())
+        slices = self.marks(events).groupBy(*UNIT, time_slice()).agg(self._arrays.of_slice())
         return slices.groupBy(*UNIT).agg(self._arrays.of_key())
 
     def with_routes(self, rows: DataFrame) -> DataFrame:

@@ -13,10 +13,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import micros_into_day
+from footfall.functions.stats import hash_fraction
 from footfall.operators.events import attributable
 from footfall.operators.exposure import PARTICIPATION_EVENT
-from footfall.operators.matching import by_slice
+from footfall.operators.matching import time_slice
 from footfall.plans.joins import salted_join
+from footfall.plans.lineage import materialize
+
+# About the most rows that one slice may hold, and how many of them a sample has to show.
+MAX_SLICE_ROWS = 1_000_000
+_SAMPLED_PER_FULL_SLICE = 50
 
 
 def session_actions(events: DataFrame) -> DataFrame:
@@ -25,7 +31,7 @@ def session_actions(events: DataFrame) -> DataFrame:
     return attributable(events).where(F.col("session_id").isNotNull() & is_action)
 
 
-def session_timelines(events: DataFrame, *extra: Column) -> DataFrame:
+def session_timelines(events: DataFrame) -> DataFrame:
     """Events as timelines keyed by device, session and date, and labelled with their names."""
     return events.select(
         "device_id",
@@ -34,18 +40,31 @@ def session_timelines(events: DataFrame, *extra: Column) -> DataFrame:
         micros_into_day("ts").alias("time"),
         "event_id",
         F.col("event_name").alias("label"),
-        *extra,
     )
 
 
-def ordered_entries() -> Column:
-    """The aggregate that puts a slice's rows in order. Copies of a row count once."""
-    return F.sort_array(F.collect_set(F.struct("time", "event_id", "label")))
+def with_slices(
+    timelines: DataFrame, keys: Sequence[str], max_rows: int = MAX_SLICE_ROWS
+) -> DataFrame:
+    """Add ``slice``, which rises along each timeline and holds about ``max_rows`` events at most.
+
+    Slices are cut by time unless a sample shows one to be too large, as under a frozen clock.
+    Then the rows are sorted across the cluster and cut by their position, which costs more.
+    """
+    by_time = timelines.select("*", time_slice())
+    sample = by_time.where(hash_fraction("event_id", "slices") < _SAMPLED_PER_FULL_SLICE / max_rows)
+    sizes = sample.groupBy(*keys, "slice").agg(F.count_distinct("event_id").alias("sampled"))
+    if sizes.where(F.col("sampled") >= _SAMPLED_PER_FULL_SLICE).isEmpty():
+        return by_time
+    in_order = timelines.distinct().orderBy(*keys, "time", "event_id")
+    position = F.expr(f"monotonically_increasing_id() div {max_rows}")
+    return materialize(in_order.withColumn("slice", position), "slices")
 
 
-def ordered_slices(timelines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key and ``slice``, with its ``labels`` in order."""
-    return by_slice(timelines, keys).agg(ordered_entries()["label"].alias("labels"))
+def ordered_labels(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key and ``slice``, with its ``labels`` in order. Copies of a row count once."""
+    entries = F.sort_array(F.collect_set(F.struct("time", "event_id", "label")))
+    return sliced.groupBy(*keys, "slice").agg(entries["label"].alias("labels"))
 
 
 def through_first(timelines: DataFrame, keys: Sequence[str], goal: Column) -> DataFrame:
@@ -56,13 +75,13 @@ def through_first(timelines: DataFrame, keys: Sequence[str], goal: Column) -> Da
     return salted_join(timelines, goals, list(keys), "left").where(ahead).drop("goal_at")
 
 
-def neighbour_counts(timelines: DataFrame, keys: Sequence[str]) -> DataFrame:
+def neighbour_counts(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
     """How often each ``label`` stands between a ``previous`` and a ``following`` label.
 
     Every row is counted once, and a neighbour is null beyond the ends of its timeline. Rows
     inside a slice know both neighbours; only each slice's first and last row look further.
     """
-    slices = ordered_slices(timelines, keys)
+    slices = ordered_labels(sliced, keys)
     shifted = (F.slice("labels", start, F.size("labels")) for start in (1, 2, 3))
     triples = F.inline(F.arrays_zip(*shifted)).alias("previous", "label", "following")
     inside = slices.select(triples).where("following IS NOT NULL")

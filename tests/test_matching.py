@@ -13,10 +13,10 @@ from footfall.operators.matching import (
     MarkArrays,
     RouteArrays,
     all_chains,
-    by_slice,
     first_chains,
+    time_slice,
 )
-from footfall.operators.sequences import neighbour_counts
+from footfall.operators.sequences import neighbour_counts, ordered_labels, with_slices
 from footfall.plans.bounded import small_table
 from tests.brute_force import chain, group_by
 from tests.compare import assert_same_rows
@@ -82,7 +82,7 @@ def test_all_chains(spark, step_count):
 def test_routes_share_their_marks(spark):
     marks, routes = random_marks(4), [[0, 1, 2, 3], [3, 1, 0], [1, 1], [2, 0, 2, 0, 1]]
     arrays = RouteArrays(routes)
-    slices = by_slice(small_table(spark, marks, SCHEMA), ["key"]).agg(arrays.of_slice())
+    slices = small_table(spark, marks, SCHEMA).groupBy("key", time_slice()).agg(arrays.of_slice())
     depths = [arrays.depth(f"array{tuple(route)}") for route in routes]
     found = slices.groupBy("key").agg(arrays.of_key()).select("key", F.array(*depths))
     expected = [
@@ -95,17 +95,22 @@ def test_routes_share_their_marks(spark):
 def test_a_crowded_slice_passes_on_only_a_few_marks(spark):
     marks = spark.range(200_000).selectExpr("0 AS key", "int(id % 4) AS step", "id * 7919 AS time")
     arrays = MarkArrays(4)
-    slices = by_slice(marks, ["key"]).agg(arrays.of_slice())
+    slices = marks.groupBy("key", time_slice()).agg(arrays.of_slice())
     sizes = slices.select(F.size("marks"), F.size(arrays.thinned())).collect()
     assert len(sizes) > 1
     assert all(before > 10_000 and after <= 1 + 2 + 3 + 4 for before, after in sizes)
 
 
-def test_neighbours_are_found_across_slices(spark):
-    rows = [(key, time, n, "abc"[step]) for n, (key, step, time) in enumerate(random_marks(3))]
+@pytest.mark.parametrize("frozen_rows", [0, 5000])
+def test_neighbours_are_found_across_slices_of_bounded_size(spark, frozen_rows):
+    marks = random_marks(3) + [(7, n * n % 11 % 3, 0) for n in range(frozen_rows)]
+    rows = [(key, time, n, "abc"[step]) for n, (key, step, time) in enumerate(marks)]
     expected = Counter()
     for _, own in timelines(rows):
         labels = [None, *(row[3] for row in sorted(own)), None]
         expected.update(zip(labels, labels[1:], labels[2:]))
+
     table = small_table(spark, rows + rows[::9], "key int, time bigint, event_id int, label string")
-    assert_same_rows(neighbour_counts(table, ["key"]), [(*key, n) for key, n in expected.items()])
+    sliced = with_slices(table, ["key"], max_rows=500)
+    assert ordered_labels(sliced, ["key"]).where("size(labels) > 500").isEmpty()
+    assert_same_rows(neighbour_counts(sliced, ["key"]), [(*key, n) for key, n in expected.items()])

@@ -32,7 +32,7 @@ EAGER_TO_SPLIT = {
         ("event_filter", 1, 0),
         ("funnel_counts", 1, 5),
         ("funnel_breakdown", 1, 4),
-        ("funnel_dropoff_next_event", 1, 4),
+        ("funnel_dropoff_next_event", 2, 7),
         ("funnel_top_paths", 1, 3),
         ("funnel_across_sessions", 1, 4),
         ("funnel_step_timing", 1, 10),
