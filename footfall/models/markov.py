@@ -28,11 +28,11 @@ def hitting_chances(
     goals = goals.toDF("goal")
     try:
         edges = collect_bounded(moves, _MAX_DIRECT_ROWS)
-        wanted = [row.goal for row in collect_bounded(goals, _MAX_DIRECT_ROWS // MAX_DIRECT_STATES)]
+        wanted = [row.goal for row in collect_bounded(goals, max_direct_states)]
     except TooManyRows:
         return _propagate(moves, goals)
     states = sorted({*wanted, *(state for edge in edges for state in (edge.source, edge.target))})
-    if len(states) > max_direct_states:
+    if len(states) > max_direct_states or len(states) * len(wanted) > _MAX_DIRECT_ROWS:
         return _propagate(moves, goals)
     chances = _solve(states, edges, wanted)
     return small_table(moves.sparkSession, chances, "goal string, state string, chance double")

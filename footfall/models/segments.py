@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from footfall.functions.text import quoted
 from footfall.operators.events import tally_events
+from footfall.plans.bounded import collect_bounded
 from footfall.plans.lineage import materialize
 
-# Starting points are searched on a grid of at most this many cells.
-_GRID_CELLS = 100_000
+# Starting points are searched on the finest of these grids that has few enough occupied cells.
+_GRID_SIDES = (2, 4, 8, 12, 16, 32, 64, 256, 1024, 2**20)
+_MAX_CELLS = 5_000
 _STARTS = 20
 _MAX_PASSES = 50
 # Refinement stops when no centre moves further than this.
@@ -42,49 +44,48 @@ def fit_centres(points: DataFrame, columns: Sequence[str], k: int, seed: int) ->
     points to a bounded grid, many starts are tried on that, and Spark refines the best one over
     the points themselves. Sums are exact, so every run on every cluster gives the same centres.
     """
-    side = max(1, int(_GRID_CELLS ** (1 / len(columns))))
-    cell = [F.expr(f"least(floor({name} * {side}), {side - 1})") for name in columns]
-    cell_means, cell_sizes = _group_means(points, columns, cell)
+    cell_means, cell_sizes = _group_means(points, columns, _grid_cell(points, columns))
     if len(cell_means) == 0:
         return np.zeros((1, len(columns)))
 
     centres = _best_start(cell_means, cell_sizes, k, np.random.default_rng(seed))
-    while len(centres) < k and (outlier := _farthest(points, columns, centres)) is not None:
-        centres = np.vstack([centres, outlier])
     for _ in range(_MAX_PASSES):
         previous = centres
-        centres, _ = _group_means(points, columns, [_nearest(columns, centres)])
+        centres, _ = _group_means(points, columns, _nearest(columns, centres))
         if centres.shape == previous.shape and np.abs(centres - previous).max() <= _SETTLED:
             break
     return centres
 
 
-def _distances(columns: Sequence[str], centres: np.ndarray) -> str:
-    def squared(centre: np.ndarray) -> str:
-        return " + ".join(f"pow({name} - {value}D, 2)" for name, value in zip(columns, centre))
-
-    return f"array({', '.join(map(squared, centres))})"
+def _grid_cell(points: DataFrame, columns: Sequence[str]) -> Column:
+    """An id of each point's cell, in the finest grid that the points do not overfill."""
+    grids = [
+        F.expr(f"xxhash64({', '.join(f'floor({name} * {side})' for name in columns)})")
+        for side in _GRID_SIDES
+    ]
+    estimates = [F.hll_sketch_estimate(F.hll_sketch_agg(cell)) for cell in grids]
+    occupied = points.agg(*estimates).first()
+    fitting = [cell for cell, cells in zip(grids, occupied) if cells <= _MAX_CELLS]
+    return fitting[-1] if fitting else grids[0]
 
 
 def _nearest(columns: Sequence[str], centres: np.ndarray) -> Column:
-    distances = _distances(columns, centres)
-    return F.expr(f"int(array_position({distances}, array_min({distances})) - 1)")
+    """The position of the centre closest to each point."""
 
+    def squared_distance(centre: np.ndarray) -> str:
+        return " + ".join(f"pow({name} - {value}D, 2)" for name, value in zip(columns, centre))
 
-def _farthest(points: DataFrame, columns: Sequence[str], centres: np.ndarray) -> list[float] | None:
-    """The point farthest from any centre, for when the grid is too coarse to supply them all."""
-    point = f"array({', '.join(columns)})"
-    found = points.selectExpr(f"max(struct(array_min({_distances(columns, centres)}), {point}))")
-    distance, coordinates = found.first()[0]
-    return coordinates if distance > 1e-15 else None
+    ranked = (f"({squared_distance(centre)}, {n} AS position)" for n, centre in enumerate(centres))
+    return F.expr(f"array_min(array({', '.join(ranked)})).position")
 
 
 def _group_means(
-    points: DataFrame, columns: Sequence[str], keys: Sequence[Column]
+    points: DataFrame, columns: Sequence[str], group: Column
 ) -> tuple[np.ndarray, np.ndarray]:
+    """The mean point and the size of each group, in the order of the groups' ids."""
     sums = ", ".join(f"double(sum(CAST({name} AS DECIMAL(11, 10))))" for name in columns)
-    groups = points.groupBy(*keys).agg(F.count("*").alias("size"), F.expr(f"array({sums}) AS sums"))
-    rows = sorted(groups.collect())
+    groups = points.groupBy(group).agg(F.count("*").alias("size"), F.expr(f"array({sums}) AS sums"))
+    rows = sorted(collect_bounded(groups, 2 * _MAX_CELLS))
     sizes = np.array([row["size"] for row in rows], dtype=float)
     return np.array([np.array(row.sums) / row["size"] for row in rows]), sizes
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from footfall.models.anomalies import diagnose_drops
 from footfall.models.completion import completion_scores
 from footfall.models.logistic import Feature, fit_logistic
-from footfall.models.segments import behaviour_segments
+from footfall.models.segments import behaviour_segments, fit_centres
 from footfall.models.uplift import exposed_devices, uplift_by_band, uplift_scores
 from footfall.reports import models
 from footfall.reports.settings import EDIT_FUNNEL, TOOLBAR
@@ -163,6 +163,15 @@ def test_segments_are_as_tight_as_the_best_of_many_starts(spark, data_dir):
     assert_same_rows(behaviour_segments(reshuffled, models.ACTIVITIES), found)
 
 
+def test_tight_clusters_are_found_among_many_points(spark):
+    centre = "array(0.50, 0.50, 0.50, 0.50, 0.50, 0.51, 0.52, 0.53)[int(id % 8)]"
+    points = spark.range(80_000).selectExpr(
+        f"{centre} + {noise('x')} / 500 AS x", f"{noise('y')} / 500 AS y"
+    )
+    centres = fit_centres(points, ["x", "y"], k=4, seed=0)
+    assert sorted(centres[:, 0]) == pytest.approx([0.501, 0.511, 0.521, 0.531], abs=1e-4)
+
+
 def test_nearly_equal_devices_are_still_told_apart(spark):
     searches = {"a": 40, "b": 40, "c": 41, "d": 42}
     rows = [event("search", device, None) for device, n in searches.items() for _ in range(n)]
