@@ -120,11 +120,17 @@ def _run_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     report = standard_reports().get(args.name)
     if report is None:
         raise ValueError(f"there is no report {args.name!r}; the list command names them all")
-    if not args.store:
-        return report(spark, args.data)
-    if "store_dir" not in inspect.signature(report).parameters:
-        raise ValueError(f"the report {args.name} keeps no store")
-    return report(spark, args.data, store_dir=args.store)
+    options = {}
+    accepted = inspect.signature(report).parameters
+    if args.store:
+        if "store_dir" not in accepted:
+            raise ValueError(f"the report {args.name} keeps no store")
+        options["store_dir"] = args.store
+    if args.every:
+        if "every" not in accepted:
+            raise ValueError(f"the report {args.name} is not a stream")
+        options["every"] = args.every
+    return report(spark, args.data, **options)
 
 
 def _run_load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -205,6 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     report = add_command("report", _run_report, "run a standard report or streaming job")
     report.add_argument("name")
     report.add_argument("--store", metavar="PATH", help="where a job keeps its tables between runs")
+    report.add_argument("--every", metavar="INTERVAL", help="keep a stream running, as '5 minutes'")
 
     load = add_command("load", _run_load, "merge the rows in --data into a stored table")
     load.add_argument("table", choices=("daily-funnel", "first-seen", "device-sketches"))

@@ -50,9 +50,9 @@ def date_literal(value: DateLike) -> Column:
     return F.expr(f"DATE '{as_date(value).isoformat()}'")
 
 
-def is_one_of(date: str, days: Collection[dt.date | None]) -> Column:
-    """True where the column ``date`` is among ``days``, in which ``None`` stands for null."""
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days if day is not None)
+def is_one_of(date: str, days: Collection[int | None]) -> Column:
+    """True where the column ``date`` is among ``days`` since 1970; ``None`` stands for null."""
+    listed = ", ".join(f"date_from_unix_date({day})" for day in days if day is not None)
     among = F.expr(f"`{date}` IN ({listed})") if listed else F.lit(False)
     return among | F.col(date).isNull() if None in days else among
 

@@ -1,7 +1,8 @@
 """Standard streaming jobs. Each catches up with the files that have arrived and returns its table.
 
 With a ``store_dir`` a job carries on where its last run stopped. Without one it starts afresh in
-a new folder under ``spark.checkpoint.dir``.
+a new folder under ``spark.checkpoint.dir``. With ``every``, an interval such as ``"5 minutes"``, it
+keeps following the files until it is stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,60 +20,60 @@ from footfall.streaming.volume import EventVolume
 
 
 def stream_event_volume(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Live hourly counts and revenue per event name, with untimely rows set aside."""
     job = EventVolume(open_store(spark, store_dir, "event-volume"))
-    return job.catch_up(EVENT_LOG.stream(spark, data_dir))
+    return job.run(EVENT_LOG.stream(spark, data_dir), every=every)
 
 
 def stream_funnel_counts(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """The live daily editing funnel by platform."""
     job = LiveFunnel(open_store(spark, store_dir, "live-funnel"), SHARE_FUNNEL, by=["platform"])
-    return job.catch_up(EVENT_LOG.stream(spark, data_dir))
+    return job.run(EVENT_LOG.stream(spark, data_dir), every=every)
 
 
 def stream_experiment_counts(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """The live daily editing funnel by toolbar variant."""
     store = open_store(spark, store_dir, "live-experiment")
     job = LiveExperimentFunnel(store, TOOLBAR, EDIT_FUNNEL)
-    return job.catch_up(EVENT_LOG.stream(spark, data_dir))
+    return job.run(EVENT_LOG.stream(spark, data_dir), every=every)
 
 
 def stream_retention_counts(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Live daily retention of the devices that save an edit for the first time."""
     store = open_store(spark, store_dir, "live-retention")
     job = LiveRetention(store, "edit_save", COHORT_START, END)
-    return job.catch_up(EVENT_LOG.stream(spark, data_dir))
+    return job.run(EVENT_LOG.stream(spark, data_dir), every=every)
 
 
 def stream_new_old_devices(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Live daily counts of the new and old devices that open the app."""
     job = NewOldDevices(open_store(spark, store_dir, "new-old-devices"), "app_open")
     installs = app_installs(INSTALLS.stream(spark, data_dir), APP)
-    return job.catch_up(EVENT_LOG.stream(spark, data_dir), installs)
+    return job.run(EVENT_LOG.stream(spark, data_dir), installs, every=every)
 
 
 def stream_inactivity_sessions(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Live sessions cut at 30 minutes of silence, with their events and saved edits."""
     job = InactivitySessions(open_store(spark, store_dir, "sessions"), save_event="edit_save")
-    return job.catch_up(EVENT_LOG.stream(spark, data_dir))
+    return job.run(EVENT_LOG.stream(spark, data_dir), every=every)
 
 
 def stream_abandoned_checkouts(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """The live list of checkouts that no purchase followed within 30 minutes."""
     store = open_store(spark, store_dir, "checkouts")
     job = AbandonedCheckouts(store, "checkout_start", "purchase")
-    return job.catch_up(EVENT_LOG.stream(spark, data_dir))
+    return job.run(EVENT_LOG.stream(spark, data_dir), every=every)

@@ -92,9 +92,11 @@ class JobStore:
         rows = read_partitions(self.spark, f"{self.path}/{table.name}", folders, schema)
         if dates is not None and folders:
             # The calendar bounds this list, and constants reach the folder and row-group filters.
-            days = [day for (day,) in dates.distinct().collect()]
-            months = {day and day.replace(day=1) for day in days}
-            rows = rows.where(is_one_of("month", months) & is_one_of(table.dated_by, days))
+            # Days travel as numbers, since a wrong clock can lie outside Python's years.
+            numbers = ("unix_date(date) AS day", "unix_date(trunc(date, 'month')) AS month")
+            wanted = dates.toDF("date").distinct().selectExpr(*numbers).collect()
+            rows = rows.where(is_one_of("month", {each.month for each in wanted}))
+            rows = rows.where(is_one_of(table.dated_by, [each.day for each in wanted]))
         return rows.drop("commit", "month")
 
     def unused_folders(self) -> list[str]:

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.sources.folders import is_file
+
 
 @dataclass(frozen=True)
 class InputTable:
@@ -26,10 +28,12 @@ class InputTable:
         self, spark: SparkSession, data_dir: str, files_per_batch: int = 10_000
     ) -> DataFrame:
         """The table as a stream of its files, including those that arrive later."""
-        # A file stream refuses the path of a single file, but accepts a glob that matches it.
-        pattern = f"{data_dir}/{{{self.name}}}.parquet"
+        path = self.path(data_dir)
+        if is_file(spark, path):
+            # A file stream refuses the path of a single file, but accepts a glob that matches it.
+            path = f"{data_dir}/{{{self.name}}}.parquet"
         reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(pattern)
+        return reader.parquet(path)
 
 
 EVENT_LOG = InputTable(

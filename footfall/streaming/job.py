@@ -37,9 +37,9 @@ class StreamingJob(IncrementalJob):
             .start()
         )
 
-    def catch_up(self, *streams: DataFrame) -> DataFrame:
-        """Process everything that has arrived, stop, and return the result."""
-        self.start(*streams).awaitTermination()
+    def run(self, *streams: DataFrame, every: str | None = None) -> DataFrame:
+        """Start the job, wait until it has caught up or is stopped, and return the result."""
+        self.start(*streams, every=every).awaitTermination()
         return self.result()
 
     def _take_batch(self, rows: DataFrame, number: int) -> None:

@@ -54,7 +54,8 @@ _COLUMNS = {
         "arms": _list_of(variant=_TEXT, weight=_INT),
     },
 }
-_event_ids = itertools.count(1)
+# Above the ids of the awkward tables, since rows with equal ids count as copies.
+_event_ids = itertools.count(1_000_000)
 
 
 def at(text):

@@ -87,6 +87,7 @@ def test_an_existing_folder_is_never_overwritten(spark, tables):
         ("funnel --step view --days 3 --start 2024-01-01", "either"),
         ("report nothing", "no report"),
         ("report day_span --store somewhere", "keeps no store"),
+        ("report day_span --every '1 minute'", "not a stream"),
     ],
 )
 def test_mistakes_end_with_a_message(run, capsys, line, complaint):

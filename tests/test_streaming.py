@@ -3,7 +3,7 @@
 import itertools
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from footfall.reports import standard_reports
 from footfall.reports.streams_sql import STREAM_INACTIVITY_SESSIONS_SQL
@@ -23,6 +23,8 @@ STREAMS = {name: job for name, job in standard_reports().items() if name.startsw
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_batches_and_a_crash_give_the_batch_answer(spark, tmp_path, monkeypatch, name):
     tables, store_dir = awkward_tables(seed=3), str(tmp_path / "store")
+    for wrong_clock in ("0001-01-01 00:00", "9999-12-31 23:59"):
+        tables["event_log"] += [event("checkout_start", "d1", wrong_clock) for _ in range(3)]
 
     def arrive(rows):
         parts = {table: tables[table][rows] for table in ("event_log", "installs")}
@@ -51,7 +53,7 @@ def deliver(spark, tmp_path):
 
     def catch_up(job, *events):
         data_dir = write_tables(tmp_path / "data", event_log=events)
-        return job.catch_up(EVENT_LOG.stream(spark, data_dir))
+        return job.run(EVENT_LOG.stream(spark, data_dir))
 
     return catch_up
 
@@ -106,11 +108,16 @@ def test_many_small_batches_with_compaction_give_the_batch_answer(spark, tmp_pat
     for batch in itertools.batched(events, len(events) // 5 + 1):
         data_dir = write_tables(tmp_path / "data", event_log=batch)
     job = InactivitySessions(JobStore(spark, str(tmp_path / "store"), compact_after=2), "edit_save")
-    result = job.catch_up(EVENT_LOG.stream(spark, data_dir, files_per_batch=1))
+    result = job.run(EVENT_LOG.stream(spark, data_dir, files_per_batch=1))
     assert job.store.has("batch-4") and job.store.unused_folders()
     assert_matches_sql(result, data_dir, STREAM_INACTIVITY_SESSIONS_SQL)
 
 
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        EVENT_LOG.stream(spark, str(tmp_path))
+
+
 def test_a_running_job_picks_up_new_files(spark, store, tmp_path):
     job, data_dir = EventVolume(store), write_tables(tmp_path / "data", event_log=[])
     query = job.start(EVENT_LOG.stream(spark, data_dir), every="100 milliseconds")
