@@ -8,6 +8,9 @@ One key may hold a large share of all marks, so a timeline is never gathered in
 cut into five-minute slices, which Spark spreads over the cluster, and each slice is thinned to
 the few marks that a chain could use. Only those meet again under their key. Repeated marks
 collapse before the first shuffle.
+
+For example, a slice with the steps ``1 1 0 0 2 1 1 2`` in time order is thinned to ``1 0 2 1 2``.
+A chain that started in an earlier slice takes the first 1 and 2; one that starts here, the rest.
 """
 
 from __future__ import annotations
@@ -60,6 +63,7 @@ class MarkArrays:
         before: at most 1 + 2 + ... + n for n steps. Smaller slices are passed on as they are.
         """
         step = self.step("mark")
+        # A step is served once a mark of it is kept, until a mark of the step before is kept.
         return F.expr(
             f"""IF(size(marks) <= {_triangle(self._step_count)}, marks, aggregate(
                 marks,
@@ -98,6 +102,7 @@ class RouteArrays(MarkArrays):
         """The marks of a slice that a chain along any of the routes can use."""
         routes = ", ".join(f"array({', '.join(map(str, route))})" for route in self._routes)
         most = sum(_triangle(len(route)) for route in self._routes)
+        # A step is sought from the slice's start and from each usable mark of the step before.
         usable_per_step = f"""aggregate(route, array({_NO_MARKS}), (usable, wanted) -> array_append(
             usable,
             array_distinct(transform(array_append(element_at(usable, -1), marks[0]),
@@ -109,6 +114,7 @@ class RouteArrays(MarkArrays):
 
     def depth(self, route: str) -> Column:
         """How many steps the earliest chain takes along the array column ``route``."""
+        # The mark turns null at the first miss, which is the only step tried but not reached.
         return F.expr(
             f"""aggregate(
                 {route},

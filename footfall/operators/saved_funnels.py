@@ -1,4 +1,4 @@
-"""Running a whole table of saved funnels for about the price of one."""
+"""Running a whole table of saved funnels in one job."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
@@ -49,17 +50,35 @@ class BatchResult:
     rejected: dict[str, str]
 
 
+@dataclass(frozen=True)
+class _Action:
+    """What a step matches. Steps of different funnels with the same action share their marks."""
+
+    event: str
+    predicate: str | None = None
+    start: dt.date | None = None
+    end: dt.date | None = None
+
+    def holds(self) -> Column:
+        return F.when(dated_between(self.start, self.end), condition(self.predicate))
+
+
+def _action(step: Step, funnel: SavedFunnel) -> _Action:
+    """A predicate is tied to its funnel's window, as it may fail on the events outside."""
+    if step.where:
+        return _Action(step.event, step.where, funnel.start, funnel.end)
+    return _Action(step.event)
+
+
 class FunnelSet:
-    """Funnels that share one scan and one shuffle. A ``funnel`` is a position in the list."""
+    """Funnels that share their scan and shuffles. A ``funnel`` is a position in the list."""
 
     def __init__(self, funnels: Sequence[SavedFunnel]):
         self._funnels = funnels
-        self._actions, self._routes = {}, []
-        for funnel in funnels:
-            # A predicate is evaluated only inside its own funnel's window.
-            window = (funnel.start, funnel.end)
-            actions = [(s.event, (s.where, *window) if s.where else None) for s in funnel.steps]
-            self._routes.append([self._actions.setdefault(a, len(self._actions)) for a in actions])
+        actions = [[_action(step, funnel) for step in funnel.steps] for funnel in funnels]
+        self._actions = list(dict.fromkeys(chain.from_iterable(actions)))
+        numbers = {action: number for number, action in enumerate(self._actions)}
+        self._routes = [[numbers[action] for action in own] for own in actions]
         self._arrays = RouteArrays(self._routes)
 
     def covered(self, events: DataFrame) -> DataFrame:
@@ -70,10 +89,7 @@ class FunnelSet:
 
     def marks(self, events: DataFrame) -> DataFrame:
         """One row per event and distinct action that it matches."""
-        rules = [
-            (event, _narrowed(*narrowing) if narrowing else F.lit(True), number)
-            for (event, narrowing), number in self._actions.items()
-        ]
+        rules = [(action.event, action.holds(), n) for n, action in enumerate(self._actions)]
         return mark_events(self.covered(events), rules)
 
     def timelines(self, events: DataFrame) -> DataFrame:
@@ -100,10 +116,6 @@ class FunnelSet:
         return self.with_routes(timelines).withColumn("depth", depth)
 
 
-def _narrowed(predicate: str, start: dt.date | None, end: dt.date | None) -> Column:
-    return F.when(dated_between(start, end), condition(predicate))
-
-
 def run_saved_funnels(events: DataFrame, specs: DataFrame) -> BatchResult:
     """The ``units`` reaching each step of each funnel in ``specs``.
 
