@@ -167,9 +167,15 @@ def _add_steps(command: argparse.ArgumentParser) -> None:
 def _add_funnel(command: argparse.ArgumentParser, by: list[str], view: str) -> None:
     _add_window(command)
     _add_steps(command)
-    command.add_argument("--grain", choices=GRAINS, default="session")
-    command.add_argument("--by", nargs="*", default=by, metavar="COLUMN")
-    command.add_argument("--view", choices=("flags", "counts", "rates"), default=view)
+    command.add_argument(
+        "--grain", choices=GRAINS, default="session", help="device: each day's first session only"
+    )
+    command.add_argument(
+        "--by", nargs="*", default=by, metavar="COLUMN", help=f"default: {' '.join(by)}"
+    )
+    command.add_argument(
+        "--view", choices=("flags", "counts", "rates"), default=view, help=f"default: {view}"
+    )
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from footfall.incremental.job import MARK_COLUMNS, IncrementalJob, step_count_table
-from footfall.operators.events import StepLike, attributable
+from footfall.operators.events import StepLike, as_steps, attributable
 from footfall.operators.funnels import step_counts, step_marks, sum_steps, units_from_marks
 from footfall.operators.installs import tag_new_old
 from footfall.plans.joins import plain_join
@@ -25,7 +25,7 @@ class DailyFunnel(IncrementalJob):
     """
 
     def __init__(self, store: JobStore, steps: Sequence[StepLike]):
-        super().__init__(store)
+        super().__init__(store, as_steps(steps))
         self._steps = steps
         self.output = step_count_table("report", {"date": "date", "new_old": "string"}, steps)
 

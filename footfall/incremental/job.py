@@ -19,11 +19,16 @@ MARK_COLUMNS = "device_id string, session_id string, date date, step int, time b
 
 
 class IncrementalJob(ABC):
-    """A job that folds named loads into the table ``output``, each exactly once."""
+    """A job that folds named loads into the table ``output``, each exactly once.
+
+    ``settings`` are whatever gives the stored rows their meaning. A store that was filled under
+    other settings is refused, because mixing the two would silently corrupt the result.
+    """
 
     output: Table
 
-    def __init__(self, store: JobStore):
+    def __init__(self, store: JobStore, *settings: object):
+        store.claim(repr((type(self).__name__, *settings)))
         self.store = store
 
     def result(self) -> DataFrame:

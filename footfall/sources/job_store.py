@@ -15,6 +15,7 @@ overwritten or deleted, so readers need no locks. One job writes at a time.
 from __future__ import annotations
 
 import contextlib
+import hashlib
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -55,6 +56,15 @@ class JobStore:
         self.path = path
         self._compact_after = compact_after
 
+    def claim(self, definition: str) -> None:
+        """Tie the store to a job's definition, or fail if it was filled under another one."""
+        fingerprint = hashlib.sha256(definition.encode()).hexdigest()
+        claims = list_folder(self.spark, f"{self.path}/_definition")
+        if not claims:
+            create_marker(self.spark, f"{self.path}/_definition/{fingerprint}")
+        elif claims != [fingerprint]:
+            raise ValueError(f"{self.path} belongs to another job or other settings")
+
     def has(self, load: str) -> bool:
         """Whether the load of this name has been committed."""
         return quote(load, safe="") in self._commits().values()

@@ -33,7 +33,7 @@ class AbandonedCheckouts(StreamingJob):
         purchase_event: str,
         within: dt.timedelta = dt.timedelta(minutes=30),
     ):
-        super().__init__(store)
+        super().__init__(store, checkout_event, purchase_event, within)
         self._checkout, self._purchase, self._within = checkout_event, purchase_event, within
 
     def result(self) -> DataFrame:

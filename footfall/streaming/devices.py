@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.events import StepLike, attributable, select_events
+from footfall.operators.events import StepLike, as_step, attributable, select_events
 from footfall.sources.job_store import Commit, JobStore, Table
 from footfall.streaming.job import StreamingJob
 
@@ -28,7 +28,7 @@ class NewOldDevices(StreamingJob):
     )
 
     def __init__(self, store: JobStore, action: StepLike):
-        super().__init__(store)
+        super().__init__(store, as_step(action))
         self._action = action
 
     def prepare(self, events: DataFrame, installs: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.incremental.job import MARK_COLUMNS, step_count_table
-from footfall.operators.events import StepLike, attributable
+from footfall.operators.events import StepLike, as_steps, attributable
 from footfall.operators.exposure import Experiment, after_exposure, first_exposures, sightings
 from footfall.operators.funnels import UNIT, step_counts, step_marks, sum_steps, units_from_marks
 from footfall.plans.joins import plain_join
@@ -28,7 +28,7 @@ class LiveFunnel(StreamingJob):
     """Units reaching each step per ``date`` and the text columns ``by`` of the entry event."""
 
     def __init__(self, store: JobStore, steps: Sequence[StepLike], by: Sequence[str] = ()):
-        super().__init__(store)
+        super().__init__(store, as_steps(steps), list(by))
         self._steps, self._by = steps, by
         columns = ", ".join([MARK_COLUMNS, *(f"{name} string" for name in by)])
         self._marks = Table("marks", columns, dated_by="date")
@@ -62,7 +62,7 @@ class LiveExperimentFunnel(StreamingJob):
     _exposures = Table("exposures", "device_id string, exp_date date, variant string")
 
     def __init__(self, store: JobStore, experiment: Experiment, steps: Sequence[StepLike]):
-        super().__init__(store)
+        super().__init__(store, experiment, as_steps(steps))
         self._experiment, self._steps = experiment.for_funnel(steps), steps
         self._days = step_count_table("device_days", {"device_id": "string", "date": "date"}, steps)
         self.output = step_count_table("report", {"date": "date", "variant": "string"}, steps)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.incremental.job import IncrementalJob
+from footfall.sources.folders import list_folder
 
 
 class StreamingJob(IncrementalJob):
@@ -27,12 +28,15 @@ class StreamingJob(IncrementalJob):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the streams at an interval such as ``"5 minutes"``, or else until caught up."""
+        checkpoint = f"{self.store.path}/_checkpoint"
+        if self.store.has("batch-0") and not list_folder(self.store.spark, checkpoint):
+            raise RuntimeError(f"{checkpoint} is gone, so new batches would pass for old ones")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
             .writeStream.outputMode("update")
             .foreachBatch(self._take_batch)
-            .option("checkpointLocation", f"{self.store.path}/_checkpoint")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .start()
         )

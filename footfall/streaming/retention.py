@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import DateLike, as_date, days_before
-from footfall.operators.events import StepLike, attributable, select_events
+from footfall.operators.events import StepLike, as_step, attributable, select_events
 from footfall.operators.retention import LOOKBACK_DAYS, joining_from
 from footfall.sources.job_store import Commit, JobStore, Table
 from footfall.streaming.job import StreamingJob
@@ -37,7 +37,7 @@ class LiveRetention(StreamingJob):
         end: DateLike,
         lookback_days: int = LOOKBACK_DAYS,
     ):
-        super().__init__(store)
+        super().__init__(store, as_step(action), as_date(start), as_date(end), lookback_days)
         self._action, self._start, self._end = action, as_date(start), as_date(end)
         self._history_start = days_before(start, lookback_days)
 

@@ -35,7 +35,7 @@ class InactivitySessions(StreamingJob):
     def __init__(
         self, store: JobStore, save_event: str, gap: dt.timedelta = dt.timedelta(minutes=30)
     ):
-        super().__init__(store)
+        super().__init__(store, save_event, gap)
         self._save_event, self._gap = save_event, gap
 
     def result(self) -> DataFrame:

@@ -35,7 +35,7 @@ class EventVolume(StreamingJob):
         max_behind: dt.timedelta = dt.timedelta(hours=72),
         max_ahead: dt.timedelta = dt.timedelta(hours=1),
     ):
-        super().__init__(store)
+        super().__init__(store, max_behind, max_ahead)
         self._max_behind, self._max_ahead = max_behind, max_ahead
 
     def untimely(self) -> DataFrame:

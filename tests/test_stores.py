@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from footfall import Retention, app_installs, funnel_report
+from footfall import Retention, Step, app_installs, funnel_report
 from footfall.incremental.daily_funnel import DailyFunnel
 from footfall.incremental.device_sketches import DeviceSketches
 from footfall.incremental.first_seen import FirstSeen
@@ -84,6 +84,15 @@ def test_daily_funnel_replaces_only_the_touched_dates(spark, store):
     assert_same_rows(job.result(), expected)
 
 
+def test_a_store_refuses_a_job_with_other_settings(store):
+    DailyFunnel(store, ["view", "buy"])
+    DailyFunnel(store, (Step("view"), ("buy", None)))
+    with pytest.raises(ValueError, match="other settings"):
+        DailyFunnel(store, ["view", Step("buy", "price_cents > 0")])
+    with pytest.raises(ValueError, match="another job"):
+        FirstSeen(store)
+
+
 def test_first_seen_moves_back_and_counts_a_day_once(spark, store):
     job = FirstSeen(store)
     loads = [("a", [MARCH]), ("b", [MARCH, JANUARY]), ("a", [MARCH]), ("c", [JANUARY])]

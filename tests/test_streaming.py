@@ -113,6 +113,13 @@ def test_many_small_batches_with_compaction_give_the_batch_answer(spark, tmp_pat
     assert_matches_sql(result, data_dir, STREAM_INACTIVITY_SESSIONS_SQL)
 
 
+def test_a_store_that_lost_its_checkpoint_is_refused(store, deliver):
+    with store.commit("batch-0"):
+        pass
+    with pytest.raises(RuntimeError, match="_checkpoint is gone"):
+        deliver(EventVolume(store), event("buy", "d", "2024-01-01"))
+
+
 def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         EVENT_LOG.stream(spark, str(tmp_path))
