@@ -5,8 +5,8 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 
 
-def read_rows(table, data_dir):
-    return pq.read_table(table.path(data_dir)).to_pylist()
+def read_rows(table, data_dir, columns=None):
+    return pq.read_table(table.path(data_dir), columns=columns).to_pylist()
 
 
 def complete(rows, *columns):

@@ -59,7 +59,8 @@ def test_one_outcome_gives_a_smoothed_constant(spark, rows, label, expected):
 
 def first_days(data_dir):
     """Per device: its first date, whether it was back within a week, and its events that day."""
-    rows, devices = complete(read_rows(EVENT_LOG, data_dir), "device_id", "ts"), {}
+    columns = ["event_id", "device_id", "ts"]
+    rows, devices = complete(read_rows(EVENT_LOG, data_dir, columns), *columns), {}
     for device, own in group_by(rows, lambda row: row["device_id"]).items():
         dates = sorted(row["ts"].date() for row in own)
         returned = any(1 <= (date - dates[0]).days <= 7 for date in dates)
@@ -99,7 +100,8 @@ def test_return_propensity_scores_every_device_from_its_first_day_alone(spark, t
 
 def editing_units(data_dir):
     """Per unit: its date, device, session, whether it completed, and its entry's origin."""
-    rows = complete(read_rows(EVENT_LOG, data_dir), "device_id", "ts")
+    columns = ["event_id", "event_name", "device_id", "session_id", "ts", "origin"]
+    rows = complete(read_rows(EVENT_LOG, data_dir, columns), "device_id", "ts")
     for (device, session, date), own in group_by(rows, unit_of).items():
         if entries := in_order(row for row in own if row["event_name"] == "editor_open"):
             completed = len(unit_chain(own, named(*EDIT_FUNNEL))) == 3
