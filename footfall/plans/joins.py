@@ -8,19 +8,20 @@ devices grow with the data; Spark still broadcasts one that it measures to be sm
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
 
 _ROUTE = "_route"
 
-# Salting applies to at most this many keys, found in a sample of the rows.
-_MAX_HOT_KEYS = 200
-_SAMPLE_FRACTION = 0.002
-_MIN_SAMPLED_ROWS = 20
+# In units of an average partition: what makes a key hot, and the pieces it is then cut into.
+_HOT_SIZE = 1 / 2
+_PIECE_SIZE = 1 / 16
 
 
 def plain_join(
@@ -44,40 +45,51 @@ def lookup_join(
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str] = (),
+    traffic: DataFrame | None = None,
 ) -> DataFrame:
-    """A :func:`lookup_join` that also deals the rows of the busiest keys over all partitions.
+    """A join that deals the rows of every hot key over as many partitions as its share needs.
+
+    Only those keys' lookup rows are copied. Rows are dealt by the columns ``spread_by``, or else
+    by their input partition; either way a retried task sends them where it did before.
 
-    Only those keys' lookup rows are copied. Finding them takes a pass over the key columns right
-    away, so this suits rows that come straight from files, where nothing has shrunk them yet.
+    The keys are counted right away, in a pass over the key columns. Where ``rows`` are costly to
+    compute, ``traffic`` names a cheaper table in which the keys have about the same shares.
     """
-    if _will_be_broadcast(lookup):
-        return lookup_join(rows, lookup, keys, how)
-    rows, lookup = _routed(rows, lookup, keys)
-    if busiest := _busiest_routes(rows):
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        route = F.col(_ROUTE)
-        ways = F.when(route.isin(busiest), salts).otherwise(1)
-        # The salt follows the input partition, so a retried task sends its rows the same way.
-        rows = rows.withColumn(_ROUTE, route.bitwiseXOR(F.spark_partition_id() % ways))
-        copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-        lookup = copies.withColumn(_ROUTE, route.bitwiseXOR(F.col("_salt"))).drop("_salt")
-    return rows.join(lookup, [_ROUTE, *keys], how).drop(_ROUTE)
+    # Equal values of different types hash differently, so all sides use the types of the rows.
+    route = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    ways = _ways(rows if traffic is None else traffic, route)
+    salt = F.pmod(F.xxhash64(*spread_by) if spread_by else F.spark_partition_id(), ways)
+    copies = lookup.withColumn(_ROUTE, F.explode(F.sequence(F.lit(0), ways - 1)))
+    copies = copies.withColumn(_ROUTE, route.bitwiseXOR(F.col(_ROUTE)))
+    dealt = rows.withColumn(_ROUTE, route.bitwiseXOR(salt))
+    return dealt.join(copies, [_ROUTE, *keys], how).drop(_ROUTE)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _ways(traffic: DataFrame, route: Column) -> Column:
+    """Into how many pieces each key is cut. At most two keys per partition can be hot."""
+    counts = traffic.groupBy(route.alias(_ROUTE)).count()
+    average = counts.agg(F.sum("count")).scalar() / shuffle_partitions(traffic.sparkSession)
+    sizes = counts.select(_ROUTE, (F.col("count") / average).alias("size"))
+    routes_by_ways = defaultdict(list)
+    for hot_route, size in sizes.where(F.col("size") > _HOT_SIZE).collect():
+        routes_by_ways[2 ** math.ceil(math.log2(size / _PIECE_SIZE))].append(hot_route)
+    ways = F.lit(1)
+    for pieces, routes in routes_by_ways.items():
+        ways = F.when(route.isin(routes), pieces).otherwise(ways)
+    return ways
 
 
 def _routed(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    # Equal values of different types hash differently, so both sides use the types of the rows.
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     return rows.withColumn(_ROUTE, key_hash), lookup.withColumn(_ROUTE, key_hash)
-
-
-def _will_be_broadcast(lookup: DataFrame) -> bool:
-    estimate = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = lookup.sparkSession._jsparkSession.sessionState().conf()
-    return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
-
-
-def _busiest_routes(rows: DataFrame) -> list[int]:
-    counts = rows.select(_ROUTE).sample(_SAMPLE_FRACTION, seed=0).groupBy(_ROUTE).count()
-    busiest = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS).orderBy(F.desc("count"))
-    return [row[_ROUTE] for row in busiest.take(_MAX_HOT_KEYS)]
