@@ -26,6 +26,8 @@ SAMPLE_ROWS = 20_000
 
 _RIDGE = 1e-3
 _STEPS = 400
+# Standardising must not blow up a feature that hardly varies.
+_MIN_SPREAD = 0.05
 # The bins for the prior leave out these shares of the trusted documents, the least typical first.
 _BIN_EDGES = (0.0, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.5, 0.7, 0.9)
 
@@ -83,7 +85,7 @@ def fit_quality(
     positive, unlabelled = _matrix(trusted_sample), _matrix(bounded_sample(described, sample_rows))
     if not len(positive) or not len(unlabelled):
         return QualityModel((0.0,) * len(FEATURES), 0.0)
-    centre, spread = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 1e-2
+    centre, spread = unlabelled.mean(axis=0), unlabelled.std(axis=0) + _MIN_SPREAD
     positive, unlabelled = (
         np.column_stack([(rows - centre) / spread, np.ones(len(rows))])
         for rows in (positive, unlabelled)
@@ -98,6 +100,8 @@ def fit_quality(
     edges = np.quantile(positive @ contrast, _BIN_EDGES) - 1e-9
     rank = as_model(contrast).margin(F.col("features"))
     prior = _estimate_prior(good.where("probe"), described, rank, edges)
+    # The risk is not convex, so descent starts with nearly all trusted text on the right side.
+    contrast[-1] -= np.quantile(positive @ contrast, 0.01)
     return as_model(minimise_risk(positive, unlabelled, prior, contrast), prior)
 
 
