@@ -38,7 +38,8 @@ class FirstSeen(IncrementalJob):
         return days.select(*_KEY, F.col("date").cast("timestamp_ntz").alias("ts"))
 
     def revise(self, commit: Commit, rows: DataFrame) -> None:
-        known = self.store.read(self.output).select(*_KEY, F.col("dates").alias("known"))
+        stored = self.store.read(self.output, keys=rows.select(_KEY))
+        known = stored.select(*_KEY, F.col("dates").alias("known"))
         merged = rows.join(known, _KEY, "left").withColumn(
             "dates", F.expr("sort_array(array_union(dates, coalesce(known, array())))")
         )

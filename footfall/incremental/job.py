@@ -38,11 +38,11 @@ class IncrementalJob(ABC):
     def apply(self, load: str, rows: DataFrame) -> bool:
         """Fold prepared rows into the tables. Returns false if they already hold this load."""
         if self.store.has(load):
-            logger.info("Skipped the load %r, which %s holds already", load, self.store.path)
+            logger.info("Skipped the load %.80r, which %s holds already", load, self.store.path)
             return False
         with self.store.commit(load) as commit:
             self.revise(commit, rows)
-        logger.info("Committed the load %r to %s", load, self.store.path)
+        logger.info("Committed the load %.80r to %s", load, self.store.path)
         return True
 
     @abstractmethod

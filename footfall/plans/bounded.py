@@ -22,9 +22,14 @@ def collect_bounded(rows: DataFrame, limit: int) -> list[Row]:
     return fetched
 
 
-def broadcast_if_small(rows: DataFrame, limit: int = 100_000) -> DataFrame:
-    """Mark a table of short rows for broadcast if it has at most ``limit``; else leave it be."""
-    return rows.hint("broadcast") if len(rows.select().take(limit + 1)) <= limit else rows
+def is_small(rows: DataFrame, limit: int = 100_000) -> bool:
+    """Whether a table of short rows has at most ``limit`` of them, and so is safe to broadcast."""
+    return rows.limit(limit + 1).count() <= limit
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it :func:`is_small`; else leave it be."""
+    return rows.hint("broadcast") if is_small(rows) else rows
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -1,16 +1,12 @@
 """Standard jobs that build a stored table load by load, and return it.
 
-With a ``store_dir`` a job carries on where its last run stopped, skipping what is loaded already.
+With a ``store_dir`` a job carries on where its last run stopped, and takes in any new rows.
 Without one it starts afresh in a new folder under ``spark.checkpoint.dir``.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
-
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from footfall.functions.dates import date_literal
+from footfall.incremental.arrivals import catch_up
 from footfall.incremental.daily_funnel import DailyFunnel
 from footfall.incremental.first_seen import FirstSeen
 from footfall.plans.lineage import work_dir
@@ -23,17 +19,6 @@ from footfall.sources.tables import EVENT_LOG
 BACKFILL_CUTS = ("2024-02-01", "2024-03-15")
 
 
-def _backfill_loads() -> Iterator[tuple[str, Column]]:
-    """The name of each load, and the condition on ``received_ts`` that picks its rows."""
-    for since, until in pairwise([None, *BACKFILL_CUTS, None]):
-        arrived = F.lit(True)
-        if since:
-            arrived &= F.col("received_ts") >= date_literal(since)
-        if until:
-            arrived &= F.col("received_ts") < date_literal(until)
-        yield f"since-{since or 'start'}", arrived
-
-
 def event_store_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load the raw log into the event store and its quarantine, and count what they hold."""
     store = EventStore(spark, store_dir or work_dir(spark, "event-store"))
@@ -47,8 +32,11 @@ def funnel_incremental_refresh(
     """Backfill the stored daily editing funnel in order of arrival, late rows included."""
     events, installs = EVENT_LOG.read(spark, data_dir), read_app_installs(spark, data_dir)
     job = DailyFunnel(open_store(spark, store_dir, "daily-funnel"), SHARE_FUNNEL)
-    for name, arrived in _backfill_loads():
+
+    def load(name: str, arrived: Column) -> None:
         job.load(name, events.where(arrived), installs.where(arrived))
+
+    catch_up(job.store, [events, installs], load, BACKFILL_CUTS)
     return job.result()
 
 
@@ -58,6 +46,9 @@ def first_seen_upsert(
     """Backfill the table of each device's first and last use of each event in order of arrival."""
     events = EVENT_LOG.read(spark, data_dir)
     job = FirstSeen(open_store(spark, store_dir, "first-seen"))
-    for name, arrived in _backfill_loads():
+
+    def load(name: str, arrived: Column) -> None:
         job.load(name, events.where(arrived))
+
+    catch_up(job.store, [events], load, BACKFILL_CUTS)
     return job.result()

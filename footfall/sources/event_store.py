@@ -7,17 +7,22 @@ over a week opens only that week's files.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.plans.bounded import collect_bounded
 from footfall.sources.folders import list_folder, read_partitions
 from footfall.sources.tables import EVENT_LOG
 
 DATE_PARTITION = "event_date"
 STORED = "stored"
 
+_MAX_DAYS = 100_000
+
 
 class EventStore:
     """Accepted events under ``<path>/events`` and rejected ones under ``<path>/quarantine``.
@@ -48,10 +53,13 @@ class EventStore:
 
     def load(self, deliveries: DataFrame) -> None:
         """Add each event that is not held yet. Repeating or resuming a load adds nothing twice."""
-        checked = deliveries.withColumn("status", self._status())
-        accepted = checked.where(F.col("status") == STORED).drop("status")
-        self._events.add(accepted.withColumn(DATE_PARTITION, F.to_date("ts")))
-        self._quarantine.add(checked.where(F.col("status") != STORED))
+        date = F.when(F.col("status") == STORED, F.to_date("ts"))
+        checked = deliveries.withColumn("status", self._status()).withColumn(DATE_PARTITION, date)
+        folders = checked.select(F.coalesce(F.col(DATE_PARTITION).cast("string"), "status"))
+        # One narrow pass serves both tables, and none is needed while they are empty.
+        touched = cache(lambda: {row[0] for row in collect_bounded(folders.distinct(), _MAX_DAYS)})
+        self._events.add(checked.where(F.col("status") == STORED).drop("status"), touched)
+        self._quarantine.add(checked.where(F.col("status") != STORED).drop(DATE_PARTITION), touched)
 
     def inventory(self) -> DataFrame:
         """Events and distinct devices held, per ``status``, ``date`` and ``event_name``."""
@@ -82,20 +90,26 @@ class _EventFolders:
     column: str
     column_type: str
 
-    def read(self, like: DataFrame | None = None) -> DataFrame:
-        """All events, or only those in the folders where the rows of ``like`` belong."""
+    def read(self, touched: Callable[[], set[str]] | None = None) -> DataFrame:
+        """All events, or only those in the folders whose values ``touched`` returns."""
         prefix = f"{self.column}="
         folders = [name for name in list_folder(self.spark, self.path) if name.startswith(prefix)]
-        if like is not None and folders:
-            values = {str(value) for (value,) in like.select(self.column).distinct().collect()}
-            folders = [name for name in folders if name.removeprefix(prefix) in values]
+        if touched is not None:
+            folders = [name for name in folders if name.removeprefix(prefix) in touched()]
         schema = f"{EVENT_LOG.schema}, {self.column} {self.column_type}"
         return read_partitions(self.spark, self.path, folders, schema)
 
-    def add(self, events: DataFrame) -> None:
+    def add(self, events: DataFrame, touched: Callable[[], set[str]]) -> None:
         """Append the events that are not held yet. A copy can only be in the same folder."""
-        held = self.read(like=events).select("event_id")
-        unseen = events.distinct().join(held, "event_id", "left_anti")
-        # Rebalancing merges quiet dates into one task and splits a busy date over many.
-        writer = unseen.hint("rebalance", self.column).write.partitionBy(self.column)
-        writer.mode("append").parquet(self.path)
+        writer = unseen_events(events, self.read(touched), self.column).write
+        writer.partitionBy(self.column).mode("append").parquet(self.path)
+
+
+def unseen_events(events: DataFrame, held: DataFrame, folder_column: str) -> DataFrame:
+    """One copy of each event that is not ``held``, arranged for writing, in two shuffles.
+
+    The join reuses the shuffle that removes copies. Rebalancing then merges quiet folders into one
+    task and splits a busy one over many.
+    """
+    unseen = events.dropDuplicates(["event_id"]).join(held, "event_id", "left_anti")
+    return unseen.hint("rebalance", folder_column)

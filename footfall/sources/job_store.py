@@ -4,12 +4,13 @@ A load changes several tables, and may be repeated or cut short. So it writes ne
 and ends by creating one marker file. Readers see the folders that have a marker, and a load
 whose marker exists is not applied again::
 
-    <path>/_commits/<commit>.<load name>
-    <path>/<table>/commit=<commit>.<level>/[month=<first day>/]part-*.parquet
+    <path>/_commits/<load>/<attempt>
+    <path>/<table>/commit=<number>.<load>.<attempt>.<level>/[month=<first day>/]part-*.parquet
 
 Loads write at level 0. When a level has gathered many folders, they are compacted into one of
-the next level, which stands in for all earlier folders of lower levels. Nothing is ever
-overwritten or deleted, so readers need no locks. One job writes at a time.
+the next level, which stands in for all earlier folders of lower levels. A reader looks up the
+markers of the remaining folders only, and never lists them all. Nothing is ever overwritten or
+deleted, so readers need no locks. One job writes at a time.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ import hashlib
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +27,11 @@ from pyspark.sql.types import StructType
 
 from footfall.functions.dates import is_one_of
 from footfall.functions.text import quoted
-from footfall.plans.joins import lookup_join
-from footfall.sources.folders import create_marker, list_folder, read_partitions
+from footfall.plans.bounded import is_small
+from footfall.plans.joins import salted_join
+from footfall.sources.folders import create_marker, is_file, list_folder, read_partitions
+
+_LAYOUT_VERSION = 2
 
 
 @dataclass(frozen=True)
@@ -58,23 +61,23 @@ class JobStore:
 
     def claim(self, definition: str) -> None:
         """Tie the store to a job's definition, or fail if it was filled under another one."""
-        fingerprint = hashlib.sha256(definition.encode()).hexdigest()
+        fingerprint = _fingerprint(f"{_LAYOUT_VERSION} {definition}")
         claims = list_folder(self.spark, f"{self.path}/_definition")
         if not claims:
             create_marker(self.spark, f"{self.path}/_definition/{fingerprint}")
         elif claims != [fingerprint]:
-            raise ValueError(f"{self.path} belongs to another job or other settings")
+            raise ValueError(f"{self.path} is of another job, other settings or an older layout")
 
     def has(self, load: str) -> bool:
         """Whether the load of this name has been committed."""
-        return quote(load, safe="") in self._commits().values()
+        return bool(list_folder(self.spark, f"{self.path}/_commits/{_fingerprint(load)}"))
 
     @contextlib.contextmanager
     def commit(self, load: str) -> Iterator[Commit]:
         """Collect a load's writes, and publish them together if the block ends without error."""
-        commit = Commit(self, f"{len(self._commits()):010d}-{uuid.uuid4().hex}")
+        commit = Commit(self, f"{_fingerprint(load)}.{uuid.uuid4().hex}")
         yield commit
-        create_marker(self.spark, f"{self.path}/_commits/{commit.id}.{quote(load, safe='')}")
+        create_marker(self.spark, self._marker(commit.id))
         for table in commit.grown:
             self._compact(table, level=0)
 
@@ -88,10 +91,7 @@ class JobStore:
         folders = self._live_folders(table.name)
         rows = self.read_folders(table, folders, dates)
         if keys is not None and folders:
-            # As fields of a struct, nulls match each other.
-            key = F.struct(*keys.columns).alias("_key")
-            wanted = keys.distinct().select(key)
-            rows = lookup_join(rows.select("*", key), wanted, ["_key"], "left_semi").drop("_key")
+            rows = _matching(rows, keys)
         return _added_up(rows, table) if len(folders) > 1 else rows
 
     def read_folders(
@@ -117,21 +117,26 @@ class JobStore:
             for folder in sorted({*self._folders(name)} - {*self._live_folders(name)})
         ]
 
-    def _commits(self) -> dict[str, str]:
-        markers = list_folder(self.spark, f"{self.path}/_commits")
-        return dict(marker.split(".", 1) for marker in markers)
+    def next_number(self, table: Table) -> int:
+        """A number above those of all the table's folders, committed or not."""
+        numbers = (name.removeprefix("commit=").split(".")[0] for name in self._folders(table.name))
+        return max(map(int, numbers), default=0) + 1
+
+    def _marker(self, commit_id: str) -> str:
+        return f"{self.path}/_commits/{commit_id.replace('.', '/')}"
 
     def _folders(self, name: str) -> list[str]:
         entries = list_folder(self.spark, f"{self.path}/{name}")
         return [entry for entry in entries if entry.startswith("commit=")]
 
     def _live_folders(self, name: str) -> list[str]:
-        commits, live = self._commits(), []
-        for folder in self._folders(name):
-            if folder.removeprefix("commit=").partition(".")[0] in commits:
-                live = [earlier for earlier in live if _level(earlier) >= _level(folder)]
+        live, level = [], 0
+        for folder in reversed(self._folders(name)):
+            commit_id = ".".join(folder.split(".")[1:3])
+            if _level(folder) >= level and is_file(self.spark, self._marker(commit_id)):
                 live.append(folder)
-        return live
+                level = _level(folder)
+        return live[::-1]
 
     def _compact(self, table: Table, level: int) -> None:
         folders = [folder for folder in self._live_folders(table.name) if _level(folder) <= level]
@@ -170,11 +175,25 @@ class Commit:
         if table.dated_by:
             filed = rows.withColumn("month", F.trunc(table.dated_by, "month"))
             writer = filed.sortWithinPartitions("month", table.dated_by).write.partitionBy("month")
-        folder = f"commit={self.id}.{level}"
+        folder = f"commit={self._store.next_number(table):010d}.{self.id}.{level}"
         writer.parquet(f"{self._store.path}/{table.name}/{folder}")
         return folder
 
 
+def _fingerprint(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:32]
+
+
+def _matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows with one of these keys. Unless the keys are many, the rows are not shuffled."""
+    # As fields of a struct, nulls match each other.
+    key = F.struct(*keys.columns).alias("_key")
+    rows, asked = rows.select("*", key), keys.select(key)
+    if is_small(asked):
+        return rows.join(F.broadcast(asked), "_key", "left_semi").drop("_key")
+    return salted_join(rows, asked.distinct(), ["_key"], "left_semi", traffic=asked).drop("_key")
+
+
 def _level(folder: str) -> int:
     return int(folder.rpartition(".")[2])
 

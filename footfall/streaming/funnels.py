@@ -24,6 +24,10 @@ def _count_units(marks: DataFrame, steps: Sequence[StepLike], by: Sequence[str])
     return units_from_marks(marks, len(steps)).groupBy(*by).agg(*step_counts(steps))
 
 
+def _earliest(exposures: DataFrame) -> DataFrame:
+    return first_exposures(exposures.withColumnRenamed("exp_date", "ts"))
+
+
 class LiveFunnel(StreamingJob):
     """Units reaching each step per ``date`` and the text columns ``by`` of the entry event."""
 
@@ -78,9 +82,11 @@ class LiveExperimentFunnel(StreamingJob):
         arrived = commit.append(self._facts, rows)
         changed_days = self._revise_days(commit, arrived.where("step IS NOT NULL").drop("variant"))
         sighted = arrived.where("step IS NULL").withColumnRenamed("date", "ts")
-        new_exposures = commit.append(self._exposures, first_exposures(sighted))
-
         known = self.store.read(self._exposures, keys=arrived.select("device_id"))
+        # Most sightings repeat what is known. Only those that change an exposure move old days.
+        earliest = _earliest(first_exposures(sighted).unionByName(known))
+        new_exposures = commit.append(self._exposures, earliest.subtract(known))
+
         movable = self.store.read(self._days, keys=new_exposures.select("device_id"))
         commit.replace(
             self.output,
@@ -98,6 +104,5 @@ class LiveExperimentFunnel(StreamingJob):
         )
 
     def _by_variant(self, days: DataFrame, exposures: DataFrame) -> DataFrame:
-        earliest = first_exposures(exposures.withColumnRenamed("exp_date", "ts"))
-        exposed = after_exposure(days, earliest, plain_join)
+        exposed = after_exposure(days, _earliest(exposures), plain_join)
         return sum_steps(exposed, self._steps, ["date", "variant"])

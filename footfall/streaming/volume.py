@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.plans.lineage import materialize
 from footfall.sources.job_store import Commit, JobStore, Table
 from footfall.sources.tables import EVENT_LOG
 from footfall.streaming.copies import SeenEvents
@@ -56,7 +55,13 @@ class EventVolume(StreamingJob):
         )
 
     def revise(self, commit: Commit, rows: DataFrame) -> None:
-        arrived = materialize(rows, "batch")
+        rows.persist()
+        try:
+            self._count(commit, rows)
+        finally:
+            rows.unpersist()
+
+    def _count(self, commit: Commit, arrived: DataFrame) -> None:
         seen = SeenEvents(self.store, commit, arrived)
         timely = F.col("hour_start").isNotNull()
         set_aside = arrived.where(~timely).select("untimely.*")

@@ -9,12 +9,14 @@ from footfall.incremental.daily_funnel import DailyFunnel
 from footfall.incremental.device_sketches import DeviceSketches
 from footfall.incremental.first_seen import FirstSeen
 from footfall.plans.bounded import small_table
+from footfall.reports import loads
 from footfall.reports.loads_sql import EVENT_STORE_LOAD_SQL
-from footfall.sources.event_store import EventStore
+from footfall.sources import job_store
+from footfall.sources.event_store import EventStore, unseen_events
 from footfall.sources.job_store import JobStore, Table
 from footfall.sources.tables import EVENT_LOG, INSTALLS
-from tests.builders import at, day, event, frame, install
-from tests.compare import assert_matches_sql, assert_same_rows, executed_plan
+from tests.builders import at, awkward_tables, day, event, frame, install, write_tables
+from tests.compare import assert_matches_sql, assert_same_rows, executed_plan, sql_of
 
 STOCK = Table("stock", "item string, date date, count bigint", sums=("count",), dated_by="date")
 JANUARY, MARCH = day("2024-01-05"), day("2024-03-05")
@@ -64,6 +66,58 @@ def test_compaction_keeps_the_content_and_frees_the_old_folders(spark, tmp_path)
     assert len(read) == 3 and set(store.unused_folders()) == folders - read
 
 
+@pytest.mark.parametrize("asked", [1, 200_000])
+def test_untouched_keys_are_dropped_before_rows_are_added_up(spark, store, with_settings, asked):
+    for name in ("first", "second"):
+        with store.commit(name) as commit:
+            commit.append(STOCK, stock(spark, ("pen", JANUARY, 1), ("ink", MARCH, 1)))
+    with with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pens = store.read(STOCK, keys=spark.range(asked).selectExpr("'pen' AS item"))
+        above_join, _, below_join = executed_plan(pens).partition("LeftSemi")
+    assert "partial_sum" in above_join and "sum(" not in below_join
+    assert_same_rows(pens, [("pen", JANUARY, 2)])
+
+
+def test_reading_looks_at_no_more_markers_as_loads_pile_up(spark, store, monkeypatch):
+    for number in range(50):
+        with store.commit(f"load {number}") as commit:
+            if number == 20:
+                commit.append(STOCK, stock(spark, ("pen", JANUARY, 1)))
+    listed, list_folder = [], job_store.list_folder
+
+    def recording(*arguments):
+        listed.extend(list_folder(*arguments))
+        return list_folder(*arguments)
+
+    monkeypatch.setattr(job_store, "list_folder", recording)
+    assert store.has("load 7") and store.read(STOCK).count() == 1
+    assert len(listed) == 2
+
+
+@pytest.mark.parametrize("job", [loads.funnel_incremental_refresh, loads.first_seen_upsert])
+def test_a_rerun_takes_in_new_and_late_rows_and_then_nothing(spark, tmp_path, job):
+    data_dir, store_dir = write_tables(tmp_path / "data", **awkward_tables(seed=5)), tmp_path / "s"
+    job(spark, data_dir, str(store_dir))
+    arrivals = [
+        event("editor_open", "newcomer", "2024-04-09 10:00"),
+        event("editor_open", "uploaded late", "2024-01-02", received_ts=at("2024-04-09")),
+        event("editor_open", "filed late", "2024-01-03 10:00"),
+    ]
+    write_tables(data_dir, event_log=arrivals, installs=[install("newcomer", "2024-04-09")])
+    assert_matches_sql(job(spark, data_dir, str(store_dir)), data_dir, sql_of(job))
+    files = sorted(store_dir.rglob("*"))
+    job(spark, data_dir, str(store_dir))
+    assert sorted(store_dir.rglob("*")) == files
+
+
+def test_the_event_store_shuffles_whole_events_twice(spark, sample_dir, with_settings):
+    events = EVENT_LOG.read(spark, sample_dir).where("event_name = 'purchase'")
+    with with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(unseen_events(events, spark.range(9).toDF("event_id"), "platform"))
+    # The third shuffle is of the held ids alone.
+    assert plan.count("- Exchange ") == 3
+
+
 def test_daily_funnel_replaces_only_the_touched_dates(spark, store):
     job = DailyFunnel(store, ["view", "buy"])
 

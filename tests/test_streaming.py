@@ -5,9 +5,11 @@ import itertools
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
+from footfall.plans.lineage import work_dir
 from footfall.reports import standard_reports
 from footfall.reports.streams_sql import STREAM_INACTIVITY_SESSIONS_SQL
 from footfall.sources import job_store
+from footfall.sources.folders import list_folder
 from footfall.sources.job_store import JobStore
 from footfall.sources.tables import EVENT_LOG
 from footfall.streaming.checkouts import AbandonedCheckouts
@@ -83,6 +85,14 @@ def test_untimely_events_are_set_aside_whole_and_once(store, deliver):
     assert_same_rows(job.untimely().select("event_id", "props"), expected)
 
 
+def test_a_batch_leaves_no_copy_behind(spark, store, deliver):
+    scratch = work_dir(spark, "any").rpartition("/")[0]
+    before = list_folder(spark, scratch), len(spark.sparkContext._jsc.getPersistentRDDs())
+    deliver(EventVolume(store), event("buy", "d", "2024-01-01"))
+    assert list_folder(spark, scratch) == before[0]
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= before[1]
+
+
 def test_a_late_event_joins_two_sessions_even_if_one_has_run_for_days(store, deliver):
     job = InactivitySessions(store, save_event="save")
     half_hours = itertools.product(range(26, 32), range(24), (0, 30))
