@@ -2,33 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.plans.joins import lookup_join, salted_join
+from footfall.plans.joins import salted_join
 from footfall.plans.lineage import materialize
 
-# A graph of at most this many edges is cheaper to finish in one task than to keep contracting.
-SMALL_GRAPH_EDGES = 500_000
 
-
-def identity_groups(events: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def identity_groups(events: DataFrame, placeholders: Sequence[str] = ()) -> DataFrame:
     """Each device's group: all devices joined to it by any chain of shared accounts.
 
     ``group_id`` is the group's smallest device id. ``group_devices`` and ``group_accounts`` give
-    its size, which also exposes the groups that a shared id has glued together.
+    its size, which also exposes the groups that a shared id has glued together. ``placeholders``
+    are ids that many handsets send; their accounts are ignored, so each stays a group alone.
     """
-    logins = events.where("device_id IS NOT NULL").select("device_id", "account_id").distinct()
-    logins = materialize(logins, "logins")
+    account = F.when(~F.col("device_id").isin(*placeholders), F.col("account_id"))
+    logins = events.where("device_id IS NOT NULL").select("device_id", account.alias("account_id"))
+    logins = materialize(logins.distinct(), "logins")
     signed_in = logins.where("account_id IS NOT NULL")
     # Tying an account's devices to one of them connects as much as tying them all to each other.
     anchors = signed_in.groupBy("account_id").agg(F.min("device_id").alias("anchor"))
     edges = salted_join(signed_in, anchors, ["account_id"])
-    labels = connected_components(edges.select("device_id", "anchor"), small_graph_edges)
+    labels = connected_components(edges.select("device_id", "anchor"))
 
     devices = (
         logins.selectExpr("device_id", "0 AS accounts")
@@ -53,47 +50,30 @@ def by_person(events: DataFrame, groups: DataFrame) -> DataFrame:
     return owned.withColumn("device_id", F.coalesce("group_id", "device_id")).select(events.columns)
 
 
-def connected_components(
-    edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES, level: int = 0
-) -> DataFrame:
+def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
     """Label each ``node`` that has a neighbour with one node of its ``component``.
 
     ``edges`` has two columns of node ids. Every node merges into the one of its neighbourhood
-    with the lowest hash, and the merged graph is solved in turn (randomised contraction,
+    with the lowest hash, and so on until no edge is left (randomised contraction,
     Bögeholz et al. 2020). Each level shrinks the graph by a constant factor, so even long chains
     take a logarithmic number of levels, and a hub is only ever aggregated or looked up.
     """
     ordered = edges.toDF("a", "b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     edges = materialize(ordered.where("a != b").distinct(), "edges")
-    if edges.count() <= small_graph_edges:
-        return _label_small_graph(edges)
-
-    neighbourhoods = edges.selectExpr("stack(4, a, a, a, b, b, b, b, a) AS (node, leader)")
-    lowest = F.min(F.struct(F.xxhash64(F.lit(level), "leader"), "leader"))["leader"]
-    leaders = materialize(neighbourhoods.groupBy("node").agg(lowest.alias("leader")), "leaders")
-    for end in ("a", "b"):
-        edges = lookup_join(edges, leaders.toDF(end, f"leader_{end}"), [end]).drop(end)
-
-    merged = connected_components(edges, small_graph_edges, level + 1).toDF("leader", "component")
-    labels = lookup_join(leaders, merged, ["leader"], "left").select(
+    if edges.isEmpty():
+        return edges.toDF("node", "component")
+
+    ends = edges.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
+    drawn = (F.struct(F.xxhash64(F.lit(level), end), F.col(end).alias("id")) for end in "ab")
+    leaders = ends.groupBy("node").agg(F.min(F.least(*drawn))["id"].alias("leader"))
+    leaders = materialize(leaders, "leaders")
+    contracted = (
+        salted_join(ends, leaders, ["node"], spread_by=["a", "b"])
+        .groupBy("a", "b")
+        .agg(F.min("leader"), F.max("leader"))
+        .drop("a", "b")
+    )
+    merged = connected_components(contracted, level + 1).toDF("leader", "component")
+    return salted_join(leaders, merged, ["leader"], "left", spread_by=["node"]).select(
         "node", F.coalesce("component", "leader").alias("component")
     )
-    return materialize(labels, "labels")
-
-
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        ends = pa.concat_arrays([batch.column(end) for end in (0, 1) for batch in batches])
-        encoded = ends.dictionary_encode()
-        nodes, (a, b) = encoded.dictionary, encoded.indices.to_numpy().reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch([nodes, nodes.take(root)], ["node", "component"])
-
-    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "component").schema)

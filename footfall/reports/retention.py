@@ -6,7 +6,14 @@ from footfall.operators import cohorts, retention
 from footfall.operators.events import Step, StepLike, select_events
 from footfall.operators.identity import by_person, identity_groups
 from footfall.reports.inputs import read_app_installs
-from footfall.reports.settings import COHORT_START, EDIT_FUNNEL, END, LOG_START, START
+from footfall.reports.settings import (
+    COHORT_START,
+    EDIT_FUNNEL,
+    END,
+    LOG_START,
+    PLACEHOLDER_DEVICES,
+    START,
+)
 from footfall.sources.tables import EVENT_LOG
 
 
@@ -67,7 +74,8 @@ def retention_weekly_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_retention_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly retention of people, so that a new phone is a return and not a new user."""
     events = EVENT_LOG.read(spark, data_dir)
-    openings = by_person(select_events(events, "app_open"), identity_groups(events))
+    people = identity_groups(events, PLACEHOLDER_DEVICES)
+    openings = by_person(select_events(events, "app_open"), people)
     return retention.Retention(openings, "app_open", COHORT_START, END).weekly_counts()
 
 

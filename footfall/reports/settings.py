@@ -3,6 +3,8 @@
 from footfall.operators.exposure import FROM_TAGS, Experiment
 
 APP = "main"
+# The device ids that handsets send when tracking is off or no id is available.
+PLACEHOLDER_DEVICES = ("00000000-0000-0000-0000-000000000000", "")
 
 EDIT_FUNNEL = ("editor_open", "tool_apply", "edit_save")
 SHARE_FUNNEL = (*EDIT_FUNNEL, "edit_share")

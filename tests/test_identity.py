@@ -1,11 +1,10 @@
 import random
 
-import pytest
-
-from footfall.operators.identity import SMALL_GRAPH_EDGES, identity_groups
+from footfall.operators.identity import identity_groups
 from footfall.reports.events import device_identity_groups
 from footfall.reports.retention import person_retention_weekly
 from footfall.reports.retention_sql import RETENTION_WEEKLY_COUNTS_SQL
+from footfall.reports.settings import PLACEHOLDER_DEVICES
 from footfall.sources.tables import EVENT_LOG
 from tests.brute_force import group_by, read_rows
 from tests.builders import frame, write_tables
@@ -35,20 +34,29 @@ def test_groups_match_a_flood_fill(spark, data_dir):
 
 def test_person_retention_is_device_retention_over_relabelled_events(spark, sample_dir, tmp_path):
     rows = read_rows(EVENT_LOG, sample_dir)
-    people = {device: group for device, group, *_ in flood_fill(rows)}
-    relabelled = [row | {"device_id": people.get(row["device_id"])} for row in rows]
+    linking = [row for row in rows if row["device_id"] not in PLACEHOLDER_DEVICES]
+    people = {device: group for device, group, *_ in flood_fill(linking)}
+    relabelled = [r | {"device_id": people.get(r["device_id"], r["device_id"])} for r in rows]
     data_dir = write_tables(tmp_path, event_log=relabelled)
     result = person_retention_weekly(spark, sample_dir)
     assert_matches_sql(result, data_dir, RETENTION_WEEKLY_COUNTS_SQL)
 
 
-@pytest.mark.parametrize("small_graph_edges", [0, 100, SMALL_GRAPH_EDGES])
-def test_long_chains_and_hubs(spark, small_graph_edges):
+def test_accounts_that_meet_only_on_a_placeholder_id_stay_two_people(spark):
+    logins = [(device, 1) for device in ("phone", "tablet", *PLACEHOLDER_DEVICES)]
+    logins += [(device, 2) for device in ("stranger", *PLACEHOLDER_DEVICES)]
+    rows = [{"device_id": device, "account_id": account} for device, account in logins]
+    groups = identity_groups(frame(spark, EVENT_LOG, rows), PLACEHOLDER_DEVICES)
+    expected = {device: device for device, _ in logins} | {"tablet": "phone"}
+    assert dict(groups.select("device_id", "group_id").collect()) == expected
+
+
+def test_long_chains_and_hubs(spark):
     chain = random.Random(0).sample(range(200), 200)
     logins = [(f"chain{device}", n + step) for n, device in enumerate(chain) for step in (0, 1)]
     logins += [(f"kiosk{n}", 1000) for n in range(50)]
     logins += [(device, 2000 + n) for n in range(50) for device in ("shared id", f"own{n}")]
     logins += [("alone", None), ("", 3000), (None, 3000), (None, 1000)]
     rows = [{"device_id": device, "account_id": account} for device, account in logins]
-    groups = identity_groups(frame(spark, EVENT_LOG, rows), small_graph_edges)
+    groups = identity_groups(frame(spark, EVENT_LOG, rows))
     assert_same_rows(groups, flood_fill(rows))
