@@ -2,80 +2,51 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.plans.bounded import TooManyRows, collect_bounded, small_table
-from footfall.plans.joins import lookup_join
+from footfall.plans.joins import shuffle_partitions
 from footfall.plans.lineage import materialize
 
-# States are made of event names or origins, so there are usually a few hundred for any amount of
-# traffic. A chain within these limits is solved directly, and a larger one by Spark.
-MAX_DIRECT_STATES = 3_000
-_MAX_DIRECT_ROWS = 200_000
-_NEGLIGIBLE = 1e-13
+# Walks that are still under way with less than this chance cannot change a double.
+_NEGLIGIBLE = 1e-18
 
 
-def hitting_chances(
-    moves: DataFrame, goals: DataFrame, max_direct_states: int = MAX_DIRECT_STATES
-) -> DataFrame:
+def hitting_chances(moves: DataFrame, goals: DataFrame) -> DataFrame:
     """The ``chance`` that a walk from each ``state`` ever reaches each ``goal``, where above 0.
 
     ``moves`` has one ``count`` per text ``source`` and ``target``, taken from walks that all
-    ended. It is read repeatedly, so it should be materialized. ``goals`` lists distinct states.
-    """
-    goals = goals.toDF("goal")
-    try:
-        edges = collect_bounded(moves, _MAX_DIRECT_ROWS)
-        wanted = [row.goal for row in collect_bounded(goals, max_direct_states)]
-    except TooManyRows:
-        return _propagate(moves, goals)
-    states = sorted({*wanted, *(state for edge in edges for state in (edge.source, edge.target))})
-    if len(states) > max_direct_states or len(states) * len(wanted) > _MAX_DIRECT_ROWS:
-        return _propagate(moves, goals)
-    chances = _solve(states, edges, wanted)
-    return small_table(moves.sparkSession, chances, "goal string, state string, chance double")
-
+    ended. ``goals`` lists distinct states.
 
-def _solve(states: list[str], edges: list[Row], goals: list[str]) -> list[tuple[str, str, float]]:
-    index = {state: position for position, state in enumerate(states)}
-    counts = np.zeros((len(states), len(states)))
-    for edge in edges:
-        counts[index[edge.source], index[edge.target]] = edge["count"]
-    step = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    The expected visits to the goals are the sum of all powers of the transition matrix. Each round
+    squares the matrix by a join and so doubles the powers summed: walks of a thousand moves take
+    ten rounds. The work follows the number of states, up to its cube, and not the traffic.
+    """
+    # Staying put only delays a walk, and leaving it out saves rounds.
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("source"))
+    steps = moves.where("source != target").select("source", "target", F.lit(False), share)
+    arrivals = goals.toDF("goal").select("goal", "goal", F.lit(True), F.lit(1.0))
+    terms = materialize(steps.union(arrivals).toDF("state", "goal", "is_sum", "weight"), "walks")
+    while not terms.where(f"NOT is_sum AND weight > {_NEGLIGIBLE}").isEmpty():
+        terms = materialize(_doubled(terms), "walks")
 
-    identity, targets = np.eye(len(states)), [index[goal] for goal in goals]
     # The expected visits to a goal are the chance of getting there times the visits from there.
-    visits = np.linalg.solve(identity - step, identity[:, targets])
-    chances = np.clip(visits / visits[targets, range(len(goals))], 0, 1)
-    reachable = identity[:, targets] > 0
-    while ((wider := reachable | (step @ reachable > 0)) != reachable).any():
-        reachable = wider
-    return [(goals[g], states[s], float(chances[s, g])) for s, g in np.argwhere(reachable)]
+    visits = terms.where("is_sum")
+    returns = visits.where("state = goal").selectExpr("goal", "weight AS from_goal")
+    return visits.join(returns, "goal").selectExpr(
+        "goal", "state", "least(weight / from_goal, 1D) AS chance"
+    )
 
 
-def _propagate(moves: DataFrame, goals: DataFrame) -> DataFrame:
-    """Push each goal's chance backwards along the moves until no more of it is under way."""
-    # Staying put only delays a walk, and leaving it out speeds up the convergence.
-    moves = moves.where("source != target")
-    totals = moves.groupBy("source").agg(F.sum("count").alias("total"))
-    steps = lookup_join(moves, totals, ["source"]).selectExpr(
-        "source", "target AS state", "count / total AS share"
+def _doubled(terms: DataFrame) -> DataFrame:
+    """From the n-move matrix and the visits within n moves (``is_sum``), those for 2n."""
+    leaps = terms.where("NOT is_sum").selectExpr("state", "goal AS via", "weight AS share")
+    # The join's output far exceeds its input, so its partitions must not be merged by size.
+    leaps = leaps.repartition(shuffle_partitions(terms.sparkSession), "via")
+    longer = leaps.join(terms.withColumnRenamed("state", "via"), "via")
+    return (
+        terms.where("is_sum")
+        .union(longer.selectExpr("state", "goal", "is_sum", "share * weight"))
+        .groupBy("state", "goal", "is_sum")
+        .agg(F.sum("weight").alias("weight"))
     )
-    steps = materialize(steps, "steps")
-    chances = goals.selectExpr("goal", "goal AS state", "1D AS chance", "1D AS gained")
-    while not chances.where(F.col("gained") > _NEGLIGIBLE * F.col("chance")).isEmpty():
-        arriving = (
-            steps.join(chances.where("gained > 0"), "state")
-            .where("source != goal")
-            .selectExpr("goal", "source", "share * gained", "share * gained")
-        )
-        summed = (
-            chances.withColumn("gained", F.lit(0.0))
-            .union(arriving)
-            .groupBy("goal", "state")
-            .agg(F.sum("chance").alias("chance"), F.sum("gained").alias("gained"))
-        )
-        chances = materialize(summed, "chances")
-    return chances.drop("gained")

@@ -4,7 +4,7 @@ from itertools import pairwise
 import pytest
 
 from footfall.models.attribution import removal_attribution
-from footfall.models.markov import MAX_DIRECT_STATES, hitting_chances
+from footfall.models.markov import hitting_chances
 from footfall.plans.bounded import small_table
 from footfall.reports.models import origin_removal_attribution, purchase_reach_probability
 from footfall.sources.tables import EVENT_LOG
@@ -78,14 +78,21 @@ def test_nothing_is_credited_without_a_purchase(spark):
     assert_same_rows(removal_attribution(events, "purchase"), [("home", 1, None, None)])
 
 
-@pytest.mark.parametrize("max_direct_states", [0, MAX_DIRECT_STATES])
-def test_both_solvers_give_the_exact_chances(spark, max_direct_states):
+def test_walks_of_thousands_of_moves_give_the_gamblers_chances(spark):
+    moves = [(str(stake), str(stake + step), 1) for stake in range(1, 40) for step in (-1, 1)]
+    chances = hitting_chances(
+        small_table(spark, moves, "source string, target string, count bigint"),
+        small_table(spark, [("40",)], "goal string"),
+    )
+    assert_same_rows(chances, [("40", str(stake), stake / 40) for stake in range(1, 41)])
+
+
+def test_several_goals_get_their_exact_chances(spark):
     moves = [("a", "a", 900), ("a", "b", 1), ("a", "lost", 49), ("b", "a", 1), ("b", "won", 49)]
     moves += [("dead end", "lost", 5)]
     chances = hitting_chances(
         small_table(spark, moves, "source string, target string, count bigint"),
         small_table(spark, [("won",), ("b",)], "goal string"),
-        max_direct_states,
     )
     from_b = 0.98 / (1 - 0.02 * 0.02)
     to_win = [("won", "won", 1.0), ("won", "b", from_b), ("won", "a", 0.02 * from_b)]
