@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 from footfall.functions.stats import likelihood_z
 from footfall.operators.events import StepLike, as_steps, attributable
 from footfall.operators.funnels import funnel_units
-from footfall.plans.joins import lookup_join
 from footfall.plans.lineage import materialize
 
 DIMENSIONS = ("platform", "app_version", "country_code", "origin")
@@ -34,17 +34,22 @@ _PRIOR_UNITS = 20
 class Thresholds:
     """What it takes to blame a segment.
 
-    Its rate must lie ``z`` standard errors under its baseline, and ``z_per_dimension`` more for
-    each dimension it fixes, since narrow segments are many. On a large log any trifle passes
+    Its rate must lie so far under its baseline that luck would do that on any of the days and
+    steps tested only with the chance ``false_alarm``, and ``z_per_dimension`` standard errors more
+    for each dimension it fixes, since narrow segments are many. On a large log any trifle passes
     that. So it must also fall short by the fraction ``drop`` of its own expected conversions,
     and by the fraction ``impact`` of the whole day's.
     """
 
-    z: float = 3.5
+    false_alarm: float = 0.1
     z_per_dimension: float = 0.5
     drop: float = 0.1
     impact: float = 0.01
 
+    def z(self, tests: int) -> float:
+        """The standard errors that each of so many tests must reach (Bonferroni's bound)."""
+        return -NormalDist().inv_cdf(self.false_alarm / max(tests, 1))
+
 
 def diagnose_drops(
     events: DataFrame,
@@ -66,7 +71,8 @@ def diagnose_drops(
         raise ValueError("conversion needs at least two steps")
     cells = materialize(_cells(events, steps, dimensions), "cells")
     compared = _with_baselines(_segments(cells, dimensions), dimensions, baseline_days)
-    suspects = materialize(_suspects(compared, dimensions, thresholds), "suspects")
+    tests = cells.select(_STEP_DAY).distinct().count()
+    suspects = materialize(_suspects(compared, dimensions, thresholds, tests), "suspects")
 
     findings = []
     for rank in range(1, top + 1):
@@ -76,12 +82,12 @@ def diagnose_drops(
         if rank == top or suspects.isEmpty():
             break
         outside = " OR ".join(f"segment.{name} != {name}" for name in dimensions)
-        cells = lookup_join(cells, blamed.select(*_STEP_DAY, "segment"), _STEP_DAY)
+        cells = cells.join(blamed.select(*_STEP_DAY, "segment"), _STEP_DAY)
         cells = cells.where(outside).drop("segment")
         rest = suspects.drop("units", "converted").join(
             _segments(cells, dimensions), [*_STEP_DAY, "segment"]
         )
-        suspects = materialize(_suspects(rest, dimensions, thresholds), "suspects")
+        suspects = materialize(_suspects(rest, dimensions, thresholds, tests), "suspects")
 
     names = F.lit([step.name for step in as_steps(steps)])
     return reduce(DataFrame.unionByName, findings).select(
@@ -141,11 +147,13 @@ def _with_baselines(segments: DataFrame, dimensions: Sequence[str], days: int) -
     baseline = (F.col("past_converted") + _PRIOR_UNITS * F.col("day_baseline")) / weight
     # The number of units that would measure a rate as precisely as this blend of two rates does.
     precision = weight**2 / (F.col("past_units") + _PRIOR_UNITS**2 / F.col("day_past_units"))
-    compared = lookup_join(history, overall, _STEP_DAY)
+    compared = history.join(overall, _STEP_DAY)
     return compared.withColumns({"baseline": baseline, "baseline_units": precision})
 
 
-def _suspects(segments: DataFrame, dimensions: Sequence[str], thresholds: Thresholds) -> DataFrame:
+def _suspects(
+    segments: DataFrame, dimensions: Sequence[str], thresholds: Thresholds, tests: int
+) -> DataFrame:
     units, converted, baseline = F.col("units"), F.col("converted"), F.col("baseline")
     # The baseline is an estimate too, which widens the error where history is short.
     z_score = likelihood_z(converted, units, baseline) / F.sqrt(1 + units / F.col("baseline_units"))
@@ -155,5 +163,5 @@ def _suspects(segments: DataFrame, dimensions: Sequence[str], thresholds: Thresh
         .where(F.col("lost") >= thresholds.drop * units * baseline)
         .where(F.col("lost") >= thresholds.impact * F.col("day_units") * F.col("day_baseline"))
         .withColumn("strength", -F.col("z_score") - thresholds.z_per_dimension * fixed)
-        .where(F.col("strength") >= thresholds.z)
+        .where(F.col("strength") >= thresholds.z(tests))
     )

@@ -11,7 +11,7 @@ from footfall.functions.dates import DateLike, date_literal
 from footfall.models.logistic import Feature, fit_logistic
 from footfall.operators.events import StepLike, attributable
 from footfall.operators.funnels import UNIT, funnel_units
-from footfall.plans.joins import lookup_join
+from footfall.plans.joins import salted_join
 from footfall.plans.lineage import materialize
 
 _FEATURES = (
@@ -40,10 +40,10 @@ def completion_scores(events: DataFrame, steps: Sequence[StepLike], start: DateL
     in_order = Window.partitionBy("device_id").orderBy("date")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     past = (F.sum(name).over(earlier).alias(f"past_{name}") for name in ("units", "completed"))
-    examples = lookup_join(units, days.select("device_id", "date", *past), ["device_id", "date"])
+    history = days.select("device_id", "date", *past)
+    examples = salted_join(units, history, ["device_id", "date"], spread_by=["session_id"])
 
     training = F.col("date") < date_literal(start)
     model = fit_logistic(examples.where(training), "completed", _FEATURES)
-    return examples.where(~training).select(
-        "date", "device_id", "session_id", "completed", model.probability().alias("score")
-    )
+    scored = model.score(examples.where(~training))
+    return scored.select("date", "device_id", "session_id", "completed", "score")

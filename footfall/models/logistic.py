@@ -1,28 +1,28 @@
-"""Logistic regression whose result is a plain column expression.
+"""Logistic regression over SQL features, with a weight for every category value.
 
 Examples that agree in every feature are first merged into one weighted cell. With the coarse
 features used in this package the cells are few, so the log is read once and MLlib iterates over
-a small table.
+a small table. Vectors are sparse, and a ridge penalty shrinks the weights of rare values.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.text import string_literal
+from footfall.plans.bounded import collect_bounded
 from footfall.plans.lineage import materialize
 
-# The most frequent category values get a weight each; rarer ones share the baseline.
-_MAX_LEVELS = 100
-# Weights are cut to this many digits so that the order of floating-point sums cannot show.
-_DIGITS = 6
+# MLlib sends all weights to every task, so a model with more values than this is refused.
+MAX_WEIGHTS = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -40,67 +40,66 @@ class Feature:
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """An intercept, and the weight of each SQL term."""
+    """The ``fitted`` stages over some ``features``, or without them just a ``base_rate``."""
 
-    intercept: float
-    weights: dict[str, float]
+    base_rate: float
+    features: Sequence[Feature] = ()
+    fitted: PipelineModel | None = None
 
-    def probability(self) -> Column:
-        """The predicted chance for any rows that have the columns the features name."""
-        terms = "".join(f" + {weight}D * {term}" for term, weight in self.weights.items())
-        return F.expr(f"1 / (1 + exp(-({self.intercept}D{terms})))")
+    def score(self, rows: DataFrame, name: str = "score") -> DataFrame:
+        """Add the predicted chance. A category value that was never seen has no effect."""
+        if self.fitted is None:
+            return rows.withColumn(name, F.lit(self.base_rate))
+        predicted = self.fitted.transform(rows.selectExpr("*", *_inputs(self.features)))
+        return predicted.select(*rows.columns, vector_to_array(F.col("_chances"))[1].alias(name))
 
 
 def fit_logistic(examples: DataFrame, label: str, features: Sequence[Feature]) -> LogisticModel:
     """Learn the 0/1 column ``label``. With nothing to learn, the model is a smoothed constant."""
-    values = [_value(feature) for feature in features]
-    keys = [F.expr(value).alias(f"x{n}") for n, value in enumerate(values)]
-    tallies = (F.count("*").alias("count"), F.sum(label).alias("positive"))
-    cells = materialize(examples.groupBy(*keys).agg(*tallies), "training")
-    varying = ", ".join(f"min(x{n}) < max(x{n})" for n in range(len(features)))
-    summary = cells.selectExpr("sum(count)", "sum(positive)", f"array({varying})").fillna(0)
-    total, positive, varies = summary.first()
-    if positive in (0, total) or not any(varies):
-        return LogisticModel(math.log((positive + 0.5) / (total - positive + 0.5)), {})
-
-    # A constant feature says nothing, and MLlib would divide by the noise in its variance.
-    useful = {n: feature for n, feature in enumerate(features) if varies[n]}
-    terms = [(n, None) for n, feature in useful.items() if not feature.categorical]
-    terms += _frequent_levels(cells, [n for n, feature in useful.items() if feature.categorical])
-    # Scaling each term by its prior lets one ridge penalty stand for all the priors.
-    scaled = ", ".join(f"{features[n].prior}D * {_term(f'x{n}', level)}" for n, level in terms)
-    vector = array_to_vector(F.expr(f"array({scaled})")).alias("features")
-    training = cells.select(vector, F.expr("positive / count AS label"), "count")
-    # MLlib divides its loss by the sum of the working weights, total * p * (1 - p).
-    penalty = total / (positive * (total - positive))
-    estimator = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=penalty)
-    fitted = estimator.fit(training)
-    weights = {
-        _term(values[n], level): round(float(weight) * features[n].prior, _DIGITS)
-        for (n, level), weight in zip(terms, fitted.coefficients, strict=True)
-    }
-    return LogisticModel(round(fitted.intercept, _DIGITS), weights)
-
-
-def _value(feature: Feature) -> str:
-    if feature.categorical:
-        # The prefix keeps the empty text apart from null, which is a value of its own.
-        return f"coalesce('=' || string({feature.sql}), '')"
-    return f"coalesce(double({feature.sql}), 0)"
-
-
-def _term(value: str, level: str | None) -> str:
-    return value if level is None else f"int({value} = {string_literal(level)})"
-
-
-def _frequent_levels(cells: DataFrame, categorical: Sequence[int]) -> list[tuple[int, str]]:
-    pairs = [f"{n}, x{n}" for n in categorical]
-    if not pairs:
-        return []
-    levels = (
-        cells.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (feature, level)", "count")
-        .groupBy("feature", "level")
-        .agg(F.sum("count").alias("examples"))
-        .orderBy(F.desc("examples"), "feature", "level")
+    inputs = examples.selectExpr(f"{label} AS label", *_inputs(features))
+    cells = materialize(inputs.groupBy(inputs.columns).count(), "training")
+    total, positive = cells.selectExpr("sum(count)", "sum(count * label)").fillna(0).first()
+    base_rate = (positive + 0.5) / (total + 1)
+    if positive in (0, total):
+        return LogisticModel(base_rate)
+
+    encoder = _encoder(cells, features)
+    # MLlib averages the loss, so this penalty is a standard normal prior on each scaled weight.
+    estimator = LogisticRegression(
+        featuresCol="_scaled",
+        weightCol="count",
+        probabilityCol="_chances",
+        rawPredictionCol="",
+        predictionCol="",
+        regParam=1 / total,
+        standardization=False,
+        maxIter=1_000,
     )
-    return sorted((row.feature, row.level) for row in levels.take(_MAX_LEVELS))
+    regression = estimator.fit(encoder.transform(cells))
+    return LogisticModel(base_rate, tuple(features), PipelineModel([encoder, regression]))
+
+
+def _inputs(features: Sequence[Feature]) -> list[str]:
+    """SQL for each numeric feature, and for ``_levels``: every category's number and value."""
+    numbers, levels = [], []
+    for n, feature in enumerate(features):
+        if feature.categorical:
+            # Null gets no equals sign, which keeps it apart from the empty text.
+            levels.append(f"concat_ws('=', '{n}', string({feature.sql}))")
+        else:
+            numbers.append(f"coalesce(double({feature.sql}), 0) AS _number_{n}")
+    return [*numbers, f"CAST(array({', '.join(levels)}) AS ARRAY<STRING>) AS _levels"]
+
+
+def _encoder(cells: DataFrame, features: Sequence[Feature]) -> PipelineModel:
+    """Turns inputs into a vector. Scaling each entry by its prior lets one penalty serve all."""
+    priors = {f"_number_{n}": [f.prior] for n, f in enumerate(features) if not f.categorical}
+    seen = collect_bounded(cells.select(F.explode("_levels")).distinct(), MAX_WEIGHTS)
+    stages = []
+    if levels := sorted(level for (level,) in seen):
+        stages.append(CountVectorizerModel.from_vocabulary(levels, "_levels", "_one_hot"))
+        priors["_one_hot"] = [features[int(level.partition("=")[0])].prior for level in levels]
+    scales = Vectors.dense([prior for each in priors.values() for prior in each])
+    stages.append(VectorAssembler(inputCols=list(priors), outputCol="_vector"))
+    stages.append(ElementwiseProduct(scalingVec=scales, inputCol="_vector", outputCol="_scaled"))
+    return PipelineModel(stages)

@@ -69,6 +69,5 @@ def return_propensity(
     first_date = F.col("first_date")
     training = devices.where(first_date <= date_literal(train_until))
     model = fit_logistic(training, "returned", features)
-    return devices.where(first_date.between(date_literal(start), date_literal(end))).select(
-        "device_id", "first_date", "returned", model.probability().alias("score")
-    )
+    scored = model.score(devices.where(first_date.between(date_literal(start), date_literal(end))))
+    return scored.select("device_id", "first_date", "returned", "score")

@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+import json
+import warnings
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import quoted
 from footfall.operators.events import tally_events
-from footfall.plans.bounded import collect_bounded
 from footfall.plans.lineage import materialize
 
-# Starting points are searched on the finest of these grids that has few enough occupied cells.
-_GRID_SIDES = (2, 4, 8, 12, 16, 32, 64, 256, 1024, 2**20)
-_MAX_CELLS = 5_000
-_STARTS = 20
-_MAX_PASSES = 50
-# Refinement stops when no centre moves further than this.
-_SETTLED = 0.002
+# The centres of several k-means runs, by the number of the run.
+Runs = dict[int, list[list[float]]]
+
+_STARTS = 16
+_PASSES_PER_HALVING = 3
+# A run has settled once a pass lowers its cost by less than this fraction.
+_SETTLED = 1e-3
+# Values are summed as multiples of its inverse, so that their order cannot show.
+_FIXED_POINT = 10**8
 
 
 def behaviour_segments(
@@ -34,82 +38,82 @@ def behaviour_segments(
     mixes = materialize(tallies.groupBy("device_id").agg(*fractions), "mixes")
     columns = [quoted(each) for each in activities]
     centres = fit_centres(mixes, columns, segments, seed)
-    return mixes.withColumn("segment", _nearest(columns, centres))
+    assigned = _with_nearest(mixes, columns, {0: centres.tolist()}, segments)
+    return assigned.select("device_id", *columns, F.col("nearest.position").alias("segment"))
 
 
-def fit_centres(points: DataFrame, columns: Sequence[str], k: int, seed: int) -> np.ndarray:
+def fit_centres(
+    points: DataFrame, columns: Sequence[str], k: int, seed: int, max_passes: int = 100
+) -> np.ndarray:
     """At most ``k`` k-means centres of points with coordinates from 0 to 1.
 
-    MLlib's k-means makes one start that depends on the partitioning. Here Spark condenses all
-    points to a bounded grid, many starts are tried on that, and Spark refines the best one over
-    the points themselves. Sums are exact, so every run on every cluster gives the same centres.
+    MLlib's k-means makes one start that depends on the partitioning. Here many k-means++ starts
+    share each pass over all the points, and every few passes the costlier half drops out. Draws
+    are hashes and sums are exact, so every cluster gives the same centres. A warning says so if
+    the runs have not settled after ``max_passes``.
     """
-    cell_means, cell_sizes = _group_means(points, columns, _grid_cell(points, columns))
-    if len(cell_means) == 0:
+    points = materialize(points.groupBy(*columns).agg(F.count("*").alias("copies")), "points")
+    runs, costs = _seed(points, columns, k, seed), {}
+    if not runs[0]:
         return np.zeros((1, len(columns)))
-
-    centres = _best_start(cell_means, cell_sizes, k, np.random.default_rng(seed))
-    for _ in range(_MAX_PASSES):
-        previous = centres
-        centres, _ = _group_means(points, columns, _nearest(columns, centres))
-        if centres.shape == previous.shape and np.abs(centres - previous).max() <= _SETTLED:
+    for done in range(1, max_passes + 1):
+        before, (runs, costs) = costs, _refine(points, columns, runs, k)
+        ranking = sorted(runs, key=lambda run: (costs[run], run))
+        staying = max(_STARTS >> done // _PASSES_PER_HALVING, 1)
+        runs = {run: runs[run] for run in ranking[:staying]}
+        if before and all(costs[run] >= (1 - _SETTLED) * before[run] for run in runs):
             break
-    return centres
-
-
-def _grid_cell(points: DataFrame, columns: Sequence[str]) -> Column:
-    """An id of each point's cell, in the finest grid that the points do not overfill."""
-    grids = [
-        F.expr(f"xxhash64({', '.join(f'floor({name} * {side})' for name in columns)})")
-        for side in _GRID_SIDES
-    ]
-    estimates = [F.hll_sketch_estimate(F.hll_sketch_agg(cell)) for cell in grids]
-    occupied = points.agg(*estimates).first()
-    fitting = [cell for cell, cells in zip(grids, occupied) if cells <= _MAX_CELLS]
-    return fitting[-1] if fitting else grids[0]
-
+    else:
+        message = f"k-means has not settled after {max_passes} passes"
+        warnings.warn(message, RuntimeWarning, stacklevel=2)
+    return np.array(runs[ranking[0]])
 
-def _nearest(columns: Sequence[str], centres: np.ndarray) -> Column:
-    """The position of the centre closest to each point."""
 
-    def squared_distance(centre: np.ndarray) -> str:
-        return " + ".join(f"pow({name} - {value}D, 2)" for name, value in zip(columns, centre))
+def _seed(points: DataFrame, columns: Sequence[str], k: int, seed: int) -> Runs:
+    """Draw each centre in proportion to the squared distance from those drawn before it.
 
-    ranked = (f"({squared_distance(centre)}, {n} AS position)" for n, centre in enumerate(centres))
-    return F.expr(f"array_min(array({', '.join(ranked)})).position")
-
-
-def _group_means(
-    points: DataFrame, columns: Sequence[str], group: Column
-) -> tuple[np.ndarray, np.ndarray]:
-    """The mean point and the size of each group, in the order of the groups' ids."""
-    sums = ", ".join(f"double(sum(CAST({name} AS DECIMAL(11, 10))))" for name in columns)
-    groups = points.groupBy(group).agg(F.count("*").alias("size"), F.expr(f"array({sums}) AS sums"))
-    rows = sorted(collect_bounded(groups, 2 * _MAX_CELLS))
-    sizes = np.array([row["size"] for row in rows], dtype=float)
-    return np.array([np.array(row.sums) / row["size"] for row in rows]), sizes
-
-
-def _best_start(
-    points: np.ndarray, weights: np.ndarray, k: int, generator: np.random.Generator
-) -> np.ndarray:
-    """The cheapest of several weighted k-means++ runs over the grid cells."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    def one_run() -> np.ndarray:
-        centres, pull = points[:0], weights
-        while len(centres) < k and pull.sum() > 0:
-            centres = np.vstack([centres, generator.choice(points, p=pull / pull.sum())])
-            pull = weights * distances(centres).min(axis=1)
-        for _ in range(_MAX_PASSES):
-            nearest = distances(centres).argmin(axis=1)
-            members = (nearest == np.unique(nearest)[:, None]) * weights
-            previous, centres = centres, members @ points / members.sum(axis=1, keepdims=True)
-            if np.array_equal(previous, centres):
-                break
-        return centres
-
-    runs = [one_run() for _ in range(_STARTS)]
-    return min(runs, key=lambda centres: weights @ distances(centres).min(axis=1))
+    Every point waits an exponential time at that rate, and the first one to finish is drawn.
+    """
+    runs: Runs = {run: [] for run in range(_STARTS)}
+    point = ", ".join(columns)
+    for drawn in range(k):
+        luck = f"(shiftrightunsigned(xxhash64({seed}, run, {drawn}, {point}), 11) + 1) / {2**53}"
+        rate = "copies * nearest.distance" if drawn else "copies"
+        wait = F.expr(f"try_divide(-ln({luck}), {rate})")
+        racing = _with_nearest(points, columns, runs, k).withColumn("_wait", wait)
+        winners = racing.groupBy("run").agg(*(F.min_by(name, "_wait") for name in columns))
+        for run, *centre in winners.collect():
+            if None not in centre:
+                runs[run].append(centre)
+    return runs
+
+
+def _refine(
+    points: DataFrame, columns: Sequence[str], runs: Runs, k: int
+) -> tuple[Runs, dict[int, float]]:
+    """One pass of Lloyd's algorithm: each run's new centres, and the cost of its old ones."""
+    sums = [
+        F.expr(f"sum(copies * bigint(rint({value} * {_FIXED_POINT})))")
+        for value in ("1", "nearest.distance", *columns)
+    ]
+    groups = _with_nearest(points, columns, runs, k).groupBy("run", "nearest.position").agg(*sums)
+    moved, costs = defaultdict(list), defaultdict(float)
+    for run, _, size, cost, *totals in sorted(groups.collect()):
+        moved[run].append([total / size for total in totals])
+        costs[run] += cost
+    return moved, costs
+
+
+def _with_nearest(points: DataFrame, columns: Sequence[str], runs: Runs, k: int) -> DataFrame:
+    """Each point once per ``run``, with the ``nearest`` centre's squared distance and position."""
+
+    def ranked(position: int) -> str:
+        gaps = (f"({name} - get(centres, {position})[{n}])" for n, name in enumerate(columns))
+        distance = " + ".join(f"{gap} * {gap}" for gap in gaps)
+        return f"struct(nvl({distance}, double('inf')) AS distance, {position} AS position)"
+
+    # As one constant, the centres change from pass to pass without changing the generated code.
+    listing = json.dumps([{"run": run, "centres": centres} for run, centres in runs.items()])
+    table = F.from_json(F.lit(listing), "array<struct<run: int, centres: array<array<double>>>>")
+    nearest = F.expr(f"array_min(array({', '.join(map(ranked, range(k)))}))")
+    return points.select("*", F.inline(table)).withColumn("nearest", nearest)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +23,16 @@ _TRAITS = (
     Feature("channel", prior=0.3, categorical=True),
 )
 
+# How much a trait may change the variant's effect, as a fraction of how much the trait matters.
+# Where both recommend the same devices, the first is used, which shrinks the estimates less.
+_INTERACTION_SCALES = (0.5, 0.2)
+# Targeting has to beat treating everyone alike by this many standard errors.
+_EVIDENCE = 2.0
+
 
-def _interaction(trait: Feature) -> Feature:
-    """How a trait changes the variant's effect, which is expected to matter less than the trait."""
-    if trait.categorical:
-        return Feature(f"IF(treated, {trait.sql}, NULL)", trait.prior / 2, categorical=True)
-    return Feature(f"IF(treated, {trait.sql}, 0)", trait.prior / 2)
+def _interaction(trait: Feature, scale: float) -> Feature:
+    untreated = "NULL" if trait.categorical else "0"
+    return Feature(f"IF(treated, {trait.sql}, {untreated})", scale * trait.prior, trait.categorical)
 
 
 def exposed_devices(
@@ -69,36 +76,54 @@ def uplift_scores(
     """Each device's chance of converting under control and treatment, and their difference.
 
     ``devices`` comes from :func:`exposed_devices`; those in other variants are scored but not
-    learned from. One model holds the traits and their interactions with the treatment. Every
-    device is scored by a model fitted on the other ``folds``, so that comparing the variants
-    among the ``recommended`` devices gives an honest estimate of what targeting would gain.
+    learned from. Every device is scored by a model fitted on the other ``folds``. Traits may
+    interact with the treatment, under the penalty whose recommendations gain most on those
+    held-out devices. If no penalty shows a clear gain, all devices get the common effect on the
+    log-odds, and so the same recommendation.
     """
     fold = F.floor(hash_fraction("device_id", "uplift") * folds)
-    devices = materialize(devices.withColumn("fold", fold), "traits")
-    examples = devices.where(F.col("variant").isin(control, treatment)).withColumn(
-        "treated", F.col("variant") == treatment
-    )
-    features = [*_TRAITS, Feature("treated", prior=0.5), *map(_interaction, _TRAITS)]
-    predictions = []
+    arm = F.when(F.col("variant").isin(control, treatment), F.col("variant") == treatment)
+    devices = materialize(devices.withColumns({"fold": fold, "in_treatment": arm}), "traits")
+    common = [*_TRAITS, Feature("treated", prior=0.5)]
+    tried = [
+        _cross_fit(devices, [*common, *(_interaction(trait, scale) for trait in _TRAITS)], folds)
+        for scale in _INTERACTION_SCALES
+    ]
+    gains = [_assured_gain(scores) for scores in tried]
+    if max(gains) > 0:
+        scores = tried[gains.index(max(gains))].withColumn("recommended", F.col("uplift") > 0)
+    else:
+        scores = _cross_fit(devices, common, folds)
+        scores = scores.withColumn("recommended", scores.agg(F.avg("uplift")).scalar() > 0)
+    described = ["device_id", "variant", "platform", "channel", "active_days", "converted"]
+    return scores.select(*described, "p_control", "p_treatment", "uplift", "recommended")
+
+
+def _cross_fit(devices: DataFrame, features: Sequence[Feature], folds: int) -> DataFrame:
+    examples = devices.withColumnRenamed("in_treatment", "treated").where("treated IS NOT NULL")
+    parts = []
     for held_out in range(folds):
         model = fit_logistic(examples.where(F.col("fold") != held_out), "converted", features)
-        predictions.append(F.when(F.col("fold") == held_out, model.probability()))
-
-    for name, treated in (("p_control", False), ("p_treatment", True)):
-        devices = devices.withColumn("treated", F.lit(treated))
-        devices = devices.withColumn(name, F.coalesce(*predictions))
-    return devices.selectExpr(
-        "device_id",
-        "variant",
-        "platform",
-        "channel",
-        "active_days",
-        "converted",
-        "p_control",
-        "p_treatment",
-        "p_treatment - p_control AS uplift",
-        "p_treatment > p_control AS recommended",
+        part = devices.where(F.col("fold") == held_out)
+        for name, treated in (("p_control", False), ("p_treatment", True)):
+            part = model.score(part.withColumn("treated", F.lit(treated)), name)
+        parts.append(part.selectExpr("*", "p_treatment - p_control AS uplift"))
+    return materialize(reduce(DataFrame.union, parts), "uplift")
+
+
+def _assured_gain(scores: DataFrame) -> float:
+    """A lower bound on the conversions that targeting adds to the better blanket rollout.
+
+    Against treating nobody it gains the effect on the recommended devices, and against treating
+    everyone it avoids the harm to the others. Both have to show.
+    """
+    arms = scores.where("in_treatment IS NOT NULL").selectExpr(
+        "*", "IF(in_treatment, converted, NULL) AS a", "IF(in_treatment, NULL, converted) AS b"
     )
+    error = "sqrt(try_divide(variance(a), count(a)) + try_divide(variance(b), count(b)))"
+    bound = f"count(*) * (IF(max(uplift) > 0, 1, -1) * (avg(a) - avg(b)) - {_EVIDENCE} * {error})"
+    sides = dict(arms.groupBy(F.col("uplift") > 0).agg(F.expr(bound)).collect())
+    return min(sides.get(recommended) or 0.0 for recommended in (True, False))
 
 
 def uplift_by_band(

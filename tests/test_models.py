@@ -41,20 +41,34 @@ def test_logistic_regression_recovers_known_odds(spark):
         .withColumn("label", F.expr(f"int({noise('label')} < truth)"))
     )
     model = fit_logistic(examples, "label", [Feature("x"), Feature("kind", categorical=True)])
-    assert examples.agg(F.max(F.abs(model.probability() - F.col("truth")))).first()[0] < 0.01
+    assert model.score(examples).selectExpr("max(abs(score - truth))").first()[0] < 0.01
+
+
+def test_every_category_value_is_learned(spark):
+    examples = spark.range(30_000).selectExpr(
+        "id % 150 AS kind", "IF(kind % 2 = 0, 0.9D, 0.1D) AS truth", "int(id < 30000 * truth) AS y"
+    )
+    model = fit_logistic(examples, "y", [Feature("kind", categorical=True)])
+    learned = model.score(examples).where("abs(score - truth) < 0.02").select("kind").distinct()
+    assert learned.count() == 150
+    unseen = model.score(spark.range(150, 151).toDF("kind")).first()
+    assert unseen.score == pytest.approx(0.5, abs=0.01)
 
 
 def test_constant_features_get_no_weight(spark):
     examples = spark.range(1000).selectExpr("id % 7 AS x", "int(id % 3 = 0) AS label")
     constants = [Feature("0.3"), Feature("'organic'", prior=0.3, categorical=True)]
-    with_constants = fit_logistic(examples, "label", [Feature("x"), *constants])
-    assert with_constants == fit_logistic(examples, "label", [Feature("x")])
+    with_constants, without = (
+        dict(fit_logistic(examples, "label", features).score(examples).drop("label").collect())
+        for features in ([Feature("x"), *constants], [Feature("x")])
+    )
+    assert with_constants == pytest.approx(without, abs=1e-6)
 
 
 @pytest.mark.parametrize(("rows", "label", "expected"), [(0, 0, 0.5), (9, 0, 0.05), (9, 1, 0.95)])
 def test_one_outcome_gives_a_smoothed_constant(spark, rows, label, expected):
     model = fit_logistic(spark.range(rows).withColumn("y", F.lit(label)), "y", [Feature("id")])
-    assert spark.range(1).select(model.probability()).first()[0] == pytest.approx(expected)
+    assert model.score(spark.range(1)).first().score == pytest.approx(expected)
 
 
 def first_days(data_dir):
@@ -174,6 +188,12 @@ def test_tight_clusters_are_found_among_many_points(spark):
     assert sorted(centres[:, 0]) == pytest.approx([0.501, 0.511, 0.521, 0.531], abs=1e-4)
 
 
+def test_clustering_that_has_not_settled_says_so(spark):
+    points = spark.range(500).selectExpr(f"{noise('x')} AS x", f"{noise('y')} AS y")
+    with pytest.warns(RuntimeWarning, match="not settled"):
+        fit_centres(points, ["x", "y"], k=4, seed=0, max_passes=2)
+
+
 def test_nearly_equal_devices_are_still_told_apart(spark):
     searches = {"a": 40, "b": 40, "c": 41, "d": 42}
     rows = [event("search", device, None) for device, n in searches.items() for _ in range(n)]
@@ -230,8 +250,40 @@ def test_uplift_traits_precede_exposure_and_the_outcome_follows_it(spark):
     )
 
 
-def test_uplift_report_is_calibrated_in_both_variants(spark, large_sample_dir):
-    scores = models.experiment_uplift_model(spark, large_sample_dir)
+@pytest.fixture(scope="module")
+def scores(spark, large_sample_dir):
+    return models.experiment_uplift_model(spark, large_sample_dir)
+
+
+def arms_of(rows):
+    """The outcomes under control and under treatment."""
+    return [[r.converted for r in rows if r.variant == arm] for arm in ("control", "treatment")]
+
+
+def test_following_the_recommendation_is_no_worse_than_treating_everyone(scores):
+    rows, gain = scores.collect(), 0.0
+    if withheld := [row for row in rows if not row.recommended]:
+        control, treated = arms_of(withheld)
+        gain = np.mean(control) - np.mean(treated)
+    control, treated = arms_of(rows)
+    assert gain >= 0 and np.mean(treated) > np.mean(control)
+
+
+def test_uplift_bands_match_a_count_by_hand(spark, large_sample_dir, scores):
+    expected = []
+    for band, rows in sorted(group_by(scores.collect(), lambda row: row.uplift // 0.02).items()):
+        control, treated = arms = arms_of(rows)
+        expected += [band * 0.02, len(control), len(treated), np.mean([r.uplift for r in rows])]
+        if control and treated:
+            error = np.sqrt(sum(np.var(arm) / len(arm) for arm in arms))
+            expected += [np.mean(treated) - np.mean(control), error]
+        else:
+            expected += [None, None]
+    bands = sorted(models.experiment_uplift_check(spark, large_sample_dir).collect())
+    assert [value for band in bands for value in band] == pytest.approx(expected)
+
+
+def test_uplift_report_is_calibrated_in_both_variants(scores):
     predicted = F.expr("IF(variant = 'control', p_control, p_treatment)")
     errors = dict(scores.groupBy("variant").agg(F.avg(predicted - F.col("converted"))).collect())
     assert [errors["control"], errors["treatment"]] == pytest.approx([0, 0], abs=0.02)
@@ -264,3 +316,12 @@ def test_planted_drops_are_found_and_explained(spark):
             (day("2024-02-09"), "buy", None, "2.0", None, None),
         ],
     )
+
+
+def test_the_diagnosis_finds_the_samples_two_breakages_and_no_noise(
+    spark, sample_dir, large_sample_dir
+):
+    found = models.funnel_anomaly_diagnosis(spark, large_sample_dir).select("date", "platform")
+    on_android = [(day(f"2024-02-{number}"), "android") for number in (20, 21, 22)]
+    assert_same_rows(found, [(day("2023-12-05"), "ios"), *on_android])
+    assert models.funnel_anomaly_diagnosis(spark, sample_dir).isEmpty()
