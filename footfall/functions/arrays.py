@@ -17,3 +17,14 @@ def collapse_runs(values: Column) -> Column:
     previous = F.concat(F.array(F.lit(None)), values)
     run_starts = F.zip_with(values, previous, lambda x, before: F.when(~x.eqNullSafe(before), x))
     return F.array_compact(run_starts)
+
+
+def count_up_to(ascending: Column, value: Column) -> Column:
+    """How many elements of a sorted array are at most ``value``, by binary search."""
+
+    def advance(count: Column, power: Column) -> Column:
+        further = count + F.pow(F.lit(2), power).cast("int")
+        return F.when(F.get(ascending, further - 1) <= value, further).otherwise(count)
+
+    powers = F.sequence(F.floor(F.log2(F.size(ascending))), F.lit(0))
+    return F.coalesce(F.aggregate(powers, F.lit(0), advance), F.lit(0))

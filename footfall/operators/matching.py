@@ -5,9 +5,10 @@ microseconds. A *chain* starts at a mark of step 0 and moves to the earliest mar
 step at or after the current one, until there is none.
 
 One key may hold a large share of all marks, so a timeline is never gathered in one place. It is
-cut into five-minute slices, which Spark spreads over the cluster, and each slice is thinned to
-the few marks that a chain could use. Only those meet again under their key. Repeated marks
-collapse before the first shuffle.
+cut into slices of time, which Spark spreads over the cluster, and each slice is thinned to the
+few marks that a chain could use. Only those meet again in a longer slice, and at last under their
+key. Repeated marks collapse before the first shuffle. The clock bounds every array: the shortest
+slice is a second, which has a million instants, and a day has 86,400 of those slices.
 
 For example, a slice with the steps ``1 1 0 0 2 1 1 2`` in time order is thinned to ``1 0 2 1 2``.
 A chain that started in an earlier slice takes the first 1 and 2; one that starts here, the rest.
@@ -20,14 +21,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SLICE_MICROS = 5 * 60 * 1_000_000
+from footfall.functions.dates import MICROS_PER_DAY
+
+SECOND_MICROS = 1_000_000
+SLICE_MICROS = 5 * 60 * SECOND_MICROS
 
 _NO_MARKS = "CAST(array() AS ARRAY<BIGINT>)"
 
 
-def time_slice() -> Column:
+def time_slice(micros: int = SLICE_MICROS) -> Column:
     """The start of the ``slice`` that holds a row's ``time``."""
-    return F.expr(f"time - pmod(time, {SLICE_MICROS}) AS slice")
+    return F.expr(f"time - pmod(time, {micros}) AS slice")
 
 
 class MarkArrays:
@@ -129,6 +133,10 @@ class RouteArrays(MarkArrays):
         return f"get(filter(marks, mark -> {self.step('mark')} = wanted AND {in_time}), 0)"
 
 
+def _second() -> Column:
+    return time_slice(SECOND_MICROS).alias("time")
+
+
 def _triangle(steps: int) -> int:
     return steps * (steps + 1) // 2
 
@@ -142,11 +150,13 @@ def first_chains(marks: DataFrame, keys: Sequence[str], step_count: int) -> Data
     arrays = MarkArrays(step_count)
     carried = [name for name in marks.columns if name not in (*keys, "step", "time")]
     start = F.when(F.col("step") == 0, F.struct("time", *carried))
+    slices = marks.groupBy(*keys, _second()).agg(arrays.of_slice(), F.min(start).alias("start"))
+    merged = (arrays.of_key(), F.min("start").alias("start"))
+    if "date" not in keys:
+        slices = slices.groupBy(*keys, time_slice(MICROS_PER_DAY)).agg(*merged)
     return (
-        marks.groupBy(*keys, time_slice())
-        .agg(arrays.of_slice(), F.min(start).alias("start"))
-        .groupBy(*keys)
-        .agg(arrays.of_key(), F.min("start").alias("start"))
+        slices.groupBy(*keys)
+        .agg(*merged)
         .where(arrays.has_start())
         .select(*keys, arrays.first_chain().alias("times"), *(f"start.{name}" for name in carried))
     )
@@ -159,15 +169,15 @@ def all_chains(marks: DataFrame, keys: Sequence[str], step_count: int) -> DataFr
     slice. With that attached, every slice follows its own chains apart from the others.
     """
     arrays = MarkArrays(step_count)
-    slices = marks.groupBy(*keys, time_slice()).agg(arrays.of_slice())
+    seconds = marks.groupBy(*keys, _second()).agg(arrays.of_slice()).select("*", time_slice())
+    slices = seconds.groupBy(*keys, "slice").agg(arrays.of_key())
 
     def unpacked(rows: DataFrame, packed: Column) -> DataFrame:
         return rows.withColumn("mark", F.explode(packed)).selectExpr(
             *keys, "slice", f"{arrays.step('mark')} AS step", f"{arrays.time('mark')} AS time"
         )
 
-    with_start = slices.where(arrays.has_start())
-    slice_ends = with_start.selectExpr(
+    slice_ends = slices.where(arrays.has_start()).selectExpr(
         *keys,
         "slice",
         "-1 AS step",
@@ -176,7 +186,7 @@ def all_chains(marks: DataFrame, keys: Sequence[str], step_count: int) -> DataFr
     )
     outline = slice_ends.unionByName(unpacked(slices, arrays.thinned()), allowMissingColumns=True)
     continued = _look_ahead(outline, keys, step_count).where("step = -1")
-    detail = continued.unionByName(unpacked(with_start, F.col("marks")), allowMissingColumns=True)
+    detail = continued.unionByName(unpacked(seconds, F.col("marks")), allowMissingColumns=True)
     followed = _look_ahead(detail, [*keys, "slice"], step_count)
     return followed.where("step = 0").select(*keys, _chain_from(0).alias("times"))
 

@@ -12,17 +12,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.arrays import count_up_to
 from footfall.functions.dates import micros_into_day
 from footfall.functions.stats import hash_fraction
 from footfall.operators.events import attributable
 from footfall.operators.exposure import PARTICIPATION_EVENT
 from footfall.operators.matching import time_slice
+from footfall.plans.bounded import is_small
 from footfall.plans.joins import salted_join
 from footfall.plans.lineage import materialize
 
-# About the most rows that one slice may hold, and how many of them a sample has to show.
-MAX_SLICE_ROWS = 1_000_000
-_SAMPLED_PER_FULL_SLICE = 50
+# The average size of the pieces that a crowded slice is cut into, and the fewest worth making.
+PIECE_ROWS = 50_000
+_MIN_CUTS = 3
 
 
 def session_actions(events: DataFrame) -> DataFrame:
@@ -44,21 +46,25 @@ def session_timelines(events: DataFrame) -> DataFrame:
 
 
 def with_slices(
-    timelines: DataFrame, keys: Sequence[str], max_rows: int = MAX_SLICE_ROWS
+    timelines: DataFrame, keys: Sequence[str], piece_rows: int = PIECE_ROWS
 ) -> DataFrame:
-    """Add ``slice``, which rises along each timeline and holds about ``max_rows`` events at most.
+    """Add ``slice``, which rises along each timeline and holds a few times ``piece_rows`` at most.
 
-    Slices are cut by time unless a sample shows one to be too large, as under a frozen clock.
-    Then the rows are sorted across the cluster and cut by their position, which costs more.
+    Slices are cut by time, and crowded ones, as under a frozen clock, also at the one event in
+    ``piece_rows`` that a hash of its id picks. Only those cuts are stored and joined back.
     """
-    by_time = timelines.select("*", time_slice())
-    sample = by_time.where(hash_fraction("event_id", "slices") < _SAMPLED_PER_FULL_SLICE / max_rows)
-    sizes = sample.groupBy(*keys, "slice").agg(F.count_distinct("event_id").alias("sampled"))
-    if sizes.where(F.col("sampled") >= _SAMPLED_PER_FULL_SLICE).isEmpty():
-        return by_time
-    in_order = timelines.distinct().orderBy(*keys, "time", "event_id")
-    position = F.expr(f"monotonically_increasing_id() div {max_rows}")
-    return materialize(in_order.withColumn("slice", position), "slices")
+    by_time, by_slice = timelines.select("*", time_slice()), [*keys, "slice"]
+    cuts = (
+        by_time.where(hash_fraction("event_id", "slices") < 1 / piece_rows)
+        .groupBy(by_slice)
+        .agg(F.sort_array(F.collect_set(F.struct("time", "event_id"))).alias("cuts"))
+    )
+    cuts = materialize(cuts.where(F.size("cuts") >= _MIN_CUTS), "cuts")
+    traffic = cuts.select(*by_slice, F.explode("cuts"))
+    cuts = F.broadcast(cuts) if is_small(traffic) else cuts
+    marked = salted_join(by_time, cuts, by_slice, "left", spread_by=["event_id"], traffic=traffic)
+    piece = count_up_to(F.col("cuts"), F.struct("time", "event_id"))
+    return marked.withColumn("slice", F.struct("slice", piece.alias("piece"))).drop("cuts")
 
 
 def ordered_labels(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -72,7 +78,8 @@ def through_first(timelines: DataFrame, keys: Sequence[str], goal: Column) -> Da
     position = F.struct("time", "event_id")
     goals = timelines.where(goal).groupBy(*keys).agg(F.min(position).alias("goal_at"))
     ahead = F.col("goal_at").isNull() | (position <= F.col("goal_at"))
-    return salted_join(timelines, goals, list(keys), "left").where(ahead).drop("goal_at")
+    with_goals = salted_join(timelines, goals, list(keys), "left", spread_by=["event_id"])
+    return with_goals.where(ahead).drop("goal_at")
 
 
 def neighbour_counts(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,7 +1,11 @@
 """Sliced timelines must give what reading each timeline whole would give."""
 
+import os
 import random
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -101,6 +105,23 @@ def test_a_crowded_slice_passes_on_only_a_few_marks(spark):
     assert all(before > 10_000 and after <= 1 + 2 + 3 + 4 for before, after in sizes)
 
 
+CROWDED_TIMELINE = """
+from footfall import build_session
+from footfall.operators.matching import first_chains
+
+spark = build_session("local[2]", {"spark.sql.shuffle.partitions": "4"})
+marks = spark.range(0, 8_000_000, 1, 8).selectExpr("0 AS key", "int(id % 4) step", "id * 37 time")
+print(first_chains(marks, ["key"], 4).first().times)
+"""
+
+
+def test_millions_of_instants_within_five_minutes_fit_a_small_heap():
+    small_heap = os.environ | {"PYSPARK_SUBMIT_ARGS": "--driver-memory 512m pyspark-shell"}
+    command, root = [sys.executable, "-c", CROWDED_TIMELINE], Path(__file__).parents[1]
+    printed = subprocess.check_output(command, cwd=root, env=small_heap, text=True, timeout=600)
+    assert "[0, 37, 74, 111]" in printed
+
+
 @pytest.mark.parametrize("frozen_rows", [0, 5000])
 def test_neighbours_are_found_across_slices_of_bounded_size(spark, frozen_rows):
     marks = random_marks(3) + [(7, n * n % 11 % 3, 0) for n in range(frozen_rows)]
@@ -111,6 +132,6 @@ def test_neighbours_are_found_across_slices_of_bounded_size(spark, frozen_rows):
         expected.update(zip(labels, labels[1:], labels[2:]))
 
     table = small_table(spark, rows + rows[::9], "key int, time bigint, event_id int, label string")
-    sliced = with_slices(table, ["key"], max_rows=500)
+    sliced = with_slices(table, ["key"], piece_rows=50)
     assert ordered_labels(sliced, ["key"]).where("size(labels) > 500").isEmpty()
     assert_same_rows(neighbour_counts(sliced, ["key"]), [(*key, n) for key, n in expected.items()])
