@@ -5,19 +5,20 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import re
+import textwrap
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import chain
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from footfall.functions.text import condition
 from footfall.operators.events import Step, as_steps, attributable, dated_between, in_window
 from footfall.operators.funnels import UNIT, mark_events
-from footfall.operators.matching import RouteArrays, time_slice
+from footfall.operators.matching import SECOND_MICROS, RouteArrays, time_slice
 from footfall.plans.bounded import collect_bounded, small_table
 from footfall.plans.lineage import materialize
 
@@ -27,9 +28,11 @@ logger = logging.getLogger(__name__)
 MAX_DEFINITIONS = 10_000
 
 _STEP_SCHEMA = "funnel_name string, step_no int, event_name string"
-# The errors that a value causes: failed casts and the like, and assertions. The message is searched
-# because Spark wraps the errors of stages that fail together.
-_DATA_ERROR = re.compile(r"SQLSTATE: (22|P0)")
+# Failures that no predicate is to blame for: the SQLSTATE classes of connections, resources, the
+# system and data sources, and the names of those that come without a SQLSTATE.
+_OUTAGE_STATES = {"08", "53", "57", "58", "HY", "KD"}
+_OUTAGE_NAMES = re.compile("IOException|FileNotFound|FetchFailed|ExecutorLost|OutOfMemory|cancel")
+_JOB_ERRORS = (PySparkException, Py4JJavaError)
 
 
 @dataclass(frozen=True)
@@ -94,8 +97,8 @@ class FunnelSet:
 
     def timelines(self, events: DataFrame) -> DataFrame:
         """One row per device, session and date, with the ``marks`` that any funnel can use."""
-        slices = self.marks(events).groupBy(*UNIT, time_slice()).agg(self._arrays.of_slice())
-        return slices.groupBy(*UNIT).agg(self._arrays.of_key())
+        seconds = self.marks(events).groupBy(*UNIT, time_slice(SECOND_MICROS))
+        return seconds.agg(self._arrays.of_slice()).groupBy(*UNIT).agg(self._arrays.of_key())
 
     def with_routes(self, rows: DataFrame) -> DataFrame:
         """Add the ``route`` of each row's ``funnel``, keeping rows whose ``date`` it covers."""
@@ -127,10 +130,12 @@ def run_saved_funnels(events: DataFrame, specs: DataFrame) -> BatchResult:
     for spec in collect_bounded(specs, MAX_DEFINITIONS):
         try:
             funnels.append(_read_spec(spec, events))
-        except (ValueError, AnalysisException) as error:
-            rejected[spec.funnel_name] = _first_line(error)
+        except (ValueError, *_JOB_ERRORS) as error:
+            if _is_outage(error):
+                raise
+            rejected[spec.funnel_name] = _reason(error)
 
-    report = _run_apart_on_error(events, funnels, rejected)
+    report = _run_without_faulty(events, funnels, rejected)
     for name, reason in rejected.items():
         logger.warning("Rejected the saved funnel %r: %s", name, reason)
     return BatchResult(report, rejected)
@@ -145,20 +150,38 @@ def _read_spec(spec: Row, events: DataFrame) -> SavedFunnel:
     return SavedFunnel(spec.funnel_name, steps, spec.start_date, spec.end_date)
 
 
-def _run_apart_on_error(
+def _run_without_faulty(
     events: DataFrame, funnels: Sequence[SavedFunnel], rejected: dict[str, str]
 ) -> DataFrame:
-    """Run the funnels together. If a value breaks the run, halve them to find whose it was."""
+    """Run the funnels together. If that fails, find whose predicates did it and run the rest."""
     try:
         return materialize(step_totals(events, funnels), "saved-funnels")
-    except (PySparkException, Py4JJavaError) as error:
-        if not _DATA_ERROR.search(str(error)):
+    except _JOB_ERRORS as error:
+        if _is_outage(error) or not (faulty := _faulty_predicates(events, funnels)):
             raise
-        if len(funnels) == 1:
-            rejected[funnels[0].name] = _first_line(error)
-            return step_totals(events, [])
-    first, second = (_run_apart_on_error(events, funnels[n::2], rejected) for n in (0, 1))
-    return first.union(second)
+    rejected.update(faulty)
+    return _run_without_faulty(events, [f for f in funnels if f.name not in faulty], rejected)
+
+
+def _faulty_predicates(events: DataFrame, funnels: Sequence[SavedFunnel]) -> dict[str, str]:
+    """The error of each funnel that fails on its own, found by halving scans that only filter."""
+    suspects = [funnel for funnel in funnels if any(step.where for step in funnel.steps)]
+    try:
+        if suspects:
+            FunnelSet(suspects).marks(events).count()
+        return {}
+    except _JOB_ERRORS as error:
+        if _is_outage(error):
+            raise
+        if len(suspects) == 1:
+            return {suspects[0].name: _reason(error)}
+    return _faulty_predicates(events, suspects[::2]) | _faulty_predicates(events, suspects[1::2])
+
+
+def _is_outage(error: Exception) -> bool:
+    # The message is searched because Spark wraps the errors of stages that fail together.
+    states = set(re.findall(r"SQLSTATE: (\w\w)", str(error)))
+    return bool(states & _OUTAGE_STATES if states else _OUTAGE_NAMES.search(str(error)))
 
 
 def step_totals(events: DataFrame, funnels: Sequence[SavedFunnel]) -> DataFrame:
@@ -191,5 +214,6 @@ def _totals(events: DataFrame, funnels: Sequence[SavedFunnel], ordered: bool) ->
     )
 
 
-def _first_line(error: Exception) -> str:
-    return str(error).strip().splitlines()[0]
+def _reason(error: Exception) -> str:
+    cause = error.java_exception if isinstance(error, Py4JJavaError) else error
+    return textwrap.shorten(str(cause).partition("SQLSTATE")[0], 500)

@@ -60,10 +60,13 @@ def test_report_matches_running_each_funnel_by_hand(spark, data_dir):
         "1 / 0 > 1",
         "assert_true(origin = 'push') IS NULL",
         "origin RLIKE '('",
+        "date_format(ts, 'YYYY') = '2024'",
+        "map_from_entries(experiments)['exp_toolbar'] = 'control'",
     ],
 )
 def test_a_broken_predicate_rejects_only_its_funnel(spark, caplog, predicate):
-    rows = [event(name, "d", "2024-01-01 10:00", origin="home") for name in ("view", "click")]
+    columns = {"origin": "home", "experiments": [{"name": "exp_toolbar", "variant": "control"}] * 2}
+    rows = [event(name, "d", "2024-01-01 10:00", **columns) for name in ("view", "click")]
     specs = rows_for(
         "funnel_specs",
         ("broken", [("view", predicate), ("click", None)], None, None),
@@ -71,7 +74,7 @@ def test_a_broken_predicate_rejects_only_its_funnel(spark, caplog, predicate):
     )
     result = run_saved_funnels(frame(spark, EVENT_LOG, rows), frame(spark, FUNNEL_SPECS, specs))
     assert_same_rows(result.report, [("sound", 1, "view", 1), ("sound", 2, "click", 1)])
-    assert list(result.rejected) == ["broken"]
+    assert list(result.rejected) == ["broken"] and result.rejected["broken"]
     assert "Rejected the saved funnel 'broken'" in caplog.text
 
 
@@ -88,6 +91,27 @@ def test_a_value_that_breaks_a_task_rejects_only_its_funnel(spark, awkward_dir):
     assert {row.funnel_name for row in result.report.collect()} == {"sound"}
 
 
+def test_faulty_predicates_on_stored_events_leave_the_other_rows_unchanged(spark, sample_dir):
+    predicates = {
+        "year": "date_format(ts, 'YYYY') = '2024'",
+        "tags": "map_from_entries(experiments)['exp_toolbar'] = 'control'",
+    }
+    faulty = [(n, [("app_open", p), ("search", None)], None, None) for n, p in predicates.items()]
+    events, sound = EVENT_LOG.read(spark, sample_dir), FUNNEL_SPECS.read(spark, sample_dir)
+    specs = sound.union(frame(spark, FUNNEL_SPECS, rows_for("funnel_specs", *faulty)))
+    result = run_saved_funnels(events, specs)
+    assert "YYYY" in result.rejected["year"] and "DUPLICATED_MAP_KEY" in result.rejected["tags"]
+    assert_same_rows(result.report, run_saved_funnels(events, sound).report)
+
+
+def test_an_unreadable_file_fails_the_job_and_blames_no_funnel(spark, tmp_path):
+    # The file is corrupt on purpose.
+    (tmp_path / "event_log.parquet").write_text("not Parquet")
+    specs = rows_for("funnel_specs", ("sound", [("view", "origin = 'home'")], None, None))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        run_saved_funnels(EVENT_LOG.read(spark, str(tmp_path)), frame(spark, FUNNEL_SPECS, specs))
+
+
 def test_invalid_experiments_are_named_with_a_reason(spark, awkward_dir):
     events, specs = EVENT_LOG.read(spark, awkward_dir), EXPERIMENT_SPECS.read(spark, awkward_dir)
     rejected = run_registered_experiments(events, specs).rejected
