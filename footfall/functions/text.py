@@ -20,6 +20,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def string_literal(value: str) -> str:
-    """Any text as a SQL constant. Hexadecimal needs no escaping under any parser setting."""
-    return f"string(X'{value.encode().hex()}')"
+def is_json(column: str) -> str:
+    """SQL for whether a text is exactly one well-formed JSON value.
+
+    Spark's JSON functions accept single quotes and ignore whatever follows the first value. So the
+    text is parsed strictly, in an array where its own checksum has to come out right after it.
+    """
+    wrapped = f"""'[' || {column} || ',"' || md5({column}) || '"]'"""
+    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    return f"get(from_json({wrapped}, 'array<string>', {strict}), 1) = md5({column})"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.text import is_json
 from footfall.operators import installs
 from footfall.operators.events import Step, in_window, select_events
 from footfall.operators.identity import identity_groups
@@ -13,9 +14,10 @@ from footfall.sources.tables import EVENT_LOG
 
 MOBILE_CROPPING = Step(
     "tool_apply",
-    """lower(platform) IN ('android', 'ios')
-       AND origin != 'push'
-       AND get_json_object(props, '$.tool') IN ('crop', 'cutout')""",
+    f"""lower(platform) IN ('android', 'ios')
+        AND origin != 'push'
+        AND get_json_object(props, '$.tool') IN ('crop', 'cutout')
+        AND {is_json("props")}""",
 )
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from footfall import Step, select_events
 from footfall.functions.dates import as_date, epoch_micros, from_epoch_micros
 from footfall.operators.events import tally_events
+from footfall.reports.events import event_filter
 from footfall.sources.tables import EVENT_LOG
-from tests.builders import event, frame
-from tests.compare import assert_same_rows
+from tests.builders import event, frame, write_tables
+from tests.compare import assert_same_rows, executed_plan
 
 
 @pytest.fixture
@@ -40,6 +41,21 @@ def test_select_events(events, action, start, end, devices):
     assert [row.device_id for row in select_events(events, action, start, end).collect()] == devices
 
 
+def test_only_well_formed_json_objects_pass_the_filter(spark, with_settings, tmp_path):
+    sound = ['{"tool":"crop"}', ' {"n": [1, {"a": null}], "tool": "cr\\u006fp"}\n']
+    # Broken on purpose.
+    endings = [" junk", '{"too', ",", "]", ',"x"]', ',{"tool":"crop"}']
+    broken = ["{'tool':'crop'}", '{"tool":"crop"', '[{"tool":"crop"}]', '{"tool":"crop","n":NaN}']
+    texts = [*sound, *broken, *(sound[0] + ending for ending in endings), "", None]
+    common = {"platform": "iOS", "origin": "home"}
+    rows = [event("tool_apply", "d", "2024-01-01", props=text, **common) for text in texts]
+    found = event_filter(spark, write_tables(tmp_path, event_log=rows))
+    assert [row.props for row in found.select("props").collect()] == sound
+    with with_settings({"spark.sql.maxMetadataStringLength": "1000"}):
+        pushed = executed_plan(found).partition("PushedFilters")[2]
+    assert "EqualTo(event_name,tool_apply)" in pushed and "LessThan(ts" in pushed
+
+
 def test_an_unfinished_predicate_is_refused(events):
     with pytest.raises(ParseException):
         select_events(events, Step("view", "origin = 'home' AND"))
