@@ -17,7 +17,7 @@ from footfall.functions.dates import DateLike, as_date, date_literal, days_befor
 from footfall.operators.calendar import calendar, spread_over_days, typed_ranges
 from footfall.operators.events import in_window, tally_events
 from footfall.operators.retention import device_dates
-from footfall.plans.joins import lookup_join
+from footfall.plans.joins import salted_join
 
 
 def _with_neighbours(histories: DataFrame, *keys: str) -> DataFrame:
@@ -122,7 +122,7 @@ def range_activity(events: DataFrame, requests: DataFrame) -> DataFrame:
         .select(*range_key, *(F.sum(n).over(up_to_end).alias(n) for n in ("events", "devices")))
         .where("to_day IS NOT NULL")
     )
-    answered = lookup_join(ranges, answers, range_key, "left").fillna(0, ["events", "devices"])
+    answered = salted_join(ranges, answers, range_key, "left").fillna(0, ["events", "devices"])
     return answered.select(*requests.columns, "events", "devices")
 
 
@@ -132,7 +132,7 @@ def _days_under_starts(asked: DataFrame, volumes: DataFrame) -> DataFrame:
         F.collect_list(F.struct("date", "events")).alias("days")
     )
     starts = asked.groupBy("event_name", "from_day").agg(F.max("to_day").alias("furthest"))
-    return lookup_join(starts, series, ["event_name"]).selectExpr(
+    return salted_join(starts, series, ["event_name"], spread_by=["from_day"]).selectExpr(
         "event_name",
         "from_day",
         "inline(filter(days, day -> day.date >= from_day AND day.date <= furthest))",

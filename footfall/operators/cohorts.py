@@ -20,7 +20,6 @@ from footfall.operators.exposure import assignments, event_sightings
 from footfall.operators.funnels import funnel_units
 from footfall.operators.installs import first_installs, with_latest_install
 from footfall.operators.retention import LOOKBACK_DAYS, cohort_histories, device_dates, joining_from
-from footfall.plans.joins import lookup_join
 
 _PERIOD_DAYS = {"day": 1, "week": 7}
 
@@ -201,9 +200,11 @@ def cohort_revenue(
         select_events(events, purchase, start, end)
         .select("event_id", "device_id", F.to_date("ts").alias("date"), "price_cents")
         .distinct()
+        .groupBy("device_id", "date")
+        .agg(F.sum("price_cents").alias("price_cents"))
     )
     takings = (
-        lookup_join(purchases, devices, ["device_id"])
+        purchases.join(devices, "device_id")
         .where("date >= installed")
         .withColumn("week_offset", whole_weeks("installed", "date"))
         .select("cohort_start", "week_offset", "price_cents")

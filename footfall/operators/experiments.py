@@ -21,6 +21,7 @@ from footfall.operators.funnels import (
     join_for_flags,
     sum_steps,
 )
+from footfall.operators.installs import install_dates
 from footfall.plans.joins import plain_join
 
 
@@ -45,20 +46,26 @@ def experiment_flags(
     decide. A funnel of one step lists each event under every variant that applies.
     """
     events = attributable(in_window(events, start, end))
-    flags = funnel_flags(
-        events, steps, start, end, grain=grain, installs=installs, attributes=attributes
-    )
-    variants = _variants(events, experiment, steps, dated)
+    flags = funnel_flags(events, steps, start, end, grain=grain, attributes=attributes)
+    devices = _variants(events, experiment, steps, dated).select("device_id", "variant", "exp_date")
     columns = [quoted(name) for name in flags.columns]
+    if installs is not None:
+        # With a device's install dates beside its variant, one join of the units serves for both.
+        days = install_dates(in_window(installs, start, end))
+        days = days.groupBy("device_id").agg(F.collect_set("install_date").alias("install_dates"))
+        devices = devices.join(days, "device_id", "left")
+        columns.insert(-len(steps), "IF(array_contains(install_dates, date), 'new', 'old') new_old")
     columns.insert(-len(steps), "variant")
-    return after_exposure(flags, variants, join_for_flags(steps)).select(*columns)
+    join = join_for_flags(events, steps, grain)
+    exposed = join(flags.drop("variant"), devices, ["device_id"], "inner")
+    return exposed.where("exp_date <= date").selectExpr(*columns)
 
 
 def _variants(
     events: DataFrame, experiment: Experiment, steps: Sequence[StepLike], dated: bool
 ) -> DataFrame:
     """Each device's ``variant``, and the ``exp_date`` from which its units count under it."""
-    check_labels(steps, ["variant", "exp_date"])
+    check_labels(steps, ["variant", "exp_date", "install_dates"])
     sighted = sightings(events, experiment.for_funnel(steps))
     if not dated:
         sighted = sighted.withColumn("ts", date_literal(dt.date.min))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from footfall.functions.text import condition, quoted
 from footfall.operators.events import StepLike, as_steps, in_window
 from footfall.operators.installs import tag_new_old
 from footfall.operators.matching import first_chains
-from footfall.plans.joins import Join, lookup_join, plain_join, salted_join
+from footfall.plans.joins import Join, plain_join, salted_join
 
 UNIT = ("device_id", "session_id", "date")
 ENTRY_ATTRIBUTES = ("platform", "country_code")
@@ -102,9 +103,16 @@ def check_labels(steps: Sequence[StepLike], other_columns: Iterable[str]) -> Non
         taken.add(step.name.lower())
 
 
-def join_for_flags(steps: Sequence[StepLike]) -> Join:
-    """How to look up devices for a funnel's flags, which with one step are raw events."""
-    return salted_join if len(steps) == 1 else lookup_join
+def join_for_flags(events: DataFrame, steps: Sequence[StepLike], grain: str) -> Join:
+    """How to look up devices for a funnel's flags, which with one step are raw events.
+
+    Hot devices are found among the entry events, so that the sessions are matched only once.
+    """
+    if len(steps) == 1:
+        return salted_join
+    if grain == "device":
+        return plain_join
+    return partial(salted_join, spread_by=UNIT, traffic=step_marks(events, steps[:1]))
 
 
 def funnel_flags(
@@ -130,7 +138,8 @@ def funnel_flags(
     columns = ["device_id", "session_id", *attributes, "date"]
     check_labels(steps, [*columns, "new_old"])
 
-    marks = step_marks(in_window(events, start, end), steps, attributes)
+    events = in_window(events, start, end)
+    marks = step_marks(events, steps, attributes)
     if len(steps) == 1:
         units = marks.withColumn("depth", F.expr("int(device_id IS NOT NULL)"))
     else:
@@ -138,7 +147,8 @@ def funnel_flags(
         if grain == "device":
             units = _first_session_of_day(units, attributes)
     if installs is not None:
-        units = tag_new_old(units, in_window(installs, start, end), join_for_flags(steps))
+        join = join_for_flags(events, steps, grain)
+        units = tag_new_old(units, in_window(installs, start, end), join)
         columns.append("new_old")
     return units.select(*columns, *step_flags(steps))
 

@@ -7,8 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.plans.joins import lookup_join
-
 
 def exact_percentiles(
     rows: DataFrame,
@@ -50,7 +48,7 @@ def exact_percentiles(
         F.expr(f"min(IF(rank >= {rank}, value, NULL))").alias(name) for name, rank in ranks.items()
     ]
     return (
-        lookup_join(counts, wanted, ["key", "bucket"])
+        counts.join(wanted, ["key", "bucket"])
         .withColumn("rank", F.col("below") + F.sum("n").over(in_bucket))
         .groupBy("key", "count", "total")
         .agg(*percentiles)

@@ -15,9 +15,10 @@ from footfall.operators.exposure import (
     all_sightings,
     first_exposures,
 )
+from footfall.operators.funnels import UNIT
 from footfall.operators.saved_funnels import MAX_DEFINITIONS, BatchResult, FunnelSet, SavedFunnel
 from footfall.plans.bounded import collect_bounded, small_table
-from footfall.plans.joins import lookup_join
+from footfall.plans.joins import salted_join
 
 logger = logging.getLogger(__name__)
 
@@ -30,7 +31,7 @@ _REPORT_SCHEMA = "experiment_id string, variant string, step_no int, units bigin
 
 
 def run_registered_experiments(events: DataFrame, specs: DataFrame) -> BatchResult:
-    """``units`` and ``rate`` per experiment, variant and step, in two scans for all of them.
+    """``units`` and ``rate`` per experiment, variant and step, from scans that all of them share.
 
     Each experiment has its own exposure mode, steps and window. One with an unknown mode, an
     unnamed step or fewer than two steps is logged and left out.
@@ -62,8 +63,9 @@ def run_registered_experiments(events: DataFrame, specs: DataFrame) -> BatchResu
         .groupBy("device_id")
         .agg(F.collect_list(F.struct("funnel", "variant", "exp_date")).alias("exposures"))
     )
+    sessions, traffic = together.timelines(events), together.marks(events)
     units = together.with_depths(
-        lookup_join(together.timelines(events), exposed, ["device_id"])
+        salted_join(sessions, exposed, ["device_id"], spread_by=UNIT, traffic=traffic)
         .select("session_id", "date", "marks", F.inline("exposures"))
         .where("exp_date <= date")
     )

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import epoch_micros, to_micros
-from footfall.plans.joins import lookup_join
+from footfall.plans.joins import salted_join
 
 
 def gap_bucket(ts: str, gap: dt.timedelta) -> Column:
@@ -52,7 +52,7 @@ def not_followed(actions: DataFrame, follow_ups: DataFrame, within: dt.timedelta
 
     Such a follow-up is either the last one in the action's own bucket or the first in the next.
     """
-    width = to_micros(within)
+    width, keys = to_micros(within), ["device_id", "bucket"]
 
     def bucketed(rows: DataFrame) -> DataFrame:
         return rows.withColumns({"time": epoch_micros("ts"), "bucket": gap_bucket("ts", within)})
@@ -60,14 +60,14 @@ def not_followed(actions: DataFrame, follow_ups: DataFrame, within: dt.timedelta
     nearby = (
         bucketed(follow_ups)
         .selectExpr("device_id", "time", f"explode(array(bucket, bucket - {width})) AS bucket")
-        .groupBy("device_id", "bucket")
+        .groupBy(keys)
         .agg(
             F.expr(f"max(IF(time < bucket + {width}, time, NULL)) AS last_inside"),
             F.expr(f"min(IF(time < bucket + {width}, NULL, time)) AS first_beyond"),
         )
     )
     return (
-        lookup_join(bucketed(actions), nearby, ["device_id", "bucket"], "left")
+        salted_join(bucketed(actions), nearby, keys, "left", spread_by=actions.columns)
         .where(f"(last_inside >= time OR first_beyond <= time + {width}) IS NOT TRUE")
         .select(*actions.columns)
     )

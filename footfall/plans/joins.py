@@ -2,8 +2,8 @@
 
 Both take the arguments of ``DataFrame.join``: skewed ``rows``, a ``lookup`` with few rows per key,
 the key names, and an inner, left or semi join type. Where the rows can be aggregated to a few per
-key first, do that and join plainly instead. Neither hints at a broadcast, because lookups of
-devices grow with the data; Spark still broadcasts one that it measures to be small.
+key first, do that and join plainly. Neither depends on adaptive execution, and neither hints at a
+broadcast, because lookups grow with the data; Spark still broadcasts one that it finds small.
 """
 
 from __future__ import annotations
@@ -31,19 +31,6 @@ def plain_join(
     return rows.join(lookup, keys, how)
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner"
-) -> DataFrame:
-    """A join shaped so that adaptive execution can split its hot partitions over many tasks.
-
-    Spark does that only if both sides come straight from a shuffle. A lookup that was just
-    grouped by its keys does not: Spark reuses that partitioning and then leaves the hot key in
-    one task. Joining on the hash of the keys as well gives each side a shuffle of its own.
-    """
-    rows, lookup = _routed(rows, lookup, keys)
-    return rows.join(lookup, [_ROUTE, *keys], how).drop(_ROUTE)
-
-
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -55,8 +42,8 @@ def salted_join(
 ) -> DataFrame:
     """A join that deals the rows of every hot key over as many partitions as its share needs.
 
-    Only those keys' lookup rows are copied. Rows are dealt by the columns ``spread_by``, or else
-    by their input partition; either way a retried task sends them where it did before.
+    Only those keys' lookup rows are copied. Rows are dealt by their input partition and the
+    columns ``spread_by``, so a retried task sends them where it did before.
 
     The keys are counted right away, in a pass over the key columns. Where ``rows`` are costly to
     compute, ``traffic`` names a cheaper table in which the keys have about the same shares.
@@ -64,7 +51,7 @@ def salted_join(
     # Equal values of different types hash differently, so all sides use the types of the rows.
     route = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     ways = _ways(rows if traffic is None else traffic, route)
-    salt = F.pmod(F.xxhash64(*spread_by) if spread_by else F.spark_partition_id(), ways)
+    salt = F.pmod(F.hash(F.lit(0), *spread_by).cast("long") + F.spark_partition_id(), ways)
     copies = lookup.withColumn(_ROUTE, F.explode(F.sequence(F.lit(0), ways - 1)))
     copies = copies.withColumn(_ROUTE, route.bitwiseXOR(F.col(_ROUTE)))
     dealt = rows.withColumn(_ROUTE, route.bitwiseXOR(salt))
@@ -88,8 +75,3 @@ def _ways(traffic: DataFrame, route: Column) -> Column:
     for pieces, routes in routes_by_ways.items():
         ways = F.when(route.isin(routes), pieces).otherwise(ways)
     return ways
-
-
-def _routed(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    return rows.withColumn(_ROUTE, key_hash), lookup.withColumn(_ROUTE, key_hash)

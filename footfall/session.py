@@ -8,9 +8,13 @@ from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Hot keys in joins are split at run time.
+    # Hot keys are salted; adaptive execution evens out whatever skew remains.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions, Spark otherwise reports a skewed block as being of average size.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Iterative jobs come back to more pieces of generated code than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -6,9 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from footfall import Experiment, experiment_flags
+from footfall import Experiment, experiment_flags, funnel_flags
 from footfall.plans.bounded import TooManyRows, collect_bounded
-from footfall.plans.joins import lookup_join, salted_join
+from footfall.plans.joins import salted_join
 from footfall.plans.lineage import work_dir
 from footfall.reports import standard_reports
 from tests.compare import executed_plan
@@ -19,11 +19,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.maxMetadataStringLength": "1000",
 }
-EAGER_TO_SPLIT = {
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
-}
+UNAIDED = {"spark.sql.adaptive.skewJoin.enabled": "false", "spark.sql.shuffle.partitions": "16"}
 
 
 @pytest.mark.parametrize(
@@ -67,34 +63,38 @@ def skewed(spark):
     return rows, spark.range(0, 90_000, 2).groupBy(F.expr("int(id) AS key")).count()
 
 
-def test_adaptive_execution_can_split_a_hot_key(skewed, with_settings):
-    with with_settings(AS_IF_LARGE | EAGER_TO_SPLIT):
-        assert "skew=true" in executed_plan(lookup_join(*skewed, ["key"], "left"))
+def largest_share(rows):
+    """The share of all rows that the fullest partition holds."""
+    sizes = [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
 
 
-def test_both_joins_of_an_experiment_split_a_hot_device(spark, with_settings):
-    events = spark.range(0, 90_000, 1, 16).selectExpr(
+@pytest.mark.parametrize("experiment", [None, Experiment("exp")])
+def test_flags_stay_balanced_with_a_third_of_rows_on_one_device(spark, with_settings, experiment):
+    events = spark.range(0, 30_000, 1, 4).selectExpr(
         "explode(array('experiment_participate', 'view')) AS event_name",
-        "IF(id % 3 = 0, string(id), 'shared') AS device_id",
+        "IF(id % 3 = 0, 'shared', string(id)) AS device_id",
         "md5(string(id)) AS session_id",
         "TIMESTAMP_NTZ '2024-01-01 10:00:00' AS ts",
         "'exp' AS experiment_id",
         "'A' AS variant",
     )
     options = {"installs": events.select("device_id", "ts"), "attributes": []}
-    with with_settings(AS_IF_LARGE | EAGER_TO_SPLIT):
-        flags = experiment_flags(events, Experiment("exp"), ["view", "buy"], **options)
-        assert executed_plan(flags).count("skew=true") == 2
+    with with_settings(AS_IF_LARGE | UNAIDED):
+        if experiment:
+            flags = experiment_flags(events, experiment, ["view", "buy"], **options)
+        else:
+            flags = funnel_flags(events, ["view", "buy"], **options)
+        assert largest_share(flags.where("new_old = 'new'")) < 2 / 16
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_salting_spreads_a_hot_key_and_changes_no_row(skewed, with_settings, how):
+@pytest.mark.parametrize(("how", "by", "limit"), [("inner", [], 0.25), ("left", ["id"], 0.125)])
+def test_salting_spreads_a_hot_key_and_changes_no_row(skewed, with_settings, how, by, limit):
     rows, lookup = skewed
-    with with_settings(AS_IF_LARGE | {"spark.sql.shuffle.partitions": "16"}):
-        salted = salted_join(rows, lookup, ["key"], how)
+    with with_settings(AS_IF_LARGE | UNAIDED):
+        salted = salted_join(rows, lookup, ["key"], how, spread_by=by)
         assert sorted(salted.collect()) == sorted(rows.join(lookup, "key", how).collect())
-        sizes = [n for _, n in salted.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) < 0.25 * sum(sizes)
+        assert largest_share(salted) < limit
 
 
 def test_a_table_that_should_be_small_is_never_cut_short(spark):
