@@ -48,14 +48,29 @@ def salted_join(
     The keys are counted right away, in a pass over the key columns. Where ``rows`` are costly to
     compute, ``traffic`` names a cheaper table in which the keys have about the same shares.
     """
+    return salted_lookup(rows, keys, spread_by=spread_by, traffic=traffic)(lookup, how)
+
+
+def salted_lookup(
+    rows: DataFrame,
+    keys: list[str],
+    *,
+    spread_by: Sequence[str] = (),
+    traffic: DataFrame | None = None,
+) -> Callable[[DataFrame, str], DataFrame]:
+    """:func:`salted_join` as a function of the lookup and join type, for rows joined repeatedly."""
     # Equal values of different types hash differently, so all sides use the types of the rows.
     route = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     ways = _ways(rows if traffic is None else traffic, route)
     salt = F.pmod(F.hash(F.lit(0), *spread_by).cast("long") + F.spark_partition_id(), ways)
-    copies = lookup.withColumn(_ROUTE, F.explode(F.sequence(F.lit(0), ways - 1)))
-    copies = copies.withColumn(_ROUTE, route.bitwiseXOR(F.col(_ROUTE)))
     dealt = rows.withColumn(_ROUTE, route.bitwiseXOR(salt))
-    return dealt.join(copies, [_ROUTE, *keys], how).drop(_ROUTE)
+
+    def join(lookup: DataFrame, how: str) -> DataFrame:
+        copies = lookup.withColumn(_ROUTE, F.explode(F.sequence(F.lit(0), ways - 1)))
+        copies = copies.withColumn(_ROUTE, route.bitwiseXOR(F.col(_ROUTE)))
+        return dealt.join(copies, [_ROUTE, *keys], how).drop(_ROUTE)
+
+    return join
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
