@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.llm.corpus import uniform
-from footfall.plans.joins import salted_join, shuffle_partitions
+from footfall.plans.joins import salted_join, salted_lookup, shuffle_partitions
 from footfall.plans.lineage import materialize
 
 
@@ -30,18 +30,24 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, rounds: int =
     """
     if shards < 1:
         raise ValueError("need at least one shard")
-    ids = materialize(docs.select("doc_id").dropna().distinct(), "ids")
-    total = ids.count()
+    both_ways = "stack(2, a, b, b, a) AS (doc_id, neighbour)"
+    edges = materialize(links.toDF("a", "b").where("a != b").selectExpr(both_ways), "edges")
+    nodes = (
+        docs.selectExpr("doc_id", "doc_id IS NOT NULL AS known", "false AS linked")
+        .union(edges.selectExpr("doc_id", "false", "true"))
+        .groupBy("doc_id")
+        .agg(F.max("known").alias("known"), F.max("linked").alias("linked"))
+    )
+    nodes = materialize(nodes.where("known"), "nodes")
+    total = nodes.count()
     capacity = total // shards + (F.col("id") < total % shards).cast("long")
-    capacities = ids.sparkSession.range(shards).select("id", capacity).toDF("shard", "capacity")
+    capacities = docs.sparkSession.range(shards).select("id", capacity).toDF("shard", "capacity")
 
-    edges = _edges(links, ids)
-    linked = materialize(edges.select("doc_id").distinct(), "linked")
-    placed = _numbered(linked, 0).select("doc_id", (F.col("number") % shards).alias("shard"))
-    placed = _propagate(materialize(placed, "placed"), edges, capacities, rounds)
+    dealt = _numbered(nodes.where("linked"), 0).selectExpr("doc_id", f"number % {shards} AS shard")
+    placed = _propagate(materialize(dealt, "placed"), edges, capacities, rounds)
 
     seats = _free_seats(_rooms(placed, capacities), total, shards)
-    unlinked = _numbered(ids.join(linked, "doc_id", "left_anti"), 0).join(seats, "number")
+    unlinked = _numbered(nodes.where("NOT linked"), 0).join(seats, "number")
     everyone = materialize(placed.union(unlinked.select("doc_id", "shard")), "placed")
     return _numbered(everyone, -1, within=["shard"]).select(
         "doc_id", F.col("shard").cast("int"), F.col("number").alias("slot")
@@ -56,43 +62,35 @@ def group_links(docs: DataFrame, group: str) -> DataFrame:
     return linked.where("doc_id != first").select("doc_id", "first")
 
 
-def _edges(links: DataFrame, ids: DataFrame) -> DataFrame:
-    """The links between known documents, in both directions."""
-    known = links = materialize(links.toDF("a", "b").where("a != b"), "links")
-    for end, other in ("ab", "ba"):
-        known = salted_join(known, ids.toDF(end), [end], spread_by=[other], traffic=links)
-    return materialize(known.selectExpr("stack(2, a, b, b, a) AS (doc_id, neighbour)"), "edges")
-
-
 def _propagate(
     placed: DataFrame, edges: DataFrame, capacities: DataFrame, rounds: int
 ) -> DataFrame:
-    wishes, idle = materialize(_wishes(placed, edges), "wishes"), 0
+    look_up = salted_lookup(edges, ["neighbour"], spread_by=["doc_id"])
+    wishes, idle_turns = None, 0
     for turn in range(1, rounds + 1):
-        if idle == 2 or wishes.isEmpty():
-            break
+        if wishes is None:
+            located = look_up(placed.toDF("neighbour", "target"), "inner")
+            wishes = materialize(_wishes(placed, located), "wishes")
         # Moves towards lower ids and all others take turns, or two neighbours would just swap.
         active = wishes.where(F.col("to_lower_id") == (turn % 2 == 1))
-        queues = _numbered(active, turn, within=["shard", "target"], by=["change"])
-        quotas = _quotas(active, _rooms(placed, capacities))
-        queues = salted_join(
-            queues, quotas, ["shard", "target"], spread_by=["doc_id"], traffic=active
-        )
-        moves = materialize(queues.where("number < quota").select("doc_id", "target"), "moves")
-        idle = idle + 1 if moves.isEmpty() else 0
-        if not idle:
-            moved = placed.join(moves, "doc_id", "left").selectExpr("doc_id", "nvl(target, shard)")
-            placed = materialize(moved.toDF("doc_id", "shard"), "placed")
-            wishes = materialize(_wishes(placed, edges), "wishes")
+        quotas = materialize(_quotas(active, _rooms(placed, capacities)), "quotas")
+        if quotas.isEmpty():
+            if (idle_turns := idle_turns + 1) == 2:
+                break
+            continue
+        # Each queue counts up from minus its quota, the greatest gains first.
+        firsts = quotas.selectExpr("shard", "target", "-quota AS first")
+        queues = _numbered(active, turn, within=["shard", "target"], by=["change"], firsts=firsts)
+        moved = placed.join(queues.where("number < 0").select("doc_id", "target"), "doc_id", "left")
+        placed = materialize(moved.selectExpr("doc_id", "nvl(target, shard) AS shard"), "placed")
+        wishes, idle_turns = None, 0
     return placed
 
 
-def _wishes(placed: DataFrame, edges: DataFrame) -> DataFrame:
+def _wishes(placed: DataFrame, located: DataFrame) -> DataFrame:
     """Documents that would cut fewer links in a ``target`` shard, with the ``change`` in cuts."""
-    pulls = (
-        salted_join(edges, placed.toDF("neighbour", "target"), ["neighbour"], spread_by=["doc_id"])
-        .groupBy("doc_id", "target")
-        .agg(F.count("*").alias("links"), F.expr("max(neighbour < doc_id)").alias("to_lower_id"))
+    pulls = located.groupBy("doc_id", "target").agg(
+        F.count("*").alias("links"), F.expr("max(neighbour < doc_id)").alias("to_lower_id")
     )
     at_home = F.expr("sum(IF(target = shard, links, 0))").alias("at_home")
     best = F.expr("max(struct(links, xxhash64(doc_id, target), target, to_lower_id))").alias("best")
@@ -109,13 +107,14 @@ def _wishes(placed: DataFrame, edges: DataFrame) -> DataFrame:
 def _quotas(wishes: DataFrame, rooms: DataFrame) -> DataFrame:
     """How many may move between two shards: as many as come back, plus a part of the free room."""
     flows = wishes.groupBy("shard", "target").agg(F.count("*").alias("wanted"))
-    flows = flows.join(flows.toDF("target", "shard", "returning"), ["shard", "target"], "left")
-    swapped = F.least("wanted", F.coalesce("returning", F.lit(0)))
+    either_way = Window.partitionBy(F.least("shard", "target"), F.greatest("shard", "target"))
+    flows = flows.withColumn("returning", F.sum("wanted").over(either_way) - F.col("wanted"))
+    swapped = F.least("wanted", "returning")
     surplus = F.col("wanted") - swapped
     room_left = F.col("room") - _sum_before(surplus, Window.partitionBy("target").orderBy("shard"))
     quota = swapped + F.least(surplus, F.greatest(room_left, F.lit(0)))
     with_rooms = flows.join(rooms.toDF("target", "room"), "target")
-    return with_rooms.select("shard", "target", quota.alias("quota"))
+    return with_rooms.select("shard", "target", quota.alias("quota")).where("quota > 0")
 
 
 def _rooms(placed: DataFrame, capacities: DataFrame) -> DataFrame:
@@ -133,17 +132,23 @@ def _free_seats(rooms: DataFrame, total: int, shards: int) -> DataFrame:
 
 
 def _numbered(
-    rows: DataFrame, seed: int, within: Sequence[str] = (), by: Sequence[str] = ()
+    rows: DataFrame,
+    seed: int,
+    within: Sequence[str] = (),
+    by: Sequence[str] = (),
+    firsts: DataFrame | None = None,
 ) -> DataFrame:
     """Add a gapless ``number`` within groups, in the order of ``by`` and then of a hash of the id.
 
-    No task sorts a whole group. The hash range is cut into lots, and a window over the lots'
-    counts alone tells each lot where to start.
+    Groups count from 0, or from their ``first`` in ``firsts``. No task sorts a whole group: the
+    hash range is cut into lots, and a window over the lots' counts tells each where to start.
     """
     draw, lot = uniform(seed, "doc_id"), [*within, *by, "lot"]
     rows = rows.withColumn("lot", F.floor(draw * shuffle_partitions(rows.sparkSession)))
     before = _sum_before(F.col("count"), Window.partitionBy(*within).orderBy(*by, "lot"))
     starts = rows.groupBy(*lot).count().select(*lot, before.alias("before"))
+    if firsts is not None:
+        starts = starts.join(firsts, list(within)).selectExpr(*lot, "first + before AS before")
     in_lot = F.row_number().over(Window.partitionBy(*lot).orderBy(draw, "doc_id")) - 1
     numbered = rows.join(starts, lot).withColumn("number", F.col("before") + in_lot)
     return numbered.drop("lot", "before")
