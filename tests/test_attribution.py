@@ -1,8 +1,6 @@
 from collections import Counter, defaultdict
 from itertools import pairwise
 
-import pytest
-
 from footfall.models.attribution import removal_attribution
 from footfall.models.markov import hitting_chances
 from footfall.plans.bounded import small_table
