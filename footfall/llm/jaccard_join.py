@@ -25,6 +25,7 @@ from footfall.llm.shingles import shingles, word_hashes
 from footfall.llm.similarity import BLOCK_BYTES, Matcher, similar_texts
 
 _MAX_BANDS = 48
+_CHUNK_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -82,6 +83,7 @@ def jaccard_join(
         partial(_word_shingles, width=ngram),
         threshold,
         Banding.for_recall(threshold, tolerance, _MAX_BANDS),
+        _CHUNK_BYTES,
         BayesianPruning(threshold, tolerance),
     )
     linked = similar_texts(docs.toDF("place", "text"), matcher, block_bytes)

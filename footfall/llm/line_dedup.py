@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.corpus import WORD, identified, texts
-from footfall.llm.minhash import Banding
+from footfall.llm.minhash import BinnedBanding
 from footfall.llm.ragged import Ragged
 from footfall.llm.shingles import code_points, shingles
 from footfall.llm.similarity import BLOCK_BYTES, Matcher, similar_texts
 
 _MAX_BANDS = 24
+_CHUNK_BYTES = 1 << 16
 
 
 def dedup_lines(
@@ -29,7 +30,7 @@ def dedup_lines(
 
     Lines are linked if their sets of ``shingle_chars`` characters have a Jaccard similarity of
     ``threshold`` or more, ignoring case and white space at the ends; a shorter line is one
-    shingle. MinHash bands find the candidates and overlook at most a share ``miss`` of the links
+    shingle. MinHash bands find the candidates and overlook about a share ``miss`` of the links
     right at the threshold. Each candidate is verified exactly, and union-find joins the links
     into groups. Equal lines are always found.
 
@@ -41,13 +42,14 @@ def dedup_lines(
     docs = identified(texts(docs))
     lines = (
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-        .where(F.col("text").rlike(WORD))
+        .where((F.ascii("text") > ord(" ")) | F.col("text").rlike(WORD))
         .select(F.struct("doc_id", "line").alias("place"), "text")
     )
     matcher = Matcher(
         partial(_character_shingles, width=shingle_chars),
         threshold,
-        Banding.for_recall(threshold, miss, _MAX_BANDS),
+        BinnedBanding.for_recall(threshold, miss, _MAX_BANDS),
+        _CHUNK_BYTES,
     )
     repeats = (
         similar_texts(lines, matcher, block_bytes)
@@ -55,7 +57,7 @@ def dedup_lines(
         .groupBy("place.doc_id")
         .agg(F.sort_array(F.collect_list("place.line")).alias("removed_lines"))
     )
-    marked = docs.join(repeats, "doc_id", "left").selectExpr(
+    marked = docs.join(repeats.hint("shuffle_hash"), "doc_id", "left").selectExpr(
         "doc_id", r"split(text, '\n') AS lines", "nvl(removed_lines, array()) AS removed_lines"
     )
     kept = "array_except(sequence(0, size(lines) - 1), removed_lines)"

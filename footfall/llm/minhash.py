@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
@@ -12,8 +13,9 @@ from footfall.llm.shingles import GOLDEN, mix
 # The low bits of a band key say which band it is, and a set of bands fits in one long.
 BAND_MASK = 63
 
+_EMPTY = 0xFFFFFFFF
 _SHINGLES_IN_CACHE = 1 << 17
-_WORDS_PER_STEP = 1 << 19
+_WORDS_PER_STEP = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -63,6 +65,37 @@ class Banding:
         return (mix(keys).view(np.int64) & ~BAND_MASK) | np.arange(self.bands)
 
 
+class BinnedBanding(Banding):
+    """Banding over one-permutation signatures, which cost one step per shingle, not one per value.
+
+    Each hash falls into one bin, and a signature is the bins' minima (Li, Owen and Zhang, 2012).
+    An empty bin borrows from the first filled one in an order of its own (Shrivastava, 2017).
+    Values agree as often as in plain MinHash, but not quite independently of each other.
+    """
+
+    def signatures(self, sets: Ragged) -> np.ndarray:
+        bins = self.bands * self.rows
+        slots = ((sets.values >> 32) * bins >> 32).view(np.int64)
+        slots += np.repeat(bins * np.arange(len(sets)), sets.lengths)
+        own = np.full(bins * len(sets), _EMPTY, np.uint32)
+        np.minimum.at(own, slots, sets.values.astype(np.uint32) >> 1)
+        minima, empty = own.copy(), np.flatnonzero(own == _EMPTY)
+        columns = empty % bins
+        for offsets in _borrowing_offsets(bins):
+            if not len(empty):
+                break
+            minima[empty] = borrowed = own[empty + offsets[columns]]
+            unlucky = np.flatnonzero(borrowed == _EMPTY)
+            empty, columns = empty[unlucky], columns[unlucky]
+        return minima.reshape(-1, bins)
+
+
+@cache
+def _borrowing_offsets(bins: int) -> np.ndarray:
+    """Row t says how far from itself each bin looks on its t-th try."""
+    return np.argsort(mix(np.arange(bins * bins)).reshape(bins, bins), axis=0) - np.arange(bins)
+
+
 def jaccard(sets: Ragged, groups: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The exact similarity of pairs of rows, which may repeat values. Pairs lie within ``groups``.
 
@@ -82,18 +115,20 @@ def jaccard(sets: Ragged, groups: np.ndarray, left: np.ndarray, right: np.ndarra
 
 def _bitmaps(sets: Ragged, groups: np.ndarray) -> tuple[Ragged, np.ndarray]:
     """Each row's bitmap over the shared values of its group, and its number of distinct values."""
-    rows = sets.row_numbers()
-    order = np.lexsort((sets.values, groups[rows]))
-    order = order[run_offsets(sets.values[order], rows[order])[:-1]]
-    rows, values = rows[order], sets.values[order]
-    sizes = np.bincount(rows, minlength=len(sets))
+    # One sort of plain integers: the row in the low bits, under a hash of group and value.
+    rows, row_bits = sets.row_numbers(), len(sets).bit_length()
+    tagged = np.sort(((sets.values ^ mix(groups)[rows]) << row_bits).view(np.int64) | rows)
+    tagged = tagged[run_offsets(tagged)[:-1]]
+    holders = Ragged(tagged & (1 << row_bits) - 1, run_offsets(tagged >> row_bits))
+    sizes = np.bincount(holders.values, minlength=len(sets))
 
-    holders = Ragged(rows, run_offsets(values, groups[rows]))
     holders = holders.take(np.flatnonzero(holders.lengths > 1))
-    shared_in_group = np.bincount(groups[holders.values[holders.offsets[:-1]]], minlength=len(sets))
-    bits = np.repeat(ranges(0, shared_in_group), holders.lengths)
+    group = groups[holders.values[holders.offsets[:-1]]].astype(np.min_scalar_type(len(sets)))
+    shared_in_group, bits = np.bincount(group, minlength=len(sets)), np.empty(len(group), np.int64)
+    bits[np.argsort(group, kind="stable")] = ranges(0, shared_in_group)
+    bits = np.repeat(bits, holders.lengths)
     widths = (shared_in_group[groups] + 63) // 64
     bitmaps = Ragged.of_lengths(np.zeros(widths.sum(), np.uint64), widths)
-    words = bitmaps.offsets[holders.values] + bits // 64
-    np.add.at(bitmaps.values, words, np.uint64(1) << (bits % 64).astype(np.uint64))
+    words = bitmaps.offsets[holders.values] + (bits >> 6)
+    np.add.at(bitmaps.values, words, np.uint64(1) << (bits & 63).view(np.uint64))
     return bitmaps, sizes

@@ -71,14 +71,19 @@ def code_points(texts: pa.Array) -> Ragged:
 
 def windows(items: Ragged, width: int) -> Ragged:
     """A hash of every ``width`` consecutive items of each row, in order."""
-    values = items.values.astype(np.uint64)
+    values = items.values.astype(np.uint64, copy=False)
     count = max(len(values) - width + 1, 0)
-    rolled = values[:count].copy()
+    rolled = values[:count] * GOLDEN
     for shift in range(1, width):
-        rolled *= GOLDEN
         rolled += values[shift : shift + count]
+        rolled *= GOLDEN
+    rolled ^= rolled >> 32
+    rolled *= _MIXERS[0]
+    rolled ^= rolled >> 32
     lengths = np.maximum(items.lengths - width + 1, 0)
-    return Ragged.of_lengths(mix(rolled[ranges(items.offsets[:-1], lengths)]), lengths)
+    within_row = np.ones(len(values), bool)
+    within_row[ranges(items.offsets[:-1] + lengths, items.lengths - lengths)] = False
+    return Ragged.of_lengths(rolled[within_row[:count]], lengths)
 
 
 def shingles(items: Ragged, width: int) -> Ragged:

@@ -20,7 +20,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.corpus import digest
 from footfall.llm.minhash import BAND_MASK, Banding, jaccard
 from footfall.llm.ragged import (
     Batches,
@@ -40,9 +39,10 @@ BLOCK_BYTES = 1 << 19
 
 # Every text weighs this much more than its bytes, which bounds the rows of a block too.
 _ROW_BYTES = 512
-_CHUNK_BYTES = 1 << 18
-_PAIRS_PER_STEP = 1 << 15
+_PAIRS_PER_STEP = 1 << 13
 _REMEMBERED_TEXTS = 1 << 19
+# Two independent 64-bit hashes stand for a text.
+_TEXT = ["fingerprint", "check"]
 _TILE = ["leader", "low", "high"]
 
 
@@ -50,19 +50,21 @@ _TILE = ["leader", "low", "high"]
 class Matcher:
     """What makes two texts similar, and how candidates are found and thinned out.
 
-    ``shingle`` gives each text a non-empty row of hashes. ``prune``, if any, gets the signatures
-    and two arrays of row numbers, and returns the pairs that are still worth verifying.
+    ``shingle`` gives each text a non-empty row of hashes, and the shingles of ``chunk_bytes`` of
+    text should fit the processor's cache. ``prune``, if any, gets the signatures and two arrays of
+    row numbers, and returns the pairs that are still worth verifying.
     """
 
     shingle: Callable[[pa.Array], Ragged]
     threshold: float
     banding: Banding
+    chunk_bytes: int
     prune: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, ...]] | None = None
 
     def band_entries(self, batches: Batches) -> Entries:
         """The band keys of a partition's texts, skipping the copies it has just seen."""
         seen: set[int] = set()
-        for chunk in chunks(batches, "text", _CHUNK_BYTES):
+        for chunk in chunks(batches, "text", self.chunk_bytes):
             owners = chunk["fingerprint"].to_numpy()
             fresh = {owner: row for row, owner in enumerate(owners.tolist()) if owner not in seen}
             if len(seen) > _REMEMBERED_TEXTS:
@@ -75,7 +77,7 @@ class Matcher:
 
     def link_tiles(self, batches: Batches) -> Batches:
         """For each text with links in a tile: a root of its tree there, and the rows it meets."""
-        for tiles in whole_groups(batches, _TILE, _CHUNK_BYTES):
+        for tiles in whole_groups(batches, _TILE, self.chunk_bytes):
             sets = self.shingle(tiles["text"])
             offsets = run_offsets(*(tiles[name].to_numpy() for name in _TILE))
             tile = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
@@ -115,15 +117,15 @@ def similar_texts(items: DataFrame, matcher: Matcher, block_bytes: int = BLOCK_B
     """
     items = items.select("place", "text", F.xxhash64("text").alias("fingerprint"))
     weight = (F.octet_length("text") + _ROW_BYTES).alias("weight")
-    outlines = items.select("place", "fingerprint", digest("text").alias("digest"), weight)
-    outlines = materialize(outlines, "outlines")
+    check = F.xxhash64(weight, "text").alias("check")
+    outlines = materialize(items.select("place", "fingerprint", check, weight), "outlines")
     seats = _seats(items, matcher)
     variants = _variants(outlines, seats)
 
     wanted = _tile_requests(seats, variants, block_bytes)
     tiles = (
         items.select("place", "text")
-        .join(wanted, "place")
+        .join(wanted.hint("shuffle_hash"), "place")
         .select("node", "copies", "text", F.inline("requests"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -137,12 +139,12 @@ def similar_texts(items: DataFrame, matcher: Matcher, block_bytes: int = BLOCK_B
     roots = union_find(trees.where("node != root").select("node", "root"))
     links = trees.groupBy("node").agg(F.sum("links").alias("links"))
     variants = variants.join(roots.join(links, "node"), "node", "left").selectExpr(
-        "digest", "place", "coalesce(root, node) AS root", "copies - 1 + nvl(links, 0) AS n_links"
+        *_TEXT, "place", "coalesce(root, node) AS root", "copies - 1 + nvl(links, 0) AS n_links"
     )
     variants = materialize(variants, "classified")
     firsts = variants.groupBy("root").agg(F.min("place").alias("first"))
-    classes = salted_join(variants, firsts, ["root"], spread_by=["digest"]).drop("place")
-    members = salted_join(outlines, classes, ["digest"], spread_by=["place"])
+    classes = salted_join(variants, firsts, ["root"], spread_by=_TEXT).drop("place")
+    members = salted_join(outlines, classes.hint("shuffle_hash"), _TEXT, spread_by=["place"])
     return members.select("place", "first", "n_links")
 
 
@@ -162,11 +164,11 @@ def _seats(items: DataFrame, matcher: Matcher) -> DataFrame:
 def _variants(outlines: DataFrame, seats: DataFrame) -> DataFrame:
     """The distinct texts that have copies or candidates, each numbered as a ``node``.
 
-    Fingerprints only lead to candidates. Texts that merely share one differ in their digests.
+    Fingerprints only lead to candidates. Texts that merely share one differ in their ``check``.
     """
     seated = seats.select("fingerprint", F.lit(True).alias("seated")).distinct()
     variants = (
-        outlines.groupBy("fingerprint", "digest", "weight")
+        outlines.groupBy(*_TEXT, "weight")
         .agg(F.min("place").alias("place"), F.count("*").alias("copies"))
         .join(seated, "fingerprint", "left")
         .where("copies > 1 OR seated")
@@ -179,7 +181,7 @@ def _tile_requests(seats: DataFrame, variants: DataFrame, block_bytes: int) -> D
     seated = seats.join(variants, "fingerprint")
     needed = F.least(F.ceil(F.sum("weight") / block_bytes), F.ceil(F.count("*") / 2))
     sizes = seated.groupBy("leader").agg(needed.cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("digest"), "blocks").cast("int").alias("block")
+    block = F.pmod("check", "blocks").cast("int").alias("block")
     return (
         salted_join(seated, sizes, ["leader"], spread_by=["node"], traffic=seats)
         .groupBy("place", "node", "copies")

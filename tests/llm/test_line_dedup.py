@@ -1,7 +1,13 @@
 """Fuzzy line removal against a comparison of all pairs of lines."""
 
+import numpy as np
+import pytest
+
 from footfall.llm import reports
 from footfall.llm.line_dedup import dedup_lines
+from footfall.llm.minhash import BinnedBanding
+from footfall.llm.ragged import Ragged
+from footfall.llm.shingles import mix
 from tests.llm.corpora import (
     Writer,
     by_id,
@@ -22,9 +28,10 @@ def brute_force(texts):
         if line.strip()
     }
     firsts = components(sets, similar_pairs(sets, 0.8))
+    repeats = {place for place, first in firsts.items() if place != first}
     for doc_id, text in texts.items():
         lines = text.split("\n")
-        removed = [n for n in range(len(lines)) if firsts.get((doc_id, n), (doc_id, n)) < (doc_id, n)]
+        removed = [number for number in range(len(lines)) if (doc_id, number) in repeats]
         kept = "\n".join(line for n, line in enumerate(lines) if n not in removed)
         yield doc_id, len(lines), len(removed), removed, kept
 
@@ -45,12 +52,23 @@ def test_one_line_of_each_component_stays(spark, with_settings):
     assert sum(notice in text for *_, text in found) == 1
 
 
+@pytest.mark.parametrize("size", [9, 45, 270])
+def test_bands_recall_short_and_long_lines_at_the_threshold(size):
+    starts = np.repeat(1_000 * np.arange(5_000), 2) + np.tile([0, size // 9], 5_000)
+    hashes = mix((starts[:, None] + np.arange(size)).ravel())
+    banding = BinnedBanding.for_recall(0.8, 1e-3, 24)
+    keys = banding.keys(banding.signatures(Ragged.of_lengths(hashes, np.full(10_000, size))))
+    assert (keys[::2] == keys[1::2]).any(axis=1).mean() > 0.997
+    assert not (keys[2::2] == keys[1:-1:2]).any()
+
+
 def test_an_empty_table(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
 
 
 def test_the_report_leaves_no_line_twice_and_spares_most(spark, sample_dir):
-    before = [line for doc in sample_table(sample_dir, "documents") for line in doc["text"].split("\n")]
+    docs = sample_table(sample_dir, "documents")
+    before = [line for doc in docs for line in doc["text"].split("\n")]
     found = reports.deduplicated_lines(spark, sample_dir).collect()
     after = [line for row in found for line in row.text.split("\n") if line.strip()]
     assert len(after) == len(set(after)) > 0.9 * len(set(before))
