@@ -3,7 +3,6 @@
 import random
 from collections import Counter, defaultdict
 
-import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -24,7 +23,8 @@ def test_shingles_are_equal_exactly_when_their_words_are(texts, width):
     hashed = shingles(word_hashes(pa.array(["skipped", *texts])[1:]), width)
     hashes = [set(hashed[row].tolist()) for row in range(len(texts))]
     plain = [grams(text.encode().lower().split(), width) for text in texts]
-    assert [len(a & b) for a in hashes for b in hashes] == [len(a & b) for a in plain for b in plain]
+    found, expected = ([len(a & b) for a in sets for b in sets] for sets in (hashes, plain))
+    assert found == expected
 
 
 @settings(deadline=None)

@@ -39,7 +39,8 @@ def test_planted_passages_and_odd_rows(spark):
     writer = Writer(10)
     long, bare = writer.words(40), writer.words(13)
     head, tail = bare.split()[:6], bare.split()[6:]
-    items = [(1, long), (1, long), (10, bare), (2, "Short, item!"), (3, None), (4, "?"), (None, "日本語")]
+    items = [(1, long), (1, long), (10, bare), (2, "Short, item!")]
+    items += [(3, None), (4, "?"), (None, "日本語")]
     texts = [
         f"{writer.words(30)} {long.replace('a', 'A').replace(' ', ', ')}",
         f"{bare} {'pad ' * 247}",
@@ -61,7 +62,8 @@ def test_planted_passages_and_odd_rows(spark):
 def test_frequent_terms_in_many_segments_and_blocks(spark):
     rng = random.Random(11)
     texts = {n: " ".join(rng.choices("abc", k=rng.randrange(40))) for n in range(80)}
-    items = [(n, " ".join(rng.choices("abcd", [5, 5, 5, 1], k=rng.randint(1, 8)))) for n in range(25)]
+    drawn = (rng.choices("abcd", [5, 5, 5, 1], k=rng.randint(1, 8)) for _ in range(25))
+    items = list(enumerate(map(" ".join, drawn)))
     index = materialize(build_index(documents(spark, texts.items()), segment_bytes=400), "postings")
     benchmark = small_table(spark, items, ITEMS)
     found = sorted(contamination(index, benchmark, window=5).collect())

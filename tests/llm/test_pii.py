@@ -81,7 +81,8 @@ def test_planted_data_is_redacted_and_look_alikes_are_not(spark):
     docs = documents(spark, rows)
     found = find_personal_data(docs)
     assert Counter(row.doc_id for row in found.collect()) == Counter(doc_id for doc_id, _ in rows)
-    redacted = dict(docs.join(found, "doc_id").select("doc_id", redact(docs.text, found.spans)).collect())
+    joined = docs.join(found, "doc_id")
+    redacted = dict(joined.select("doc_id", redact(joined.text, joined.spans)).collect())
     expected = [frame.format(text) for frame, (_, text) in zip(frames, cases)]
     assert [redacted[number] for number in range(len(cases))] == expected
     assert found.where("doc_id IS NULL OR doc_id < 0").where("size(spans) > 0").isEmpty()

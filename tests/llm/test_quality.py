@@ -25,7 +25,8 @@ def mixed_corpus(count, junk_every):
     writer, texts = Writer(6), []
     for number in range(count):
         text = writer.prose(writer.random.randint(3, 8))
-        spoiled = (text.replace(" ", "### "), text.upper().replace(" ", "!! "), text.replace(" ", " | "))
+        shouted = text.upper().replace(" ", "!! ")
+        spoiled = (text.replace(" ", "### "), shouted, text.replace(" ", " | "))
         texts.append(writer.random.choice(spoiled) if number % junk_every == 1 else text)
     return texts
 
@@ -53,7 +54,7 @@ def test_the_classifier_on_held_out_labels(spark, request, data):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     for label, recall in ((1, 0.99), (0, 0.9)):
-        guesses = [row.predicted for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        guesses = [r.predicted for r in rows if r.held_out and labels.get(r.doc_id) == label]
         assert guesses.count(label) >= recall * len(guesses) > 0
 
 
@@ -103,7 +104,8 @@ def test_rule_counts_on_odd_rows(spark):
 
 def test_one_objection_does_not_sink_a_good_document(spark):
     refrain = Writer(8).prose(8).replace("\n", "\nOnce more.\n")
-    judged = sorted(judge_quality(documents(spark, enumerate([*mixed_corpus(300, 5), refrain]))).collect())
+    docs = documents(spark, enumerate([*mixed_corpus(300, 5), refrain]))
+    judged = sorted(judge_quality(docs).collect())
     assert [row.kept for row in judged] == [number % 5 != 1 for number in range(301)]
     assert judged[-1].objections == ["repeated_lines"]
 
@@ -116,7 +118,8 @@ def test_measuring_needs_no_python_and_splits_each_text_once(spark, sample_dir):
 
 def test_the_rules_on_the_sample(spark, large_sample_dir):
     texts = {doc["doc_id"]: doc["text"] for doc in sample_table(large_sample_dir, "documents")}
-    labels, rows = labels_of(large_sample_dir), reports.quality_verdicts(spark, large_sample_dir).collect()
+    labels = labels_of(large_sample_dir)
+    rows = reports.quality_verdicts(spark, large_sample_dir).collect()
     assert {row.doc_id: row[1:7] for row in rows} == {i: base_counts(t) for i, t in texts.items()}
     assert not any(row.kept for row in rows if row.base_failed)
     for label in (0, 1):

@@ -11,11 +11,12 @@ from footfall.llm.chaining import Match, chain_scores, chains, common_words
 from footfall.llm.substring_dedup import dedup_passages
 from tests.llm.corpora import Writer, by_id, documents, sample_table, with_odd_rows
 
+STEPS = st.tuples(st.integers(0, 30), st.integers(0, 120), st.integers(1, 12))
 WORDS = st.lists(st.integers(0, 3), max_size=25)
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 120), st.integers(1, 12)), max_size=25))
+@given(st.lists(STEPS, max_size=25))
 def test_fenwick_chaining_equals_the_quadratic_recurrence(steps):
     matches, expected = [], []
     for gap, source_start, length in steps:
@@ -68,13 +69,14 @@ def planted(spark):
         flank = " ".join(f"{name}{number}" for number in range(30))
         return f"{flank} {passage} {flank.upper()}x"
 
+    own_words = [f"own{number}" for number in range(25)]
     passages = {
         "first": f"{long} a {bare} b {short}",
         "exact": long,
         "fuzzy": writer.edited(long, 9),
         "bare": bare,
         "short": short,
-        "split": " ".join([*long.split()[:90], *(f"own{n}" for n in range(25)), *long.split()[90:]]),
+        "split": " ".join([*long.split()[:90], *own_words, *long.split()[90:]]),
         "front": hidden.rpartition(" ")[0],
         "back": hidden.partition(" ")[2],
         "hidden": hidden,
