@@ -30,7 +30,7 @@ UNAIDED = {"spark.sql.adaptive.skewJoin.enabled": "false", "spark.sql.shuffle.pa
         ("funnel_breakdown", 1, 4),
         ("funnel_dropoff_next_event", 2, 7),
         ("funnel_top_paths", 1, 3),
-        ("funnel_across_sessions", 1, 4),
+        ("funnel_across_sessions", 1, 5),
         ("funnel_step_timing", 1, 10),
         ("experiment_rates", 2, 7),
         ("experiment_exposure_audit", 1, 3),
