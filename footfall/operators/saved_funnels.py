@@ -215,5 +215,6 @@ def _totals(events: DataFrame, funnels: Sequence[SavedFunnel], ordered: bool) ->
 
 
 def _reason(error: Exception) -> str:
-    cause = error.java_exception if isinstance(error, Py4JJavaError) else error
-    return textwrap.shorten(str(cause).partition("SQLSTATE")[0], 500)
+    """Spark's own message, which may lie inside the errors of a job and a stage."""
+    message = re.search(r"\[[A-Z_.]+\] .*?(?=SQLSTATE)", str(error), re.DOTALL)
+    return textwrap.shorten(message[0] if message else str(error), 500)

@@ -100,7 +100,7 @@ def test_faulty_predicates_on_stored_events_leave_the_other_rows_unchanged(spark
     events, sound = EVENT_LOG.read(spark, sample_dir), FUNNEL_SPECS.read(spark, sample_dir)
     specs = sound.union(frame(spark, FUNNEL_SPECS, rows_for("funnel_specs", *faulty)))
     result = run_saved_funnels(events, specs)
-    assert "YYYY" in result.rejected["year"] and "DUPLICATED_MAP_KEY" in result.rejected["tags"]
+    assert "YYYY" in result.rejected["year"] and "NULL_MAP_KEY" in result.rejected["tags"]
     assert_same_rows(result.report, run_saved_funnels(events, sound).report)
 
 
