@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.corpus import WORD, identified, texts
+from footfall.llm.jaccard_join import BayesianPruning
 from footfall.llm.minhash import BinnedBanding
 from footfall.llm.ragged import Ragged
 from footfall.llm.shingles import code_points, shingles
@@ -31,8 +32,8 @@ def dedup_lines(
     Lines are linked if their sets of ``shingle_chars`` characters have a Jaccard similarity of
     ``threshold`` or more, ignoring case and white space at the ends; a shorter line is one
     shingle. MinHash bands find the candidates and overlook about a share ``miss`` of the links
-    right at the threshold. Each candidate is verified exactly, and union-find joins the links
-    into groups. Equal lines are always found.
+    right at the threshold. Candidates that their signatures do not rule out are verified exactly,
+    and union-find joins the links into groups. Equal lines need no banding.
 
     Returns ``doc_id``, ``n_lines``, ``n_removed``, ``removed_lines`` (counted from 0) and the
     remaining ``text``. Blank lines stay, a null text is an empty one, and a document that loses
@@ -50,6 +51,7 @@ def dedup_lines(
         threshold,
         BinnedBanding.for_recall(threshold, miss, _MAX_BANDS),
         _CHUNK_BYTES,
+        BayesianPruning(threshold, miss**2),
     )
     repeats = (
         similar_texts(lines, matcher, block_bytes)

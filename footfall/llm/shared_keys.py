@@ -19,8 +19,10 @@ from footfall.plans.joins import shuffle_partitions
 
 Entries = Iterator[dict[str, np.ndarray]]
 
-_ENTRIES_PER_FLUSH = 1 << 19
-_BYTES_PER_SORT = 4 << 20
+# A task gathers enough entries to fill its packets, within these limits.
+_ENTRIES_PER_PACKET = 128
+_FLUSH_LIMITS = 1 << 18, 1 << 22
+_BYTES_PER_SORT = 1 << 19
 # A task sorts a slot at a time, so it never holds its whole partition.
 _SLOTS_PER_PARTITION = 8
 
@@ -37,48 +39,68 @@ def shared_keys(
     fields = {"key": "<i8", "owner": "<i8"} | dict.fromkeys(extra, "<i4")
     record = np.dtype([*fields.items(), ("shared", "?")])
     slots = _SLOTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    flush_size = int(np.clip(_ENTRIES_PER_PACKET * slots, *_FLUSH_LIMITS))
 
     def pack(batches: Batches) -> Batches:
-        for records in _flushes(entries(batches), record):
-            records, first = _mark_shared(records)
-            spare = records["shared"] & ~first
-            slot = (mix(records["key"] + spare * records["owner"]) % slots).astype(np.int32)
-            order = np.argsort(slot)
-            packets = Ragged(records.take(order), run_offsets(slot[order]))
-            columns = [slot[order[packets.offsets[:-1]]], packets.to_binary()]
-            yield pa.record_batch(columns, ["slot", "records"])
+        for columns in _flushes(entries(batches), flush_size):
+            shared, spare = _find_shared(columns["key"], columns["owner"])
+            routes = columns["key"].view(np.uint64).copy()
+            routes[spare] ^= mix(columns["owner"][spare])
+            slot, order = _sorted((routes >> 32) * slots >> 32)
+            records = np.empty(len(order), record)
+            for name, values in (columns | {"shared": shared}).items():
+                records[name] = values[order]
+            packets = Ragged(records, run_offsets(slot))
+            slot = slot[packets.offsets[:-1]].astype(np.int32)
+            yield pa.record_batch({"slot": slot, "records": packets.to_binary()})
 
     def unpack(batches: Batches) -> Batches:
         for batch in whole_groups(batches, ["slot"], _BYTES_PER_SORT):
-            records, _ = _mark_shared(Ragged.of_bytes(batch["records"], record).values)
-            yield pa.record_batch({name: records[name][records["shared"]] for name in fields})
+            records = Ragged.of_bytes(batch["records"], record).values
+            shared, _ = _find_shared(records["key"], records["owner"], records["shared"])
+            yield pa.record_batch({name: records[name][shared] for name in fields})
 
     schema = ", ".join(["key long", "owner long", *(f"{name} int" for name in extra)])
     packets = rows.mapInArrow(pack, "slot int, records binary")
     return packets.repartition("slot").sortWithinPartitions("slot").mapInArrow(unpack, schema)
 
 
-def _flushes(entries: Entries, record: np.dtype) -> Iterator[np.ndarray]:
+def _flushes(entries: Entries, size: int) -> Entries:
     held, count = [], 0
     for columns in entries:
-        records = np.zeros(len(columns["key"]), record)
-        for name, values in columns.items():
-            records[name] = values
-        held.append(records)
-        count += len(records)
-        if count >= _ENTRIES_PER_FLUSH:
-            yield np.concatenate(held)
+        held.append(columns)
+        count += len(columns["key"])
+        if count >= size:
+            yield _joined(held)
             held, count = [], 0
     if count:
-        yield np.concatenate(held)
-
-
-def _mark_shared(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort by key and flag the keys now known to be shared; also mark each key's first entry."""
-    records = records.take(np.argsort(records["key"]))
-    offsets = run_offsets(records["key"])
-    first = np.zeros(len(records), bool)
-    first[offsets[:-1]] = True
-    evidence = records["shared"] | (~first & (records["owner"] != np.roll(records["owner"], 1)))
-    records["shared"] = np.repeat(np.logical_or.reduceat(evidence, offsets[:-1]), np.diff(offsets))
-    return records, first
+        yield _joined(held)
+
+
+def _joined(parts: list[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
+    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+
+
+def _find_shared(
+    keys: np.ndarray, owners: np.ndarray, known: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Flag the entries of shared keys, and list those of them that are not their key's first."""
+    shared = np.zeros(len(keys), bool) if known is None else known.copy()
+    # Leading bits rule out nearly all entries, and only the rest are compared in full.
+    leading, order = _sorted(keys.view(np.uint64) >> len(keys).bit_length())
+    alike = leading[1:] == leading[:-1]
+    rest = order[np.append(alike, False) | np.append(False, alike)]
+    rest = rest[np.argsort(keys[rest], kind="stable")]
+
+    runs = Ragged(rest, run_offsets(keys[rest]))
+    later = runs.positions() > 0
+    evidence = shared[rest] | (later & (owners[rest] != np.roll(owners[rest], 1)))
+    shared[rest] = np.repeat(runs.with_values(evidence).sums() > 0, runs.lengths)
+    return shared, rest[later & shared[rest]]
+
+
+def _sorted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted values and their order. Sorting them with their indices appended beats argsort."""
+    bits = len(values).bit_length()
+    tagged = np.sort(values << bits | np.arange(len(values), dtype=np.uint64))
+    return tagged >> bits, (tagged & (1 << bits) - 1).view(np.int64)

@@ -164,14 +164,15 @@ def _seats(items: DataFrame, matcher: Matcher) -> DataFrame:
 def _variants(outlines: DataFrame, seats: DataFrame) -> DataFrame:
     """The distinct texts that have copies or candidates, each numbered as a ``node``.
 
-    Fingerprints only lead to candidates. Texts that merely share one differ in their ``check``.
+    Should two texts share a fingerprint, the later one differs in ``check`` and is left alone.
     """
-    seated = seats.select("fingerprint", F.lit(True).alias("seated")).distinct()
     variants = (
-        outlines.groupBy(*_TEXT, "weight")
-        .agg(F.min("place").alias("place"), F.count("*").alias("copies"))
-        .join(seated, "fingerprint", "left")
-        .where("copies > 1 OR seated")
+        outlines.select("fingerprint", F.struct("place", "check", "weight").alias("item"))
+        .union(seats.select("fingerprint", F.lit(None)))
+        .groupBy("fingerprint")
+        .agg(F.min("item").alias("item"), F.count("item").alias("copies"), F.count("*").alias("n"))
+        .where("n > 1")
+        .select("fingerprint", "item.*", "copies")
     )
     return materialize(variants.withColumn("node", F.monotonically_increasing_id()), "variants")
 
