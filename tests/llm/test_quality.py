@@ -95,8 +95,8 @@ def test_expectation_maximisation_ranks_voters_and_beats_their_majority():
 
 
 def test_rule_counts_on_odd_rows(spark):
-    edge_cases = ["a a a a", "a b c x a b c", "a b\na b\n\n\na b \n \n ", "<🙂>\x0b$\x0c\x1c", "a b"]
-    rows = with_odd_rows([*edge_cases, *mixed_corpus(40, 4)])
+    tricky = ["a a a a", "a b c x a b c", "a b\na b\n\n\na b \n \n ", "<🙂>\x0b$\x0c\x1c", "a b"]
+    rows = with_odd_rows([*tricky, *mixed_corpus(40, 4)])
     columns = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
     judged = judge_quality(documents(spark, rows)).select(columns).collect()
     assert Counter(map(tuple, judged)) == Counter((i, *base_counts(text)) for i, text in rows)
