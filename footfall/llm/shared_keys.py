@@ -35,6 +35,7 @@ def shared_keys(
     ``entries`` turns the batches of a partition into arrays named ``key`` (well-mixed 64-bit
     hashes), ``owner`` (longs) and each of ``extra`` (ints). However hot a key is, its entries
     are spread: once a task sees it shared, it sends one entry by the key and the rest anywhere.
+    ``rows`` must come from a stored table, so that a retried task reads them in the same order.
     """
     fields = {"key": "<i8", "owner": "<i8"} | dict.fromkeys(extra, "<i4")
     record = np.dtype([*fields.items(), ("shared", "?")])

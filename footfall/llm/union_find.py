@@ -25,6 +25,8 @@ def union_find(edges: DataFrame, level: int = 0) -> DataFrame:
     task. Every level is written to shared storage.
     """
     together = edges.toDF("node", "other").hint("rebalance", "other")
+    # Sorted, a retried task cuts the same batches, and so builds the same trees as the lost one.
+    together = together.sortWithinPartitions("other", "node")
     trees = together.mapInArrow(partial(_unite, level=level), "node long, root long, size long")
     largest = F.max(F.struct("size", "root"))["root"]
     forest = trees.groupBy("node").agg(largest.alias("root"), F.collect_set("root").alias("roots"))
