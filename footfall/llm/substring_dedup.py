@@ -104,7 +104,8 @@ def _passages(docs: DataFrame, rule: PassageRule) -> DataFrame:
 
     covered = F.collect_list(F.struct("start", "end")).alias("passages")
     rest = words.join(aligned.groupBy("doc_id").agg(covered), "doc_id", "left")
-    rest = rest.withColumn("passages", F.coalesce("passages", F.array()))
+    # Stored, the rest is read in tasks of full size, which fill their packets of seeds.
+    rest = materialize(rest.withColumn("passages", F.coalesce("passages", F.array())), "rest")
     long_seeds = shared_keys(rest, partial(_surviving_windows, width=rule.min_words), ("position",))
     swept = _anchors(materialize(long_seeds, "seeds")).mapInArrow(
         partial(_exact_passages, width=rule.min_words), _SPAN_COLUMNS
