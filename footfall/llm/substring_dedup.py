@@ -90,7 +90,7 @@ def _passages(docs: DataFrame, rule: PassageRule) -> DataFrame:
     seeds = shared_keys(docs, partial(_minimizers, k=rule.seed_words), ("position",))
     seeds = materialize(seeds, "seeds")
     chain_columns = f"{_SPAN_COLUMNS}, matches array<array<long>>"
-    chained = _anchors(seeds).mapInArrow(partial(_chain, rule=rule), chain_columns)
+    chained = _anchors(seeds, "minimizer").mapInArrow(partial(_chain, rule=rule), chain_columns)
     chained = materialize(chained, "chains")
 
     involved = chained.select(F.explode(F.array(*_PAIR)).alias("doc_id"))
@@ -107,19 +107,23 @@ def _passages(docs: DataFrame, rule: PassageRule) -> DataFrame:
     # Stored, the rest is read in tasks of full size, which fill their packets of seeds.
     rest = materialize(rest.withColumn("passages", F.coalesce("passages", F.array())), "rest")
     long_seeds = shared_keys(rest, partial(_surviving_windows, width=rule.min_words), ("position",))
-    swept = _anchors(materialize(long_seeds, "seeds")).mapInArrow(
+    swept = _anchors(materialize(long_seeds, "seeds"), "window").mapInArrow(
         partial(_exact_passages, width=rule.min_words), _SPAN_COLUMNS
     )
     return aligned.union(materialize(swept, "swept").withColumn("identity", F.lit(1.0)))
 
 
-def _anchors(seeds: DataFrame) -> DataFrame:
-    """Each seed with its first occurrence in an earlier document, sorted for :func:`_diagonals`."""
-    firsts = seeds.groupBy("key").agg(F.min(F.struct("owner", "position")).alias("first"))
+def _anchors(seeds: DataFrame, kind: str) -> DataFrame:
+    """Each seed with its first occurrence in an earlier document, sorted for :func:`_diagonals`.
+
+    The ``kind`` of seed tells the two passes apart in query plans and their metrics.
+    """
+    first = f"first_{kind}"
+    firsts = seeds.groupBy("key").agg(F.min(F.struct("owner", "position")).alias(first))
     return (
         salted_join(seeds, firsts, ["key"], spread_by=["owner"])
-        .where("owner != first.owner")
-        .select("owner", "first.owner", "position", "first.position")
+        .where(f"owner != {first}.owner")
+        .select("owner", f"{first}.owner", "position", f"{first}.position")
         .toDF(*_PAIR, "position", "source_position")
         .repartition(*_PAIR)
         .sortWithinPartitions(*_PAIR, "position")
