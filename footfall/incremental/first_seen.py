@@ -23,6 +23,7 @@ class FirstSeen(IncrementalJob):
         """device_id string, event_name string, first_date date, last_date date,
            active_days bigint, dates array<date>""",
         sums=("active_days",),
+        bucketed_by="device_id",
     )
 
     def load(self, name: str, events: DataFrame) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from footfall.functions.text import quoted
 from footfall.operators.events import StepLike, as_steps
 from footfall.operators.funnels import check_labels
-from footfall.sources.job_store import Commit, JobStore, Table
+from footfall.sources.job_store import FOLDER_COLUMNS, Commit, JobStore, Table
 
 logger = logging.getLogger(__name__)
 
@@ -51,13 +51,13 @@ class IncrementalJob(ABC):
 
 
 def step_count_table(
-    name: str, groups: dict[str, str], steps: Sequence[StepLike], dated_by: str | None = None
+    name: str, groups: dict[str, str], steps: Sequence[StepLike], bucketed_by: str | None = None
 ) -> Table:
     """A table with the columns ``groups``, given with their types, and a count per step."""
     if len(steps) < 2:
         raise ValueError("a stored funnel needs at least two steps")
-    check_labels(steps, [*groups, "commit", "month"])
+    check_labels(steps, [*groups, *FOLDER_COLUMNS])
     counts = tuple(step.name for step in as_steps(steps))
     columns = groups | dict.fromkeys(counts, "bigint")
     schema = ", ".join(f"{quoted(column)} {kind}" for column, kind in columns.items())
-    return Table(name, schema, sums=counts, dated_by=dated_by)
+    return Table(name, schema, sums=counts, bucketed_by=bucketed_by)

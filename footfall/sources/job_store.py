@@ -5,12 +5,15 @@ and ends by creating one marker file. Readers see the folders that have a marker
 whose marker exists is not applied again::
 
     <path>/_commits/<load>/<attempt>
-    <path>/<table>/commit=<number>.<load>.<attempt>.<level>/[month=<first day>/]part-*.parquet
+    <path>/<table>/commit=<number>.<load>.<attempt>.<level>/[<part>/]part-*.parquet
 
 Loads write at level 0. When a level has gathered many folders, they are compacted into one of
 the next level, which stands in for all earlier folders of lower levels. A reader looks up the
 markers of the remaining folders only, and never lists them all. Nothing is ever overwritten or
 deleted, so readers need no locks. One job writes at a time.
+
+A part is ``bucket=<number>`` or ``period=<first day>``. Compacted history has a period per day. A
+single load has one per month, since its few late rows would otherwise make a tiny file each.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,7 +34,10 @@ from footfall.plans.bounded import is_small
 from footfall.plans.joins import salted_join
 from footfall.sources.folders import create_marker, is_file, list_folder, read_partitions
 
-_LAYOUT_VERSION = 2
+# The columns that folder names stand for, which a table cannot have too.
+FOLDER_COLUMNS = ("commit", "period", "bucket")
+
+_LAYOUT_VERSION = 3
 
 
 @dataclass(frozen=True)
@@ -41,27 +47,41 @@ class Table:
     Rows that agree in all columns but ``sums`` are added up on reading, and vanish once their
     sums are zero; that is how a load replaces rows. Without ``sums`` a table only grows. With
     ``dated_by`` it is filed by that date column, and reading some dates skips the other files.
+    ``bucketed_by`` does the same for reading some keys, by a hash of that column.
     """
 
     name: str
     schema: str
     sums: tuple[str, ...] = ()
     dated_by: str | None = None
+    bucketed_by: str | None = None
+
+    def bucket(self, buckets: int) -> Column:
+        """A row's bucket. The cast makes equal keys hash alike, whatever type they come in."""
+        kind = StructType.fromDDL(self.schema)[self.bucketed_by].dataType
+        return F.pmod(F.xxhash64(F.col(self.bucketed_by).cast(kind)), F.lit(buckets)).cast("int")
 
 
 class JobStore:
-    """The tables under one folder. Every ``compact_after`` folders of a table are made one."""
+    """The tables under one folder. Every ``compact_after`` folders of a table are made one.
+
+    More ``buckets`` let a load skip more of the bucketed tables, at the price of smaller files.
+    Their number is fixed once a job has claimed the store.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, compact_after: int = 32):
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = 32, buckets: int = 16):
         if compact_after < 2:
             raise ValueError(f"compaction needs at least two folders, got {compact_after}")
+        if buckets < 1:
+            raise ValueError(f"need at least one bucket, got {buckets}")
         self.spark = spark
         self.path = path
+        self.buckets = buckets
         self._compact_after = compact_after
 
     def claim(self, definition: str) -> None:
         """Tie the store to a job's definition, or fail if it was filled under another one."""
-        fingerprint = _fingerprint(f"{_LAYOUT_VERSION} {definition}")
+        fingerprint = _fingerprint(f"{_LAYOUT_VERSION} {self.buckets} {definition}")
         claims = list_folder(self.spark, f"{self.path}/_definition")
         if not claims:
             create_marker(self.spark, f"{self.path}/_definition/{fingerprint}")
@@ -89,25 +109,36 @@ class JobStore:
         ``dates`` has one date column, in which a null asks for the undated rows.
         """
         folders = self._live_folders(table.name)
-        rows = self.read_folders(table, folders, dates)
+        rows = self.read_folders(table, folders, dates, keys)
         if keys is not None and folders:
             rows = _matching(rows, keys)
         return _added_up(rows, table) if len(folders) > 1 else rows
 
     def read_folders(
-        self, table: Table, folders: list[str], dates: DataFrame | None = None
+        self,
+        table: Table,
+        folders: list[str],
+        dates: DataFrame | None = None,
+        keys: DataFrame | None = None,
     ) -> DataFrame:
-        """The rows in some folders of a table, as written and whether or not committed."""
-        schema = f"{table.schema}, month date" if table.dated_by else table.schema
+        """The rows in some folders of a table, as written and whether or not committed.
+
+        ``keys`` only choose the buckets to open, which hold the rows of other keys as well.
+        """
+        schema = f"{table.schema}, period date" if table.dated_by else table.schema
+        schema = f"{schema}, bucket int" if table.bucketed_by else schema
         rows = read_partitions(self.spark, f"{self.path}/{table.name}", folders, schema)
         if dates is not None and folders:
             # The calendar bounds this list, and constants reach the folder and row-group filters.
             # Days travel as numbers, since a wrong clock can lie outside Python's years.
             numbers = ("unix_date(date) AS day", "unix_date(trunc(date, 'month')) AS month")
             wanted = dates.toDF("date").distinct().selectExpr(*numbers).collect()
-            rows = rows.where(is_one_of("month", {each.month for each in wanted}))
+            rows = rows.where(is_one_of("period", {start for each in wanted for start in each}))
             rows = rows.where(is_one_of(table.dated_by, [each.day for each in wanted]))
-        return rows.drop("commit", "month")
+        if keys is not None and folders and table.bucketed_by in keys.columns:
+            touched = keys.select(table.bucket(self.buckets)).distinct().collect()
+            rows = rows.where(F.col("bucket").isin([bucket for (bucket,) in touched]))
+        return rows.drop(*FOLDER_COLUMNS)
 
     def unused_folders(self) -> list[str]:
         """Folders left by compaction or by failed loads, safe to expire while the job is idle."""
@@ -142,9 +173,8 @@ class JobStore:
         folders = [folder for folder in self._live_folders(table.name) if _level(folder) <= level]
         if len(folders) >= self._compact_after:
             rows = _added_up(self.read_folders(table, folders), table)
-            balanced = rows.hint("rebalance", *filter(None, [table.dated_by]))
             with self.commit(f"compaction-{uuid.uuid4().hex}") as commit:
-                commit.write(table, balanced, level + 1)
+                commit.write(table, rows, level + 1)
             self._compact(table, level + 1)
 
 
@@ -171,12 +201,19 @@ class Commit:
 
     def write(self, table: Table, rows: DataFrame, level: int = 0) -> str:
         """Write this commit's folder of a table, and return its name."""
-        writer = rows.write
+        parts = {}
+        if table.dated_by:
+            parts["period"] = F.col(table.dated_by) if level else F.trunc(table.dated_by, "month")
+        if table.bucketed_by:
+            parts["bucket"] = table.bucket(self._store.buckets)
+        rows = rows.withColumns(parts)
+        if level or table.bucketed_by:
+            # Every task would otherwise write to every part. Spark splits one that is too large.
+            rows = rows.hint("rebalance", *parts)
         if table.dated_by:
-            filed = rows.withColumn("month", F.trunc(table.dated_by, "month"))
-            writer = filed.sortWithinPartitions("month", table.dated_by).write.partitionBy("month")
+            rows = rows.sortWithinPartitions(*parts, table.dated_by)
         folder = f"commit={self._store.next_number(table):010d}.{self.id}.{level}"
-        writer.parquet(f"{self._store.path}/{table.name}/{folder}")
+        rows.write.partitionBy(*parts).parquet(f"{self._store.path}/{table.name}/{folder}")
         return folder
 
 

@@ -63,12 +63,15 @@ class LiveExperimentFunnel(StreamingJob):
 
     # Step marks, and sightings as rows without a step.
     _facts = Table("facts", f"{MARK_COLUMNS}, variant string", dated_by="date")
-    _exposures = Table("exposures", "device_id string, exp_date date, variant string")
+    _exposures = Table(
+        "exposures", "device_id string, exp_date date, variant string", bucketed_by="device_id"
+    )
 
     def __init__(self, store: JobStore, experiment: Experiment, steps: Sequence[StepLike]):
         super().__init__(store, experiment, as_steps(steps))
         self._experiment, self._steps = experiment.for_funnel(steps), steps
-        self._days = step_count_table("device_days", {"device_id": "string", "date": "date"}, steps)
+        device_day = {"device_id": "string", "date": "date"}
+        self._days = step_count_table("device_days", device_day, steps, bucketed_by="device_id")
         self.output = step_count_table("report", {"date": "date", "variant": "string"}, steps)
 
     def prepare(self, events: DataFrame) -> DataFrame:

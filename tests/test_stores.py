@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from footfall import Retention, Step, app_installs, funnel_report
@@ -19,6 +20,7 @@ from tests.builders import at, awkward_tables, day, event, frame, install, write
 from tests.compare import assert_matches_sql, assert_same_rows, executed_plan, sql_of
 
 STOCK = Table("stock", "item string, date date, count bigint", sums=("count",), dated_by="date")
+BY_ITEM = Table("by_item", STOCK.schema, sums=("count",), bucketed_by="item")
 JANUARY, MARCH = day("2024-01-05"), day("2024-03-05")
 
 
@@ -31,6 +33,11 @@ def stock(spark, *rows):
     return small_table(spark, rows, STOCK.schema)
 
 
+def spoil(folder):
+    """Add a file that is corrupt on purpose, so that reading the folder fails."""
+    (folder / "broken.parquet").write_text("not Parquet")
+
+
 def test_a_load_is_invisible_until_it_is_complete(spark, store):
     with pytest.raises(ConnectionError), store.commit("day 1/2") as commit:
         commit.append(STOCK, stock(spark, ("pen", JANUARY, 1)))
@@ -52,6 +59,39 @@ def test_reading_some_dates_skips_the_other_folders(spark, store):
     assert "2024-03-01" in executed_plan(wanted).partition("PartitionFilters")[2]
 
 
+def test_reading_a_day_of_compacted_history_skips_the_rest_of_its_month(spark, tmp_path):
+    store, next_day = JobStore(spark, str(tmp_path), compact_after=2), day("2024-03-06")
+    for name in ("first", "second", "not yet compacted"):
+        with store.commit(name) as commit:
+            commit.append(STOCK, stock(spark, *(("pen", on, 1) for on in (MARCH, next_day, None))))
+    (folder,) = tmp_path.glob(f"stock/*/period={next_day}")
+    spoil(folder)
+    wanted = store.read(STOCK, dates=small_table(spark, [(MARCH,), (None,)], "date date"))
+    assert_same_rows(wanted, [("pen", MARCH, 3), ("pen", None, 3)])
+
+
+@pytest.mark.parametrize("item", ["item 7", None])
+def test_reading_a_key_opens_only_its_bucket(spark, store, tmp_path, item):
+    rows = [(name, MARCH, 1) for name in (None, *(f"item {n}" for n in range(60)))]
+    with store.commit("first") as commit:
+        commit.append(BY_ITEM, stock(spark, *rows))
+    assert_same_rows(store.read(BY_ITEM), rows)
+    folders = list(tmp_path.glob("by_item/*/bucket=*"))
+    others = [folder for folder in folders if item not in pq.read_table(folder)["item"].to_pylist()]
+    assert len(others) == len(folders) - 1 > 10
+    for folder in others:
+        spoil(folder)
+    wanted = store.read(BY_ITEM, keys=small_table(spark, [(item,)], "item string"))
+    assert_same_rows(wanted, [(item, MARCH, 1)])
+    assert store.read(BY_ITEM, keys=small_table(spark, [], "item string")).isEmpty()
+
+
+def test_a_store_keeps_its_number_of_buckets(spark, store):
+    FirstSeen(store)
+    with pytest.raises(ValueError, match="other settings"):
+        FirstSeen(JobStore(spark, store.path, buckets=store.buckets + 1))
+
+
 def test_compaction_keeps_the_content_and_frees_the_old_folders(spark, tmp_path):
     store = JobStore(spark, str(tmp_path), compact_after=2)
     for n in range(1, 8):
@@ -181,8 +221,7 @@ def test_reports_open_only_the_event_stores_folders_in_their_window(spark, tmp_p
     rows.append(event("view", "wrong clock", f"{MARCH} 10:00", received_ts=at("2024-01-01")))
     store = EventStore(spark, str(tmp_path))
     store.load(frame(spark, EVENT_LOG, rows))
-    # The file is corrupt on purpose: reading January would fail the job.
-    (tmp_path / "events" / f"event_date={JANUARY}" / "broken.parquet").write_text("not Parquet")
+    spoil(tmp_path / "events" / f"event_date={JANUARY}")
     installs = app_installs(frame(spark, INSTALLS, []), "main")
     report = funnel_report(store.events(), ["view", "buy"], "2024-03-01", installs=installs)
     assert_same_rows(report, [(MARCH, "old", 1, 1)])
