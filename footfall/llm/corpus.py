@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.plans.bounded import is_small
 from footfall.plans.lineage import materialize
 from footfall.sources.tables import InputTable
 
@@ -27,14 +28,19 @@ def identified(docs: DataFrame) -> DataFrame:
     """One row per ``doc_id``, as operators that relate documents to each other need.
 
     Rows without an id are left out. Of rows that share an id, the one with the greatest text
-    stays, and the other columns break ties. Only the ids are read unless some do repeat.
+    stays, and the other columns break ties. Only the ids are read unless some do repeat, and if
+    those are few enough to broadcast, only their rows are shuffled and rewritten.
     """
     docs = docs.where(F.col("doc_id").isNotNull())
-    if not docs.groupBy("doc_id").count().where("count > 1").count():
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if not repeated.count():
         return docs
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    chosen = F.max_by("row", F.struct("row.text", F.to_json("row"))).alias("row")
-    return materialize(rows.groupBy("doc_id").agg(chosen).select("row.*"), "identified")
+    repeated = materialize(repeated, "repeated")
+    if not is_small(repeated):
+        return _one_per_id(docs)
+    same_id, repeated = docs["doc_id"] == repeated["doc_id"], F.broadcast(repeated)
+    settled = _one_per_id(docs.join(repeated, same_id, "left_semi"))
+    return docs.join(repeated, same_id, "left_anti").union(settled)
 
 
 def keep_only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -51,3 +57,9 @@ def digest(text: Column | str) -> Column:
 def uniform(seed: int, *columns: Column | str) -> Column:
     """A number in [0, 1) that the columns decide, so that a retried task draws the same."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(1 << 53)
+
+
+def _one_per_id(docs: DataFrame) -> DataFrame:
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    chosen = F.max_by("row", F.struct("row.text", F.to_json("row"))).alias("row")
+    return materialize(rows.groupBy("doc_id").agg(chosen).select("row.*"), "identified")

@@ -44,6 +44,20 @@ def test_each_id_keeps_one_row_with_all_its_columns(spark):
     assert sorted((row.doc_id, row.text or "") for row in kept.collect()) == [*by_id(rows).items()]
 
 
+def test_a_few_repeated_ids_do_not_rewrite_the_other_rows(spark):
+    docs = spark.range(1_003).selectExpr("string(id) AS text", "id % 1000 AS doc_id")
+    kept = identified(docs)
+    rewritten = spark.read.schema("text string").parquet(*kept.inputFiles()).dropna()
+    assert rewritten.count() == 3
+    expected = by_id((row.doc_id, row.text) for row in docs.collect())
+    assert sorted((doc_id, text) for text, doc_id in kept.collect()) == [*expected.items()]
+
+
+def test_ids_that_repeat_too_often_to_broadcast(spark):
+    docs = spark.range(300_000).selectExpr("id DIV 2 AS doc_id", "string(id % 2) AS text")
+    assert dict(identified(docs).groupBy("text").count().collect()) == {"1": 150_000}
+
+
 def test_shared_keys_are_found_and_a_hot_one_is_spread(spark, with_settings):
     rows = spark.range(0, 60_000, 1, 6).selectExpr(
         "xxhash64(IF(id % 3 = 0, -1, id * id % 100003)) AS key", "id % 50000 AS owner"
