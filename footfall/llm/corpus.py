@@ -49,6 +49,16 @@ def keep_only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"] == ids["id"], "left_semi")
 
 
+def leave_out(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``rejected``.
+
+    For filters that keep most rows. The ids are stored first, so that Spark knows their size. It
+    broadcasts a short list and leaves the texts where they are, and shuffles for a long one.
+    """
+    ids = materialize(rejected.select(F.col("doc_id").alias("id")), "rejected")
+    return docs.join(ids, docs["doc_id"] == ids["id"], "left_anti")
+
+
 def digest(text: Column | str) -> Column:
     """Sixteen bytes that stand for a text wherever equal texts are grouped."""
     return F.unhex(F.md5(text))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.corpus import identified, keep_only
+from footfall.llm.corpus import identified, leave_out
 from footfall.llm.positional_index import build_index, document_lengths, find_phrases, terms_of
 from footfall.plans.lineage import materialize
 
@@ -64,7 +64,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> Data
 def decontaminate(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that :func:`find_contamination` clears, with all their columns."""
     docs = identified(docs)
-    return keep_only(docs, find_contamination(docs, benchmark, **options).where("NOT contaminated"))
+    return leave_out(docs, find_contamination(docs, benchmark, **options).where("contaminated"))
 
 
 def _windows(benchmark: DataFrame, width: int) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.corpus import identified, keep_only, texts
+from footfall.llm.corpus import identified, leave_out, texts
 from footfall.llm.minhash import Banding
 from footfall.llm.ragged import Ragged
 from footfall.llm.shingles import shingles, word_hashes
@@ -97,7 +97,7 @@ def jaccard_join(
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The document with the lowest id of each :func:`jaccard_join` class, with all its columns."""
     docs = identified(docs)
-    return keep_only(docs, jaccard_join(docs, **options).where("doc_id = class_id"))
+    return leave_out(docs, jaccard_join(docs, **options).where("doc_id != class_id"))
 
 
 def _word_shingles(column: pa.Array, width: int) -> Ragged:

@@ -6,10 +6,11 @@ import re
 from collections import defaultdict
 
 from footfall.llm import reports
-from footfall.llm.decontamination import contamination, find_contamination
+from footfall.llm.decontamination import contamination, decontaminate, find_contamination
 from footfall.llm.positional_index import build_index, find_phrases
 from footfall.plans.bounded import small_table
 from footfall.plans.lineage import materialize
+from tests.compare import executed_plan
 from tests.llm.corpora import Writer, by_id, documents, grams, sample_table, with_odd_rows
 
 ITEMS = "item_id long, text string"
@@ -97,3 +98,14 @@ def test_the_report_on_the_sample(spark, sample_dir):
     found = reports.benchmark_contamination(spark, sample_dir).collect()
     assert sorted(row[:6] for row in found) == expected
     assert any(row.contaminated for row in found)
+
+
+def test_dropping_a_few_documents_does_not_shuffle_the_others(spark):
+    writer = Writer(21)
+    question = writer.words(30)
+    rows = with_odd_rows([question, *(writer.prose(2) for _ in range(20))])
+    docs = documents(spark, rows)
+    cleared = decontaminate(docs, small_table(spark, [(1, question)], ITEMS))
+    assert "- Exchange " not in executed_plan(cleared)
+    assert cleared.columns == docs.columns
+    assert sorted(row.doc_id for row in cleared.collect()) == sorted(by_id(rows).keys() - {0})
