@@ -56,11 +56,12 @@ class TextEncoder:
     def _cuts(self, raw: Ragged) -> np.ndarray:
         """Places where the tokenizer splits too, whatever stands further left or right."""
         data, cut = raw.values, np.zeros(len(raw.values) + 1, bool)
-        before_word = self._starts_word[data[1:]]
+        cut[raw.offsets] = True
+        # White space that ends a text is not followed by the first word of the next text.
+        before_word = self._starts_word[data[1:]] & ~cut[1:-1]
         last_newline = before_word & (data[:-1] == ord("\n"))
-        cut[:-2] = last_newline | (before_word & (data[:-1] == ord(" ")))
+        cut[:-2] |= last_newline | (before_word & (data[:-1] == ord(" ")))
         cut[1:-1] |= last_newline | (self._is_letter[data[:-1]] & self._is_mark[data[1:]])
-        cut[raw.offsets] = True
         return np.flatnonzero(cut)
 
     def _look_up(self, pieces: pa.Array) -> Ragged:

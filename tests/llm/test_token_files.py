@@ -3,7 +3,7 @@
 import os
 import shutil
 import zlib
-from itertools import accumulate
+from itertools import accumulate, product
 from pathlib import Path
 
 import numpy as np
@@ -59,6 +59,16 @@ def test_encoding_by_pieces_gives_the_ids_of_whole_texts(encoders, texts):
     assert [ids[row].tolist() for row in range(len(texts))] == expected
 
 
+@pytest.mark.parametrize("following", ["", "a", ".", " a", "\n"])
+def test_the_ids_of_a_text_do_not_depend_on_its_neighbours(encoders, following):
+    plain, encoder = encoders
+    short = map("".join, product(["", *" \n\t'.s1é"], repeat=4))
+    texts = [each for text in short for each in (text, following)]
+    ids = encoder.encode(pa.array(texts))
+    for row, text in enumerate(texts):
+        assert ids[row].tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_files_round_trip_in_id_order(spark, with_settings, tokenizer, tmp_path):
     writer = Writer(1)
     rows = with_odd_rows(writer.prose(2) for _ in range(60))[::-1]
