@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import activity
-from footfall.reports.settings import END, START
+from footfall.operators.adoption import adoption_impact
+from footfall.reports.settings import ADOPTION_END, END, FEATURES, START
 from footfall.sources.tables import DATE_RANGES, EVENT_LOG
 
 
@@ -21,3 +22,8 @@ def range_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events and distinct devices in every requested date range."""
     events, requests = EVENT_LOG.read(spark, data_dir), DATE_RANGES.read(spark, data_dir)
     return activity.range_activity(events, requests).select("range_id", "events", "devices")
+
+
+def feature_adoption_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active days after each feature's first use, against matched devices yet to use it."""
+    return adoption_impact(EVENT_LOG.read(spark, data_dir), FEATURES, START, ADOPTION_END)

@@ -40,3 +40,30 @@ FROM requests r LEFT JOIN daily d
   ON d.event_name = r.event_name AND d.date BETWEEN first_day AND last_day
 WHERE first_day IS NOT NULL AND last_day IS NOT NULL GROUP BY range_id
 """
+
+FEATURE_ADOPTION_IMPACT_SQL = f"""
+WITH {log(ATTRIBUTABLE)},
+visits AS (
+    SELECT device_id, date, row_number() OVER history = 1 AS is_first,
+           count(*) OVER (history RANGE INTERVAL 14 DAYS PRECEDING) - 1 AS x,
+           count(*) OVER (history RANGE BETWEEN CURRENT ROW AND INTERVAL 14 DAYS FOLLOWING) - 1 AS y
+    FROM (SELECT DISTINCT device_id, date FROM log)
+    WINDOW history AS (PARTITION BY device_id ORDER BY date)
+),
+cases AS (
+    SELECT v.*, (SELECT min(date) FROM log e
+                 WHERE e.device_id = v.device_id AND e.event_name = v.feature) AS first_use
+    FROM (SELECT *, unnest(['sign_in', 'search', 'tool_apply', 'edit_save', 'edit_share']) feature
+          FROM visits) v
+),
+adoptions AS (
+    SELECT a.*, (SELECT avg(c.y) FROM cases c
+                 WHERE c.feature = a.feature AND c.date = a.date AND c.x = a.x
+                   AND c.is_first = a.is_first AND coalesce(c.date < c.first_use, true)) AS peers
+    FROM cases a WHERE date = first_use AND date BETWEEN DATE '2023-07-01' AND DATE '2024-02-29'
+)
+SELECT feature, CAST(date_trunc('month', date) AS DATE) AS month_start, count(*) AS adopters,
+       count(peers) AS matched, avg(y) FILTER (peers IS NOT NULL) AS observed_days,
+       avg(peers) AS expected_days
+FROM adoptions GROUP BY ALL
+"""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators import experiment_health, experiment_stats
 from footfall.operators.events import select_events
+from footfall.operators.experiment_planning import power_plan
 from footfall.operators.experiments import experiment_flags, experiment_report
 from footfall.operators.exposure import FROM_TAGS, Experiment, after_exposure, exposures, members
 from footfall.operators.registry import run_registered_experiments
@@ -151,3 +152,9 @@ def experiment_exposure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def experiment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the variants of concurrent experiments overlap, against independent assignment."""
     return experiment_health.variant_overlap(EVENT_LOG.read(spark, data_dir))
+
+
+def experiment_power_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest change in conversion that each variant could show in one to eight weeks."""
+    events, specs = EVENT_LOG.read(spark, data_dir), EXPERIMENT_SPECS.read(spark, data_dir)
+    return power_plan(events, specs, END)

@@ -222,3 +222,36 @@ SELECT *, sum(devices) OVER (PARTITION BY experiment_a, experiment_b, variant_a)
           / sum(devices) OVER (PARTITION BY experiment_a, experiment_b) AS expected
 FROM cells
 """
+
+EXPERIMENT_POWER_PLAN_SQL = f"""
+WITH RECURSIVE {log(ATTRIBUTABLE, "date BETWEEN DATE '2024-02-05' AND DATE '2024-03-31'")},
+specs AS (
+    SELECT * FROM experiment_specs
+    WHERE len(step_events) >= 2 AND list_count(step_events) = len(step_events)
+),
+shares AS (
+    SELECT experiment_id, arm.variant AS variant,
+           sum(arm.weight) / sum(sum(arm.weight)) OVER (PARTITION BY experiment_id) AS share
+    FROM (SELECT experiment_id, unnest(arms) AS arm FROM specs)
+    WHERE arm.variant IS NOT NULL AND arm.weight > 0 GROUP BY experiment_id, arm.variant
+),
+walks AS (
+    SELECT s.experiment_id, device_id, session_id, date, ts, step_events[2:] AS remaining
+    FROM specs s JOIN log ON event_name = step_events[1]
+    UNION
+    SELECT w.experiment_id, w.device_id, w.session_id, w.date, e.ts, remaining[2:]
+    FROM walks w JOIN log e USING (device_id, session_id, date)
+    WHERE e.event_name = remaining[1] AND e.ts >= w.ts
+),
+traffic AS (
+    SELECT r.experiment_id, CAST(weeks AS INT) AS weeks, count(DISTINCT device_id) AS devices,
+           count(DISTINCT device_id) FILTER (len(remaining) = 0) / nullif(devices, 0) AS rate
+    FROM (SELECT experiment_id, unnest(range(1, 9)) AS weeks FROM specs) r
+    LEFT JOIN walks w ON w.experiment_id = r.experiment_id AND DATE '2024-03-31' - date < 7 * weeks
+    GROUP BY r.experiment_id, weeks
+)
+SELECT experiment_id, s.variant, weeks, devices, rate,
+       2.8 * sqrt(rate * (1 - rate) * (1 / s.share + 1 / c.share) / devices) AS detectable_change
+FROM traffic JOIN shares s USING (experiment_id) JOIN shares c USING (experiment_id)
+WHERE s.variant <> 'control' AND c.variant = 'control'
+"""

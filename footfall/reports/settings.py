@@ -21,3 +21,7 @@ LOG_START = "2023-06-01"
 START = "2023-07-01"
 COHORT_START = "2024-01-01"
 END = "2024-03-31"
+
+# Adoption is followed for two weeks, so it is measured only up to the month before the last.
+FEATURES = ("sign_in", "search", "tool_apply", "edit_save", "edit_share")
+ADOPTION_END = "2024-02-29"
