@@ -79,14 +79,8 @@ def jaccard_join(
     Rows without an id are left out, rows that share one count once, and other columns are ignored.
     """
     docs = identified(texts(docs))
-    matcher = Matcher(
-        partial(_word_shingles, width=ngram),
-        threshold,
-        Banding.for_recall(threshold, tolerance, _MAX_BANDS),
-        _CHUNK_BYTES,
-        BayesianPruning(threshold, tolerance),
-    )
-    linked = similar_texts(docs.toDF("place", "text"), matcher, block_bytes)
+    matcher = word_matcher(threshold, ngram, tolerance)
+    linked = similar_texts(docs.toDF("place", "text"), matcher, block_bytes, count_links=True)
     return docs.join(linked.withColumnRenamed("place", "doc_id"), "doc_id", "left").select(
         "doc_id",
         F.coalesce("first", "doc_id").alias("class_id"),
@@ -94,10 +88,25 @@ def jaccard_join(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The document with the lowest id of each :func:`jaccard_join` class, with all its columns."""
+def drop_near_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES, **options) -> DataFrame:
+    """The document with the lowest id of each :func:`jaccard_join` class, with all its columns.
+
+    Links are not counted here, which spares most comparisons within a large class.
+    """
     docs = identified(docs)
-    return leave_out(docs, jaccard_join(docs, **options).where("doc_id != class_id"))
+    linked = similar_texts(texts(docs).toDF("place", "text"), word_matcher(**options), block_bytes)
+    return leave_out(docs, linked.where("place != first").selectExpr("place AS doc_id"))
+
+
+def word_matcher(threshold: float = 0.8, ngram: int = 5, tolerance: float = 1e-6) -> Matcher:
+    """The shingles, bands and pruning by which :func:`jaccard_join` compares documents."""
+    return Matcher(
+        partial(_word_shingles, width=ngram),
+        threshold,
+        Banding.for_recall(threshold, tolerance, _MAX_BANDS),
+        _CHUNK_BYTES,
+        BayesianPruning(threshold, tolerance),
+    )
 
 
 def _word_shingles(column: pa.Array, width: int) -> Ragged:

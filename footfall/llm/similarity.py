@@ -3,21 +3,24 @@
 1. Equal texts collapse into one *variant*, so copies cost nothing further.
 2. Each band key that several variants hold names its lowest holder as *leader*. Near copies
    collide in many bands under the same leader, so a text travels once per leader, not per band.
-3. A leader's texts are cut into blocks of bounded size. Each pair of blocks is a *tile*, and the
-   tiles are dealt over the cluster, so a huge bucket is split and none is capped.
-4. A pair is examined only in the first band where it collides, hence exactly once. Pairs never
+3. Each text of a crowded bucket is verified against one central text, its *pivot*. Those close
+   enough form the pivot's *circle*, and need no comparison with each other.
+4. A leader's texts are cut into blocks of bounded size. Each pair of blocks is a *tile*, and the
+   tiles are dealt over the cluster, so a huge bucket is split and none is capped. Tiles within the
+   bucket's largest circle are never built, so a mass of near copies costs linear work.
+5. A pair is examined only in the first band where it collides, hence exactly once. Pairs never
    become rows: a tile returns a count of links and a local root for each text.
-5. Union-find merges the tiles' trees.
+6. Union-find merges the tiles' trees.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.minhash import BAND_MASK, Banding, jaccard
@@ -43,7 +46,9 @@ _PAIRS_PER_STEP = 1 << 13
 _REMEMBERED_TEXTS = 1 << 19
 # Two independent 64-bit hashes stand for a text.
 _TEXT = ["fingerprint", "check"]
+_VARIANT = ["copies", "place", "node", "check", "weight"]
 _TILE = ["leader", "low", "high"]
+_EVERY_BAND = -1
 
 
 @dataclass(frozen=True)
@@ -76,7 +81,7 @@ class Matcher:
                 yield {"key": keys.ravel(), "owner": np.repeat(owners[rows], keys.shape[1])}
 
     def link_tiles(self, batches: Batches) -> Batches:
-        """For each text with links in a tile: a root of its tree there, and the rows it meets."""
+        """For each text with links in a tile: the circle at its tree's root, and the rows met."""
         for tiles in whole_groups(batches, _TILE, self.chunk_bytes):
             sets = self.shingle(tiles["text"])
             offsets = run_offsets(*(tiles[name].to_numpy() for name in _TILE))
@@ -84,36 +89,46 @@ class Matcher:
             pairs = np.hstack(list(self._candidates(tiles, tile, self.banding.signatures(sets))))
             left, right = pairs[:, jaccard(sets, tile, *pairs) >= self.threshold]
 
-            nodes, copies = tiles["node"].to_numpy(), tiles["copies"].to_numpy()
+            circles, copies = tiles["circle"].to_numpy(), tiles["copies"].to_numpy()
             links = np.zeros(len(tiles), np.int64)
             np.add.at(links, left, copies[right])
             np.add.at(links, right, copies[left])
-            roots = nodes[local_roots(len(tiles), left, right)]
-            yield pa.record_batch({"node": nodes, "root": roots, "links": links}).filter(links > 0)
+            roots = circles[local_roots(len(tiles), left, right)]
+            trees = {"node": tiles["node"], "circle": circles, "root": roots, "links": links}
+            yield pa.record_batch(trees).filter(links > 0)
 
     def _candidates(
         self, tiles: pa.RecordBatch, tile: np.ndarray, signatures: np.ndarray
     ) -> Iterator[np.ndarray]:
         keys, bands = self.banding.keys(signatures), tiles["bands"].to_numpy()
-        block, low, high = (tiles[name].to_numpy() for name in ("block", "low", "high"))
+        circle, block = tiles["circle"].to_numpy(), tiles["block"].to_numpy()
+        low, high = tiles["low"].to_numpy(), tiles["high"].to_numpy()
         # Rows are sorted by tile and block. A row meets those after it, or else the next block.
         side = 2 * tile + (block != low)
         after = np.where(low == high, np.arange(len(tile)) + 1, np.searchsorted(side, side + 1))
         partners = np.searchsorted(tile, tile + 1) - after
         for part in slices_of(partners, _PAIRS_PER_STEP):
             left = np.repeat(np.arange(part.start, part.stop), partners[part])
-            pairs = np.stack([left, ranges(after[part], partners[part])])
-            left, right = pairs = pairs[:, (bands[pairs[0]] & bands[pairs[1]]) != 0]
+            right = ranges(after[part], partners[part])
+            unsettled = ((bands[left] & bands[right]) != 0) & (circle[left] != circle[right])
+            left, right = pairs = np.stack([left, right])[:, unsettled]
             first_collision = (keys[left] == keys[right]).argmax(axis=1)
             pairs = pairs[:, ((bands[left] & bands[right]) >> first_collision) & 1 == 1]
             yield np.stack(self.prune(signatures, *pairs)) if self.prune else pairs
 
 
-def similar_texts(items: DataFrame, matcher: Matcher, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def similar_texts(
+    items: DataFrame, matcher: Matcher, block_bytes: int = BLOCK_BYTES, count_links: bool = False
+) -> DataFrame:
     """Classify ``items``, which have a unique, sortable ``place`` and a ``text`` that is not null.
 
-    Returns each item that has a copy or a similar item: its ``place``, the ``first`` place in its
-    connected component, and ``n_links``, the number of other items that equal or resemble it.
+    Returns each item that has a copy or a similar item: its ``place`` and the ``first`` place in
+    its connected component. ``count_links`` adds ``n_links``, the number of other items that equal
+    or resemble it.
+
+    Texts linked to one pivot are in one component, whatever their similarity to each other. Counts
+    need tighter circles: Jaccard distance obeys the triangle inequality, so any two texts within
+    half the allowed distance of a pivot are certain to be linked.
     """
     items = items.select("place", "text", F.xxhash64("text").alias("fingerprint"))
     weight = (F.octet_length("text") + _ROW_BYTES).alias("weight")
@@ -122,30 +137,17 @@ def similar_texts(items: DataFrame, matcher: Matcher, block_bytes: int = BLOCK_B
     seats = _seats(items, matcher)
     variants = _variants(outlines, seats)
 
-    wanted = _tile_requests(seats, variants, block_bytes)
-    tiles = (
-        items.select("place", "text")
-        .join(wanted.hint("shuffle_hash"), "place")
-        .select("node", "copies", "text", F.inline("requests"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
-        .repartition(*_TILE)
-        .sortWithinPartitions(*_TILE, "block", "node")
-    )
-    trees = tiles.mapInArrow(matcher.link_tiles, "node long, root long, links long")
-    trees = materialize(trees, "trees")
+    closeness = (1 + matcher.threshold) / 2 if count_links else matcher.threshold
+    trials = _tile_requests(_pivot_seats(seats, variants, block_bytes), block_bytes)
+    close = _link(items, materialize(trials, "trials"), replace(matcher, threshold=closeness))
+    circles = close.groupBy("node").agg(F.min("root").alias("circle"))
+    variants = materialize(variants.join(circles, "node", "left"), "circled")
 
-    roots = union_find(trees.where("node != root").select("node", "root"))
-    links = trees.groupBy("node").agg(F.sum("links").alias("links"))
-    variants = variants.join(roots.join(links, "node"), "node", "left").selectExpr(
-        *_TEXT, "place", "coalesce(root, node) AS root", "copies - 1 + nvl(links, 0) AS n_links"
-    )
-    variants = materialize(variants, "classified")
-    firsts = variants.groupBy("root").agg(F.min("place").alias("first"))
-    classes = salted_join(variants, firsts, ["root"], spread_by=_TEXT).drop("place")
-    members = salted_join(outlines, classes.hint("shuffle_hash"), _TEXT, spread_by=["place"])
-    return members.select("place", "first", "n_links")
+    wanted = _tile_requests(seats.join(variants, "fingerprint"), block_bytes, traffic=seats)
+    trees = materialize(_link(items, wanted.hint("shuffle_hash"), matcher), "trees")
+    classes = _classes(variants, trees).hint("shuffle_hash")
+    members = salted_join(outlines, classes, _TEXT, spread_by=["place"])
+    return members.select("place", "first", *(["n_links"] if count_links else []))
 
 
 def _seats(items: DataFrame, matcher: Matcher) -> DataFrame:
@@ -177,14 +179,105 @@ def _variants(outlines: DataFrame, seats: DataFrame) -> DataFrame:
     return materialize(variants.withColumn("node", F.monotonically_increasing_id()), "variants")
 
 
-def _tile_requests(seats: DataFrame, variants: DataFrame, block_bytes: int) -> DataFrame:
-    """For the first ``place`` of each variant: its ``block`` under each of its leaders."""
+def _pivot_seats(seats: DataFrame, variants: DataFrame, block_bytes: int) -> DataFrame:
+    """Seats that bring each text of a bucket of several blocks before one pivot, and nobody else.
+
+    The original of a mass of near copies collides with more of them, in more bands, than any copy
+    does. So a text's pivot is the one with the most such collisions in any of its buckets.
+    """
     seated = seats.join(variants, "fingerprint")
-    needed = F.least(F.ceil(F.sum("weight") / block_bytes), F.ceil(F.count("*") / 2))
-    sizes = seated.groupBy("leader").agg(needed.cast("int").alias("blocks"))
-    block = F.pmod("check", "blocks").cast("int").alias("block")
+    blocks = _blocks(F.sum("weight"), F.count("*"), block_bytes).alias("blocks")
+    crowds = seated.groupBy("leader").agg(blocks).where("blocks > 1")
+    crowded = salted_join(seated, crowds, ["leader"], spread_by=["node"], traffic=seats)
+    collisions = F.sum(F.bit_count("bands") * F.col("blocks")).over(Window.partitionBy("node"))
+    rank = F.struct(collisions.alias("collisions"), *_VARIANT).alias("rank")
+    crowded = materialize(crowded.select("leader", rank), "crowded")
+
+    pivots = crowded.groupBy("leader").agg(F.max("rank").alias("pivot"))
+    offered = salted_join(crowded, pivots, ["leader"], spread_by=["rank.node"])
+    chosen = materialize(offered.groupBy("rank").agg(F.max("pivot").alias("pivot")), "pivots")
+    # Seated as one circle, the followers are kept from meeting each other.
+    followers = chosen.selectExpr("rank.*", "pivot.node AS leader", "-1L AS circle")
+    leaders = chosen.selectExpr("pivot.*", "pivot.node AS leader", "NULL AS circle").distinct()
+    return followers.union(leaders).withColumn("bands", F.lit(_EVERY_BAND).cast("long"))
+
+
+def _tile_requests(
+    seated: DataFrame, block_bytes: int, traffic: DataFrame | None = None
+) -> DataFrame:
+    """For the first ``place`` of each variant: its ``block`` under each of its leaders.
+
+    A bucket's largest circle fills its inner blocks, which are numbered after the outer ones. A
+    block meets those below its ``reach``: an outer one all, an inner one only the outer ones.
+    """
+    parts = seated.groupBy("leader", "circle").agg(
+        F.sum("weight").alias("weight"), F.count("*").alias("n")
+    )
+    buckets = parts.groupBy("leader").agg(
+        F.sum("weight").alias("weight"),
+        F.sum("n").alias("n"),
+        F.expr("max(struct(weight, n, circle)) FILTER (WHERE circle IS NOT NULL)").alias("core"),
+    )
+    weight, count = F.expr("nvl(core.weight, 0)"), F.expr("nvl(core.n, 0)")
+    layouts = buckets.select(
+        "leader",
+        F.col("core.circle").alias("core"),
+        _blocks(weight, count, block_bytes).alias("inner"),
+        _blocks(F.col("weight") - weight, F.col("n") - count, block_bytes).alias("outer"),
+    ).where(F.col("outer") > 0)
+
+    inner, outer, in_core = F.col("inner"), F.col("outer"), F.col("circle") == F.col("core")
+    block = F.when(in_core, outer + F.pmod("check", inner)).otherwise(F.pmod("check", outer))
+    request = F.struct(
+        "leader",
+        "bands",
+        F.coalesce("circle", "node").alias("circle"),
+        block.cast("int").alias("block"),
+        F.when(in_core, outer).otherwise(outer + inner).cast("int").alias("reach"),
+    )
     return (
-        salted_join(seated, sizes, ["leader"], spread_by=["node"], traffic=seats)
+        salted_join(seated, layouts, ["leader"], spread_by=["node"], traffic=traffic)
         .groupBy("place", "node", "copies")
-        .agg(F.collect_list(F.struct("leader", "bands", "blocks", block)).alias("requests"))
+        .agg(F.collect_list(request).alias("requests"))
+    )
+
+
+def _blocks(weight: Column, count: Column, block_bytes: int) -> Column:
+    """How many blocks some texts fill. Very long ones go two to a block."""
+    return F.least(F.ceil(weight / block_bytes), F.ceil(count / 2))
+
+
+def _link(items: DataFrame, wanted: DataFrame, matcher: Matcher) -> DataFrame:
+    """Send the texts to the tiles that :func:`_tile_requests` asks for, and link them there."""
+    tiles = (
+        items.select("place", "text")
+        .join(wanted, "place")
+        .select("node", "copies", "text", F.inline("requests"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("reach") - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .drop("reach", "other")
+        .repartition(*_TILE)
+        .sortWithinPartitions(*_TILE, "block", "node")
+    )
+    return tiles.mapInArrow(matcher.link_tiles, "node long, circle long, root long, links long")
+
+
+def _classes(variants: DataFrame, trees: DataFrame) -> DataFrame:
+    """Each variant's ``first`` and ``n_links``. A whole circle is one node of the union-find."""
+    variants = variants.withColumn("circle", F.coalesce("circle", "node"))
+    roots = union_find(trees.where("circle != root").select("circle", "root").distinct())
+    circles = (
+        variants.groupBy("circle")
+        .agg(F.min("place").alias("place"), F.sum("copies").alias("size"))
+        .join(roots.toDF("circle", "root"), "circle", "left")
+        .withColumn("root", F.coalesce("root", "circle"))
+    )
+    circles = materialize(circles, "circles")
+    firsts = circles.groupBy("root").agg(F.min("place").alias("first"))
+    circles = salted_join(circles, firsts, ["root"], spread_by=["circle"])
+    links = trees.groupBy("node").agg(F.sum("links").alias("links"))
+    return (
+        salted_join(variants, circles.drop("place"), ["circle"], spread_by=["node"])
+        .join(links, "node", "left")
+        .selectExpr(*_TEXT, "first", "size - 1 + nvl(links, 0) AS n_links")
     )

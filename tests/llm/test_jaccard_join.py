@@ -1,15 +1,23 @@
 """The Jaccard join against a comparison of all pairs."""
 
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from footfall.llm import reports
-from footfall.llm.jaccard_join import BayesianPruning, chance_to_reach, jaccard_join
+from footfall.llm.jaccard_join import (
+    BayesianPruning,
+    chance_to_reach,
+    drop_near_duplicates,
+    jaccard_join,
+    word_matcher,
+)
 from footfall.llm.minhash import Banding
 from footfall.llm.ragged import Ragged
 from footfall.llm.shingles import mix
+from footfall.llm.similarity import similar_texts
 from tests.llm.corpora import (
     Writer,
     by_id,
@@ -44,6 +52,36 @@ def test_every_link_is_counted_once_when_groups_are_cut_into_tiles(spark, with_s
     assert sorted(map(tuple, joined)) == brute_force(by_id(rows))
 
 
+def test_overlapping_crowds_lose_no_link_and_merge_no_strangers(spark):
+    writer = Writer(3)
+    originals = [writer.words(200)]
+    for edits in (2, 3, 4, 9):
+        originals.append(writer.edited(originals[-1], edits))
+    texts = [writer.edited(text, writer.random.randint(0, 5)) for text in originals * 70]
+    docs, expected = documents(spark, list(enumerate(texts))), brute_force(dict(enumerate(texts)))
+    assert sorted(map(tuple, jaccard_join(docs, block_bytes=15_000).collect())) == expected
+    kept = drop_near_duplicates(docs, block_bytes=15_000).collect()
+    assert sorted(row.doc_id for row in kept) == sorted({first for _, first, _ in expected})
+
+
+# With four edits, the copies resemble their original but hardly each other.
+@pytest.mark.parametrize(("edits", "count_links"), [(1, True), (4, False)])
+def test_a_mass_of_near_copies_takes_one_comparison_each(spark, edits, count_links):
+    writer, compared = Writer(4), spark.sparkContext.accumulator(0)
+    original = writer.words(200)
+    texts = [*(writer.edited(original, edits) for _ in range(3_000)), original]
+
+    def tally(signatures, left, right):
+        compared.add(len(left))
+        return left, right
+
+    items = documents(spark, list(enumerate(texts))).selectExpr("doc_id AS place", "text")
+    found = similar_texts(items, replace(word_matcher(), prune=tally), count_links=count_links)
+    expected = (0, len(texts) - 1) if count_links else (0,)
+    assert Counter(row[1:] for row in found.collect()) == {expected: len(texts)}
+    assert compared.value == len(set(texts))
+
+
 def test_the_report_on_the_sample(spark, sample_dir):
     texts = by_id((doc["doc_id"], doc["text"]) for doc in sample_table(sample_dir, "documents"))
     found = reports.near_duplicates(spark, sample_dir).collect()
