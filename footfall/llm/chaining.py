@@ -7,6 +7,9 @@ from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
+# Keeps rounding from deciding over a passage of exactly the least identity.
+TOLERANCE = 1e-9
+
 
 class Match(NamedTuple):
     """``length`` equal words, from ``start`` in a document and ``source_start`` in its source."""
@@ -138,3 +141,39 @@ def stretches(
                 identity = matched / (matched + edits)
         yield path[first], path[last], identity
         first = last + 1
+
+
+def extend(
+    words: Sequence[int], source: Sequence[int], edit_cost: float, max_edits: int
+) -> tuple[int, int, float]:
+    """The longest stretch from the first words of both: its two lengths and its identity.
+
+    It is scored as in :func:`stretches`, but over all alignments, those with fewer edits first.
+    """
+    longest, seen, edits = (0, 0, 1.0), {}, 0
+    # For each pair of places, the words matched on the way there and the highest score so far.
+    front = {(0, 0): (0, 0.0)}
+    while front:
+        following, cost = {}, edit_cost * edits
+        for (i, j), (matched, peak) in front.items():
+            start = i
+            while i < len(words) and j < len(source) and words[i] == source[j]:
+                i, j = i + 1, j + 1
+            matched += i - start
+            score = matched - cost
+            if i > start:
+                if score <= seen.get((i, j), -1):
+                    continue
+                seen[i, j] = score
+                if score >= peak - TOLERANCE:
+                    peak = score
+                    if i > longest[0]:
+                        longest = i, j, matched / (matched + edits)
+            score -= edit_cost
+            if score + TOLERANCE >= max(peak - edit_cost * max_edits, 0):
+                if i < len(words) and j < len(source):
+                    for place in ((i + 1, j + 1), (i + 1, j), (i, j + 1)):
+                        if score > seen.get(place, -1):
+                            seen[place], following[place] = score, (matched, peak)
+        front, edits = following, edits + 1
+    return longest

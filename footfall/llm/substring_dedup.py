@@ -7,23 +7,33 @@ The method is that of sequence aligners such as minimap2 (Li, 2018), on words:
    and not with the square of a passage's copies.
 2. *Chain.* The anchors between a document and a source are chained in order, with gap costs.
 3. *Align.* Just the words around each chain are fetched from both sides and aligned.
-4. *Sweep.* A seed may first occur in a document that has only a scrap of the passage, and so lead
-   nowhere. What remains is therefore seeded once more, with every window of full passage length.
-   After that, no ``min_words`` consecutive words of the input survive in two documents.
+4. *Search.* That quick pass settles plain copies. It misses those whose edits hit the minimizers,
+   and those whose seeds first occur in scraps of the passage. So what remains is seeded with every
+   k-mer, short enough for ``min_identity``, and held against all earlier holders (see
+   :mod:`footfall.llm.passage_search`). A seed is aligned with its closest holder and, unless that
+   removes it, with all the others, so the copies of a hot passage take one alignment each.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.chaining import Match, align, chains, stretches
+from footfall.llm.chaining import Match, align, chains, common_words, extend, stretches
 from footfall.llm.corpus import identified, texts
+from footfall.llm.passage_search import (
+    PassageRule,
+    covered_words,
+    find_holders,
+    find_probes,
+    openings,
+    unsettled_probes,
+)
 from footfall.llm.ragged import Batches, Ragged, chunks, ranges, run_offsets, whole_groups
 from footfall.llm.shared_keys import Entries, shared_keys
 from footfall.llm.shingles import find_runs, is_space, windows, word_hashes
@@ -36,22 +46,6 @@ _SPAN = [*_PAIR, "start", "end", "source_start", "source_end"]
 _SPAN_COLUMNS = ", ".join(f"{name} long" for name in _SPAN)
 
 
-@dataclass(frozen=True)
-class PassageRule:
-    """What counts as a repeated passage, and how it is searched for. All lengths are in words."""
-
-    min_words: int = 50
-    min_identity: float = 0.8
-    max_edit_run: int = 10
-    seed_words: int = 7
-    gap_cost: float = 0.05
-    max_gap: int = 60
-
-    def __post_init__(self):
-        if not (0 < self.min_identity < 1 and 0 < 2 * self.seed_words <= self.min_words):
-            raise ValueError("need an identity between 0 and 1, and room for two seeds")
-
-
 def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Every passage that repeats one of a document with a lower id.
 
@@ -87,58 +81,77 @@ def dedup_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFr
 
 
 def _passages(docs: DataFrame, rule: PassageRule) -> DataFrame:
-    seeds = shared_keys(docs, partial(_minimizers, k=rule.seed_words), ("position",))
+    words = materialize(docs.mapInArrow(_word_codes, "doc_id long, words binary"), "words")
+    plain = _plain_copies(words, rule)
+    probes = find_probes(words, _by_document(plain), rule)
+    closest = find_holders(words, probes, rule, closest=True)
+    found = _extended(closest, words, rule, thorough=False)
+
+    probes = materialize(unsettled_probes(probes, closest, _by_document(found)), "probes")
+    if not probes.isEmpty():
+        others = find_holders(words, probes, rule, closest=False)
+        found = found.union(_extended(others, words, rule, thorough=True))
+    return plain.union(materialize(_outermost(found), "searched"))
+
+
+def _plain_copies(words: DataFrame, rule: PassageRule) -> DataFrame:
+    seeds = shared_keys(words, partial(_minimizers, k=rule.seed_words), ("position",))
     seeds = materialize(seeds, "seeds")
     chain_columns = f"{_SPAN_COLUMNS}, matches array<array<long>>"
-    chained = _anchors(seeds, "minimizer").mapInArrow(partial(_chain, rule=rule), chain_columns)
-    chained = materialize(chained, "chains")
-
-    involved = chained.select(F.explode(F.array(*_PAIR)).alias("doc_id"))
-    involved = involved.union(_densely_seeded(seeds, rule)).distinct()
-    words = docs.join(involved, "doc_id").mapInArrow(_word_codes, "doc_id long, words binary")
-    words = materialize(words, "words")
-    aligned = _with_words(chained, words, rule.max_gap).mapInArrow(
+    chained = _anchors(seeds).mapInArrow(partial(_chain, rule=rule), chain_columns)
+    aligned = _with_words(materialize(chained, "chains"), words, rule.max_gap).mapInArrow(
         partial(_align, rule=rule), f"{_SPAN_COLUMNS}, identity double"
     )
-    aligned = materialize(aligned, "aligned")
-
-    covered = F.collect_list(F.struct("start", "end")).alias("passages")
-    rest = words.join(aligned.groupBy("doc_id").agg(covered), "doc_id", "left")
-    # Stored, the rest is read in tasks of full size, which fill their packets of seeds.
-    rest = materialize(rest.withColumn("passages", F.coalesce("passages", F.array())), "rest")
-    long_seeds = shared_keys(rest, partial(_surviving_windows, width=rule.min_words), ("position",))
-    swept = _anchors(materialize(long_seeds, "seeds"), "window").mapInArrow(
-        partial(_exact_passages, width=rule.min_words), _SPAN_COLUMNS
+    return materialize(aligned, "aligned")
+
+
+def _extended(
+    candidates: DataFrame, words: DataFrame, rule: PassageRule, thorough: bool
+) -> DataFrame:
+    """The passages that grow from each probe and holder, in the probe's direction of reading."""
+    reaches = {"": F.col("reach"), "source_": F.ceil(F.col("reach") / rule.min_identity)}
+    for side, reach in reaches.items():
+        at, forwards = F.col(f"{side}position"), F.col("step") > 0
+        start = F.when(forwards, at).otherwise(at + 1 - reach)
+        candidates = candidates.withColumns({f"{side}start": start, f"{side}end": start + reach})
+    pairs = candidates.groupBy(*_PAIR).agg(
+        *(F.min(name).alias(name) for name in ("start", "source_start")),
+        *(F.max(name).alias(name) for name in ("end", "source_end")),
+        F.collect_list(F.array("step", "position", "source_position", "reach")).alias("probes"),
+    )
+    excerpts = _with_words(materialize(pairs, "pairs"), words, 0).repartition("doc_id")
+    extended = excerpts.sortWithinPartitions(*_PAIR).mapInArrow(
+        partial(_extend, rule=rule, thorough=thorough), f"{_SPAN_COLUMNS}, identity double"
     )
-    return aligned.union(materialize(swept, "swept").withColumn("identity", F.lit(1.0)))
+    return materialize(extended, "extended")
 
 
-def _anchors(seeds: DataFrame, kind: str) -> DataFrame:
-    """Each seed with its first occurrence in an earlier document, sorted for :func:`_diagonals`.
+def _by_document(passages: DataFrame) -> DataFrame:
+    spans = F.collect_list(F.struct("start", "end")).alias("passages")
+    return passages.groupBy("doc_id").agg(spans)
 
-    The ``kind`` of seed tells the two passes apart in query plans and their metrics.
-    """
-    first = f"first_{kind}"
-    firsts = seeds.groupBy("key").agg(F.min(F.struct("owner", "position")).alias(first))
+
+def _outermost(passages: DataFrame) -> DataFrame:
+    """The passages that lie within no other one. Of equal ones, that of the first source."""
+    order = "start", F.desc("end"), "source_id", F.desc("identity"), "source_start", "source_end"
+    before = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    passages = passages.withColumn("reached", F.max("end").over(before))
+    return passages.where("reached IS NULL OR end > reached").drop("reached")
+
+
+def _anchors(seeds: DataFrame) -> DataFrame:
+    """Each seed with its first occurrence in an earlier document, sorted for :func:`_diagonals`."""
+    firsts = seeds.groupBy("key").agg(F.min(F.struct("owner", "position")).alias("first"))
     return (
         salted_join(seeds, firsts, ["key"], spread_by=["owner"])
-        .where(f"owner != {first}.owner")
-        .select("owner", f"{first}.owner", "position", f"{first}.position")
+        .where("owner != first.owner")
+        .select("owner", "first.owner", "position", "first.position")
         .toDF(*_PAIR, "position", "source_position")
         .repartition(*_PAIR)
         .sortWithinPartitions(*_PAIR, "position")
     )
 
 
-def _densely_seeded(seeds: DataFrame, rule: PassageRule) -> DataFrame:
-    """The documents with shared seeds as close together as every exact passage has them."""
-    reach = rule.min_words - rule.seed_words
-    in_order = Window.partitionBy("owner").orderBy("position")
-    earlier = F.lag("position", (reach + 1) // rule.seed_words - 1).over(in_order)
-    spans = seeds.select("owner", (F.col("position") - earlier).alias("span"))
-    return spans.where(F.col("span") <= reach).select("owner")
-
-
 def _with_words(chained: DataFrame, words: DataFrame, flank: int) -> DataFrame:
     """Each chain with the words around it on both sides, so long sources never travel whole."""
 
@@ -156,8 +169,8 @@ def _with_words(chained: DataFrame, words: DataFrame, flank: int) -> DataFrame:
 
 def _minimizers(batches: Batches, k: int) -> Entries:
     """The k-mer with the lowest hash among each k in a row, so the chosen ones leave no gap."""
-    for chunk in chunks(batches, "text", _CHUNK_BYTES):
-        kmers = windows(word_hashes(chunk["text"]), k)
+    for chunk in chunks(batches, "words", _CHUNK_BYTES):
+        kmers = windows(Ragged.of_bytes(chunk["words"], "<u4"), k)
         starts = ranges(kmers.offsets[:-1], np.maximum(kmers.lengths - k + 1, 0))
         if len(starts):
             lowest = np.lib.stride_tricks.sliding_window_view(kmers.values, k).argmin(axis=1)
@@ -166,15 +179,6 @@ def _minimizers(batches: Batches, k: int) -> Entries:
             yield _seed_entries(chunk, kmers, chosen)
 
 
-def _surviving_windows(batches: Batches, width: int) -> Entries:
-    for chunk in chunks(batches, "words", _CHUNK_BYTES):
-        words = Ragged.of_bytes(chunk["words"], "<u4")
-        removed_before = np.append(0, np.cumsum(_covered(words, chunk["passages"])))
-        hashes = windows(words, width)
-        starts = ranges(words.offsets[:-1], hashes.lengths)
-        yield _seed_entries(chunk, hashes, removed_before[starts + width] == removed_before[starts])
-
-
 def _seed_entries(chunk: pa.RecordBatch, hashes: Ragged, chosen: np.ndarray) -> dict:
     owners = np.repeat(chunk["doc_id"].to_numpy(), hashes.lengths)
     columns = {"key": hashes.values.view(np.int64), "owner": owners, "position": hashes.positions()}
@@ -195,7 +199,7 @@ def _diagonals(anchors: pa.RecordBatch, k: int) -> np.ndarray:
 
 
 def _chain(batches: Batches, rule: PassageRule) -> Batches:
-    # A chain has to span more than two seeds. Less is a stock phrase, or is left to the sweep.
+    # A chain has to span more than two seeds. Less is a stock phrase, or is left to the search.
     shortest = 2 * rule.seed_words
     for anchors in whole_groups(batches, _PAIR, _CHUNK_BYTES):
         runs = _diagonals(anchors, rule.seed_words)
@@ -227,13 +231,71 @@ def _align(batches: Batches, rule: PassageRule) -> Batches:
         yield from _as_batch(rows, [*_SPAN, "identity"])
 
 
-def _exact_passages(batches: Batches, width: int) -> Batches:
-    for anchors in whole_groups(batches, _PAIR, _CHUNK_BYTES):
-        doc, source, start, source_start, seeds = _diagonals(anchors, width).T
-        length = seeds + width - 1
-        yield pa.record_batch(
-            [doc, source, start, start + length, source_start, source_start + length], _SPAN
-        )
+def _extend(batches: Batches, rule: PassageRule, thorough: bool) -> Batches:
+    """Unless ``thorough``, the probes within a passage just found are passed over."""
+    doc_id, spans, near = None, [], rule.stretched(rule.min_words) + rule.sure_words
+    far = rule.stretched(near)
+    for chunk in chunks(batches, "excerpt", _CHUNK_BYTES):
+        rows = []
+        probes = _promising_probes(chunk, rule)
+        filled = np.flatnonzero(probes.lengths)
+        for index, row in zip(filled, chunk.drop_columns("probes").take(filled).to_pylist()):
+            if row["doc_id"] != doc_id:
+                doc_id, spans = row["doc_id"], []
+            words, source = (memoryview(row[f"{x}excerpt"]).cast("I") for x in ("", "source_"))
+            for step, at, source_at, reach in probes[index].tolist():
+                low, high = _span(at, step, reach if thorough else 1)
+                if any(start <= low and high <= end for start, end in spans):
+                    continue
+                ours = words[at - row["first"] :: step][:reach]
+                theirs = source[source_at - row["source_first"] :: step]
+                if not _may_grow(ours[:near].tobytes(), theirs[:far].tobytes(), rule):
+                    continue
+                length, copied, identity = extend(ours, theirs, rule.edit_cost, rule.max_edit_run)
+                if length >= rule.min_words:
+                    spans.append(_span(at, step, length))
+                    source_span = _span(source_at, step, copied)
+                    rows.append((doc_id, row["source_id"], *spans[-1], *source_span, identity))
+        yield from _as_batch(rows, [*_SPAN, "identity"])
+
+
+@lru_cache(maxsize=4096)
+def _may_grow(words: bytes, source: bytes, rule: PassageRule) -> bool:
+    """Whether a passage can end within these first words, or else get past them."""
+    ours, theirs = (memoryview(side).cast("I").tolist() for side in (words, source))
+    unequal = (at for at, (a, b) in enumerate(zip(ours, theirs)) if a != b)
+    same, k = next(unequal, min(len(ours), len(theirs))), rule.sure_words
+    if same >= rule.min_words:
+        return True
+    ends = range(max(same, rule.min_words - k), len(ours) - k + 1)
+    if any(source.find(words[4 * at : 4 * (at + k)], 4 * same) >= 0 for at in ends):
+        return True
+    matched = same + len(list(common_words(ours[same:], theirs[same:])))
+    return rule.stretched(matched) >= len(ours)
+
+
+def _promising_probes(chunk: pa.RecordBatch, rule: PassageRule) -> Ragged:
+    """Each row's probes that the seeds of its one source bear out, the farthest reaching first."""
+    sides = [Ragged.of_bytes(chunk[f"{side}excerpt"], "<u4") for side in ("", "source_")]
+    words, seeds = sides[0], [windows(side, rule.sure_words) for side in sides]
+    ours, theirs = (each.values.view(np.int64) + each.row_numbers() for each in seeds)
+    marked = np.zeros(len(words.values), bool)
+    marked[ranges(words.offsets[:-1], seeds[0].lengths)] = pc.is_in(ours, pa.array(theirs))
+    probes = chunk["probes"].flatten().flatten().to_numpy().reshape(-1, 4).copy()
+    row = np.repeat(np.arange(len(chunk)), chunk["probes"].value_lengths().to_numpy())
+    places = (words.offsets[:-1] - chunk["first"].to_numpy())[row] + probes[:, 1]
+    for step, at, reach in openings(words.with_values(marked), rule):
+        reaches = np.zeros(len(marked), np.int64)
+        reaches[at] = reach
+        own = probes[:, 0] == step
+        probes[own, 3] = np.minimum(probes[own, 3], reaches[places[own]])
+    order = np.lexsort([*probes.T[:3], -probes[:, 3], row])
+    order = order[probes[order, 3] > 0]
+    return Ragged.of_lengths(probes[order], np.bincount(row[order], minlength=len(chunk)))
+
+
+def _span(at: int, step: int, length: int) -> tuple[int, int]:
+    return (at, at + length) if step > 0 else (at + 1 - length, at + 1)
 
 
 def _word_codes(batches: Batches) -> Batches:
@@ -243,21 +305,12 @@ def _word_codes(batches: Batches) -> Batches:
         yield pa.record_batch({"doc_id": chunk["doc_id"], "words": codes})
 
 
-def _covered(words: Ragged, passages: pa.Array) -> np.ndarray:
-    """Which words lie in any of their document's passages."""
-    base = np.repeat(words.offsets[:-1], passages.value_lengths().to_numpy())
-    depth = np.zeros(len(words.values) + 1, np.int64)
-    for edge, change in (("start", 1), ("end", -1)):
-        np.add.at(depth, base + passages.flatten().field(edge).to_numpy(), change)
-    return np.cumsum(depth[:-1]) > 0
-
-
 def _cut(batches: Batches) -> Batches:
     """Remove each covered word together with the white space after it."""
     for chunk in chunks(batches, "text", _CHUNK_BYTES):
         raw = Ragged.of_bytes(chunk["text"])
         starts, _ = find_runs(raw.with_values(~is_space(raw.values)))
-        covered = _covered(starts, chunk["passages"])
+        covered = covered_words(starts, chunk["passages"])
         text_ends = np.repeat(raw.offsets[1:], starts.lengths)
         ends = np.minimum(np.append(starts.values, len(raw.values))[1:], text_ends)
         kept = np.ones(len(raw.values), bool)

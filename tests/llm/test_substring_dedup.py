@@ -128,3 +128,38 @@ def test_the_report_on_the_sample(spark, sample_dir):
             source = set(texts[passage.source_id].lower().split())
             words = texts[row.doc_id].lower().split()[passage.start : passage.end]
             assert sum(word in source for word in words) >= 0.8 * len(words) >= 40
+
+
+def numbered(name, count):
+    return [f"{name}{number}" for number in range(count)]
+
+
+def removed_words(spark, passages):
+    """The positions that each passage loses, when set between words of its own."""
+    texts = [
+        " ".join([*numbered(f"before{index}_", 30), *words, *numbered(f"after{index}_", 30)])
+        for index, words in enumerate(passages)
+    ]
+    found = sorted(dedup_passages(documents(spark, enumerate(texts))).collect())
+    assert_no_long_repeat_survives(dict(enumerate(texts)), found)
+    return [
+        sorted({at - 30 for each in row.passages for at in range(each.start, each.end)})
+        for row in found
+    ]
+
+
+def test_scraps_in_earlier_documents_do_not_hide_an_edited_copy(spark):
+    # Made-up words, edited on purpose.
+    whole = numbered("word", 80)
+    scraps = [["x", *whole[:40]], [*whole[41:], "y"]] * 20
+    copies = [[*whole[:40], f"changed{number}", *whole[41:]] for number in range(5)]
+    assert removed_words(spark, [*scraps, whole, *copies]) == [[]] * 41 + [list(range(80))] * 5
+
+
+def test_a_closer_holder_that_does_not_align_is_passed_over(spark):
+    # Made-up words. The decoy has them all, but with those in the middle backwards.
+    whole = numbered("word", 50)
+    decoy = [*whole[:5], *whole[5:45][::-1], *whole[45:]]
+    copy = [*whole[:25], "changed", *whole[26:]]
+    found = removed_words(spark, [whole[:25], whole[26:], decoy, whole, copy])
+    assert found == [[]] * 4 + [list(range(50))]
