@@ -188,18 +188,23 @@ def _seed_entries(chunk: pa.RecordBatch, hashes: Ragged, chosen: np.ndarray) ->
 def _diagonals(anchors: pa.RecordBatch, k: int) -> np.ndarray:
     """Merge touching anchors at one offset into rows of the two ids and the fields of a Match.
 
-    A match runs to the first word of its last seed, which keeps matches from overlapping.
+    A match counts all the words of its seeds, but for those that the next match begins with.
     """
     doc, source, position, source_position = (column.to_numpy() for column in anchors.columns)
     breaks = np.cumsum(np.diff(position, prepend=0) > k)
     offsets = run_offsets(doc, source, position - source_position, breaks)
     first, last = offsets[:-1], offsets[1:] - 1
     heads = [column[first] for column in (doc, source, position, source_position)]
-    return np.column_stack([*heads, position[last] - position[first] + 1])
+    lengths = position[last] - position[first] + k
+    same_pair = (np.diff(heads[0]) == 0) & (np.diff(heads[1]) == 0)
+    for advance in map(np.diff, heads[2:]):
+        overlaps = same_pair & (advance > (position[last] - position[first])[:-1])
+        lengths[:-1] = np.where(overlaps, np.minimum(lengths[:-1], advance), lengths[:-1])
+    return np.column_stack([*heads, lengths])
 
 
 def _chain(batches: Batches, rule: PassageRule) -> Batches:
-    # A chain has to span more than two seeds. Less is a stock phrase, or is left to the search.
+    # A chain has to span two seeds. Less is a stock phrase, or is left to the search.
     shortest = 2 * rule.seed_words
     for anchors in whole_groups(batches, _PAIR, _CHUNK_BYTES):
         runs = _diagonals(anchors, rule.seed_words)

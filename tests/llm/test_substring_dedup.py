@@ -2,13 +2,14 @@
 
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from footfall.llm import reports
 from footfall.llm.chaining import Match, chain_scores, chains, common_words
-from footfall.llm.substring_dedup import dedup_passages
+from footfall.llm.substring_dedup import _diagonals, dedup_passages
 from tests.llm.corpora import Writer, by_id, documents, sample_table, with_odd_rows
 
 STEPS = st.tuples(st.integers(0, 30), st.integers(0, 120), st.integers(1, 12))
@@ -163,3 +164,23 @@ def test_a_closer_holder_that_does_not_align_is_passed_over(spark):
     copy = [*whole[:25], "changed", *whole[26:]]
     found = removed_words(spark, [whole[:25], whole[26:], decoy, whole, copy])
     assert found == [[]] * 4 + [list(range(50))]
+
+
+def test_evenly_edited_copies_are_found_down_to_the_least_identity(spark):
+    # Made-up words, of which every so many are changed, dropped or slipped in on purpose.
+    sources, copies = [], []
+    for every in range(5, 13):
+        for edit in (["changed"], []):
+            for swap in (1, -1):
+                words = numbered(f"word{len(sources)}_", 14 * every - 1)
+                parts = [edit if at % every == 0 else [word] for at, word in enumerate(words, 1)]
+                source, copy = (words, [word for part in parts for word in part])[::swap]
+                sources.append(source)
+                copies.append(copy)
+    expected = [[]] * len(sources) + [list(range(len(copy))) for copy in copies]
+    assert removed_words(spark, [*sources, *copies]) == expected
+
+
+def test_a_seed_counts_with_all_its_words():
+    anchors = {"doc": [2] * 3, "source": [1] * 3, "at": [0, 30, 35], "source_at": [0, 30, 36]}
+    assert _diagonals(pa.record_batch(anchors), 7)[:, -1].tolist() == [7, 5, 7]
