@@ -6,10 +6,11 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.corpus import uniform
+from footfall.plans.bounded import collect_bounded, small_table
 
 
 def bounded_sample(rows: DataFrame, limit: int) -> pa.Table:
@@ -19,6 +20,25 @@ def bounded_sample(rows: DataFrame, limit: int) -> pa.Table:
     return rows.where(draw < share).orderBy(draw).limit(limit).toArrow()
 
 
+def stratified_sample(rows: DataFrame, by: list[str], limit: int, max_strata: int) -> pa.Table:
+    """A sample that has the small strata whole and equally many rows of each large one.
+
+    It has at most ``limit`` rows, or one of each stratum if those are more.
+    """
+    drawn = rows.withColumn("_draw", uniform(0, *rows.columns))
+    strata = drawn.groupBy(*by).agg(F.count("*").alias("_size"), F.min("_draw").alias("_lowest"))
+    known = collect_bounded(strata, max_strata)
+    sizes = np.sort([row["_size"] for row in known])
+    shares = (limit - np.cumsum(sizes) + sizes) // np.arange(len(sizes), 0, -1)
+    quota = int(shares.max(initial=1))
+    strata = small_table(rows.sparkSession, known, strata.schema.toDDL())
+    drawn = drawn.join(F.broadcast(strata), by)
+    drawn = drawn.where(F.col("_draw") <= F.greatest(quota / F.col("_size"), "_lowest"))
+    drawn = drawn.withColumn("_rank", F.row_number().over(Window.partitionBy(*by).orderBy("_draw")))
+    sample = drawn.where(F.col("_rank") <= quota).select(*rows.columns, "_draw").toArrow()
+    return sample.sort_by("_draw").drop_columns("_draw")
+
+
 def descend(
     gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, steps: int, rate: float
 ) -> np.ndarray:

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall.llm.corpus import texts
 from footfall.llm.label_model import LabelModel
-from footfall.llm.learning import bounded_sample, descend, sigmoid
+from footfall.llm.learning import descend, sigmoid, stratified_sample
 from footfall.llm.pii_candidates import KINDS, Candidate, find_candidates
 from footfall.llm.pii_labelers import LABELERS, words_of
 from footfall.llm.ragged import Batches, Ragged, chunks
@@ -32,6 +32,7 @@ SAMPLE_SPANS = 50_000
 _CHUNK_BYTES = 2 << 20
 _FEATURE_SLOTS = 1 << 16
 _RIDGE = 1.0
+_MAX_PATTERNS = len(KINDS) * 3 ** len(LABELERS)
 
 _SPAN = [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("base", pa.bool_())]
 _EVIDENCE = [("votes", pa.list_(pa.int8())), ("features", pa.list_(pa.int32()))]
@@ -50,14 +51,16 @@ def find_personal_data(
     and the classifier's ``probability``. Base spans are well-formed emails, IPv4 addresses, card
     numbers and international phone numbers, and are always reported. Any other candidate is added
     if its probability is above ``min_probability`` and no base or longer span overlaps it.
-    Reliabilities count every candidate; the classifier trains on at most ``sample_spans``.
+    Reliabilities count every candidate. The classifier trains on at most ``sample_spans``, shared
+    evenly among the kinds and vote patterns, but on at least one of each however rare it is.
 
     There is one result per input row, also for null and repeated ids. Null and empty texts have
     no spans. Texts count whole at any length, and other columns are ignored.
     """
     voted = materialize(vote_on_spans(docs), "candidates")
     spans = voted.select("doc_id", F.inline("spans"))
-    weights = _train(bounded_sample(spans, sample_spans), fit_labelers(spans))
+    sample = stratified_sample(spans, ["kind", "votes"], sample_spans, _MAX_PATTERNS)
+    weights = _train(sample, fit_labelers(spans))
     decide = partial(_decide, weights=weights, min_probability=min_probability)
     return voted.mapInArrow(decide, from_arrow_schema(_FOUND))
 
@@ -70,7 +73,7 @@ def vote_on_spans(docs: DataFrame) -> DataFrame:
 def fit_labelers(spans: DataFrame) -> dict[str, LabelModel]:
     """The label model of each kind, from rows of ``kind`` and ``votes``."""
     patterns = spans.groupBy("kind", "votes").count()
-    patterns = sorted(collect_bounded(patterns, len(KINDS) * 3 ** len(LABELERS)))
+    patterns = sorted(collect_bounded(patterns, _MAX_PATTERNS))
     models = {}
     for kind in {row.kind for row in patterns}:
         votes, counts = zip(*(row[1:] for row in patterns if row.kind == kind))

@@ -105,3 +105,10 @@ def test_the_report_on_the_sample(spark, sample_dir):
         secrets = re.finditer(r'(?<=token = ")\w+|(?<=password=)\w+|AKIA\w{16}', texts[row.doc_id])
         listed += [f"secret:{match.start()}:{match.end()}" for match in secrets]
         assert sorted(filter(None, row.spans.split(","))) == sorted(listed)
+
+
+def test_rare_kinds_are_found_among_far_more_candidates_than_are_trained_on(spark):
+    texts = ["ssn 123-45-6789", "iban DE89 3704 0044 0532 0130 00", *["on Bafo Cedi"] * 5_000]
+    found = find_personal_data(documents(spark, enumerate(texts)), sample_spans=20)
+    kinds = found.where("size(spans) > 0").select("doc_id", "spans.kind").collect()
+    assert dict(kinds) == {0: ["national_id"], 1: ["iban"]}
