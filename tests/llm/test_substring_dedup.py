@@ -2,13 +2,16 @@
 
 from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from footfall.llm import reports
-from footfall.llm.chaining import Match, chain_scores, chains, common_words
+from footfall.llm import passage_search, reports
+from footfall.llm.chaining import Match, chain_scores, chains, common_words, extend
+from footfall.llm.passage_search import PassageRule
+from footfall.llm.ragged import Ragged
 from footfall.llm.substring_dedup import _diagonals, dedup_passages
 from tests.llm.corpora import Writer, by_id, documents, sample_table, with_odd_rows
 
@@ -184,3 +187,60 @@ def test_evenly_edited_copies_are_found_down_to_the_least_identity(spark):
 def test_a_seed_counts_with_all_its_words():
     anchors = {"doc": [2] * 3, "source": [1] * 3, "at": [0, 30, 35], "source_at": [0, 30, 36]}
     assert _diagonals(pa.record_batch(anchors), 7)[:, -1].tolist() == [7, 5, 7]
+
+
+def opening_seeds(texts, rule):
+    """The first seed of each list of word codes, as a probe and as a holder."""
+    words = Ragged.of_lengths(np.concatenate(texts).astype("<u4"), list(map(len, texts)))
+    chunk = pa.record_batch({"doc_id": np.arange(len(texts)), "words": words.to_binary()})
+    at, keys = words.offsets[:-1], passage_search._keys(words, rule.sure_words, 1)
+    probes, holders = (passage_search._contexts(chunk, at, keys[at], rule, 1) for _ in range(2))
+    probes["reach"] = words.lengths
+    return probes, holders
+
+
+def candidate_pairs(texts, rule):
+    tiles = passage_search._candidates(*opening_seeds(texts, rule), rule, closest=False)
+    return {pair for ours, theirs in tiles for pair in zip(ours["owner"], theirs["owner"])}
+
+
+def test_a_frequent_line_just_short_of_a_passage_makes_no_pairs():
+    rng, line, stop_word = np.random.default_rng(1), range(1, 46), 99
+    texts = [[*line, *rng.integers(100, 1 << 32, 50)] for _ in range(300)]
+    for text in texts:
+        text[52] = stop_word
+    assert len(candidate_pairs(texts, PassageRule())) == 0
+
+
+def test_the_holders_of_a_frequent_seed_are_not_all_compared():
+    rng, rule = np.random.default_rng(2), PassageRule()
+    texts = [[*range(1, 21), *rng.integers(100, 1 << 32, 70)] for _ in range(2000)]
+    tiles = passage_search._meetings(*opening_seeds(texts, rule), rule)
+    assert sum(len(ours) for ours, _ in tiles) < 10 * len(texts)
+
+
+@pytest.mark.parametrize("rule", [PassageRule(), PassageRule(20, 0.7), PassageRule(70, 0.9)])
+def test_no_source_is_lost_among_the_holders_of_a_frequent_seed(rule):
+    rng, texts = np.random.default_rng(3), []
+    originals = rng.integers(100, 1 << 32, (12, 130)).tolist()
+    for original in originals * 12:
+        text, rate = list(range(1, 11)), rng.uniform(0, 1 - rule.min_identity)
+        for word in original:
+            other = int(rng.integers(100, 1 << 32))
+            text += [[], [other], [word, other]][rng.integers(3)] if rng.random() < rate else [word]
+        texts.append(text)
+    due = {
+        (later, earlier)
+        for later, text in enumerate(texts)
+        for earlier, source in enumerate(texts[:later])
+        if extend(text, source, rule.edit_cost, rule.max_edit_run)[0] >= rule.min_words
+    }
+    assert len(due) > 100 and due <= candidate_pairs(texts, rule)
+
+
+def test_a_small_corpus_is_not_dealt_into_more_packets_by_more_partitions(spark, with_settings):
+    words, counts = spark.range(2000).selectExpr("binary(repeat('word', 500)) AS words"), set()
+    for partitions in ("4", "400"):
+        with with_settings({"spark.sql.shuffle.partitions": partitions}):
+            counts.add(passage_search.slot_count(words))
+    assert counts == {8}
