@@ -2,51 +2,125 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.plans.joins import shuffle_partitions
 from footfall.plans.lineage import materialize
 
+# The states in a block. A task holds a few square matrices of this side.
+BLOCK_STATES = 512
 # Walks that are still under way with less than this chance cannot change a double.
 _NEGLIGIBLE = 1e-18
+_CELLS = "source long, target long, weight double"
 
 
-def hitting_chances(moves: DataFrame, goals: DataFrame) -> DataFrame:
+def hitting_chances(
+    moves: DataFrame, goals: DataFrame, block_states: int = BLOCK_STATES
+) -> DataFrame:
     """The ``chance`` that a walk from each ``state`` ever reaches each ``goal``, where above 0.
 
     ``moves`` has one ``count`` per text ``source`` and ``target``, taken from walks that all
     ended. ``goals`` lists distinct states.
 
-    The expected visits to the goals are the sum of all powers of the transition matrix. Each round
-    squares the matrix by a join and so doubles the powers summed: walks of a thousand moves take
-    ten rounds. The work follows the number of states, up to its cube, and not the traffic.
+    The expected visits to the goals follow by Gauss-Jordan elimination, a block of states in each
+    round: a move into the block becomes moves to wherever its walks come out again, however long
+    they take. Spark shuffles the nonzero cells by tile, and their products never become rows.
     """
-    # Staying put only delays a walk, and leaving it out saves rounds.
+    # Staying put only delays a walk.
     share = F.col("count") / F.sum("count").over(Window.partitionBy("source"))
-    steps = moves.where("source != target").select("source", "target", F.lit(False), share)
-    arrivals = goals.toDF("goal").select("goal", "goal", F.lit(True), F.lit(1.0))
-    terms = materialize(steps.union(arrivals).toDF("state", "goal", "is_sum", "weight"), "walks")
-    while not terms.where(f"NOT is_sum AND weight > {_NEGLIGIBLE}").isEmpty():
-        terms = materialize(_doubled(terms), "walks")
+    steps = moves.where("source != target").select("source", "target", share.alias("weight"))
+    ends = steps.select(F.explode(F.array("source", "target")).alias("state"))
+    states = materialize(_numbered(ends.union(goals)), "states")
+
+    def named(name: str) -> DataFrame:
+        return states.toDF(name, f"{name}_id")
+
+    steps = steps.join(named("source"), "source").join(named("target"), "target")
+    # The visits to a goal are counted in a column of their own, under the inverse of its id.
+    arrivals = goals.toDF("state").join(states, "state").selectExpr("id", "~id", "1D")
+    cells = steps.select("source_id", "target_id", "weight").union(arrivals)
+    cells = materialize(cells.toDF("source", "target", "weight"), "walks")
+    for first in range(0, states.count(), block_states):
+        cells = materialize(_eliminated(cells, first, block_states), "walks")
 
     # The expected visits to a goal are the chance of getting there times the visits from there.
-    visits = terms.where("is_sum")
+    visits = cells.selectExpr("source AS state_id", "~target AS goal_id", "weight")
+    visits = visits.join(named("state"), "state_id").join(named("goal"), "goal_id")
     returns = visits.where("state = goal").selectExpr("goal", "weight AS from_goal")
     return visits.join(returns, "goal").selectExpr(
         "goal", "state", "least(weight / from_goal, 1D) AS chance"
     )
 
 
-def _doubled(terms: DataFrame) -> DataFrame:
-    """From the n-move matrix and the visits within n moves (``is_sum``), those for 2n."""
-    leaps = terms.where("NOT is_sum").selectExpr("state", "goal AS via", "weight AS share")
-    # The join's output far exceeds its input, so its partitions must not be merged by size.
-    leaps = leaps.repartition(shuffle_partitions(terms.sparkSession), "via")
-    longer = leaps.join(terms.withColumnRenamed("state", "via"), "via")
-    return (
-        terms.where("is_sum")
-        .union(longer.selectExpr("state", "goal", "is_sum", "share * weight"))
-        .groupBy("state", "goal", "is_sum")
-        .agg(F.sum("weight").alias("weight"))
+def _numbered(ends: DataFrame) -> DataFrame:
+    """Each ``state`` with an ``id`` from 0. Those with few moves go first, and add few cells."""
+    states = ends.groupBy("state").agg(F.count("*").alias("degree"))
+    before = F.sum("count").over(Window.orderBy("degree")) - F.col("count")
+    starts = states.groupBy("degree").count().select("degree", before.alias("start"))
+    rank = F.row_number().over(Window.partitionBy("degree").orderBy("state"))
+    return states.join(starts, "degree").select("state", (F.col("start") + rank - 1).alias("id"))
+
+
+def _eliminated(cells: DataFrame, first: int, size: int) -> DataFrame:
+    """The same walks without their stops in the ``size`` states from ``first`` on."""
+
+    def block(end: str) -> Column:
+        return F.col(end) - F.pmod(end, size)
+
+    def by_tile(function: Callable, **parts: DataFrame) -> DataFrame:
+        names = list(parts)
+        rows = (part.withColumn("part", F.lit(name)) for name, part in parts.items())
+        # A tile's work far exceeds its input, so its partitions must not be merged by size.
+        tiles = reduce(DataFrame.unionByName, rows).repartition(partitions, "band", "strip")
+        return tiles.groupBy("band", "strip").applyInArrow(
+            lambda tile: _on_tile(function, names, tile, size), _CELLS
+        )
+
+    partitions = shuffle_partitions(cells.sparkSession)
+    tiled = cells.withColumns({"band": block("source"), "strip": block("target")})
+    from_block, to_block = F.col("band") == first, F.col("strip") == first
+    leaving, entering = tiled.where(from_block & ~to_block), tiled.where(~from_block & to_block)
+    strips = F.broadcast(leaving.select("strip").distinct())
+    bands = F.broadcast(entering.select("band").distinct())
+    within = tiled.where(from_block & to_block).drop("strip").crossJoin(strips)
+    exits = materialize(by_tile(_exits, within=within, leaving=leaving), "exits")
+    others = by_tile(
+        _bypassed,
+        direct=tiled.where(~from_block & ~to_block),
+        entering=entering.drop("strip").crossJoin(strips),
+        exits=exits.withColumn("strip", block("target")).crossJoin(bands),
     )
+    return exits.union(others)
+
+
+def _on_tile(function: Callable, parts: list[str], tile: pa.Table, size: int) -> pa.Table:
+    """The nonzero cells of a function of the matrices that a tile's ``parts`` make."""
+    matrices = {name: np.zeros((size, size)) for name in parts}
+    for name, matrix in matrices.items():
+        own = tile.filter(pc.field("part") == name)
+        source, target, weight = (own[x].to_numpy() for x in ("source", "target", "weight"))
+        np.add.at(matrix, (source % size, target % size), weight)
+    result = function(**matrices)
+    rows, columns = np.nonzero(result)
+    band, strip = tile["band"][0].as_py(), tile["strip"][0].as_py()
+    return pa.table(
+        {"source": band + rows, "target": strip + columns, "weight": result[rows, columns]}
+    )
+
+
+def _exits(within: np.ndarray, leaving: np.ndarray) -> np.ndarray:
+    """Where walks leave a block. Squaring doubles the moves covered, and keeps zeros exact."""
+    while within.max() > _NEGLIGIBLE:
+        leaving, within = leaving + within @ leaving, within @ within
+    return leaving
+
+
+def _bypassed(direct: np.ndarray, entering: np.ndarray, exits: np.ndarray) -> np.ndarray:
+    return direct + entering @ exits

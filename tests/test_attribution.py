@@ -1,9 +1,11 @@
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import pairwise, product
 
+from footfall.models import markov
 from footfall.models.attribution import removal_attribution
 from footfall.models.markov import hitting_chances
 from footfall.plans.bounded import small_table
+from footfall.plans.lineage import materialize
 from footfall.reports.models import origin_removal_attribution, purchase_reach_probability
 from footfall.sources.tables import EVENT_LOG
 from tests.brute_force import complete, group_by, in_order, read_rows, unit_of
@@ -95,3 +97,37 @@ def test_several_goals_get_their_exact_chances(spark):
     from_b = 0.98 / (1 - 0.02 * 0.02)
     to_win = [("won", "won", 1.0), ("won", "b", from_b), ("won", "a", 0.02 * from_b)]
     assert_same_rows(chances, [*to_win, ("b", "b", 1.0), ("b", "a", 0.02)])
+
+
+def test_a_chain_is_solved_without_a_row_for_every_pair_of_states(spark, monkeypatch):
+    names, stored = "abcdefghijkl", []
+    moves = [(a + b, b + c, 1) for a, b, c in product(names, repeat=3)]
+    for a, b in product(names, repeat=2):
+        moves += [(a + b, "won", 1), (a + b, "lost", 3)]
+
+    def recorded(rows, label):
+        stored.append(materialize(rows, label))
+        return stored[-1]
+
+    monkeypatch.setattr(markov, "materialize", recorded)
+    chances = hitting_chances(
+        small_table(spark, moves, "source string, target string, count bigint"),
+        small_table(spark, [("won",)], "goal string"),
+    )
+    expected = [("won", a + b, 0.25) for a, b in product(names, repeat=2)]
+    assert_same_rows(chances, [*expected, ("won", "won", 1.0)])
+    assert sum(table.count() for table in stored) < 2 * len(moves)
+
+
+def test_long_walks_and_many_goals_across_blocks_of_states(spark):
+    moves = [(str(stake), str(stake + step), 1) for stake in range(1, 40) for step in (-1, 1)]
+    chances = hitting_chances(
+        small_table(spark, moves, "source string, target string, count bigint"),
+        small_table(spark, [(str(goal),) for goal in range(21, 41)], "goal string"),
+        block_states=12,
+    )
+    expected = [
+        (str(goal), str(stake), stake / goal if stake <= goal else (40 - stake) / (40 - goal))
+        for goal, stake in product(range(21, 41), range(41))
+    ]
+    assert_same_rows(chances, [row for row in expected if row[2] > 0])
