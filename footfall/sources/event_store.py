@@ -11,10 +11,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.plans.bounded import collect_bounded
+from footfall.plans.bounded import collect_bounded, small_table
+from footfall.plans.joins import shuffle_partitions
+from footfall.plans.lineage import materialize
 from footfall.sources.folders import list_folder, read_partitions
 from footfall.sources.tables import EVENT_LOG
 
@@ -22,6 +24,10 @@ DATE_PARTITION = "event_date"
 STORED = "stored"
 
 _MAX_DAYS = 100_000
+# A busy folder is written in pieces of about this many events.
+PIECE_ROWS = 250_000
+# Neighbouring ids go to the same piece. They tend to be alike, which helps compression.
+_ID_RUN_BITS = 10
 
 
 class EventStore:
@@ -105,11 +111,41 @@ class _EventFolders:
         writer.partitionBy(self.column).mode("append").parquet(self.path)
 
 
-def unseen_events(events: DataFrame, held: DataFrame, folder_column: str) -> DataFrame:
-    """One copy of each event that is not ``held``, arranged for writing, in two shuffles.
+def unseen_events(
+    events: DataFrame, held: DataFrame, folder_column: str, piece_rows: int = PIECE_ROWS
+) -> DataFrame:
+    """One copy of each event that is not ``held``, arranged for writing.
 
-    The join reuses the shuffle that removes copies. Rebalancing then merges quiet folders into one
-    task and splits a busy one over many.
+    Whole events are shuffled once, straight to the task that writes them. Quiet folders share a
+    task, and a busy one is cut by id into pieces of about ``piece_rows``. Copies meet there, behind
+    a marker if their id is to be left out.
     """
-    unseen = events.dropDuplicates(["event_id"]).join(held, "event_id", "left_anti")
-    return unseen.hint("rebalance", folder_column)
+    spark, folder = events.sparkSession, F.xxhash64(folder_column)
+    counts = collect_bounded(events.groupBy(folder).count(), _MAX_DAYS)
+    cuts = [(key, count // piece_rows + 1) for key, count in counts]
+    tasks = sum(count for _, count in counts) // piece_rows + 1
+    tasks = max(tasks, min(len(cuts), shuffle_partitions(spark)))
+
+    markers = _left_out(events, held, folder_column).withColumn("is_event", F.lit(False))
+    rows = events.withColumn("is_event", F.lit(True)).unionByName(markers, allowMissingColumns=True)
+    cuts = F.broadcast(small_table(spark, cuts, "folder_key bigint, pieces bigint"))
+    piece = F.pmod(F.xxhash64(F.shiftright("event_id", _ID_RUN_BITS)), "pieces")
+    rows = rows.join(cuts, folder == cuts["folder_key"], "left").withColumn("piece", piece)
+    copies = Window.partitionBy(folder_column, "piece", "event_id").orderBy("is_event")
+    return (
+        rows.repartition(tasks, folder_column, "piece")
+        .withColumn("copy", F.row_number().over(copies))
+        .where("copy = 1 AND is_event")
+        .select(*events.columns)
+    )
+
+
+def _left_out(events: DataFrame, held: DataFrame, folder_column: str) -> DataFrame:
+    """The ids that a folder must not take, as they are held or go to another folder."""
+    ids = events.select("event_id", folder_column, F.lit(True).alias("is_new"))
+    known = held.select("event_id", F.lit(False).alias("is_new"))
+    copies = Window.partitionBy("event_id").orderBy("is_new")
+    place = F.struct("is_new", folder_column)
+    rows = ids.unionByName(known, allowMissingColumns=True)
+    rows = rows.withColumn("elsewhere", F.first(place).over(copies) != place)
+    return materialize(rows.where("is_new AND elsewhere").select("event_id", folder_column), "ids")

@@ -1,5 +1,6 @@
 """Stored tables must survive loads that repeat, come out of order or stop halfway."""
 
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -154,8 +155,20 @@ def test_the_event_store_shuffles_whole_events_twice(spark, sample_dir, with_set
     events = EVENT_LOG.read(spark, sample_dir).where("event_name = 'purchase'")
     with with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = executed_plan(unseen_events(events, spark.range(9).toDF("event_id"), "platform"))
-    # The third shuffle is of the held ids alone.
-    assert plan.count("- Exchange ") == 3
+    # The ids alone have been shuffled by now, which leaves one shuffle for whole events.
+    assert plan.count("- Exchange ") == 1
+
+
+def test_one_shuffle_spreads_a_busy_folder_and_drops_copies_and_held_events(spark):
+    events = spark.range(40_000).selectExpr("id AS event_id", "IF(id % 100 = 0, NULL, 'a') AS day")
+    copies = events.where("event_id % 7 = 0")
+    strays = events.where("event_id % 11 = 0").selectExpr("event_id", "'b' AS day")
+    held = spark.range(500).toDF("event_id")
+    unseen = unseen_events(events.union(copies).union(strays), held, "day", piece_rows=4000)
+    assert executed_plan(unseen).count("- Exchange ") == 1
+    rows = unseen.selectExpr("event_id", "spark_partition_id() AS task").collect()
+    assert sorted(row.event_id for row in rows) == list(range(500, 40_000))
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 2
 
 
 def test_daily_funnel_replaces_only_the_touched_dates(spark, store):
