event_store_load: read the log three times instead of six

Symptom: A load scanned the whole log six times before it counted what the store holds.
Evidence: The store and the quarantine each ran their own folder count, id comparison and write; 3.05 million events cost 21,302,554 rows read.
Fix: One pass over the ids gives both tables their folder sizes and the ids to leave out, so only the two writes read the log again, and a table that gains nothing reads nothing.
Effect: at 1 GB of input CPU 712 -> 651 s, shuffle 3.61 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 2.51 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 3087 -> 2645 s, shuffle 22.08 -> 22.02 GB, spill 16.21 -> 15.96 GB, read 22.50 -> 15.20 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 906 -> 1242 MB; with hot keys, at 1 GB of input CPU 716 -> 664 s, shuffle 3.61 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 2.50 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -59,13 +59,18 @@ class EventStore:
 
     def load(self, deliveries: DataFrame) -> None:
         """Add each event that is not held yet. Repeating or resuming a load adds nothing twice."""
-        date = F.when(F.col("status") == STORED, F.to_date("ts"))
+        stored = F.col("status") == STORED
+        date = F.when(stored, F.to_date("ts"))
         checked = deliveries.withColumn("status", self._status()).withColumn(DATE_PARTITION, date)
         folders = checked.select(F.coalesce(F.col(DATE_PARTITION).cast("string"), "status"))
         # One narrow pass serves both tables, and none is needed while they are empty.
         touched = cache(lambda: {row[0] for row in collect_bounded(folders.distinct(), _MAX_DAYS)})
-        self._events.add(checked.where(F.col("status") == STORED).drop("status"), touched)
-        self._quarantine.add(checked.where(F.col("status") != STORED).drop(DATE_PARTITION), touched)
+        accepted = self._events.read(touched).withColumn("status", F.lit(STORED))
+        rejected = self._quarantine.read(touched)
+        held = accepted.unionByName(rejected, allowMissingColumns=True)
+        by_date, by_status = _intakes(checked, held, {DATE_PARTITION: stored, "status": ~stored})
+        self._events.add(checked.where(stored).drop("status"), accepted, by_date)
+        self._quarantine.add(checked.where(~stored).drop(DATE_PARTITION), rejected, by_status)
 
     def inventory(self) -> DataFrame:
         """Events and distinct devices held, per ``status``, ``date`` and ``event_name``."""
@@ -87,6 +92,18 @@ class EventStore:
         )
 
 
+@dataclass(frozen=True)
+class _Intake:
+    """What a load brings to one table.
+
+    ``counts`` has the deliveries of each folder that gains an event, by the hash of its value.
+    ``left_out`` has the ids that a folder must not take.
+    """
+
+    counts: dict[int, int]
+    left_out: DataFrame
+
+
 @dataclass(frozen=True)
 class _EventFolders:
     """Distinct events, in one folder per value of a column with few values."""
@@ -105,32 +122,39 @@ class _EventFolders:
         schema = f"{EVENT_LOG.schema}, {self.column} {self.column_type}"
         return read_partitions(self.spark, self.path, folders, schema)
 
-    def add(self, events: DataFrame, touched: Callable[[], set[str]]) -> None:
+    def add(self, events: DataFrame, held: DataFrame, intake: _Intake) -> None:
         """Append the events that are not held yet. A copy can only be in the same folder."""
-        writer = unseen_events(events, self.read(touched), self.column).write
+        writer = unseen_events(events, held, self.column, intake=intake).write
         writer.partitionBy(self.column).mode("append").parquet(self.path)
 
 
 def unseen_events(
-    events: DataFrame, held: DataFrame, folder_column: str, piece_rows: int = PIECE_ROWS
+    events: DataFrame,
+    held: DataFrame,
+    folder_column: str,
+    piece_rows: int = PIECE_ROWS,
+    *,
+    intake: _Intake | None = None,
 ) -> DataFrame:
     """One copy of each event that is not ``held``, arranged for writing.
 
     Whole events are shuffled once, straight to the task that writes them. Quiet folders share a
     task, and a busy one is cut by id into pieces of about ``piece_rows``. Copies meet there, behind
-    a marker if their id is to be left out.
+    a marker if their id is to be left out. Folders that gain nothing are not shuffled at all.
+
+    A caller that has compared the ids with ``held`` already passes the outcome as ``intake``.
     """
     spark, folder = events.sparkSession, F.xxhash64(folder_column)
-    counts = collect_bounded(events.groupBy(folder).count(), _MAX_DAYS)
-    cuts = [(key, count // piece_rows + 1) for key, count in counts]
-    tasks = sum(count for _, count in counts) // piece_rows + 1
+    intake = intake or _intakes(events, held, {folder_column: F.lit(True)})[0]
+    cuts = [(key, count // piece_rows + 1) for key, count in intake.counts.items()]
+    tasks = sum(intake.counts.values()) // piece_rows + 1
     tasks = max(tasks, min(len(cuts), shuffle_partitions(spark)))
 
-    markers = _left_out(events, held, folder_column).withColumn("is_event", F.lit(False))
+    markers = intake.left_out.withColumn("is_event", F.lit(False))
     rows = events.withColumn("is_event", F.lit(True)).unionByName(markers, allowMissingColumns=True)
     cuts = F.broadcast(small_table(spark, cuts, "folder_key bigint, pieces bigint"))
     piece = F.pmod(F.xxhash64(F.shiftright("event_id", _ID_RUN_BITS)), "pieces")
-    rows = rows.join(cuts, folder == cuts["folder_key"], "left").withColumn("piece", piece)
+    rows = rows.join(cuts, folder == cuts["folder_key"]).withColumn("piece", piece)
     copies = Window.partitionBy(folder_column, "piece", "event_id").orderBy("is_event")
     return (
         rows.repartition(tasks, folder_column, "piece")
@@ -140,12 +164,42 @@ def unseen_events(
     )
 
 
-def _left_out(events: DataFrame, held: DataFrame, folder_column: str) -> DataFrame:
-    """The ids that a folder must not take, as they are held or go to another folder."""
-    ids = events.select("event_id", folder_column, F.lit(True).alias("is_new"))
-    known = held.select("event_id", F.lit(False).alias("is_new"))
-    copies = Window.partitionBy("event_id").orderBy("is_new")
-    place = F.struct("is_new", folder_column)
-    rows = ids.unionByName(known, allowMissingColumns=True)
-    rows = rows.withColumn("elsewhere", F.first(place).over(copies) != place)
-    return materialize(rows.where("is_new AND elsewhere").select("event_id", folder_column), "ids")
+def _intakes(events: DataFrame, held: DataFrame, tables: dict[str, Column]) -> list[_Intake]:
+    """The intake of each table, all from one pass over the ids of ``events``.
+
+    ``tables`` maps each table's folder column to the condition on those columns that its rows meet.
+    """
+    tally = _left_out(events, held, tables)
+    keys = [F.when(own, F.xxhash64(column)).alias(column) for column, own in tables.items()]
+    folders = tally.groupBy(*keys).agg(
+        F.sum("count").alias("deliveries"), F.every("left_out").alias("unchanged")
+    )
+    gaining = collect_bounded(folders.where("NOT unchanged"), _MAX_DAYS)
+    return [
+        _Intake(
+            counts={row[column]: row.deliveries for row in gaining if row[column] is not None},
+            left_out=tally.where(own & F.col("left_out")).select("event_id", column),
+        )
+        for column, own in tables.items()
+    ]
+
+
+def _left_out(events: DataFrame, held: DataFrame, tables: dict[str, Column]) -> DataFrame:
+    """Rows whose ``count`` adds up to each folder's deliveries, with the ids of those ``left_out``.
+
+    A folder leaves out an id that its table holds, or that goes to another folder of that table.
+    """
+    ids = events.select("event_id", *tables, F.lit(True).alias("is_new"))
+    known = held.select("event_id", *(column for column in tables if column in held.columns))
+    rows = ids.unionByName(known.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+    table = F.coalesce(*(F.when(own, number) for number, own in enumerate(tables.values())))
+    copies = Window.partitionBy("event_id", table).orderBy("is_new")
+    place = ["is_new", *tables]
+    first_place = F.struct(*(F.first(column).over(copies).alias(column) for column in place))
+    rows = rows.withColumn("left_out", first_place != F.struct(*place)).where("is_new")
+
+    rows = rows.selectExpr(*tables, "left_out", "IF(left_out, event_id, NULL) AS event_id")
+    # Where ids are held, every delivery may be left out, and grouping would only cost memory.
+    if held.isEmpty():
+        return materialize(rows.groupBy(*rows.columns).count(), "ids")
+    return materialize(rows.withColumn("count", F.lit(1)), "ids")

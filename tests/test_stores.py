@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from footfall import Retention, Step, app_installs, funnel_report
 from footfall.incremental.daily_funnel import DailyFunnel
@@ -229,6 +230,47 @@ def test_event_store_adds_each_event_once(spark, awkward_dir, tmp_path):
     assert_same_rows(held, events.distinct())
 
 
+def test_a_load_reads_the_log_three_times_and_a_rerun_twice(spark, tmp_path):
+    rows = [event("view", "d", str(JANUARY)), event("", "d", str(MARCH))]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    events = frame(spark, EVENT_LOG, rows).mapInArrow(counting, EVENT_LOG.schema)
+    store = EventStore(spark, str(tmp_path))
+    store.load(events)
+    assert reads.value == 3 * len(rows)
+    store.load(events)
+    assert reads.value == (3 + 2) * len(rows)
+    assert store.events().count() == store.quarantine().count() == 1
+
+
+@pytest.mark.parametrize("held_before", [0, 1, 4])
+def test_each_table_of_the_event_store_takes_an_id_once(spark, tmp_path, held_before):
+    # Made-up rows that share an id without being copies, or have none.
+    rows = [
+        event("view", "d", str(JANUARY), event_id=1),
+        event(None, "d", str(JANUARY), event_id=2),
+        event("view", None, str(JANUARY), event_id=None),
+        event("", "d", str(MARCH), event_id=3),
+        event("view", "d", str(MARCH), event_id=1),
+        event("", "d", str(MARCH), event_id=1),
+        event("view", "d", str(JANUARY), event_id=2),
+        event("view", "d", None, event_id=3, received_ts=at(str(MARCH))),
+        event("view", "d", str(MARCH), event_id=None),
+        event("view", "d", str(MARCH), event_id=4, received_ts=None),
+    ]
+    store = EventStore(spark, str(tmp_path))
+    store.load(frame(spark, EVENT_LOG, rows[:held_before]))
+    store.load(frame(spark, EVENT_LOG, rows * 2))
+    assert_same_rows(store.events().select("event_id"), [(1,), (2,), (4,), (None,)])
+    assert_same_rows(store.quarantine().select("event_id"), [(1,), (2,), (3,)])
+    assert store.events().where(F.col("event_date") != F.to_date("ts")).isEmpty()
+
+
 def test_reports_open_only_the_event_stores_folders_in_their_window(spark, tmp_path):
     rows = [event(name, "d", str(date)) for date in (JANUARY, MARCH) for name in ("view", "buy")]
     rows.append(event("view", "wrong clock", f"{MARCH} 10:00", received_ts=at("2024-01-01")))
