saved_funnels_report: gather ordinary sessions in one shuffle

Symptom: The report shuffled 277 MB for an 84 MB log.
Evidence: Every session was cut into seconds in case it was crowded, so its device and session ids crossed two shuffles about once per event: 2.5 million rows (136 MB), then 1.8 million (141 MB).
Fix: A narrow count by hash bucket finds the sessions that may hold more events than a day has seconds. Only those are still sliced and thinned; the others are combined before a single shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 690 -> 453 s, shuffle 3.51 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 1.11 GB, longest task 33 -> 21 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3379 -> 2522 s, shuffle 21.71 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 6.68 GB, longest task 40 -> 35 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 726 -> 589 s, shuffle 3.23 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 1.11 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -21,11 +21,14 @@ from footfall.operators.funnels import UNIT, mark_events
 from footfall.operators.matching import SECOND_MICROS, RouteArrays, time_slice
 from footfall.plans.bounded import collect_bounded, small_table
 from footfall.plans.lineage import materialize
+from footfall.plans.skew import maybe_crowded
 
 logger = logging.getLogger(__name__)
 
 # Definitions are compiled into the query, so their table has to be small.
 MAX_DEFINITIONS = 10_000
+# A day cut into seconds may bring this many events together, so fewer need no cutting.
+WHOLE_TIMELINE_EVENTS = 24 * 60 * 60
 
 _STEP_SCHEMA = "funnel_name string, step_no int, event_name string"
 # Failures that no predicate is to blame for: the SQLSTATE classes of connections, resources, the
@@ -96,9 +99,20 @@ class FunnelSet:
         return mark_events(self.covered(events), rules)
 
     def timelines(self, events: DataFrame) -> DataFrame:
-        """One row per device, session and date, with the ``marks`` that any funnel can use."""
-        seconds = self.marks(events).groupBy(*UNIT, time_slice(SECOND_MICROS))
-        return seconds.agg(self._arrays.of_slice()).groupBy(*UNIT).agg(self._arrays.of_key())
+        """One row per device, session and date, with the ``marks`` that any funnel can use.
+
+        An ordinary timeline is gathered whole, in one shuffle. Crowded ones, which a count finds
+        right away, are cut into seconds and thinned before they meet.
+        """
+        named = F.col("event_name").isin(sorted({action.event for action in self._actions}))
+        traffic = self.covered(events).where(named).withColumn("date", F.to_date("ts"))
+        crowded = maybe_crowded(traffic, UNIT, WHOLE_TIMELINE_EVENTS)
+
+        marks = self.marks(events)
+        whole = marks.where(~crowded).groupBy(*UNIT).agg(self._arrays.of_slice())
+        seconds = marks.where(crowded).groupBy(*UNIT, time_slice(SECOND_MICROS))
+        sliced = seconds.agg(self._arrays.of_slice()).groupBy(*UNIT).agg(self._arrays.of_key())
+        return whole.unionByName(sliced)
 
     def with_routes(self, rows: DataFrame) -> DataFrame:
         """Add the ``route`` of each row's ``funnel``, keeping rows whose ``date`` it covers."""

@@ -10,6 +10,7 @@ from footfall import Experiment, experiment_flags, funnel_flags
 from footfall.plans.bounded import TooManyRows, collect_bounded
 from footfall.plans.joins import salted_join
 from footfall.plans.lineage import work_dir
+from footfall.plans.skew import maybe_crowded
 from footfall.reports import standard_reports
 from tests.compare import executed_plan
 
@@ -97,6 +98,14 @@ def test_salting_spreads_a_hot_key_and_changes_no_row(skewed, with_settings, how
         assert largest_share(salted) < limit
 
 
+def test_crowded_keys_are_never_missed(spark):
+    rows = spark.range(3000).selectExpr("CASE id % 3 WHEN 0 THEN id WHEN 1 THEN -1 END AS key")
+    keys = {row.key for row in rows.where(maybe_crowded(rows, ["key"], 999)).collect()}
+    assert {None, -1} <= keys and len(keys) < 20
+    assert rows.where(maybe_crowded(rows, ["key"], 3000)).isEmpty()
+    assert rows.where(maybe_crowded(rows, ["key"], 999, max_listed=1)).count() == 3000
+
+
 def test_a_table_that_should_be_small_is_never_cut_short(spark):
     assert len(collect_bounded(spark.range(3), 3)) == 3
     with pytest.raises(TooManyRows):

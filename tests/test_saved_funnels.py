@@ -1,12 +1,14 @@
 import pytest
 
+from footfall.operators import saved_funnels
+from footfall.operators.events import as_steps
 from footfall.operators.registry import run_registered_experiments
-from footfall.operators.saved_funnels import run_saved_funnels
+from footfall.operators.saved_funnels import FunnelSet, SavedFunnel, run_saved_funnels, step_totals
 from footfall.reports.funnels import saved_funnels_report
 from footfall.sources.tables import EVENT_LOG, EXPERIMENT_SPECS, FUNNEL_SPECS
 from tests.brute_force import complete, group_by, read_rows, unit_chain, unit_of
 from tests.builders import event, frame, rows_for
-from tests.compare import assert_same_rows, connect
+from tests.compare import assert_same_rows, connect, executed_plan
 
 INVALID = {
     "unfinished_filter",
@@ -17,6 +19,7 @@ INVALID = {
     "null_step",
     "bad_column",
 }
+VIEW_THEN_BUY = SavedFunnel("buying", as_steps(["view", "buy"]))
 
 
 def matching_ids(database, spec, step):
@@ -45,6 +48,39 @@ def test_report_matches_running_each_funnel_by_hand(spark, data_dir):
     assert_same_rows(saved_funnels_report(spark, data_dir), expected)
 
 
+def test_ordinary_timelines_are_shuffled_once(spark, sample_dir):
+    funnel = SavedFunnel("editing", as_steps(["editor_open", "edit_save"]))
+    plan = executed_plan(FunnelSet([funnel]).timelines(EVENT_LOG.read(spark, sample_dir)))
+    assert plan.count("- Exchange ") == plan.count("FileScan parquet") == 1
+
+
+def test_a_crowded_timeline_is_thinned_before_it_is_gathered(spark):
+    events = spark.range(100_000).selectExpr(
+        "IF(id % 2 = 0, 'view', 'buy') AS event_name",
+        "'shared' AS device_id",
+        "IF(id < 5000, string(id DIV 2), 'stuck') AS session_id",
+        "timestamp_micros(id * 100) AS ts",
+    )
+    assert FunnelSet([VIEW_THEN_BUY]).timelines(events).where("size(marks) > 30").isEmpty()
+    expected = [("buying", 1, "view", 2501), ("buying", 2, "buy", 2501)]
+    assert_same_rows(step_totals(events, [VIEW_THEN_BUY]), expected)
+
+
+@pytest.mark.parametrize("limit", [0, 5])
+def test_whole_and_sliced_timelines_give_the_same_report(spark, awkward_dir, monkeypatch, limit):
+    whole = saved_funnels_report(spark, awkward_dir)
+    monkeypatch.setattr(saved_funnels, "WHOLE_TIMELINE_EVENTS", limit)
+    assert_same_rows(saved_funnels_report(spark, awkward_dir), whole)
+
+
+def test_copies_count_once_and_missing_keys_never_advance(spark):
+    keys = [("d", "s"), ("d", None), ("", ""), (None, "s")]
+    rows = [event(name, d, "2024-01-01 10:00", s) for d, s in keys for name in ("view", "buy")]
+    events = frame(spark, EVENT_LOG, [*rows, *rows, event("view", "no clock", None)])
+    expected = [("buying", 1, "view", 3), ("buying", 2, "buy", 2)]
+    assert_same_rows(step_totals(events, [VIEW_THEN_BUY]), expected)
+
+
 @pytest.mark.parametrize(
     "predicate",
     [
