@@ -6,6 +6,7 @@ import datetime as dt
 import logging
 import re
 import textwrap
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import chain
@@ -76,6 +77,12 @@ def _action(step: Step, funnel: SavedFunnel) -> _Action:
     return _Action(step.event)
 
 
+def _span(funnels: Sequence[SavedFunnel]) -> tuple[dt.date | None, dt.date | None]:
+    """The earliest start and the latest end of the funnels; ``None`` where any is open."""
+    starts, ends = zip(*((funnel.start, funnel.end) for funnel in funnels))
+    return None if None in starts else min(starts), None if None in ends else max(ends)
+
+
 class FunnelSet:
     """Funnels that share their scan and shuffles. A ``funnel`` is a position in the list."""
 
@@ -89,9 +96,17 @@ class FunnelSet:
 
     def covered(self, events: DataFrame) -> DataFrame:
         """The attributable events from the earliest start to the latest end of the funnels."""
-        starts, ends = zip(*((funnel.start, funnel.end) for funnel in self._funnels))
-        start, end = None if None in starts else min(starts), None if None in ends else max(ends)
-        return attributable(in_window(events, start, end))
+        return attributable(in_window(events, *_span(self._funnels)))
+
+    def wanted(self, events: DataFrame) -> DataFrame:
+        """The events that a step names, within the span of the funnels that have such a step."""
+        users = defaultdict(list)
+        for funnel in self._funnels:
+            for step in funnel.steps:
+                users[step.event].append(funnel)
+        name = F.col("event_name")
+        spans = [F.when(name == event, dated_between(*_span(own))) for event, own in users.items()]
+        return events.where(name.isin(sorted(users)) & F.coalesce(*spans))
 
     def marks(self, events: DataFrame) -> DataFrame:
         """One row per event and distinct action that it matches."""
@@ -104,8 +119,8 @@ class FunnelSet:
         An ordinary timeline is gathered whole, in one shuffle. Crowded ones, which a count finds
         right away, are cut into seconds and thinned before they meet.
         """
-        named = F.col("event_name").isin(sorted({action.event for action in self._actions}))
-        traffic = self.covered(events).where(named).withColumn("date", F.to_date("ts"))
+        events = self.wanted(events)
+        traffic = self.covered(events).withColumn("date", F.to_date("ts"))
         crowded = maybe_crowded(traffic, UNIT, WHOLE_TIMELINE_EVENTS)
 
         marks = self.marks(events)

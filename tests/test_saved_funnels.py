@@ -1,14 +1,17 @@
+import re
+
 import pytest
 
 from footfall.operators import saved_funnels
 from footfall.operators.events import as_steps
 from footfall.operators.registry import run_registered_experiments
 from footfall.operators.saved_funnels import FunnelSet, SavedFunnel, run_saved_funnels, step_totals
+from footfall.reports.experiments import registered_experiments_report
 from footfall.reports.funnels import saved_funnels_report
 from footfall.sources.tables import EVENT_LOG, EXPERIMENT_SPECS, FUNNEL_SPECS
 from tests.brute_force import complete, group_by, read_rows, unit_chain, unit_of
-from tests.builders import event, frame, rows_for
-from tests.compare import assert_same_rows, connect, executed_plan
+from tests.builders import day, event, frame, participation, rows_for
+from tests.compare import assert_matches_sql, assert_same_rows, connect, executed_plan, sql_of
 
 INVALID = {
     "unfinished_filter",
@@ -155,6 +158,41 @@ def test_invalid_experiments_are_named_with_a_reason(spark, awkward_dir):
     assert "exposure mode" in rejected["exp_paywall"]
 
 
+def test_experiments_shuffle_by_session_once(spark, sample_dir):
+    plan = executed_plan(registered_experiments_report(spark, sample_dir))
+    assert len(re.findall(r"- Exchange .*session_id", plan)) == 1
+
+
+def test_an_event_is_gathered_only_while_a_funnel_with_that_step_runs(spark):
+    trial = SavedFunnel("trial", as_steps(["search", "buy"]), day("2024-01-02"), day("2024-01-02"))
+    times = ["2024-01-01 23:59:59", "2024-01-02", "2024-01-02 23:59:59", "2024-01-03"]
+    rows = [event(name, name, ts, ts) for name in ("search", "buy") for ts in times]
+    timelines = FunnelSet([VIEW_THEN_BUY, trial]).timelines(frame(spark, EVENT_LOG, rows))
+    expected = [("buy", ts) for ts in times] + [("search", ts) for ts in times[1:3]]
+    assert_same_rows(timelines.select("device_id", "session_id"), expected)
+
+
+def test_experiments_count_copies_once_and_keep_null_variants_and_sessions(spark):
+    first, second, ts = day("2024-01-01"), day("2024-01-02"), "2024-01-02 10:00"
+    specs = rows_for(
+        "experiment_specs",
+        ("one_day", "E", second, second, ["view", "buy"], None),
+        ("reversed", "E", second, first, ["view", "buy"], None),
+    )
+    keys = [("d", "s"), ("d", None), (None, "s"), ("unexposed", "s")]
+    rows = [event(name, d, ts, s) for d, s in keys for name in ("view", "buy", None)]
+    rows += [participation(d, ts, x["experiment_id"], None) for d in ("d", None) for x in specs]
+    events = frame(spark, EVENT_LOG, rows * 2)
+    report = run_registered_experiments(events, frame(spark, EXPERIMENT_SPECS, specs)).report
+    assert_same_rows(report, [("one_day", None, 1, 2, 1.0), ("one_day", None, 2, 1, 0.5)])
+
+
+def test_experiments_take_whole_and_sliced_timelines_alike(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(saved_funnels, "WHOLE_TIMELINE_EVENTS", 5)
+    report = registered_experiments_report(spark, awkward_dir)
+    assert_matches_sql(report, awkward_dir, sql_of(registered_experiments_report))
+
+
 def test_empty_registers_give_empty_reports(spark, awkward_dir):
     events = EVENT_LOG.read(spark, awkward_dir)
     assert run_saved_funnels(events, frame(spark, FUNNEL_SPECS, [])).report.isEmpty()
